@@ -12,11 +12,6 @@ _TIME = rf"\A{CLOCK_SECOND}(?:\.[0-9]{{1,6}})?\z"
 _AMOUNT = r"\A-?[0-9]{1,15}(?:\.[0-9]+)?\z"
 
 
-def trimmed(text: Column) -> Column:
-    """Text without outer spaces; null if nothing else is there."""
-    return F.nullif(F.trim(text), F.lit(""))
-
-
 def to_flag(text: Column) -> Column:
     return (
         F.when(text == "0", 0)

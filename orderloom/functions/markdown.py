@@ -26,7 +26,7 @@ _EXPLICIT_ID = rf"\{{#([^}}]+)\}}{_BLANK}*\z"
 _ID_ATTRIBUTE = r'id="([^"\n]*)"'
 
 # Letters that slugs spell in ASCII.
-_TRANSLITERATIONS = {"[äÄ]": "a", "[öÖ]": "o", "[üÜ]": "u", "[ßẞ]": "ss"}
+_TRANSLITERATIONS = {"äÄ": "a", "öÖ": "o", "üÜ": "u", "ßẞ": "ss"}
 
 
 def prose_lines(text: Column) -> Column:
@@ -38,7 +38,8 @@ def prose_lines(text: Column) -> Column:
         blocks,
         lambda prose, block: F.concat_ws("", prose, F.regexp_replace(block, r"[^\n]+", "")),
     )
-    return F.split(F.array_join(pieces, ""), "\n")
+    has_fence = text.contains("```") | text.contains("~~~")
+    return F.split(F.when(has_fence, F.array_join(pieces, "")).otherwise(text), "\n")
 
 
 def link_targets(line: Column) -> Column:
@@ -52,10 +53,10 @@ def heading_titles(text: Column) -> Column:
 
 
 def heading_names(title: Column) -> Column:
-    """What a heading can be linked by: its text, and its `{#id}` or an empty string."""
+    """What a heading can be linked by: its text, and its `{#id}` if it has one."""
     explicit = F.regexp_extract(title, _EXPLICIT_ID, 1)
-    wording = F.when(explicit != "", F.substring_index(title, "{#", 1)).otherwise(title)
-    return F.array(wording, explicit)
+    both = F.array(F.substring_index(title, "{#", 1), explicit)
+    return F.when(title.contains("{#") & (explicit != ""), both).otherwise(F.array(title))
 
 
 def id_attributes(text: Column) -> Column:
@@ -65,7 +66,8 @@ def id_attributes(text: Column) -> Column:
 def slug(name: Column) -> Column:
     """Lower-case ASCII letters and digits, with one hyphen for each run of anything else."""
     for letters, spelling in _TRANSLITERATIONS.items():
-        name = F.regexp_replace(name, letters, spelling)
+        for letter in letters:
+            name = F.replace(name, F.lit(letter), F.lit(spelling))
     return F.lower(F.btrim(F.regexp_replace(name, "[^A-Za-z0-9]+", "-"), F.lit("-")))
 
 

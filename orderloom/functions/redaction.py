@@ -6,7 +6,8 @@ bodies, password files and keys such as `secret_key=` are left as they are.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,51 +15,45 @@ from pyspark.sql import functions as F
 # White space within a line. No rule matches across a line feed.
 _BLANK = r"[ \t\r\f\x0B]"
 
-
-@dataclass(frozen=True)
-class Rule:
-    """A pattern, its replacement, and lower-case text of which every match contains one."""
-
-    pattern: str
-    replacement: str
-    hints: tuple[str, ...]
-
-
-# The credential shapes, in the order in which they are replaced.
+# The credential shapes and their replacements, in the order in which they are applied.
 CREDENTIAL_RULES = (
     # Java takes the first alternative that fits, not the longest. The single-quoted form is the
     # longer one only if it holds a delimiter, so it is tried only then.
-    Rule(
+    (
         rf"(?i)(password|passwd|secret|token|api[-_]?key){_BLANK}*[:=]{_BLANK}*"
         r"""(?:"[^"\n]*"|'[^'\s;,")]*+[^'\n]+'|[^\s;,")]*)""",
         "$1=[REDACTED]",
-        ("passw", "secret", "token", "api"),
-    ),
-    Rule(
-        rf"(PGPASSFILE|PGSERVICEFILE|PGSSLKEY){_BLANK}*={_BLANK}*\S+",
-        "$1=[REDACTED-PATH]",
-        ("pgpassfile", "pgservicefile", "pgsslkey"),
     ),
+    (rf"(PGPASSFILE|PGSERVICEFILE|PGSSLKEY){_BLANK}*={_BLANK}*\S+", "$1=[REDACTED-PATH]"),
     # The scheme stays in place, so matching from its last letter is enough and takes linear time.
-    Rule(r"([A-Za-z][0-9+.-]*://[^:/?#\s@]+):[^@\s]+@", "$1:[REDACTED]@", ("://",)),
-    Rule(rf"(?i)(bearer{_BLANK}+)[A-Za-z0-9._~+/=-]{{8,}}", "$1[REDACTED]", ("bearer",)),
-    Rule(r"eyJ[A-Za-z0-9_-]{6,}\.[A-Za-z0-9._-]{10,}", "[REDACTED-JWT]", ("eyj",)),
-    Rule(r"AKIA[0-9A-Z]{16}", "[REDACTED-AWS-KEY]", ("akia",)),
-    Rule(r"xox[abprs]-[A-Za-z0-9-]{10,}", "[REDACTED-SLACK-TOKEN]", ("xox",)),
-    Rule(r"gh[pousr]_[A-Za-z0-9]{20,}", "[REDACTED-GH-TOKEN]", ("gh",)),
-    Rule(r"-----BEGIN[^-\n]*PRIVATE KEY-----", "[REDACTED-PRIVATE-KEY-BEGIN]", ("-----begin",)),
+    (r"([A-Za-z][0-9+.-]*://[^:/?#\s@]+):[^@\s]+@", "$1:[REDACTED]@"),
+    (rf"(?i)(bearer{_BLANK}+)[A-Za-z0-9._~+/=-]{{8,}}", "$1[REDACTED]"),
+    (r"eyJ[A-Za-z0-9_-]{6,}\.[A-Za-z0-9._-]{10,}", "[REDACTED-JWT]"),
+    (r"AKIA[0-9A-Z]{16}", "[REDACTED-AWS-KEY]"),
+    (r"xox[abprs]-[A-Za-z0-9-]{10,}", "[REDACTED-SLACK-TOKEN]"),
+    (r"gh[pousr]_[A-Za-z0-9]{20,}", "[REDACTED-GH-TOKEN]"),
+    (r"-----BEGIN[^-\n]*PRIVATE KEY-----", "[REDACTED-PRIVATE-KEY-BEGIN]"),
 )
 
-_IPV4 = r"(?<![A-Za-z0-9_])([0-9]{1,3}\.[0-9]{1,3})\.[0-9]{1,3}\.[0-9]{1,3}(?![A-Za-z0-9_])"
+# Every match of a rule above contains one of these texts; a new rule needs its own here.
+_HINTS_IN_ANY_CASE = ("passw", "secret", "token", "key", "bearer")
+_HINTS = ("PGPASSFILE", "PGSERVICEFILE", "://", "eyJ", "AKIA", "xox", "gh")
+
+# What precedes an address is only looked at once a digit is found, not at every position.
+_IPV4 = r"(\d(?<!\w\d)\d{0,2}+\.\d{1,3}+)\.\d{1,3}+\.\d{1,3}+(?!\w)"
 
 # The ampersand comes first, so that the other entities are not escaped twice.
 HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
 
 
 def without_credentials(text: Column) -> Column:
-    for rule in CREDENTIAL_RULES:
-        text = F.regexp_replace(text, rule.pattern, rule.replacement)
-    return text
+    """Text after all rules. Most log lines hold no hint of a credential and skip the patterns."""
+    lowered = F.lower(text)
+    suspect = reduce(or_, [*map(lowered.contains, _HINTS_IN_ANY_CASE), *map(text.contains, _HINTS)])
+    scrubbed = text
+    for pattern, replacement in CREDENTIAL_RULES:
+        scrubbed = F.regexp_replace(scrubbed, pattern, replacement)
+    return F.when(suspect, scrubbed).otherwise(text)
 
 
 def with_masked_addresses(text: Column) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.basics import flag, total
-from orderloom.functions.conversion import to_flag, to_money, to_time, trimmed
+from orderloom.functions.conversion import to_flag, to_money, to_time
+from orderloom.operators.shaping import with_parsed
 from orderloom.sources.schemas import (
     EXPORT_AMOUNTS,
     EXPORT_FLAGS,
@@ -30,13 +31,9 @@ MAX_DAYS_BETWEEN_EXPORTS = 2
 
 def convert_export(export: DataFrame) -> DataFrame:
     """Typed changes with their `original` text, and a `reject_reason` unless they are usable."""
-    typed = export.withColumn("original", F.struct(*EXPORT_TEXT)).withColumns(
-        {
-            name: convert(trimmed(F.col(name)))
-            for names, convert in _CONVERSIONS.values()
-            for name in names
-        }
-    )
+    typed = export.withColumn("original", F.struct(*EXPORT_TEXT))
+    for names, convert in _CONVERSIONS.values():
+        typed = with_parsed(typed, {name: convert(F.trim(name)) for name in names})
 
     def unreadable(name: str) -> Column:
         return F.isnull(name) & (F.trim(F.col("original")[name]) != "")
@@ -50,7 +47,7 @@ def convert_export(export: DataFrame) -> DataFrame:
         ),
         F.when(F.isnull("geaendert_am"), "missing_version"),
     )
-    return typed.withColumn("reject_reason", reason)
+    return typed.select(*CHANGE_COLUMNS, "original", reason.alias("reject_reason"))
 
 
 def accepted_changes(converted: DataFrame) -> DataFrame:

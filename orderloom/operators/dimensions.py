@@ -28,7 +28,7 @@ CUSTOMER_CODE_DIGITS = 6
 
 
 def holidays(years: DataFrame) -> DataFrame:
-    """The public holidays of each `jahr`. Two holidays on one date keep a row each."""
+    """Each row once per public holiday of its `jahr`, even if two holidays share a date."""
     dates = {
         name: F.make_date("jahr", F.lit(month), F.lit(day))
         for name, (month, day) in FIXED_HOLIDAYS.items()
@@ -38,8 +38,8 @@ def holidays(years: DataFrame) -> DataFrame:
     ]
     return (
         years.where(F.col("jahr").between(*GREGORIAN_YEARS))
-        .select("jahr", easter_sunday("jahr").alias("easter"))
-        .select("jahr", F.inline(F.array(*entries)))
+        .withColumn("easter", easter_sunday("jahr"))
+        .select(*years.columns, F.inline(F.array(*entries)))
     )
 
 

@@ -11,7 +11,7 @@ from orderloom.functions.basics import flag, total, zero_filled
 from orderloom.functions.dates import clean_date, day_of, is_midnight, moment
 from orderloom.operators.facts import valid_orders
 from orderloom.operators.shaping import stack
-from orderloom.operators.skew import lookup, with_rank
+from orderloom.operators.skew import lookup, salted_lookup, with_rank
 from orderloom.rules import Rules
 from orderloom.sources.literals import days_from
 
@@ -108,6 +108,18 @@ def fact_expiry(orders: DataFrame, services: DataFrame, rules: Rules) -> DataFra
     return with_expiry(orders.join(services, "order_id"), rules).select(*EXPIRY_COLUMNS)
 
 
+def unexpired_orders(
+    orders: DataFrame, order_line: DataFrame, appointment: DataFrame, rules: Rules
+) -> DataFrame:
+    """The rows of `fact_expiry` that have not expired, without their `event_count`.
+
+    Only events of the last retention period decide these, so older ones are skipped at the scan.
+    """
+    oldest = rules.as_of - timedelta(rules.retention_days)
+    recent = appointment.where(F.col("datum") >= moment(oldest))
+    return fact_expiry(orders, last_service(order_line, recent, rules), rules).drop("event_count")
+
+
 def kpi_expiry(expiry: DataFrame, rules: Rules) -> DataFrame:
     """One row of expiry counts, leaving out orders that replace a deleted one.
 
@@ -213,17 +225,17 @@ def event_detail(appointment: DataFrame, order_line: DataFrame, rules: Rules) ->
     The count is aggregated and joined back. A window would pull a whole order into one task.
     """
     oldest = rules.as_of - timedelta(2 * rules.retention_days)
-    events = appointment.where(F.col("datum") >= moment(oldest))
+    recent = appointment.where((F.col("datum") >= moment(oldest)) & F.isnotnull("order_line_id"))
+    events = recent.select("event_id", "order_line_id", "datum")
     lines = assigned_lines(order_line)
+    per_line = events.groupBy("order_line_id").count()
     per_order = (
-        events.groupBy("order_line_id")
-        .count()
-        .join(lines, "order_line_id")
+        per_line.join(lines, "order_line_id")
         .groupBy("order_id")
         .agg(F.sum("count").alias("appointment_count"))
     )
     counted_lines = lookup(lines, per_order, "order_id", "inner")
-    return lookup(events, counted_lines, "order_line_id", "inner").select(
+    return salted_lookup(events, counted_lines, "order_line_id", per_line).select(
         "event_id",
         "order_id",
         F.date_add(day_of("datum"), rules.retention_days).alias("expiry_date"),

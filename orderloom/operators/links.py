@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions import markdown
 from orderloom.functions.basics import flag, total, zero_filled
 from orderloom.operators.graph import shortest_hops
-from orderloom.operators.shaping import stack
+from orderloom.operators.shaping import stack, with_parsed
 from orderloom.operators.skew import lookup
 from orderloom.sources.literals import literal_rows
 
@@ -57,35 +57,38 @@ def extract_links(pages: DataFrame) -> DataFrame:
 
 def _anchors(doc_file: DataFrame) -> DataFrame:
     text = F.col("text")
-    headings = F.flatten(F.transform(markdown.heading_titles(text), markdown.heading_names))
-    names = doc_file.where(text.isNotNull()).select(
-        "path", F.explode(F.concat(headings, markdown.id_attributes(text))).alias("name")
+    found = doc_file.where(text.isNotNull()).select(
+        "path",
+        markdown.heading_titles(text).alias("title"),
+        markdown.id_attributes(text).alias("attribute"),
+    )
+    names = F.array_append(markdown.heading_names(F.col("title")), F.col("attribute"))
+    named = found.select("path", F.inline(F.arrays_zip("title", "attribute"))).select(
+        "path", F.explode(names).alias("name")
     )
-    return names.where(F.col("name") != "").select("path", markdown.slug(F.col("name")).alias("anchor"))
+    anchors = with_parsed(named.dropna(), {"anchor": markdown.slug(F.col("name"))})
+    return anchors.where(F.col("anchor") != "").drop("name")
 
 
 def anchor_index(doc_file: DataFrame) -> DataFrame:
     """Every anchor a link could point to: headings, explicit heading ids and id attributes."""
-    return _anchors(doc_file).where(F.col("anchor") != "").distinct()
+    return _anchors(doc_file).distinct()
 
 
 def resolve_links(links: DataFrame) -> DataFrame:
     """Add the `resolved_path` and `anchor` that each local link points to; null for remote ones."""
     target, path = F.col("target"), F.col("path")
     local = F.col("skipped") == 0
-    file_part = F.regexp_replace(target, r"#[^#]*\z", "")
-    folder = F.when(target.startswith("/"), DOCS_ROOT).otherwise(
-        F.regexp_replace(path, r"(?:\A|/)[^/]*\z", "")
-    )
+    has_anchor = target.contains("#")
+    file_part = F.when(has_anchor, F.regexp_replace(target, r"#[^#]*+\z", "")).otherwise(target)
+    folder = F.when(target.startswith("/"), DOCS_ROOT).otherwise(F.concat(path, F.lit("/..")))
     resolved = F.when(target.startswith("#"), path).otherwise(
         markdown.normalized_path(F.concat(folder, F.lit("/"), file_part))
     )
-    fragment = F.substr(target, F.instr(target, "#") + 1)
-    return links.withColumns(
-        {
-            "resolved_path": F.when(local, resolved),
-            "anchor": F.when(local & target.contains("#"), markdown.slug(fragment)),
-        }
+    anchor = markdown.slug(F.substr(target, F.instr(target, "#") + 1))
+    return with_parsed(
+        links,
+        {"resolved_path": F.when(local, resolved), "anchor": F.when(local & has_anchor, anchor)},
     )
 
 

@@ -6,6 +6,7 @@ streams too; each report removes them where the rows have become few or narrow.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,14 +17,18 @@ from orderloom.functions.basics import ratio
 from orderloom.functions.conversion import CLOCK_SECOND
 from orderloom.functions.dates import day_of, hour_start
 from orderloom.functions.redaction import redacted
+from orderloom.operators.shaping import with_parsed
 
 # Line formats: `[time] KEY=value KEY="quoted value"`, `[time] alert_key text`, and the server's
 # record of a finished statement.
 _STAMP = rf"\A\[{CLOCK_SECOND}\] "
-_PAIR = r' ([A-Z][A-Z0-9_]*=(?:"[^"]*"|[^ ]*))'
-_QUANTITY = r"\A(-?[0-9]+(?:\.[0-9]+)?) ?([A-Za-z%/]*)\z"
+_KEY = r"[A-Z][A-Z0-9_]*+"
+_QUOTED = r'"[^"]*+"'
+_WRITTEN = rf"(?:{_QUOTED}|[^ ]*+)"
+_QUANTITY = r"\A(-?\d++(?:\.\d++)?) ?[A-Za-z%/]*+\z"
 _ALERT_KEY = r"\A\[.{19}\] ([A-Za-z0-9_.-]+)"
-_CALL = r"(?s)duration: ([0-9]{1,12}(?:\.[0-9]{1,6})?) ms  statement: (.*)"
+_BEFORE_STATEMENT = " ms  statement: "
+_CALL = rf"(?s)duration: (\d{{1,12}}(?:\.\d{{1,6}})?{_BEFORE_STATEMENT}.*)"
 
 SLOW_CALL_MS = 5000
 
@@ -57,9 +62,8 @@ def _stamped(host_log: DataFrame, log_name: str) -> DataFrame:
     text = F.col("text")
     readable = F.col("host").isNotNull() & text.rlike(_STAMP)
     stamp = F.when(readable, F.substring(text, 2, 19).try_cast("timestamp_ntz"))
-    return host_log.where(F.col("log_name") == log_name).select(
-        "line_id", "host", stamp.alias("ts"), "text"
-    )
+    lines = with_parsed(host_log.where(F.col("log_name") == log_name), {"ts": stamp})
+    return lines.select("line_id", "host", "ts", "text")
 
 
 def metric_lines(host_log: DataFrame) -> DataFrame:
@@ -71,34 +75,31 @@ def unreadable_metric_lines(host_log: DataFrame) -> DataFrame:
     return _stamped(host_log, "metrics").where(F.isnull("ts")).select("line_id").distinct()
 
 
-def _pairs() -> Column:
-    return F.regexp_extract_all("text", F.lit(_PAIR), 1)
-
-
 def _with_reading(pairs: DataFrame) -> DataFrame:
     """Split each `pair` into its metric, raw text, number and unit."""
-    written, raw = F.col("written"), F.col("raw")
-    quoted = (F.length(written) > 1) & written.startswith('"') & written.endswith('"')
-    return (
+    written, raw, number = F.col("written"), F.col("raw"), F.col("number")
+    quoted = written.startswith('"') & written.endswith('"') & (written != '"')
+    texts = (
         pairs.withColumn("metric", F.substring_index("pair", "=", 1))
         .withColumn("written", F.substr("pair", F.length("metric") + 2))
         .withColumn("raw", F.when(quoted, F.btrim(written, F.lit('"'))).otherwise(written))
-        .withColumns(
-            {
-                "value": F.nullif(F.regexp_extract(raw, _QUANTITY, 1), F.lit("")).cast("double"),
-                "unit": F.nullif(F.regexp_extract(raw, _QUANTITY, 2), F.lit("")),
-            }
-        )
+    )
+    unit = F.ltrim(F.substr(raw, F.length(number) + 1))
+    return with_parsed(texts, {"number": F.regexp_extract(raw, _QUANTITY, 1)}).withColumns(
+        {
+            "value": F.when(number != "", number.cast("double")),
+            "unit": F.when((number != "") & (unit != ""), unit),
+        }
     )
 
 
 def metric_samples(lines: DataFrame) -> DataFrame:
     """One row per `KEY=value` pair of the `metric_lines`. Text such as N/A has a null value."""
-    pairs = lines.select("line_id", "host", "ts", F.posexplode(_pairs()).alias("index", "pair"))
+    found = F.regexp_extract_all("text", F.lit(f" ({_KEY}={_WRITTEN})"), 1)
+    pairs = lines.select("line_id", "host", "ts", F.posexplode(found).alias("index", "pair"))
+    pair_no = (F.col("index") + 1).alias("pair_no")
     return _with_reading(pairs).select(
-        "line_id",
-        (F.col("index") + 1).alias("pair_no"),
-        *("host", "ts", "metric", "value", "unit", "raw"),
+        "line_id", pair_no, "host", "ts", "metric", "value", "unit", "raw"
     )
 
 
@@ -106,11 +107,14 @@ def first_readings(lines: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """The `metric_lines` with the first value of each of some metrics, without any shuffle."""
 
     def first_pair(metric: str) -> Column:
-        return F.get(F.filter("pairs", lambda pair: pair.startswith(f"{metric}=")), 0)
+        key = re.escape(metric)
+        # Quoted values are stepped over whole, as their text may look like a pair.
+        earlier = rf"(?:[^ ]++| (?!{key}=)(?:{_KEY}={_QUOTED})?+)*+"
+        return F.regexp_extract("text", rf"\A{earlier} ({key}={_WRITTEN})", 1)
 
     wanted = F.array(*map(first_pair, dict.fromkeys(metrics)))
-    pairs = lines.withColumn("pairs", _pairs()).withColumn("pair", F.explode(wanted))
-    return _with_reading(pairs).where(F.isnotnull("value")).select(*lines.columns, "metric", "value")
+    readings = _with_reading(lines.withColumn("pair", F.explode(wanted)))
+    return readings.where(F.col("number") != "").select(*lines.columns, "metric", "value")
 
 
 def threshold_breaches(lines: DataFrame, limits: Sequence[Limit] = DEFAULT_LIMITS) -> DataFrame:
@@ -135,11 +139,12 @@ def threshold_breaches(lines: DataFrame, limits: Sequence[Limit] = DEFAULT_LIMIT
     )
 
 
-def hourly_totals(samples: DataFrame) -> DataFrame:
-    """Count, minimum, sum and maximum of the numeric samples per host, metric and hour."""
+def hourly_totals(lines: DataFrame) -> DataFrame:
+    """Count, minimum, sum and maximum of the `metric_lines`' numbers per host, metric and hour."""
     return (
-        samples.where(F.isnotnull("value"))
-        .groupBy("host", "metric", hour_start("ts").alias("hour_start"))
+        metric_samples(lines.withColumn("ts", hour_start("ts")))
+        .where(F.isnotnull("value"))
+        .groupBy("host", "metric", F.col("ts").alias("hour_start"))
         .agg(
             F.count("*").alias("samples"),
             F.min("value").alias("min_value"),
@@ -156,8 +161,11 @@ def daily_health_check(samples: DataFrame, limits: HealthLimits = HealthLimits()
     def of(name: str) -> Column:
         return F.when(metric == name, F.col("value"))
 
+    # A line's first pair stands for it even if it has none of the watched metrics.
+    watched = metric.isin("CPU_LOAD", "MEM_USAGE", "PG_CACHE_HIT", "PG_STATUS")
+    relevant = samples.where(watched | (F.col("pair_no") == 1))
     # Reducing to one row per line first also absorbs the copies of a line.
-    per_line = samples.groupBy("host", day_of("ts").alias("datum"), "line_id").agg(
+    per_line = relevant.groupBy("host", day_of("ts").alias("datum"), "line_id").agg(
         F.max(of("CPU_LOAD")).alias("cpu"),
         F.max(of("MEM_USAGE")).alias("memory"),
         F.min(of("PG_CACHE_HIT")).alias("cache"),
@@ -185,12 +193,14 @@ def daily_health_check(samples: DataFrame, limits: HealthLimits = HealthLimits()
 def statement_calls(host_log: DataFrame) -> DataFrame:
     """Server records of finished statements, with the exact duration in milliseconds."""
     text = F.col("text")
-    calls = host_log.where((F.col("log_name") == "server") & text.rlike(_CALL))
-    return calls.select(
+    records = host_log.where((F.col("log_name") == "server") & text.contains(_BEFORE_STATEMENT))
+    calls = with_parsed(records, {"call": F.regexp_extract(text, _CALL, 1)})
+    duration = F.substring_index("call", " ", 1)
+    return calls.where(F.col("call") != "").select(
         "line_id",
         "host",
-        F.regexp_extract(text, _CALL, 1).try_cast("decimal(18,6)").alias("duration_ms"),
-        F.regexp_extract(text, _CALL, 2).alias("statement"),
+        duration.cast("decimal(18,6)").alias("duration_ms"),
+        F.substr("call", F.length(duration) + len(_BEFORE_STATEMENT) + 1).alias("statement"),
     )
 
 

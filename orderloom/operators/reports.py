@@ -157,13 +157,11 @@ def status_distribution(subjects: Mapping[str, DataFrame]) -> DataFrame:
 
 def holiday_services(appointment: DataFrame) -> DataFrame:
     """The holidays of every year in which services are dated, with the services on each."""
-    per_day = appointment.groupBy(day_of("datum").alias("datum")).count()
-    # Summing the counts, rather than taking distinct years, lets both uses share one scan.
-    years = per_day.groupBy(F.year("datum").alias("jahr")).agg(F.sum("count").alias("services"))
+    per_day = appointment.groupBy(day_of("datum").alias("day")).count()
     return (
-        holidays(years.where(F.col("services") > 0))
-        .join(per_day, "datum", "left")
-        .select("jahr", "holiday", "datum", zero_filled("count").alias("appointments"))
+        holidays(per_day.withColumn("jahr", F.year("day")))
+        .groupBy("jahr", "holiday", "datum")
+        .agg(total("count", F.col("day") == F.col("datum")).alias("appointments"))
     )
 
 

@@ -1,11 +1,11 @@
-"""Putting small results next to or on top of each other."""
+"""Combining frames and adding columns in ways that keep plans small."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,3 +21,14 @@ def side_by_side(frames: Iterable[DataFrame]) -> DataFrame:
     """
     stacked = stack(frames)
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+
+
+def with_parsed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like `withColumns`, for costly expressions whose results are filtered on.
+
+    Catalyst copies a projected expression into every filter that uses it, so text would be parsed
+    once per use. The output of a generator is computed once and never copied.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    kept = (name for name in rows.columns if name not in columns)
+    return rows.select(*kept, F.inline(F.array(values)))

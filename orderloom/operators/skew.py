@@ -9,6 +9,19 @@ from pyspark.sql import functions as F
 
 from orderloom.sources.scratch import Scratch
 
+# So many of the most frequent keys are salted. Any other key holds less than 1/256 of the rows.
+SALTED_KEYS = 256
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores before costly text work, if they come from only a few files.
+
+    Compressed text is small on disk, so such a scan has too few tasks. A table of many files is
+    left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -26,6 +39,24 @@ def lookup(
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, counts: DataFrame) -> DataFrame:
+    """An inner `lookup` for scanned `rows` whose `count` per key is at hand.
+
+    The rows of the most frequent keys are dealt out over all partitions, and the table's rows for
+    these keys are copied to each.
+    """
+    ways = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_frequent = counts.orderBy(F.desc("count"), key).limit(SALTED_KEYS)
+    hot = F.broadcast(most_frequent.select(key, F.lit(ways).alias("_ways")))
+    salts = F.coalesce("_ways", F.lit(1))
+    # The input split takes part, so that even identical rows are dealt out.
+    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
+    left = rows.join(hot, key, "left").select(*rows.columns, salt.alias("_salt"))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    right = table.join(hot, key, "left").select(*table.columns, every_salt.alias("_salt"))
+    return left.join(right, [key, "_salt"]).drop("_salt")
+
+
 def with_rank(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1, like `row_number`, without a task per group.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.functions.calendar import register_calendar_functions
 from orderloom.operators import backlog, controlling, dashboard, dimensions, expiry, facts, intake
@@ -101,6 +102,15 @@ class Warehouse:
             return self._stored_expiry
         return expiry.fact_expiry(self.open_orders, self.last_service, self.rules)
 
+    @cached_property
+    def unexpired_orders(self) -> DataFrame:
+        """The part of the expiry fact that reports on coming expiry need; it is cheaper to get."""
+        if self._stored_expiry is not None:
+            running = (F.col("days_until_expiry") >= 0) | (F.col("expired_at") >= self.rules.as_of)
+            return self._stored_expiry.where(running).drop("event_count")
+        lines, events = self.sources["order_line"], self.sources["appointment"]
+        return expiry.unexpired_orders(self.open_orders, lines, events, self.rules)
+
     @cached_property
     def kpi_order_sorting(self) -> DataFrame:
         electronic = intake.electronic_slots(self.sources["order_doc"], self.rules)
@@ -147,7 +157,7 @@ class Warehouse:
 
     @cached_property
     def kpi_expiry_detail(self) -> DataFrame:
-        return expiry.kpi_expiry_detail(self.fact_expiry, self.sources["provider"], self.rules)
+        return expiry.kpi_expiry_detail(self.unexpired_orders, self.sources["provider"], self.rules)
 
     @cached_property
     def unconfirmed_invoices(self) -> DataFrame:
@@ -162,7 +172,7 @@ class Warehouse:
         return dashboard.kpi_dashboard(
             self.kpi_order_sorting,
             self.kpi_capture_status,
-            self.kpi_expiry,
+            expiry.kpi_expiry(self.unexpired_orders, self.rules),
             self.kpi_controlling,
             self.rules,
         )

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators import links
+from orderloom.operators.skew import spread
 from orderloom.plans.link_audit import audit_links
 from orderloom.sources.readers import Sources
 from orderloom.sources.scratch import Scratch, new_location
 
 
 def _doc_file(spark: SparkSession, location: str) -> DataFrame:
-    return Sources(spark, location)["doc_file"]
+    return spread(Sources(spark, location)["doc_file"])
 
 
 def extract_links(spark: SparkSession, location: str) -> DataFrame:

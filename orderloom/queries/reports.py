@@ -41,7 +41,7 @@ def provider_scorecard(spark: SparkSession, location: str, rules: Rules = DEFAUL
         warehouse.fact_order_intake,
         warehouse.slot_ledger,
         warehouse.valid_orders,
-        warehouse.fact_expiry,
+        warehouse.unexpired_orders,
         facts.provider_invoices(warehouse.sources["invoice"]),
         rules,
     )
@@ -79,7 +79,7 @@ def expiry_outlook(spark: SparkSession, location: str, rules: Rules = DEFAULT_RU
 def expiry_worklist(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each provider's orders that expire within 20 working days, most urgent first."""
     warehouse = Warehouse.over(spark, location, rules)
-    return expiry.expiry_worklist(warehouse.fact_expiry, warehouse.sources["order_doc"], rules)
+    return expiry.expiry_worklist(warehouse.unexpired_orders, warehouse.sources["order_doc"], rules)
 
 
 def expiry_kpi_replay(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

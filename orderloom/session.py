@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     # Hot join keys are split at run time; see `operators.skew.lookup`.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Join by hashing instead of sorting where every partition was measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording a Python call site for every column expression doubles the planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The dashboard alone compiles more classes than the default cache of 100 holds.

@@ -48,9 +48,6 @@ def start_hourly_metrics(sources: Sources, store: Store, pace: Pace = Pace()) ->
     hourly, seen = store[HOURLY_METRICS], store[SEEN_METRIC_LINES]
     lines = logs.metric_lines(sources.stream("host_log", pace.source_options))
 
-    def statistics(rows: DataFrame) -> DataFrame:
-        return logs.hourly_totals(logs.metric_samples(rows))
-
     def with_mean(totals: DataFrame) -> DataFrame:
         return totals.withColumn("mean_value", ratio("sum_value", "samples"))
 
@@ -59,13 +56,13 @@ def start_hourly_metrics(sources: Sources, store: Store, pace: Pace = Pace()) ->
         known = seen.read().where(F.col("line_id").between(first, last))
         new = batch.distinct().join(known, "line_id", "left_anti")
         combiners = {"samples": add, "sum_value": add, "min_value": F.least, "max_value": F.greatest}
-        totals = accumulated(statistics(new), hourly.read(), _HOUR, combiners)
+        totals = accumulated(logs.hourly_totals(new), hourly.read(), _HOUR, combiners)
         # The ids come last: a replay has to find the same lines new as the first attempt did.
         writer.upsert(hourly, with_mean(totals), _HOUR)
         writer.append(seen, batch.select("line_id").distinct().join(known, "line_id", "left_anti"))
 
     seen.create("line_id bigint")
-    hourly.create(with_mean(statistics(lines)).schema)
+    hourly.create(with_mean(logs.hourly_totals(lines)).schema)
     return start_batches(lines, update, store, "hourly_metrics", pace)
 
 
