@@ -1,5 +1,13 @@
 """Analytics for a back office that takes in, scans, captures and bills batches of orders."""
 
+import logging
+
+from orderloom.plans.store import Store
+from orderloom.plans.warehouse import Warehouse
 from orderloom.rules import DEFAULT_RULES, Rules
+from orderloom.session import build_session
+from orderloom.sources.readers import Sources
+
+__all__ = ["DEFAULT_RULES", "Rules", "Sources", "Store", "Warehouse", "build_session"]
 
-__all__ = ["DEFAULT_RULES", "Rules"]
+logging.getLogger(__name__).addHandler(logging.NullHandler())

@@ -16,6 +16,7 @@ def flag(condition: Column) -> Column:
 
 
 def zero_filled(value: Column | str) -> Column:
+    """The value, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))
 
 

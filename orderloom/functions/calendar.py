@@ -78,6 +78,7 @@ class BusinessCalendar:
 
     @cached_property
     def working_days(self) -> tuple[date, ...]:
+        """All working days in ascending order."""
         closed = set()
         for year in range(self.first_day.year, self.last_day.year + 1):
             closed.update(date(year, month, day) for month, day in FIXED_HOLIDAYS.values())
@@ -109,6 +110,7 @@ class BusinessCalendar:
         return F.expr(self.between_sql(start, end))
 
     def is_working_day(self, day: str) -> Column:
+        """Whether `day` is a working day; false for null and outside the calendar."""
         offset = f"datediff({day}, DATE'{self.first_day}')"
         return F.expr(
             f"CASE WHEN {offset} BETWEEN 0 AND {self.length - 1} THEN "
@@ -124,6 +126,7 @@ class BusinessCalendar:
         return self.number(day) - origin
 
     def between_sql(self, start: str, end: str) -> str:
+        """The SQL text of `between`."""
         difference = f"{self._number_sql(end)} - {self._number_sql(start)}"
         return f"CASE WHEN {end} > {start} THEN {difference} ELSE 0 END"
 
@@ -159,16 +162,17 @@ def calendar_around(year: int) -> BusinessCalendar:
 
 
 def weekday_name(day: Column) -> Column:
+    """The German name of a date's weekday, whatever the locale."""
     return F.get(F.lit(list(WEEKDAY_NAMES)), F.weekday(day))
 
 
 def register_calendar_functions(spark: SparkSession, calendar: BusinessCalendar) -> None:
-    """Make `easter_sunday(year)` and `working_days_between(from, to)` callable from SQL."""
+    """Make `fn_easter_sunday(year)` and `fn_working_days_between(from, to)` callable from SQL."""
     spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION easter_sunday(jahr INT) RETURNS DATE "
+        "CREATE OR REPLACE TEMPORARY FUNCTION fn_easter_sunday(jahr INT) RETURNS DATE "
         f"RETURN {_easter_sunday_sql('jahr')}"
     )
     spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION working_days_between(from_date DATE, to_date DATE) "
-        f"RETURNS INT RETURN {calendar.between_sql('from_date', 'to_date')}"
+        "CREATE OR REPLACE TEMPORARY FUNCTION fn_working_days_between(since DATE, through DATE) "
+        f"RETURNS INT RETURN {calendar.between_sql('since', 'through')}"
     )

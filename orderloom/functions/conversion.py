@@ -13,6 +13,7 @@ _AMOUNT = r"\A-?[0-9]{1,15}(?:\.[0-9]+)?\z"
 
 
 def to_flag(text: Column) -> Column:
+    """0 or 1 from these digits, or from `false` and `true` in any case."""
     return (
         F.when(text == "0", 0)
         .when(text == "1", 1)
@@ -22,6 +23,7 @@ def to_flag(text: Column) -> Column:
 
 
 def to_time(text: Column) -> Column:
+    """A real `yyyy-MM-dd HH:mm:ss`, with up to six digits of a second's fraction."""
     return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
 
 

@@ -22,10 +22,12 @@ def moment(value: date | datetime) -> Column:
 
 
 def day_of(column: str) -> Column:
+    """The date of a timestamp, without any cleaning."""
     return F.col(column).cast("date")
 
 
 def is_midnight(column: str) -> Column:
+    """Whether a timestamp carries no time of day."""
     return F.col(column) == day_of(column).cast("timestamp_ntz")
 
 
@@ -57,4 +59,5 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def hour_start(column: str) -> Column:
+    """A timestamp cut down to the full hour."""
     return day_of(column).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(column))

@@ -5,6 +5,8 @@ Lines end at line feeds only, and white space is ASCII, carriage return included
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,8 +27,9 @@ _HEADING = rf"(?md)^#+{_BLANK}(.*)"
 _EXPLICIT_ID = rf"\{{#([^}}]+)\}}{_BLANK}*\z"
 _ID_ATTRIBUTE = r'id="([^"\n]*)"'
 
-# Letters that slugs spell in ASCII.
-_TRANSLITERATIONS = {"äÄ": "a", "öÖ": "o", "üÜ": "u", "ßẞ": "ss"}
+# Slugs spell umlauts as their plain vowels, and the sharp s as "ss".
+_UMLAUTS, _PLAIN_VOWELS = "äöüÄÖÜ", "aouaou"
+_SHARP_S = "ßẞ"
 
 
 def prose_lines(text: Column) -> Column:
@@ -49,6 +52,7 @@ def link_targets(line: Column) -> Column:
 
 
 def heading_titles(text: Column) -> Column:
+    """The text of every heading line, fenced code included."""
     return F.regexp_extract_all(text, F.lit(_HEADING), 1)
 
 
@@ -60,15 +64,16 @@ def heading_names(title: Column) -> Column:
 
 
 def id_attributes(text: Column) -> Column:
+    """The value of every HTML `id` attribute."""
     return F.regexp_extract_all(text, F.lit(_ID_ATTRIBUTE), 1)
 
 
 def slug(name: Column) -> Column:
     """Lower-case ASCII letters and digits, with one hyphen for each run of anything else."""
-    for letters, spelling in _TRANSLITERATIONS.items():
-        for letter in letters:
-            name = F.replace(name, F.lit(letter), F.lit(spelling))
-    return F.lower(F.btrim(F.regexp_replace(name, "[^A-Za-z0-9]+", "-"), F.lit("-")))
+    for letter in _SHARP_S:
+        name = F.replace(name, F.lit(letter), F.lit("ss"))
+    lowered = F.translate(name, ascii_uppercase + _UMLAUTS, ascii_lowercase + _PLAIN_VOWELS)
+    return F.btrim(F.regexp_replace(lowered, "[^a-z0-9]+", "-"), F.lit("-"))
 
 
 def anchor_spellings(anchor: Column) -> Column:

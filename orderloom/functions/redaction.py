@@ -62,6 +62,7 @@ def with_masked_addresses(text: Column) -> Column:
 
 
 def html_escaped(text: Column) -> Column:
+    """Text that shows as written inside HTML."""
     for character, entity in HTML_ENTITIES.items():
         text = F.replace(text, F.lit(character), F.lit(entity))
     return text

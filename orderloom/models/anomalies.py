@@ -28,6 +28,7 @@ def kpi_anomalies(history: DataFrame) -> DataFrame:
     """
     by_kpi = Window.partitionBy("kpi")
     by_day = by_kpi.orderBy(F.unix_date("snapshot_date"))
+    nearby_weeks = by_day.rangeBetween(-LEVEL_DAYS, LEVEL_DAYS)
     by_weekday = Window.partitionBy("kpi", F.weekday("snapshot_date"))
 
     def above_median(name: str, window) -> Column:
@@ -40,9 +41,7 @@ def kpi_anomalies(history: DataFrame) -> DataFrame:
         .withColumn("size", F.signum(value) * F.log1p(F.abs(value)))
         .withColumn("within_week", above_median("size", by_day.rangeBetween(-3, 3)))
         .withColumn("adjusted", F.col("size") - F.percentile("within_week", 0.5).over(by_weekday))
-        .withColumn(
-            "deviation", F.abs(above_median("adjusted", by_day.rangeBetween(-LEVEL_DAYS, LEVEL_DAYS)))
-        )
+        .withColumn("deviation", F.abs(above_median("adjusted", nearby_weeks)))
         .withColumn("typical", F.percentile("deviation", 0.5).over(by_kpi))
         .select("snapshot_date", "kpi", "value", _score(MIN_KPI_DEVIATION))
     )

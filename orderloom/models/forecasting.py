@@ -72,7 +72,9 @@ def backtest(series: DataFrame, cutoff: date, baseline_from: date) -> DataFrame:
             weighted = design.T * recency / np.maximum(np.abs(error) / usual, 1)
             normal_matrix = weighted @ design + penalty * usual**2
             coefficients = np.linalg.solve(normal_matrix, weighted @ (fitted + error))
-        ahead = np.clip(np.stack(wanted["features"]) @ coefficients, -MAX_LOG_FACTOR, MAX_LOG_FACTOR)
+        ahead = np.clip(
+            np.stack(wanted["features"]) @ coefficients, -MAX_LOG_FACTOR, MAX_LOG_FACTOR
+        )
         return result.assign(forecast=level * np.exp(ahead))
 
     day, value = F.col("day"), F.col("value").cast("double")
@@ -116,12 +118,13 @@ def intake_backtest(
     calendar = rules.calendar
     past = calendar.days_before(cutoff, TRAINING_DAYS)
     days = [*past, *calendar.days_after(cutoff - timedelta(1), working_days)]
+    categories = providers.select("provider_id", F.col("sorting_category").alias("name"))
     received = (
         batches.where(F.col("intake_date").between(days[0], days[-1]))
         .where(calendar.is_working_day("intake_date"))
         .groupBy("provider_id", F.col("intake_date").alias("day"))
         .agg(F.sum("count_orders").alias("orders"))
-        .join(providers.select("provider_id", F.col("sorting_category").alias("name")), "provider_id")
+        .join(categories, "provider_id")
     )
     series = (
         stack([_every_day(batches, SORTING_CATEGORIES, days), received])
@@ -134,7 +137,8 @@ def intake_backtest(
 def kpi_backtest(history: DataFrame, cutoff: date, days: int) -> DataFrame:
     """Every KPI on the calendar days from `cutoff` on; missing snapshots are unknown, not 0."""
     ahead = [cutoff + timedelta(offset) for offset in range(days)]
-    values = kpi_values(history.where(F.col("snapshot_date") <= ahead[-1])).toDF("day", "name", "value")
+    relevant = history.where(F.col("snapshot_date") <= ahead[-1])
+    values = kpi_values(relevant).toDF("day", "name", "value")
     series = (
         stack([_every_day(history, KPIS, ahead), values])
         .groupBy("name", "day")

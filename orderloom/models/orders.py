@@ -19,22 +19,28 @@ from orderloom.functions.dates import clean_date, day_of, moment
 from orderloom.operators.facts import IMPORT_TYPE_LABELS, has_provider
 from orderloom.operators.skew import lookup
 from orderloom.rules import Rules
+from orderloom.sources.schemas import SCHEMAS
+from orderloom.sources.scratch import Scratch
 
 # Columns whose values each get a learned pace: slower or faster than usual for the channel.
 PACE_KEYS = ("service_type_id", "provider_id")
 # A pace is pulled towards normal as if this many normal orders had been seen as well.
 PACE_PRIOR_ORDERS = 8
 
+# For training, the logarithmic inputs are rounded to these steps.
+_TRAINING_GRID = {"size": 0.5, "service_type_id_pace": 0.05, "provider_id_pace": 0.1}
+
 MAX_SLACK_DAYS = 30
 MAX_PREDICTED_DAYS = 3650
 _OTHER_CHANNEL = -1
 
 
 def known_at_creation(order_doc: DataFrame, provider: DataFrame, rules: Rules) -> DataFrame:
-    """Orders with the models' inputs, and with their outcomes `late`, `days_to_capture` and `actual_days`."""
+    """Orders with the models' inputs and the outcomes `late`, `days_to_capture`, `actual_days`."""
     created, recorded = day_of("erstellt_am"), F.col("bearbeitungszeit_tage")
     due, captured = clean_date("payout_date", rules), clean_date("capture_date", rules)
-    channel = F.col("import_type")
+    code = F.col("import_type")
+    channel = F.when(code.isin(*IMPORT_TYPE_LABELS), code).otherwise(_OTHER_CHANNEL)
     orders = order_doc.where(has_provider() & F.isnotnull("erstellt_am")).select(
         "order_id",
         "provider_id",
@@ -42,47 +48,58 @@ def known_at_creation(order_doc: DataFrame, provider: DataFrame, rules: Rules) -
         "net_amount",
         created.alias("created"),
         due.alias("due"),
-        F.when(channel.isin(*IMPORT_TYPE_LABELS), channel).otherwise(_OTHER_CHANNEL).alias("channel"),
+        channel.alias("channel"),
         (captured > due).cast("int").alias("late"),
         F.datediff(captured, created).alias("days_to_capture"),
         F.when(recorded >= 0, recorded).alias("actual_days"),
     )
-    slack = F.when(F.col("due") < F.col("created"), -1).otherwise(rules.calendar.between("created", "due"))
+    overdue = F.col("due") < F.col("created")
+    slack = F.when(overdue, -1).otherwise(rules.calendar.between("created", "due"))
     timed = orders.withColumn("slack", F.when(F.isnotnull("due"), slack))
     return lookup(timed, provider.select("provider_id", "service_type_id"), "provider_id")
 
 
 def created_before(cutoff: date) -> Column:
+    """Whether an order was created before the start of `cutoff`."""
     return F.col("erstellt_am") < moment(cutoff)
 
 
-def _features() -> list[Column]:
-    """Channel, weekday, size, pace, and the working days there are until the due date."""
+def _inputs() -> dict[str, Column]:
+    """What the regression sees of an order; `size` is null without a positive amount."""
     amount, slack = F.col("net_amount").cast("double"), F.col("slack")
-    days_allowed = F.least(F.greatest(slack, F.lit(0)), F.lit(MAX_SLACK_DAYS))
+    return {
+        "channel": F.col("channel"),
+        "weekday": F.weekday("created"),
+        "days_allowed": F.when(slack > MAX_SLACK_DAYS, MAX_SLACK_DAYS).otherwise(slack),
+        "size": F.when(amount > 0, F.log1p(amount)),
+        **{f"{key}_pace": F.col(f"{key}_pace") for key in PACE_KEYS},
+    }
+
+
+def _features() -> list[Column]:
+    """The `_inputs` as the terms of a linear model."""
+    allowed = F.col("days_allowed")
     features = [
         *(flag(F.col("channel") == channel) for channel in IMPORT_TYPE_LABELS),
-        *(flag(F.weekday("created") == weekday) for weekday in range(1, 5)),
-        F.when(amount > 0, F.log1p(amount)).otherwise(0),
-        1 - flag(amount > 0),
+        *(flag(F.col("weekday") == weekday) for weekday in range(1, 5)),
+        zero_filled("size"),
+        flag(F.isnull("size")),
         *(F.col(f"{key}_pace") for key in PACE_KEYS),
-        F.log1p(days_allowed),
-        flag(slack < 0),
-        flag(slack.isNull()),
+        F.log1p(F.greatest(allowed, F.lit(0))),
+        flag(allowed < 0),
+        flag(allowed.isNull()),
     ]
     return [feature.cast("double") for feature in features]
 
 
-def _vector(features: list[Column]) -> Column:
-    return array_to_vector(F.array(*features))
-
-
-def _with_pace(orders: DataFrame, paces: dict[str, DataFrame], own: Column | None = None) -> DataFrame:
+def _with_pace(
+    orders: DataFrame, paces: dict[str, DataFrame], own: Column | None = None
+) -> DataFrame:
     """Join the paces in. A training order's `own` share is left out, or it would predict itself."""
     for key, table in paces.items():
         seen, excess = zero_filled("seen"), zero_filled("excess")
         if own is not None:
-            seen, excess = seen - flag(F.isnotnull("seen")), F.when(seen > 0, excess - own).otherwise(0)
+            seen, excess = F.greatest(seen - 1, F.lit(0)), zero_filled(F.col("excess") - own)
         pace = excess / (seen + PACE_PRIOR_ORDERS)
         orders = lookup(orders, table, key).withColumn(f"{key}_pace", pace).drop("seen", "excess")
     return orders
@@ -97,65 +114,99 @@ class OrderModel:
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> OrderModel:
-        paces = {key: spark.read.parquet(f"{location}/{key}") for key in PACE_KEYS}
-        return cls(GeneralizedLinearRegressionModel.load(f"{location}/regression"), paces)
+        """The model that one of the `train_*` functions has saved at `location`."""
+        regression = GeneralizedLinearRegressionModel.load(f"{location}/regression")
+        return cls(regression, _saved_paces(spark, location))
 
     def predict(self, orders: DataFrame) -> DataFrame:
-        """Add `prediction` to rows of `known_at_creation`."""
-        described = _with_pace(orders, self.paces).withColumn("features", _vector(_features()))
-        return self.regression.transform(described).select(*orders.columns, "prediction")
+        """Add `prediction` to rows of `known_at_creation`.
+
+        The linear term is a plain expression, which spares building a vector for every row.
+        """
+        terms = zip(self.regression.coefficients.toArray().tolist(), _features())
+        linear = sum(weight * feature for weight, feature in terms) + self.regression.intercept
+        is_chance = self.regression.getFamily() == "binomial"
+        prediction = 1 / (1 + F.exp(-linear)) if is_chance else linear
+        described = _with_pace(orders, self.paces).withColumns(_inputs())
+        return described.select(*orders.columns, prediction.alias("prediction"))
+
 
+def _saved_paces(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    def table(key: str) -> DataFrame:
+        schema = f"{key} {SCHEMAS['provider'][key]}, seen bigint, excess double"
+        return spark.read.schema(schema).parquet(f"{location}/{key}")
 
-def _train(examples: DataFrame, label: Column, days: str, family: str, location: str) -> None:
-    """Fit a model of `label`, with paces learned from `days`, and save it to a new location."""
+    return {key: table(key) for key in PACE_KEYS}
+
+
+def _train(examples: DataFrame, label: str, days: str, family: str, location: str) -> None:
+    """Fit a model of `label`, with paces learned from `days`, and save it to a new location.
+
+    The orders are read twice, once for the paces and once to count alike orders. The iterations
+    of the fit only see those counts, whose number levels off as the orders grow.
+    """
     spark = examples.sparkSession
-    logged = examples.withColumn("log_days", F.log1p(F.greatest(days, F.lit(0)))).persist()
-    try:
+    logged = examples.withColumn("log_days", F.log1p(F.greatest(days, F.lit(0))))
+    totals = logged.groupBy("channel", *PACE_KEYS).agg(
+        F.count("*").alias("orders"), F.sum("log_days").alias("log_days")
+    )
+    with Scratch(spark, "training") as scratch:
+        totals = scratch.save(totals).rows
         # One row per known channel and one for all others.
-        usual = logged.groupBy("channel").agg(F.avg("log_days").alias("usual"))
-        compared = logged.join(F.broadcast(usual), "channel").withColumn(
-            "own", F.col("log_days") - F.col("usual")
+        usual = F.broadcast(
+            totals.groupBy("channel").agg(ratio(F.sum("log_days"), F.sum("orders")).alias("usual"))
         )
-        paces = {}
+        excess = F.sum(F.col("log_days") - F.col("orders") * F.col("usual")).alias("excess")
         for key in PACE_KEYS:
-            table = compared.groupBy(key).agg(F.count("*").alias("seen"), F.sum("own").alias("excess"))
-            table.write.parquet(f"{location}/{key}")
-            paces[key] = spark.read.schema(table.schema).parquet(f"{location}/{key}")
-        regression = _fit(_with_pace(compared, paces, F.col("own")), label, family)
-        regression.write().save(f"{location}/regression")
-    finally:
-        logged.unpersist()
+            paces = totals.join(usual, "channel").groupBy(key)
+            paces.agg(F.sum("orders").alias("seen"), excess).write.parquet(f"{location}/{key}")
+        own = F.col("log_days") - F.col("usual")
+        described = _with_pace(logged.join(usual, "channel"), _saved_paces(spark, location), own)
+        groups = _alike(described.withColumns(_inputs()), label)
+        regression = GeneralizedLinearRegression(
+            family=family, weightCol="weight", regParam=1e-3, tol=1e-3, maxIter=12
+        )
+        regression.fit(scratch.save(_training_rows(groups)).rows).save(f"{location}/regression")
+
+
+def _alike(examples: DataFrame, label: str) -> DataFrame:
+    """The number and mean label of the orders whose `_inputs` agree after rounding."""
+    rounded = {name: F.rint(F.col(name) / step) * step for name, step in _TRAINING_GRID.items()}
+    return (
+        examples.withColumns(rounded)
+        .groupBy(*_inputs())
+        .agg(F.avg(label).alias("label"), F.count("*").cast("double").alias("weight"))
+    )
 
 
-def _fit(examples: DataFrame, label: Column, family: str) -> GeneralizedLinearRegressionModel:
+def _training_rows(groups: DataFrame) -> DataFrame:
     features = _features()
     # Two blank examples keep the fit defined when there are no orders, or all have one outcome.
-    blanks = examples.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("double"), _vector([F.lit(0.0)] * len(features))
+    blanks = groups.sparkSession.range(2, numPartitions=1).select(
+        F.col("id").cast("double"), F.lit(1.0), F.array_repeat(F.lit(0.0), len(features))
     )
-    rows = examples.select(label.cast("double").alias("label"), _vector(features).alias("features"))
-    rows = rows.union(blanks).persist()
-    try:
-        return GeneralizedLinearRegression(family=family, regParam=1e-3, tol=1e-3, maxIter=12).fit(rows)
-    finally:
-        rows.unpersist()
+    rows = groups.select("label", "weight", F.array(*features).alias("features")).union(blanks)
+    return rows.withColumn("features", array_to_vector("features"))
 
 
 def train_late_risk(orders: DataFrame, location: str) -> None:
-    """Learn the chance of a capture after the due date from the `orders` that have been captured."""
-    _train(orders.where(F.isnotnull("late")), F.col("late"), "days_to_capture", "binomial", location)
+    """Learn the chance of a capture after the due date from the captured `orders`."""
+    _train(orders.where(F.isnotnull("late")), "late", "days_to_capture", "binomial", location)
 
 
 def train_processing_time(orders: DataFrame, location: str) -> None:
     """Learn processing days on a log scale, where the mean is close to the median of the days."""
-    _train(orders.where(F.isnotnull("actual_days")), F.col("log_days"), "actual_days", "gaussian", location)
+    timed = orders.where(F.isnotnull("actual_days"))
+    _train(timed, "log_days", "actual_days", "gaussian", location)
 
 
 def late_risk(model: OrderModel, orders: DataFrame) -> DataFrame:
+    """Each order's `risk` of a late capture, next to its outcome if that is known."""
     return model.predict(orders).select("order_id", "late", F.col("prediction").alias("risk"))
 
 
 def processing_time(model: OrderModel, orders: DataFrame) -> DataFrame:
+    """Each order's `predicted_days`, next to the recorded ones if there are any."""
     days = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(float(MAX_PREDICTED_DAYS)))
     return model.predict(orders).select("order_id", "actual_days", days.alias("predicted_days"))
 

@@ -55,7 +55,7 @@ def workflow_recommendations(
     since = rules.as_of - timedelta(options.recent_days)
     changes = [
         _change("keep", 0),
-        *(_change("switch_channel", options.gain_per_switch, channel) for channel in options.channels),
+        *(_change("switch_channel", options.gain_per_switch, code) for code in options.channels),
         *(
             _change("extend_due_date", options.gain_per_extra_day * days, extra_days=days)
             for days in options.extra_working_days
@@ -74,7 +74,11 @@ def workflow_recommendations(
     per_change = (
         model.predict(changed)
         .groupBy("provider_id", "change")
-        .agg(F.count("*").alias("orders"), F.avg("late").alias("observed"), F.avg("prediction").alias("risk"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.avg("late").alias("observed"),
+            F.avg("prediction").alias("risk"),
+        )
     )
     risk = F.col("risk")
     per_provider = per_change.groupBy("provider_id").agg(
@@ -89,6 +93,7 @@ def workflow_recommendations(
         .agg(F.sum("count_orders").alias("announced"))
     )
     action = F.col("best.change.action")
+    new_channel = labelled("best.change.import_type", IMPORT_TYPE_LABELS, F.lit(None))
     leaves_manual = (action == "switch_channel") & (F.col("must_be_manually_sorted") == 1)
     return (
         per_provider.join(providers, "provider_id")
@@ -101,7 +106,7 @@ def workflow_recommendations(
             "observed_late_share",
             "expected_late_share",
             action.alias("action"),
-            labelled("best.change.import_type", IMPORT_TYPE_LABELS, F.lit(None)).alias("new_channel"),
+            new_channel.alias("new_channel"),
             "best.change.extra_working_days",
             F.col("best.risk").alias("late_share_after"),
             ((F.col("expected_late_share") - F.col("best.risk")) * F.col("recent_orders")).alias(

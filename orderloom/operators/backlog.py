@@ -30,7 +30,8 @@ def _order_marks(order_doc: DataFrame, counterparty: DataFrame, rules: Rules) ->
     """Each order's slot and what it adds to the `ORDER_COUNTS`."""
     retail = counterparty.where(F.col("account_class") == rules.retail_account_class)
     walk_in = F.col("counterparty_id") == retail.agg(F.min("counterparty_id")).scalar()
-    invoice_id = F.when(walk_in, F.col("invoice_customer_id")).otherwise(F.col("invoice_insurer_id"))
+    to_customer, to_insurer = F.col("invoice_customer_id"), F.col("invoice_insurer_id")
+    invoice_id = F.when(walk_in, to_customer).otherwise(to_insurer)
     orders = orders_in_slots(order_doc).withColumn(
         "billable", ~invoice_id.eqNullSafe(rules.not_billable_invoice_id)
     )

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.basics import flag, total
 from orderloom.functions.conversion import to_flag, to_money, to_time
-from orderloom.operators.shaping import with_parsed
+from orderloom.operators.shaping import stack, with_parsed
+from orderloom.operators.skew import with_rank
 from orderloom.sources.schemas import (
     EXPORT_AMOUNTS,
     EXPORT_FLAGS,
@@ -51,10 +52,12 @@ def convert_export(export: DataFrame) -> DataFrame:
 
 
 def accepted_changes(converted: DataFrame) -> DataFrame:
+    """The usable changes of `convert_export`; copies stay, as they cannot alter a merge."""
     return converted.where(F.isnull("reject_reason")).select(*CHANGE_COLUMNS)
 
 
 def rejected_changes(converted: DataFrame) -> DataFrame:
+    """Each unusable change once, with its original text and the reason."""
     return converted.where(F.isnotnull("reject_reason")).distinct()
 
 
@@ -95,8 +98,47 @@ def merge_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
     return orders.join(winners, "order_id", "left_anti").unionByName(winners)
 
 
+def orders_after_export(order_doc: DataFrame, export: DataFrame) -> DataFrame:
+    """The orders as the source system has them once its whole export is applied."""
+    return merge_changes(unsynced_orders(order_doc), accepted_changes(convert_export(export)))
+
+
+def order_change_history(order_doc: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of the changed orders: when it applied, and what it altered.
+
+    Versions follow the same order as in the merge, so the current one is the synced row. They
+    meet their neighbours by number, which keeps an order with very many changes spread out.
+    """
+    changed = changes.select("order_id").distinct()
+    stored = order_doc.select(*ORDER_COLUMNS).join(changed, "order_id", "left_semi")
+    known = stack([stored, changes.drop("export_date").distinct()])
+    versions = with_rank(known, "order_id", ["geaendert_am", "change_id"], "version_no")
+    number = F.col("version_no")
+    compared = [name for name in ORDER_COLUMNS if name not in ("order_id", "geaendert_am")]
+    previous = versions.select(
+        "order_id", (number + 1).alias("version_no"), F.struct(*compared).alias("previous")
+    )
+    following = versions.select(
+        "order_id", (number - 1).alias("version_no"), F.col("geaendert_am").alias("valid_to")
+    )
+    altered = (F.when(~F.col(name).eqNullSafe(F.col("previous")[name]), name) for name in compared)
+    return (
+        versions.join(previous, ["order_id", "version_no"], "left")
+        .join(following, ["order_id", "version_no"], "left")
+        .select(
+            "order_id",
+            "version_no",
+            "change_id",
+            F.col("geaendert_am").alias("valid_from"),
+            "valid_to",
+            flag(F.isnull("valid_to")).alias("is_current"),
+            F.when(number > 1, F.concat_ws(", ", *altered)).alias("changed_columns"),
+        )
+    )
+
+
 def sync_run_report(converted: DataFrame) -> DataFrame:
-    """Per nightly export: rows, changes, rejects, orders touched, and whether it ended an outage."""
+    """Per nightly export: rows, changes, rejects, orders touched, and any outage before it."""
     changes = converted.groupBy("export_date", "change_id", "order_id", "reject_reason").count()
     per_night = changes.groupBy("export_date").agg(
         total("count").alias("delivered_rows"),

@@ -45,6 +45,7 @@ def services_rendered(appointment: DataFrame, rules: Rules) -> DataFrame:
 
 
 def assigned_lines(order_line: DataFrame) -> DataFrame:
+    """The lines that name an order."""
     return order_line.where(F.col("order_id").isNotNull())
 
 
@@ -214,7 +215,9 @@ def expiry_worklist(
         expiry.where(F.col("expired_at").between(rules.as_of, last_day))
         .select("order_id", "provider_id", "expired_at", "ohne_insurer_invoice")
         .join(order_doc.select("order_id", "net_amount"), "order_id")
-        .withColumn("working_days_left", rules.calendar.between(f"DATE'{rules.as_of}'", "expired_at"))
+        .withColumn(
+            "working_days_left", rules.calendar.between(f"DATE'{rules.as_of}'", "expired_at")
+        )
     )
     return with_rank(due, "provider_id", ["expired_at", "order_id"], "urgency_rank")
 
@@ -278,7 +281,9 @@ def expiry_kpi_replay(
         .agg(*(total("step", F.col("measure") == name).alias(name) for name in counted))
     )
     so_far = Window.orderBy("abfragedatum")
-    return per_day.select("abfragedatum", *(F.sum(name).over(so_far).alias(name) for name in counted))
+    return per_day.select(
+        "abfragedatum", *(F.sum(name).over(so_far).alias(name) for name in counted)
+    )
 
 
 def _expiry_stretches(
@@ -293,7 +298,9 @@ def _expiry_stretches(
         .agg(F.max("datum").alias("latest"))
     )
     unreplaced = orders.where(F.col("order_id_deleted") == 0)
-    lines = lookup(order_line, unreplaced.select("order_id", "ohne_insurer_invoice"), "order_id", "inner")
+    lines = lookup(
+        order_line, unreplaced.select("order_id", "ohne_insurer_invoice"), "order_id", "inner"
+    )
     # At most one row per order and replayed day is left for the window.
     per_order = (
         per_line.join(lines, "order_line_id")

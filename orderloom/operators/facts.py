@@ -23,6 +23,7 @@ IMPORT_TYPE_LABELS = {
 
 
 def has_provider() -> Column:
+    """Provider ids of 0 and below are placeholders."""
     return F.col("provider_id") > 0
 
 
@@ -42,6 +43,7 @@ def is_finished() -> Column:
 
 
 def is_electronic(rules: Rules) -> Column:
+    """Arrived through a channel that needs no sorting by hand."""
     return F.col("import_type").isin(*rules.electronic_import_types)
 
 

@@ -15,7 +15,7 @@ from orderloom.sources.scratch import Scratch
 
 # Joins between two writes. They all read the same table, so its shuffle is shared.
 JUMPS_PER_PASS = 3
-HOPS_PER_PASS = 4
+HOPS_PER_PASS = 6
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -96,7 +96,10 @@ def _downhill(edges: DataFrame) -> DataFrame:
 
 
 def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """The fewest `hops` along `source`-`target` edges from any start `node`; breadth first."""
+    """The fewest `hops` along `source`-`target` edges from any start `node`; breadth first.
+
+    Any share of the edges may lead to one node, as targets are made distinct before a shuffle.
+    """
     scratch = Scratch(edges.sparkSession, "hops")
     reached = [scratch.save(starts.select("node", F.lit(0).alias("hops"))).rows]
     depth = 0
@@ -104,7 +107,7 @@ def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
         frontier = reached[-1].where(F.col("hops") == depth).select("node")
         found = []
         for hops in range(depth + 1, depth + HOPS_PER_PASS + 1):
-            leaving = lookup(edges, frontier.toDF("source"), "source", "left_semi")
+            leaving = edges.join(frontier.toDF("source"), "source", "left_semi")
             frontier = leaving.select(F.col("target").alias("node")).distinct()
             found.append(frontier.withColumn("hops", F.lit(hops)))
         depth += HOPS_PER_PASS

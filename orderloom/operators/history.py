@@ -6,7 +6,7 @@ dates stay small.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,14 +79,15 @@ def kpi_week_over_week(history: DataFrame, rules: Rules) -> DataFrame:
     """Every KPI on the last working day against the same weekday a week earlier."""
     (day,) = rules.calendar.days_before(rules.as_of, 1)
     compared = {"value": day, "previous_value": day - timedelta(7)}
+
+    def value_on(when: date, kpi: str) -> Column:
+        return F.max(F.when(F.col("snapshot_date") == when, F.col(kpi))).cast(MONEY_SUM)
+
     rows = [
         F.struct(
             F.lit(kpi).alias("kpi"),
             F.lit(day).alias("datum"),
-            *(
-                F.max(F.when(F.col("snapshot_date") == when, F.col(kpi))).cast(MONEY_SUM).alias(name)
-                for name, when in compared.items()
-            ),
+            *(value_on(when, kpi).alias(name) for name, when in compared.items()),
         )
         for kpi in KPIS
     ]

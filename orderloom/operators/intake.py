@@ -31,9 +31,8 @@ E2_DAYS = 3
 
 def orders_in_slots(order_doc: DataFrame) -> DataFrame:
     """Raw orders with the due date of their slot. Only a payout at midnight matches a batch."""
-    return order_doc.where(is_midnight("payout_date") & F.col("provider_id").isNotNull()).withColumn(
-        "invoice_print_date", day_of("payout_date")
-    )
+    matchable = order_doc.where(is_midnight("payout_date") & F.isnotnull("provider_id"))
+    return matchable.withColumn("invoice_print_date", day_of("payout_date"))
 
 
 def electronic_slots(order_doc: DataFrame, rules: Rules) -> DataFrame:
@@ -79,6 +78,7 @@ def kpi_order_sorting_basis(
         F.when(F.col("electronic"), ALREADY_ELECTRONIC),
         F.lit(NEEDS_SORTING),
     )
+    to_sort = F.when(reason == NEEDS_SORTING, F.col("count_orders")).otherwise(0)
     return lookup(lookup(recent, electronic, SLOT), providers, "provider_id", "inner").select(
         "order_intakeid",
         "intake_date",
@@ -89,7 +89,7 @@ def kpi_order_sorting_basis(
         "is_sentinel",
         "service_type_id",
         "sorting_category",
-        F.when(reason == NEEDS_SORTING, F.col("count_orders")).otherwise(0).alias("count_zu_sorting"),
+        to_sort.alias("count_zu_sorting"),
         reason.alias("sortier_grund"),
     )
 

@@ -32,7 +32,8 @@ def version_families(order_doc: DataFrame) -> DataFrame:
         F.col("order_id").alias("source"),
         F.explode(F.array("correction_id", "order_id_deleted")).alias("target"),
     ).where(F.col("target") > 0)
-    edges = lookup(mentioned, order_doc.select(F.col("order_id").alias("target")), "target", "left_semi")
+    known = order_doc.select(F.col("order_id").alias("target"))
+    edges = lookup(mentioned, known, "target", "left_semi")
     members = connected_components(edges).toDF("order_id", "family_id")
     families = (
         members.join(order_doc.select("order_id", "deleted"), "order_id")

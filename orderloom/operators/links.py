@@ -10,9 +10,9 @@ from orderloom.functions.basics import flag, total, zero_filled
 from orderloom.operators.graph import shortest_hops
 from orderloom.operators.shaping import stack, with_parsed
 from orderloom.operators.skew import lookup
+from orderloom.sources.adapters import DOCS_ROOT
 from orderloom.sources.literals import literal_rows
 
-DOCS_ROOT = "docs"
 ENTRY_AREA = "entry-points"
 
 # Targets that are counted but never fetched.
@@ -99,8 +99,13 @@ def validate_links(links: DataFrame, doc_file: DataFrame) -> DataFrame:
     middle of an edit, it is only a warning.
     """
     spellings = F.explode(markdown.anchor_spellings(F.col("anchor")))
-    reachable = _anchors(doc_file).select(F.col("path").alias("resolved_path"), spellings.alias("anchor"))
-    anchors = reachable.where(F.col("anchor") != "").distinct().withColumn("has_anchor", F.lit(True))
+    anchors = (
+        _anchors(doc_file)
+        .select(F.col("path").alias("resolved_path"), spellings.alias("anchor"))
+        .where(F.col("anchor") != "")
+        .distinct()
+        .withColumn("has_anchor", F.lit(True))
+    )
     files = doc_file.select(F.col("path").alias("resolved_path"), F.lit(True).alias("has_file"))
     # Most pages link to the same index page, so both join keys are hot.
     checked = lookup(resolve_links(links), files, "resolved_path")
@@ -145,7 +150,9 @@ def link_report(pages: DataFrame, validated: DataFrame) -> DataFrame:
         .agg(*(value.alias(name) for name, value in counts.items()))
     )
     names = {"file": F.col("path"), "area": F.col("area"), "total": F.lit("all")}
-    levels = [F.struct(F.lit(level).alias("level"), name.alias("name")) for level, name in names.items()]
+    levels = [
+        F.struct(F.lit(level).alias("level"), name.alias("name")) for level, name in names.items()
+    ]
     overall = literal_rows(
         pages.sparkSession, [{"level": "total", "name": "all"}], "level string, name string"
     )

@@ -9,14 +9,16 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.basics import ratio
 from orderloom.functions.conversion import CLOCK_SECOND
-from orderloom.functions.dates import day_of, hour_start
-from orderloom.functions.redaction import redacted
+from orderloom.functions.dates import day_of, hour_start, seconds_between
+from orderloom.functions.redaction import redacted, without_credentials
 from orderloom.operators.shaping import with_parsed
 
 # Line formats: `[time] KEY=value KEY="quoted value"`, `[time] alert_key text`, and the server's
@@ -29,8 +31,14 @@ _QUANTITY = r"\A(-?\d++(?:\.\d++)?) ?[A-Za-z%/]*+\z"
 _ALERT_KEY = r"\A\[.{19}\] ([A-Za-z0-9_.-]+)"
 _BEFORE_STATEMENT = " ms  statement: "
 _CALL = rf"(?s)duration: (\d{{1,12}}(?:\.\d{{1,6}})?{_BEFORE_STATEMENT}.*)"
+_SERVER_TIME = rf"\A{CLOCK_SECOND}"
+_MESSAGE = r"(?s) ([A-Z]++:  .*)"
+# What differs between two occurrences of one message: quoted text and words with a digit.
+_VARIABLE_PARTS = rf"{_QUOTED}|'[^']*+'|(?<!\w)[A-Za-z_]*+[0-9]\w*+"
 
 SLOW_CALL_MS = 5000
+SAMPLE_MINUTES = 15
+PROBLEM_SEVERITIES = ("WARNING", "ERROR", "FATAL", "PANIC")
 
 
 @dataclass(frozen=True)
@@ -67,6 +75,7 @@ def _stamped(host_log: DataFrame, log_name: str) -> DataFrame:
 
 
 def metric_lines(host_log: DataFrame) -> DataFrame:
+    """The lines of the metrics log that have a host and a real time `ts`."""
     return _stamped(host_log, "metrics").where(F.isnotnull("ts"))
 
 
@@ -144,7 +153,7 @@ def hourly_totals(lines: DataFrame) -> DataFrame:
     return (
         metric_samples(lines.withColumn("ts", hour_start("ts")))
         .where(F.isnotnull("value"))
-        .groupBy("host", "metric", F.col("ts").alias("hour_start"))
+        .groupBy(F.col("ts").alias("hour_start"), "host", "metric")
         .agg(
             F.count("*").alias("samples"),
             F.min("value").alias("min_value"),
@@ -180,8 +189,12 @@ def daily_health_check(samples: DataFrame, limits: HealthLimits = HealthLimits()
     )
     severities = {
         "cpu_flag": sum((F.col("max_cpu") > limit).cast("int") for limit in limits.cpu_above),
-        "memory_flag": sum((F.col("max_memory") > limit).cast("int") for limit in limits.memory_above),
-        "cache_flag": sum((F.col("min_cache_hit") < limit).cast("int") for limit in limits.cache_below),
+        "memory_flag": sum(
+            (F.col("max_memory") > limit).cast("int") for limit in limits.memory_above
+        ),
+        "cache_flag": sum(
+            (F.col("min_cache_hit") < limit).cast("int") for limit in limits.cache_below
+        ),
         "database_flag": F.col("down").cast("int") * 2,
     }
     severities["overall"] = F.greatest(*severities.values())
@@ -190,6 +203,58 @@ def daily_health_check(samples: DataFrame, limits: HealthLimits = HealthLimits()
     return per_day.withColumns(flags).drop("down")
 
 
+def host_outages(lines: DataFrame, sample_minutes: int = SAMPLE_MINUTES) -> DataFrame:
+    """The stretches in which a host's `metric_lines` report its database as down.
+
+    Reports at most one and a half sampling intervals apart belong to one outage, and the last is
+    taken to hold for one interval. They are reduced to one per second before they are sessioned.
+    """
+    pairs = metric_samples(lines.where(F.col("text").contains("DOWN")))
+    reports = (
+        pairs.where((F.col("metric") == "PG_STATUS") & (F.col("raw") == "DOWN"))
+        .groupBy("host", "ts")
+        .agg(F.count_distinct("line_id").alias("lines"))
+    )
+    first, last = F.min("ts"), F.max("ts")
+    return (
+        reports.groupBy("host", F.session_window("ts", f"{90 * sample_minutes} seconds"))
+        .agg(
+            first.alias("first_report"),
+            last.alias("last_report"),
+            F.sum("lines").alias("reports"),
+            (seconds_between(first, last) / 60 + sample_minutes).alias("minutes_down"),
+        )
+        .drop("session_window")
+    )
+
+
+def server_error_digest(host_log: DataFrame) -> DataFrame:
+    """Warnings and errors by message pattern: how often, on how many hosts, from when to when.
+
+    The pattern is the whole message without credentials, with `?` for its variable parts.
+    """
+    text = F.col("text")
+    suspect = reduce(or_, (text.contains(f" {severity}:  ") for severity in PROBLEM_SEVERITIES))
+    records = host_log.where((F.col("log_name") == "server") & suspect).distinct()
+    severity = F.substring_index("message", ":", 1)
+    message = without_credentials(F.substr("message", F.length(severity) + 4))
+    time = F.regexp_extract(text, _SERVER_TIME, 0).try_cast("timestamp_ntz")
+    return (
+        with_parsed(records, {"message": F.regexp_extract(text, _MESSAGE, 1)})
+        .where(severity.isin(*PROBLEM_SEVERITIES))
+        .groupBy(
+            severity.alias("severity"),
+            F.regexp_replace(message, _VARIABLE_PARTS, "?").alias("pattern"),
+        )
+        .agg(
+            F.count("*").alias("records"),
+            F.count_distinct("host").alias("hosts"),
+            F.min(time).alias("first_seen"),
+            F.max(time).alias("last_seen"),
+        )
+    )
+
+
 def statement_calls(host_log: DataFrame) -> DataFrame:
     """Server records of finished statements, with the exact duration in milliseconds."""
     text = F.col("text")

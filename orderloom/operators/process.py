@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.basics import ratio, total
-from orderloom.functions.dates import clean_date, day_of, is_plausible, seconds_between
-from orderloom.operators.facts import has_provider, is_live
+from orderloom.functions.basics import flag, ratio, total, zero_filled
+from orderloom.functions.dates import clean_date, day_of, is_plausible, moment, seconds_between
+from orderloom.operators.facts import has_provider, is_electronic, is_live
 from orderloom.operators.shaping import stack
 from orderloom.rules import Rules
 from orderloom.sources.literals import days_from
@@ -39,10 +39,73 @@ def _is_measurable(start: str, end: str, rules: Rules) -> Column:
 def capture_lead_times(order_doc: DataFrame, rules: Rules) -> DataFrame:
     """The working days that each order took from creation to capture."""
     return order_doc.select(
-        "order_id", day_of("erstellt_am").alias("from_date"), day_of("capture_date").alias("to_date")
+        "order_id",
+        day_of("erstellt_am").alias("from_date"),
+        day_of("capture_date").alias("to_date"),
     ).withColumn("working_days", rules.calendar.between("from_date", "to_date"))
 
 
+def working_day_throughput(days: DataFrame, order_doc: DataFrame, rules: Rules) -> DataFrame:
+    """The working-day dimension with the orders that passed each of the `STEPS` on each day.
+
+    A step dated on a weekend or holiday counts for the next working day.
+    """
+    calendar = rules.calendar
+    dated = _live_orders(order_doc).select(
+        *(day_of(column).alias(step) for step, column in STEPS.items())
+    )
+    names = {step: f"{step}_orders" for step in STEPS}
+    per_day = (
+        dated.unpivot([], list(STEPS), "step", "day")
+        .where(F.col("day").between(calendar.first_day, calendar.last_day))
+        .groupBy((calendar.number("date_sub(day, 1)") + 1).alias("working_days_nr"))
+        .agg(*(F.count_if(F.col("step") == step).alias(name) for step, name in names.items()))
+    )
+    return days.join(per_day, "working_days_nr", "left").select(
+        *days.columns, *(zero_filled(name).alias(name) for name in names.values())
+    )
+
+
+def capacity_outlook(
+    status: DataFrame,
+    order_doc: DataFrame,
+    rules: Rules,
+    observed_days: int = 20,
+    volume_factor: float = 1.0,
+) -> DataFrame:
+    """Whether each stage, at its recent pace, clears the backlog by each coming due date.
+
+    The pace is the paper orders finished per working day over the last `observed_days`. Work is
+    done earliest due date first, starting today. `shortfall` is what is then left on the due
+    date if the backlog were `volume_factor` times as large.
+    """
+    days = rules.calendar.days_before(rules.as_of, observed_days)
+    on_paper = _live_orders(order_doc).where(flag(is_electronic(rules)) == 0)
+
+    def queue(stage: str, backlog: str) -> Column:
+        end = F.col(QUEUES[stage])
+        finished = on_paper.where((end >= moment(days[0])) & (end < moment(rules.as_of)))
+        return F.struct(
+            F.lit(stage).alias("stage"),
+            F.greatest(backlog, F.lit(0)).alias("open_orders"),
+            finished.agg(F.count("*") / len(days)).scalar().alias("orders_per_day"),
+        )
+
+    queues = F.array(queue("scan", "pending_scan"), queue("capture", "rest"))
+    coming = status.where(F.col("invoice_print_date") >= rules.as_of).withColumn("queues", queues)
+    days_left = rules.calendar.between(f"date_sub(DATE'{rules.as_of}', 1)", "invoice_print_date")
+    so_far = Window.partitionBy("stage").orderBy("invoice_print_date")
+    capacity = F.col("orders_per_day") * F.col("working_days_left")
+    return (
+        coming.select("invoice_print_date", F.inline("queues"))
+        .withColumn("working_days_left", days_left)
+        .withColumn("orders_due", F.sum("open_orders").over(so_far))
+        .withColumn(
+            "shortfall", F.greatest(F.col("orders_due") * volume_factor - capacity, F.lit(0.0))
+        )
+    )
+
+
 def stage_backlog_daily(order_doc: DataFrame, rules: Rules, aged_after_days: int = 2) -> DataFrame:
     """The length of each queue at the end of every working day up to the reporting day.
 
@@ -61,8 +124,8 @@ def stage_backlog_daily(order_doc: DataFrame, rules: Rules, aged_after_days: int
         .groupBy("stage", "created", "left")
         .count()
     )
-    left = F.col("left")
-    joined = {"open_orders": F.col("created"), "aged_orders": F.date_add("created", aged_after_days)}
+    created, left = F.col("created"), F.col("left")
+    joined = {"open_orders": created, "aged_orders": F.date_add(created, aged_after_days)}
     steps = [
         F.struct(
             F.when(day.isNotNull(), F.greatest(day, F.lit(calendar.first_day))).alias("datum"),
@@ -108,7 +171,10 @@ def stage_bottlenecks(order_doc: DataFrame, rules: Rules) -> DataFrame:
     )
     group = Window.partitionBy("import_type", "stage")
     cumulative = histogram.withColumns(
-        {"reached": F.sum("count").over(group.orderBy("days")), "orders": F.sum("count").over(group)}
+        {
+            "reached": F.sum("count").over(group.orderBy("days")),
+            "orders": F.sum("count").over(group),
+        }
     )
 
     def percentile(percent: int) -> Column:

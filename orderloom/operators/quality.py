@@ -56,6 +56,7 @@ def require_primary_keys(keys: Mapping[str, DataFrame]) -> None:
 
 
 def require_unique_orders(orders: DataFrame) -> None:
+    """Raise if an order id is null or repeated."""
     require_primary_keys({"order_id": orders.select("order_id")})
 
 

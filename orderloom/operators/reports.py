@@ -63,7 +63,9 @@ def provider_tier_analysis(order_doc: DataFrame, providers: DataFrame) -> DataFr
         .agg(F.count("*").alias("orders"), F.sum("net_amount").alias("net"))
         .join(providers.select("provider_id", "is_sentinel"), "provider_id")
         .groupBy(_tier().alias("provider_typ"))
-        .agg(F.sum("orders").alias("count_orders"), F.sum("net").cast(MONEY_SUM).alias("gesamtwert"))
+        .agg(
+            F.sum("orders").alias("count_orders"), F.sum("net").cast(MONEY_SUM).alias("gesamtwert")
+        )
     )
 
 
@@ -132,7 +134,9 @@ def provider_scorecard(
         "expiring_30_days": F.count("expiring"),
         "invoiced_gross": F.sum("gross_amount"),
     }
-    totals = facts.groupBy("provider_id").agg(*(value.alias(name) for name, value in measures.items()))
+    totals = facts.groupBy("provider_id").agg(
+        *(value.alias(name) for name, value in measures.items())
+    )
     return providers.join(totals, "provider_id", "left").select(
         "provider_id",
         "company_name",

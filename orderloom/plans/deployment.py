@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from orderloom.operators.quality import row_counts
 from orderloom.plans.expiry import refresh_expiry
 from orderloom.plans.history import create_history
+from orderloom.plans.loading import loaded_sources
 from orderloom.plans.store import FACT_EXPIRY, KPI_HISTORY, SYNCED_ORDERS, Store
-from orderloom.plans.warehouse import PUBLISHED, Warehouse
-from orderloom.rules import DEFAULT_RULES, Rules
+from orderloom.plans.warehouse import PUBLISHED, Warehouse, sql_names
+from orderloom.rules import Rules
 from orderloom.sources.readers import Sources
 
 
@@ -23,18 +24,25 @@ def current_sources(sources: Sources, store: Store) -> Sources:
     return sources.replacing(order_doc=synced.read()) if synced.exists() else sources
 
 
-def deploy(sources: Sources, store: Store, rules: Rules) -> Warehouse:
+def deploy(sources: Sources, store: Store, rules: Rules, database: str | None = None) -> Warehouse:
     """Store the expiry fact, make sure a history exists, and publish every layer to SQL.
 
-    Deploying again replaces the objects and keeps the history. The first error stops it.
+    The layers become views of this session. With a `database`, they are also published in the
+    catalog, where other applications find them. Deploying again replaces the objects and keeps
+    the history. The first error stops the deployment.
     """
     run = store.start_run("deploy", rules.as_of)
     with run.stage("store_expiry") as counts:
         counts["rows"] = refresh_expiry(current_sources(sources, store), store, rules).rows
     with run.stage("create_history"):
         create_history(store)
-    with run.stage("publish"):
-        return publish(open_warehouse(store, rules, sources), store)
+    with run.stage("publish_in_session"):
+        warehouse = open_warehouse(store, rules, sources)
+        publish_in_session(warehouse, store)
+    if database:
+        with run.stage("publish_in_catalog"):
+            publish_in_catalog(warehouse, store, database)
+    return warehouse
 
 
 def open_warehouse(
@@ -42,16 +50,45 @@ def open_warehouse(
 ) -> Warehouse:
     """The deployed warehouse; by default over the sources and day of its last expiry refresh."""
     stored_expiry, recorded = store[FACT_EXPIRY].snapshot()
-    sources = sources or Sources(store.spark, recorded["source_location"], recorded["source_format"])
-    rules = rules or replace(DEFAULT_RULES, as_of=date.fromisoformat(recorded["as_of"]))
-    return Warehouse(current_sources(sources, store), rules, stored_expiry)
+    rules = rules or Rules(
+        as_of=date.fromisoformat(recorded["as_of"]), retention_days=recorded["retention_days"]
+    )
+    return Warehouse(current_sources(sources or sources_of(store), store), rules, stored_expiry)
+
 
+def sources_of(store: Store) -> Sources:
+    """The sources of the store's last expiry refresh, or else the tables loaded into it."""
+    recorded = store[FACT_EXPIRY].properties
+    if recorded.get("source_location", store.location) == store.location:
+        return loaded_sources(store)
+    return Sources(store.spark, recorded["source_location"], recorded["source_format"])
 
-def publish(warehouse: Warehouse, store: Store) -> Warehouse:
-    """Register the warehouse's objects and the KPI history by name in this session."""
+
+def publish_in_session(warehouse: Warehouse, store: Store) -> None:
+    """Register the warehouse's objects and the KPI history by name for `spark.sql`."""
     warehouse.register()
-    store[KPI_HISTORY].read().createOrReplaceTempView("kpi_history")
-    return warehouse
+    if store[KPI_HISTORY].exists():
+        store[KPI_HISTORY].read().createOrReplaceTempView(KPI_HISTORY)
+
+
+def publish_in_catalog(warehouse: Warehouse, store: Store, database: str) -> None:
+    """Store every object and point the views of a catalog database at the stored rows.
+
+    No view is switched before all rows are written, so a failure leaves clients on the previous
+    release. They read finished results, and the dashboard is a scan of one row.
+    """
+    spark, release = store.spark, f"{store.location}/releases/{uuid4().hex}"
+    warehouse.write_layers(release)
+    store[KPI_HISTORY].read().write.parquet(f"{release}/{KPI_HISTORY}")
+    views = {view: name for name in PUBLISHED for view in sql_names(name)}
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    for view, name in {**views, KPI_HISTORY: KPI_HISTORY}.items():
+        rows = _quoted(f"{release}/{name}")
+        spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{view} AS TABLE parquet.{rows}")
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
 
 
 def published_objects(store: Store) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import logging
 import time
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import moment
@@ -36,6 +36,8 @@ _ORDER_COLUMNS = tuple(
 
 @dataclass(frozen=True)
 class Refresh:
+    """Size and duration of a full refresh."""
+
     rows: int
     seconds: float
 
@@ -69,6 +71,15 @@ def refresh_expiry(sources: Sources, store: Store, rules: Rules) -> Refresh:
     return refresh
 
 
+def update_expiry(
+    sources: Sources, store: Store, rules: Rules, incremental: bool
+) -> dict[str, int]:
+    """Refresh the fact, in full or, if one is stored, incrementally; return the row counts."""
+    if incremental and store[FACT_EXPIRY].exists():
+        return asdict(refresh_expiry_incrementally(sources, store, rules))
+    return {"rows": refresh_expiry(sources, store, rules).rows}
+
+
 def serve_expiry(sources: Sources, rules: Rules, store: Store | None = None) -> DataFrame:
     """The expiry fact with its `fact_as_of`: the copy in `store` if one is given, else live.
 
@@ -136,20 +147,18 @@ def _differences(old: DataFrame, new: DataFrame, columns: tuple[str, ...]) -> Da
     return left.join(right, "order_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
 
 
-def recorded_since(day: date) -> Column:
-    """Whether an event was recorded on or after `day`; one without a time is taken as old."""
-    return F.coalesce(F.col("erstellt_am") >= moment(day), F.lit(False))
-
-
 def _with_new_events(sources: Sources, since: date, rules: Rules) -> DataFrame:
+    """Lines with an event recorded or come due since a day. Older files are skipped unread."""
     earlier, later = sorted((since, rules.as_of))
     came_due = (F.col("datum") > moment(earlier)) & (F.col("datum") <= moment(later))
-    events = sources["appointment"].where(recorded_since(since) | came_due)
+    events = sources["appointment"].where((F.col("erstellt_am") >= moment(since)) | came_due)
     lines = events.select("order_line_id").distinct()
     return sources["order_line"].join(lines, "order_line_id", "left_semi")
 
 
-def _queued_services(sources: Sources, queue: DataFrame, rules: Rules, scratch: Scratch) -> DataFrame:
+def _queued_services(
+    sources: Sources, queue: DataFrame, rules: Rules, scratch: Scratch
+) -> DataFrame:
     """`last_service` for the queued orders.
 
     If their lines are few, other events are dropped at the scan. Otherwise all events are reduced

@@ -24,6 +24,8 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Cleanup:
+    """What a cleanup deleted: the snapshots from before `cutoff`."""
+
     cutoff: date
     deleted_rows: int
     # Older files of the table that earlier runs wrote and that can now be removed.
@@ -32,6 +34,8 @@ class Cleanup:
 
 @dataclass(frozen=True)
 class Backfill:
+    """The snapshots that an import added, and the dates that it had to refuse."""
+
     imported_rows: int
     conflicts: list[date]
 

@@ -44,7 +44,7 @@ def store_backtest(tested: DataFrame, store: Store, name: str) -> Evaluation:
 def train_model(
     train: Callable[[DataFrame, str], None], examples: DataFrame, store: Store
 ) -> tuple[OrderModel, str]:
-    """Train into a new folder of the store; return the saved copy, loaded again, and its location."""
+    """Train into a new folder of the store; return the reloaded model and its location."""
     location = f"{store.location}/models/{uuid4().hex}"
     train(examples, location)
     return OrderModel.load(store.spark, location), location
@@ -59,7 +59,8 @@ def score_late_risk(sources: Sources, store: Store, rules: Rules, cutoff: date)
     """Learn from the orders created before `cutoff`, and publish the risk of all later ones."""
     earlier, later = _split(sources, rules, cutoff)
     model, location = train_model(orders.train_late_risk, earlier, store)
-    store[LATE_RISK].replace(orders.late_risk(model, later.where(F.isnotnull("due"))), {"model": location})
+    scored = orders.late_risk(model, later.where(F.isnotnull("due")))
+    store[LATE_RISK].replace(scored, {"model": location})
     risks = store[LATE_RISK].read()
     quality = {"area_under_curve": orders.area_under_curve(risks)}
     logger.info("Late capture risk from %s: %s", cutoff, quality)

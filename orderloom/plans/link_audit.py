@@ -33,7 +33,9 @@ class LinkAudit:
 
     def raise_if_broken(self) -> None:
         if not self.passed:
-            raise BrokenLinksError(f"{self.broken_links} broken links, see {self.location}/findings")
+            raise BrokenLinksError(
+                f"{self.broken_links} broken links, see {self.location}/findings"
+            )
 
 
 def audit_links(doc_file: DataFrame, output_location: str, area: str | None = None) -> LinkAudit:

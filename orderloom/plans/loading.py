@@ -11,6 +11,7 @@ from orderloom.errors import DataQualityError
 from orderloom.operators.quality import require_primary_keys, row_counts
 from orderloom.operators.shaping import stack
 from orderloom.plans.store import Store, concurrently
+from orderloom.sources.adapters import nested_tables
 from orderloom.sources.readers import Sources
 from orderloom.sources.schemas import PRIMARY_KEYS
 from orderloom.sources.scratch import Layout
@@ -24,6 +25,7 @@ COPIED = (
     "counterparty",
     "importfehler",
 )
+DERIVED = ("invoice_insurer", "invoice_provider", "provider_group_assignment", "zusatzposition")
 INSURER_COLUMNS = ("rnr", "datum", "status", "net_amount", "istdeleted", "correction_id")
 
 APPOINTMENTS_BY_YEAR = "appointment_by_year"
@@ -65,6 +67,12 @@ def load_sources(sources: Sources, store: Store) -> DataFrame:
     return reconcile_tables(due, {name: store[name].read() for name in due})
 
 
+def loaded_sources(store: Store) -> Sources:
+    """The tables that `load_sources` has stored, as the sources of all other jobs."""
+    flat = {name: store[name].read() for name in (*COPIED, *DERIVED)}
+    return Sources(store.spark, store.location, tables={**flat, **nested_tables(flat)})
+
+
 def reconcile_tables(source: dict[str, DataFrame], loaded: dict[str, DataFrame]) -> DataFrame:
     """Row counts of the same tables on both sides of a load."""
     sides = {"source_rows": source, "loaded_rows": loaded}

@@ -23,6 +23,8 @@ METRIC_SAMPLES = "metric_samples"
 
 @dataclass(frozen=True)
 class MetricLoad:
+    """The samples that were stored, and the lines that gave none for lack of a host or time."""
+
     samples: int
     unreadable_lines: int
 

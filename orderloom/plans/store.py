@@ -52,6 +52,7 @@ class Store:
         return self._tables[name]
 
     def start_run(self, job: str, as_of: date) -> Run:
+        """Begin a run whose stages go into this store's `run_log`."""
         return Run(Folder(self.spark, f"{self.location}/run_log"), job, as_of)
 
     def run_log(self) -> DataFrame:

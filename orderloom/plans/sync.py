@@ -15,10 +15,10 @@ from orderloom.errors import DataQualityError
 from orderloom.operators import changes
 from orderloom.operators.shaping import stack
 from orderloom.plans.deployment import current_sources, open_warehouse
-from orderloom.plans.expiry import refresh_expiry
+from orderloom.plans.expiry import update_expiry
 from orderloom.plans.history import cleanup_history, snapshot_kpis
 from orderloom.plans.store import QUARANTINE, SYNCED_ORDERS, Run, Store, concurrently
-from orderloom.plans.validation import FAILED_STATUSES, validate_warehouse
+from orderloom.plans.validation import failed_checks, validate_warehouse
 from orderloom.rules import Rules
 from orderloom.sources.readers import Sources
 
@@ -28,6 +28,8 @@ DASHBOARD = "kpi_dashboard"
 
 @dataclass(frozen=True)
 class ExportLoad:
+    """The distinct changes of an export, and how they were split."""
+
     changes: int
     accepted: int
     rejected: int
@@ -60,7 +62,8 @@ def merge_orders(original: DataFrame, accepted: DataFrame, store: Store) -> dict
 
     def require_balance(after: DataFrame) -> None:
         counts.update(_merge_balance(before, accepted, after).first().asDict())
-        if counts["repeated_ids"] or counts["rows_before"] + counts["inserts"] != counts["rows_after"]:
+        expected = counts["rows_before"] + counts["inserts"]
+        if counts["repeated_ids"] or counts["rows_after"] != expected:
             raise DataQualityError(f"The merged order table does not add up: {counts}")
 
     if table.exists():
@@ -85,26 +88,32 @@ def _merge_balance(before: DataFrame, accepted: DataFrame, after: DataFrame) ->
     )
 
 
-def daily_sync(sources: Sources, store: Store, rules: Rules) -> None:
+def daily_sync(sources: Sources, store: Store, rules: Rules, incremental: bool = False) -> None:
     """Convert the export, merge it into the stored orders and refresh the expiry fact."""
-    _sync(sources, store, rules, store.start_run("daily_sync", rules.as_of))
+    _sync(sources, store, rules, incremental, store.start_run("daily_sync", rules.as_of))
 
 
-def _sync(sources: Sources, store: Store, rules: Rules, run: Run) -> None:
+def _sync(sources: Sources, store: Store, rules: Rules, incremental: bool, run: Run) -> None:
     with run.stage("convert_export") as counts:
         counts.update(asdict(load_order_export(sources["order_export"], store)))
     with run.stage("merge_orders") as counts:
         counts.update(merge_orders(sources["order_doc"], store[ACCEPTED_CHANGES].read(), store))
     with run.stage("refresh_expiry") as counts:
-        counts["rows"] = refresh_expiry(current_sources(sources, store), store, rules).rows
+        counts.update(update_expiry(current_sources(sources, store), store, rules, incremental))
+
 
+def daily_cycle(
+    sources: Sources, store: Store, rules: Rules, incremental: bool = False
+) -> DataFrame:
+    """`daily_sync`, then the dashboard, its snapshot, history retention and acceptance checks.
 
-def daily_cycle(sources: Sources, store: Store, rules: Rules) -> None:
-    """`daily_sync`, then the dashboard, its snapshot, history retention and acceptance checks."""
+    Returns the stored report of the checks.
+    """
     run = store.start_run("daily_cycle", rules.as_of)
-    _sync(sources, store, rules, run)
+    _sync(sources, store, rules, incremental, run)
     with run.stage("compute_dashboard") as counts:
-        counts["rows"] = store[DASHBOARD].replace(open_warehouse(store, rules, sources).kpi_dashboard)
+        warehouse = open_warehouse(store, rules, sources)
+        counts["rows"] = store[DASHBOARD].replace(warehouse.kpi_dashboard)
     dashboard = store[DASHBOARD].read()
     with run.stage("snapshot_kpis") as counts:
         counts[snapshot_kpis(dashboard, store, rules).lower()] = 1
@@ -112,4 +121,5 @@ def daily_cycle(sources: Sources, store: Store, rules: Rules) -> None:
         counts["deleted"] = cleanup_history(store, rules).deleted_rows
     with run.stage("validate") as counts:
         report = validate_warehouse(store, rules, dashboard)
-        counts["failed"] = report.where(F.col("status").isin(*FAILED_STATUSES)).count()
+        counts["failed"] = len(failed_checks(report))
+    return report

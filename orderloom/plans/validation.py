@@ -48,7 +48,9 @@ class Expectation:
 
 
 def _expectations(rules: Rules) -> dict[str, Expectation]:
-    easter_key, today_key = (int(f"{day:%Y%m%d}") for day in (easter(rules.as_of.year), rules.as_of))
+    easter_key, today_key = (
+        int(f"{day:%Y%m%d}") for day in (easter(rules.as_of.year), rules.as_of)
+    )
     present = partial(Expectation, 1, float("inf"))
     return {
         "easter_sunday": Expectation(easter_key, easter_key, "FEHLER"),
@@ -72,9 +74,10 @@ def validate_warehouse(store: Store, rules: Rules, dashboard: DataFrame | None =
     year, day = rules.as_of.year, F.col("datum")
 
     def calendar() -> DataFrame:
+        in_january = day.between(date(year, 1, 2), date(year, 1, 31))
         return dim_working_days(store.spark, rules).agg(
             date_key(easter_sunday(str(year))).alias("easter_sunday"),
-            F.count_if(day.between(date(year, 1, 2), date(year, 1, 31))).alias("working_days_january"),
+            F.count_if(in_january).alias("working_days_january"),
             F.count_if(F.col("jahr") == year).alias("working_days_year"),
         )
 
@@ -90,14 +93,17 @@ def validate_warehouse(store: Store, rules: Rules, dashboard: DataFrame | None =
         )
 
     def history() -> DataFrame:
-        return store[KPI_HISTORY].read().agg(
+        snapshots = store[KPI_HISTORY].read()
+        return snapshots.agg(
             F.count("*").alias("history_rows"),
             date_key(F.min("snapshot_date")).alias("history_first"),
             date_key(F.max("snapshot_date")).alias("history_last"),
         )
 
     parts = (partial(_measure, part) for part in (calendar, expiry, scorecard, history))
-    observed = {name: value for part in concurrently(store.spark, *parts) for name, value in part.items()}
+    observed = {
+        name: value for part in concurrently(store.spark, *parts) for name, value in part.items()
+    }
     report = [
         {
             "check_name": name,
@@ -111,6 +117,19 @@ def validate_warehouse(store: Store, rules: Rules, dashboard: DataFrame | None =
     return store[WAREHOUSE_CHECKS].read()
 
 
+def failed_checks(report: DataFrame) -> list[str]:
+    """The names of the checks that a `validate_warehouse` report fails. Warnings pass."""
+    failed = report.where(F.col("status").isin(*FAILED_STATUSES))
+    return sorted(row.check_name for row in failed.collect())
+
+
+def require_passed(report: DataFrame) -> None:
+    """Raise if a `validate_warehouse` report has `failed_checks`."""
+    failed = failed_checks(report)
+    if failed:
+        raise DataQualityError(f"Failed checks: {', '.join(failed)}")
+
+
 def _measure(part: Callable[[], DataFrame]) -> dict[str, int | None]:
     try:
         return part().collect()[0].asDict()

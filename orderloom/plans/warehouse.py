@@ -33,6 +33,20 @@ PUBLISHED = (
     "kpi_dashboard",
 )
 
+# BI reports bind to an object as `vw_<name>`; for these, the name has a longer form.
+_REPORT_NAMES = {
+    "kpi_order_intake": "kpi_order_intake_kpis",
+    "kpi_capture_status": "kpi_capture_status_complete",
+    "kpi_scanning": "kpi_scanning_aggregated",
+    "kpi_capture": "kpi_capture_aggregated",
+    "kpi_dashboard": "kpi_dashboard_gesamt",
+}
+
+
+def sql_names(name: str) -> tuple[str, str]:
+    """An object's own name, and the view name under which BI reports know it."""
+    return name, f"vw_{_REPORT_NAMES.get(name, name)}"
+
 
 class Warehouse:
     """Dimensions, facts and KPIs for one reporting day. Nothing runs until a frame is used.
@@ -50,18 +64,33 @@ class Warehouse:
 
     @classmethod
     def over(cls, spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> Warehouse:
+        """The warehouse computed live from a folder of Parquet source tables."""
         return cls(Sources(spark, location), rules)
 
     def register(self) -> None:
-        """Make the `PUBLISHED` objects and the calendar functions available to `spark.sql`."""
+        """Make the objects and the calendar functions available to `spark.sql`."""
         register_calendar_functions(self.sources.spark, self.rules.calendar)
+        for name in ("dim_service_type", "fact_expiry_calculation", *PUBLISHED):
+            for view in sql_names(name):
+                getattr(self, name).createOrReplaceTempView(view)
+
+    def write_layers(self, location: str) -> None:
+        """Write each `PUBLISHED` object to `<location>/<name>`, building on those before it."""
+        staged = Warehouse(self.sources, self.rules, self._stored_expiry)
         for name in PUBLISHED:
-            getattr(self, name).createOrReplaceTempView(name)
+            rows, folder = getattr(staged, name), f"{location}/{name}"
+            rows.write.parquet(folder)
+            setattr(staged, name, self.sources.spark.read.schema(rows.schema).parquet(folder))
 
     @cached_property
     def dim_working_days(self) -> DataFrame:
         return dimensions.dim_working_days(self.sources.spark, self.rules)
 
+    @cached_property
+    def dim_service_type(self) -> DataFrame:
+        in_use = dimensions.service_types_in_use(self.sources["provider"])
+        return dimensions.dim_service_type(in_use, self.rules)
+
     @cached_property
     def dim_provider(self) -> DataFrame:
         return dimensions.dim_provider(self.sources["provider"], self.rules)
@@ -97,11 +126,13 @@ class Warehouse:
         return expiry.last_service(lines, events, self.rules)
 
     @cached_property
-    def fact_expiry(self) -> DataFrame:
-        if self._stored_expiry is not None:
-            return self._stored_expiry
+    def fact_expiry_calculation(self) -> DataFrame:
         return expiry.fact_expiry(self.open_orders, self.last_service, self.rules)
 
+    @cached_property
+    def fact_expiry(self) -> DataFrame:
+        return self.fact_expiry_calculation if self._stored_expiry is None else self._stored_expiry
+
     @cached_property
     def unexpired_orders(self) -> DataFrame:
         """The part of the expiry fact that reports on coming expiry need; it is cheaper to get."""
@@ -161,7 +192,9 @@ class Warehouse:
 
     @cached_property
     def unconfirmed_invoices(self) -> DataFrame:
-        return controlling.unconfirmed_invoices(self.sources["invoice"], self.valid_orders, self.rules)
+        return controlling.unconfirmed_invoices(
+            self.sources["invoice"], self.valid_orders, self.rules
+        )
 
     @cached_property
     def kpi_controlling(self) -> DataFrame:

@@ -4,3 +4,32 @@
 under `spark.checkpoint.dir` and returns what it wrote; to maintain a lasting warehouse, call the
 jobs in `orderloom.plans` and `orderloom.streaming` with a store of your own.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame
+
+from orderloom.queries import (
+    documents,
+    history,
+    hosts,
+    maintenance,
+    predictions,
+    reports,
+    star_schema,
+    streams,
+)
+
+
+def available() -> dict[str, Callable[..., DataFrame]]:
+    """Every ready-made query by name."""
+    modules = (star_schema, reports, history, maintenance, hosts, documents, streams, predictions)
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators import links
+from orderloom.operators import link_repair, links
 from orderloom.operators.skew import spread
 from orderloom.plans.link_audit import audit_links
 from orderloom.sources.readers import Sources
@@ -43,3 +43,15 @@ def doc_reachability(spark: SparkSession, location: str) -> DataFrame:
     files = _doc_file(spark, location)
     edges = Scratch(spark, "page-links").save(links.page_links(files)).rows
     return links.doc_reachability(files, edges)
+
+
+def link_repairs(spark: SparkSession, location: str) -> DataFrame:
+    """Each link to a missing page, with the page that was probably meant."""
+    files = _doc_file(spark, location)
+    return link_repair.link_repairs(links.extract_links(links.scanned_files(files)), files)
+
+
+def repaired_documents(spark: SparkSession, location: str) -> DataFrame:
+    """The pages with dead links, rewritten so that each is relinked or marked as to do."""
+    repairs = Scratch(spark, "link-repairs").save(link_repairs(spark, location)).rows
+    return link_repair.repaired_documents(_doc_file(spark, location), repairs)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from orderloom.operators import dashboard, history
 from orderloom.plans import history as jobs
-from orderloom.plans.store import KPI_HISTORY, Store
+from orderloom.plans.store import KPI_HISTORY
 from orderloom.plans.warehouse import Warehouse
+from orderloom.queries.inputs import snapshots, store_with_history
 from orderloom.rules import DEFAULT_RULES, Rules
 from orderloom.sources.readers import Sources
 from orderloom.sources.scratch import Scratch
@@ -20,17 +21,6 @@ from orderloom.sources.scratch import Scratch
 AFTERNOON_RUN = time(14)
 
 
-def snapshots(spark: SparkSession, location: str, origin: str = history.WAREHOUSE) -> DataFrame:
-    return history.snapshots_from(Sources(spark, location)["kpi_historie"], origin)
-
-
-def store_with_history(spark: SparkSession, location: str, label: str) -> Store:
-    """A new store whose history starts as the snapshots that the warehouse has taken so far."""
-    store = Store.temporary(spark, label)
-    jobs.create_history(store, snapshots(spark, location))
-    return store
-
-
 def history_gaps(spark: SparkSession, location: str) -> DataFrame:
     """The places where daily snapshots are missing."""
     return history.history_gaps(Sources(spark, location)["kpi_historie"])
@@ -41,7 +31,9 @@ def history_trends(spark: SparkSession, location: str) -> DataFrame:
     return history.history_trends(snapshots(spark, location))
 
 
-def kpi_week_over_week(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def kpi_week_over_week(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each KPI on the last working day against a week earlier."""
     return history.kpi_week_over_week(snapshots(spark, location), rules)
 

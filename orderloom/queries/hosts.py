@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.operators import cooldown, logs
 from orderloom.plans import reporting
 from orderloom.plans.store import Store
+from orderloom.queries.inputs import metric_lines
 from orderloom.sources.readers import Sources
 
 
@@ -32,13 +33,22 @@ def threshold_breaches(
     spark: SparkSession, location: str, limits: Sequence[logs.Limit] = logs.DEFAULT_LIMITS
 ) -> DataFrame:
     """Every sample that breaks the limit for CPU load, memory use or cache hits."""
-    lines = logs.metric_lines(_host_log(spark, location))
-    return logs.threshold_breaches(lines, limits).drop("text").distinct()
+    return logs.threshold_breaches(metric_lines(spark, location), limits).drop("text").distinct()
 
 
 def daily_health_check(spark: SparkSession, location: str) -> DataFrame:
     """Green, yellow or red per host and day for load, memory, cache and availability."""
-    return logs.daily_health_check(logs.metric_samples(logs.metric_lines(_host_log(spark, location))))
+    return logs.daily_health_check(logs.metric_samples(metric_lines(spark, location)))
+
+
+def host_outages(spark: SparkSession, location: str) -> DataFrame:
+    """Each stretch of time in which a host reported its database as down."""
+    return logs.host_outages(logs.metric_lines(_host_log(spark, location)))
+
+
+def server_error_digest(spark: SparkSession, location: str) -> DataFrame:
+    """The servers' warnings and errors grouped by message pattern, without credentials."""
+    return logs.server_error_digest(_host_log(spark, location))
 
 
 def alert_cooldown(

@@ -13,19 +13,11 @@ from orderloom.operators.expiry import expiry_summary
 from orderloom.operators.shaping import stack
 from orderloom.plans import deployment, expiry, loading, reporting, sync, validation
 from orderloom.plans.store import FACT_EXPIRY, KPI_HISTORY, QUARANTINE, SYNCED_ORDERS, Store
-from orderloom.queries.history import store_with_history
+from orderloom.queries.inputs import store_with_history
 from orderloom.rules import DEFAULT_RULES, Rules
 from orderloom.sources.readers import Sources
 from orderloom.sources.schemas import EXPORT_TEXT, ORDER_COLUMNS
-
-
-def _week_before(rules: Rules) -> Rules:
-    return replace(rules, as_of=rules.as_of - timedelta(weeks=1))
-
-
-def _merged_orders(sources: Sources) -> DataFrame:
-    accepted = changes.accepted_changes(changes.convert_export(sources["order_export"]))
-    return changes.merge_changes(changes.unsynced_orders(sources["order_doc"]), accepted)
+from orderloom.sources.scratch import Scratch
 
 
 def load_sources(spark: SparkSession, location: str) -> DataFrame:
@@ -54,20 +46,12 @@ def refresh_expiry(spark: SparkSession, location: str, rules: Rules = DEFAULT_RU
     return store[FACT_EXPIRY].read()
 
 
-def refresh_expiry_incremental(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Store the expiry fact as it was known a week ago, then merge in what has happened since."""
-    sources, store = Sources(spark, location), Store.temporary(spark, "expiry")
-    earlier = _week_before(rules)
-    known_then = sources["appointment"].where(~expiry.recorded_since(earlier.as_of))
-    expiry.refresh_expiry(sources.replacing(appointment=known_then), store, earlier)
-    expiry.refresh_expiry_incrementally(sources.replacing(order_doc=_merged_orders(sources)), store, rules)
-    return store[FACT_EXPIRY].read()
-
-
-def serve_expiry_fact(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def serve_expiry_fact(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How far an expiry fact stored a week ago lags behind the live one, per status."""
     sources, store = Sources(spark, location), Store.temporary(spark, "expiry")
-    expiry.refresh_expiry(sources, store, _week_before(rules))
+    expiry.refresh_expiry(sources, store, replace(rules, as_of=rules.as_of - timedelta(weeks=1)))
     both = stack(
         expiry.serve_expiry(sources, rules, copy).withColumn("read_mode", F.lit(mode))
         for mode, copy in (("stored", store), ("live", None))
@@ -88,7 +72,8 @@ def daily_sync(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES)
     store = Store.temporary(spark, "sync")
     sync.daily_sync(Sources(spark, location), store, rules)
     orders = store[SYNCED_ORDERS].read().select(*ORDER_COLUMNS, "sync_action")
-    return orders.join(store[FACT_EXPIRY].read().select("order_id", "expired_at"), "order_id", "left")
+    expiry_dates = store[FACT_EXPIRY].read().select("order_id", "expired_at")
+    return orders.join(expiry_dates, "order_id", "left")
 
 
 def daily_cycle(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -98,7 +83,9 @@ def daily_cycle(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
     return store[KPI_HISTORY].read()
 
 
-def daily_order_rollup(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def daily_order_rollup(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Store orders, net value and mean processing days per creation day and provider tier."""
     store = Store.temporary(spark, "rollup")
     reporting.refresh_order_rollup(Sources(spark, location), store, rules)
@@ -110,18 +97,32 @@ def sync_run_report(spark: SparkSession, location: str) -> DataFrame:
     return changes.sync_run_report(changes.convert_export(Sources(spark, location)["order_export"]))
 
 
+def order_change_history(spark: SparkSession, location: str) -> DataFrame:
+    """An audit trail of the changed orders: each version, its period and what it altered."""
+    sources = Sources(spark, location)
+    accepted = changes.accepted_changes(changes.convert_export(sources["order_export"]))
+    converted_once = Scratch(spark, "changes").save(accepted).rows
+    return changes.order_change_history(sources["order_doc"], converted_once)
+
+
 def reconcile_row_counts(spark: SparkSession, location: str) -> DataFrame:
     """Month by month, what a sync still has to bring over from the source system."""
     sources = Sources(spark, location)
-    return quality.reconcile_orders(_merged_orders(sources), sources["order_doc"])
+    current = changes.orders_after_export(sources["order_doc"], sources["order_export"])
+    return quality.reconcile_orders(current, sources["order_doc"])
 
 
-def validate_migration(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def validate_migration(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Null, dangling and implausible values in the keys and dates that the KPIs depend on."""
-    return validation.validate_migration(Sources(spark, location), Store.temporary(spark, "checks"), rules)
+    store = Store.temporary(spark, "checks")
+    return validation.validate_migration(Sources(spark, location), store, rules)
 
 
-def validate_warehouse(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def validate_warehouse(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Store the expiry fact and the history, then run the acceptance checks on them."""
     store = store_with_history(spark, location, "checks")
     expiry.refresh_expiry(Sources(spark, location), store, rules)

@@ -16,7 +16,7 @@ from orderloom.operators import logs
 from orderloom.plans import learning
 from orderloom.plans.store import Store
 from orderloom.plans.warehouse import Warehouse
-from orderloom.queries.history import snapshots
+from orderloom.queries.inputs import metric_lines, snapshots
 from orderloom.rules import DEFAULT_RULES, Rules
 from orderloom.sources.readers import Sources
 from orderloom.sources.scratch import Scratch
@@ -59,7 +59,8 @@ def kpi_forecast(
     days: int = 28,
 ) -> DataFrame:
     """All twelve KPIs, forecast from their history, next to the actual snapshots."""
-    tested = forecasting.kpi_backtest(snapshots(spark, location), cutoff or rules.as_of - timedelta(days), days)
+    cutoff = cutoff or rules.as_of - timedelta(days)
+    tested = forecasting.kpi_backtest(snapshots(spark, location), cutoff, days)
     stored = learning.store_backtest(tested, Store.temporary(spark, "forecast"), "kpi_forecast")
     return stored.predictions.select(
         F.col("name").alias("kpi"), F.col("day").alias("snapshot_date"), "actual", "forecast"
@@ -73,7 +74,7 @@ def kpi_anomalies(spark: SparkSession, location: str) -> DataFrame:
 
 def host_load_anomalies(spark: SparkSession, location: str) -> DataFrame:
     """How unusual each CPU load sample is for its own host."""
-    lines = logs.metric_lines(Sources(spark, location)["host_log"])
+    lines = metric_lines(spark, location)
     samples = logs.first_readings(lines, ["CPU_LOAD"]).select("line_id", "host", "ts", "value")
     # The scores take three passes, which should not each parse the log again.
     return anomalies.host_anomalies(Scratch(spark, "load-samples").save(samples.distinct()).rows)
@@ -84,7 +85,8 @@ def late_capture_risk(
 ) -> DataFrame:
     """Each new order's risk of being captured after its due date."""
     sources, store = Sources(spark, location), Store.temporary(spark, "late-risk")
-    return learning.score_late_risk(sources, store, rules, cutoff or _held_out_from(rules)).predictions
+    cutoff = cutoff or _held_out_from(rules)
+    return learning.score_late_risk(sources, store, rules, cutoff).predictions
 
 
 def processing_time_model(
@@ -92,14 +94,18 @@ def processing_time_model(
 ) -> DataFrame:
     """The days that each new order is expected to take."""
     sources, store = Sources(spark, location), Store.temporary(spark, "processing-time")
-    return learning.score_processing_time(sources, store, rules, cutoff or _held_out_from(rules)).predictions
+    cutoff = cutoff or _held_out_from(rules)
+    return learning.score_processing_time(sources, store, rules, cutoff).predictions
 
 
-def workflow_recommendations(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def workflow_recommendations(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Which providers to move to which channel or due date, and what that is expected to save."""
-    warehouse = Warehouse.over(spark, location, rules)
-    known = orders.known_at_creation(warehouse.sources["order_doc"], warehouse.sources["provider"], rules)
-    model, _ = learning.train_model(orders.train_late_risk, known, Store.temporary(spark, "workflow"))
+    sources, store = Sources(spark, location), Store.temporary(spark, "workflow")
+    warehouse = Warehouse(sources, rules)
+    known = orders.known_at_creation(sources["order_doc"], sources["provider"], rules)
+    model, _ = learning.train_model(orders.train_late_risk, known, store)
     return recommendations.workflow_recommendations(
         model, known, warehouse.fact_order_intake, warehouse.dim_provider, rules
     )

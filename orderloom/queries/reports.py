@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.operators import backlog, controlling, expiry, facts, lineage, process, reports
+from orderloom.operators import (
+    backlog,
+    blind_spots,
+    controlling,
+    expiry,
+    facts,
+    lineage,
+    process,
+    reports,
+)
 from orderloom.plans.warehouse import Warehouse
 from orderloom.rules import DEFAULT_RULES, Rules
 from orderloom.sources.readers import Sources
@@ -15,16 +24,22 @@ def holidays(spark: SparkSession, location: str) -> DataFrame:
     return reports.holiday_services(Sources(spark, location)["appointment"])
 
 
-def provider_tier_analysis(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def provider_tier_analysis(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Order count and net value of the top provider tier against the rest."""
     warehouse = Warehouse.over(spark, location, rules)
     return reports.provider_tier_analysis(warehouse.sources["order_doc"], warehouse.dim_provider)
 
 
-def auto_processing_candidates(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def auto_processing_candidates(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Whether each order could be processed automatically, or which rule excludes it."""
     warehouse = Warehouse.over(spark, location, rules)
-    return reports.auto_processing_candidates(warehouse.sources["order_doc"], warehouse.dim_provider, rules)
+    return reports.auto_processing_candidates(
+        warehouse.sources["order_doc"], warehouse.dim_provider, rules
+    )
 
 
 def provider_workload(spark: SparkSession, location: str) -> DataFrame:
@@ -33,7 +48,9 @@ def provider_workload(spark: SparkSession, location: str) -> DataFrame:
     return reports.provider_workload(sources["provider"], sources["order_doc"])
 
 
-def provider_scorecard(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def provider_scorecard(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """One row per provider with intake, backlog, valid orders, expiry risk and invoiced gross."""
     warehouse = Warehouse.over(spark, location, rules)
     return reports.provider_scorecard(
@@ -47,7 +64,9 @@ def provider_scorecard(spark: SparkSession, location: str, rules: Rules = DEFAUL
     )
 
 
-def status_distribution(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def status_distribution(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Rows per expiry status, order status and sorting category, as a plausibility check."""
     warehouse = Warehouse.over(spark, location, rules)
     return reports.status_distribution(
@@ -59,10 +78,14 @@ def status_distribution(spark: SparkSession, location: str, rules: Rules = DEFAU
     )
 
 
-def approx_customers_served(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def approx_customers_served(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Estimated distinct orders and customers served in each month and overall."""
     sources = Sources(spark, location)
-    return reports.customers_served(sources["appointment"], sources["order_line"], sources["order_doc"], rules)
+    return reports.customers_served(
+        sources["appointment"], sources["order_line"], sources["order_doc"], rules
+    )
 
 
 def event_detail(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -82,7 +105,9 @@ def expiry_worklist(spark: SparkSession, location: str, rules: Rules = DEFAULT_R
     return expiry.expiry_worklist(warehouse.unexpired_orders, warehouse.sources["order_doc"], rules)
 
 
-def expiry_kpi_replay(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def expiry_kpi_replay(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The expiry KPIs for every day of the history's period, rebuilt from the service events."""
     warehouse = Warehouse.over(spark, location, rules)
     lines, events = warehouse.sources["order_line"], warehouse.sources["appointment"]
@@ -90,29 +115,41 @@ def expiry_kpi_replay(spark: SparkSession, location: str, rules: Rules = DEFAULT
     return expiry.expiry_kpi_replay(warehouse.open_orders, lines, events, first_day, rules)
 
 
-def invoice_ageing_by_counterparty(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def invoice_ageing_by_counterparty(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Unconfirmed insurer invoices by payer and age, to show whom to chase."""
     invoices = Warehouse.over(spark, location, rules).unconfirmed_invoices
     return controlling.invoice_ageing_by_counterparty(invoices)
 
 
-def backlog_gross_estimate(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def backlog_gross_estimate(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The value of the capture backlog on each coming due date."""
     warehouse = Warehouse.over(spark, location, rules)
-    return backlog.backlog_gross_estimate(warehouse.kpi_capture_status, warehouse.fact_invoice_provider, rules)
+    return backlog.backlog_gross_estimate(
+        warehouse.kpi_capture_status, warehouse.fact_invoice_provider, rules
+    )
 
 
-def working_days_between(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def working_days_between(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The working days that each order took from creation to capture."""
     return process.capture_lead_times(Sources(spark, location)["order_doc"], rules)
 
 
-def stage_backlog_daily(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def stage_backlog_daily(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The scan and capture queues at the end of each working day."""
     return process.stage_backlog_daily(Sources(spark, location)["order_doc"], rules)
 
 
-def stage_bottlenecks(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def stage_bottlenecks(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The distribution of working days between creation, scan and capture, per channel."""
     return process.stage_bottlenecks(Sources(spark, location)["order_doc"], rules)
 
@@ -122,7 +159,9 @@ def process_variants(spark: SparkSession, location: str, rules: Rules = DEFAULT_
     return process.process_variants(Sources(spark, location)["order_doc"], rules)
 
 
-def approx_processing_percentiles(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def approx_processing_percentiles(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each provider's estimated median and 90th percentile of the time to capture."""
     return process.processing_percentiles(Sources(spark, location)["order_doc"], rules)
 
@@ -135,3 +174,41 @@ def order_correction_chains(spark: SparkSession, location: str) -> DataFrame:
 def order_version_families(spark: SparkSession, location: str) -> DataFrame:
     """Orders that are versions of one another, and how many of them are still live."""
     return lineage.version_families(Sources(spark, location)["order_doc"])
+
+
+def working_day_throughput(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The working-day calendar with the orders created, scanned, captured and due on each day."""
+    warehouse = Warehouse.over(spark, location, rules)
+    orders = warehouse.sources["order_doc"]
+    return process.working_day_throughput(warehouse.dim_working_days, orders, rules)
+
+
+def capacity_outlook(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Whether scanning and capture will meet each coming due date at their recent pace."""
+    warehouse = Warehouse.over(spark, location, rules)
+    orders = warehouse.sources["order_doc"]
+    return process.capacity_outlook(warehouse.kpi_capture_status, orders, rules)
+
+
+def unmatched_orders(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Live orders that belong to no batch and so escape the backlog KPIs, with the reason."""
+    warehouse = Warehouse.over(spark, location, rules)
+    orders, provider = warehouse.sources["order_doc"], warehouse.sources["provider"]
+    return blind_spots.unmatched_orders(orders, warehouse.fact_order_intake, provider, rules)
+
+
+def duplicate_batches(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Batches that were probably keyed twice, each with the batch that it repeats."""
+    return blind_spots.duplicate_batches(Warehouse.over(spark, location, rules).fact_order_intake)
+
+
+def import_error_report(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Failed imports and the order value they block, per channel and month."""
+    sources = Sources(spark, location)
+    return blind_spots.import_error_report(sources["order_doc"], sources["importfehler"], rules)

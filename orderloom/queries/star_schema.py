@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions import calendar
-from orderloom.operators import dimensions
 from orderloom.plans.warehouse import Warehouse
 from orderloom.rules import DEFAULT_RULES, Rules
 from orderloom.sources.readers import Sources
@@ -21,8 +20,7 @@ def easter_sunday(spark: SparkSession, location: str) -> DataFrame:
 
 def dim_service_type(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The service types that providers use, and whether each is processed automatically."""
-    in_use = dimensions.service_types_in_use(Sources(spark, location)["provider"])
-    return dimensions.dim_service_type(in_use, rules)
+    return Warehouse.over(spark, location, rules).dim_service_type
 
 
 def dim_provider(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -30,12 +28,16 @@ def dim_provider(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULE
     return Warehouse.over(spark, location, rules).dim_provider
 
 
-def dim_invoice_insurer(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def dim_invoice_insurer(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Insurer invoices with status label, age and age bucket."""
     return Warehouse.over(spark, location, rules).dim_invoice_insurer
 
 
-def fact_order_intake(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def fact_order_intake(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Usable batches with cleaned dates, date keys and quality flags."""
     return Warehouse.over(spark, location, rules).fact_order_intake
 
@@ -55,22 +57,30 @@ def last_service(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULE
     return Warehouse.over(spark, location, rules).last_service
 
 
-def fact_expiry_calculation(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def fact_expiry_calculation(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """When each open order expires, computed live and not stored."""
-    return Warehouse.over(spark, location, rules).fact_expiry
+    return Warehouse.over(spark, location, rules).fact_expiry_calculation
 
 
-def batch_capture_ledger(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def batch_capture_ledger(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Per batch, the manual work expected and the orders finished, returned and scanned."""
     return Warehouse.over(spark, location, rules).batch_capture_ledger
 
 
-def kpi_order_sorting(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def kpi_order_sorting(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Per intake day: orders received, those of the top tier, and those to sort by hand."""
     return Warehouse.over(spark, location, rules).kpi_order_sorting
 
 
-def kpi_order_sorting_basis(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def kpi_order_sorting_basis(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each batch of the last three months with the reason why it needs sorting, or not."""
     return Warehouse.over(spark, location, rules).kpi_order_sorting_basis
 
@@ -80,7 +90,9 @@ def kpi_order_intake(spark: SparkSession, location: str, rules: Rules = DEFAULT_
     return Warehouse.over(spark, location, rules).kpi_order_intake
 
 
-def kpi_capture_status(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def kpi_capture_status(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The backlog ledger per due date."""
     return Warehouse.over(spark, location, rules).kpi_capture_status
 
@@ -100,7 +112,9 @@ def kpi_expiry(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES)
     return Warehouse.over(spark, location, rules).kpi_expiry
 
 
-def kpi_expiry_detail(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def kpi_expiry_detail(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Orders within 30 days of expiry by provider and status, with the most urgent ids."""
     return Warehouse.over(spark, location, rules).kpi_expiry_detail
 

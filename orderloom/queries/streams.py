@@ -17,21 +17,27 @@ def stream_order_sync(spark: SparkSession, location: str) -> DataFrame:
     return store[SYNCED_ORDERS].read().drop("sync_action")
 
 
-def stream_expiry_fact(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def stream_expiry_fact(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each open order's last service and expiry, built from a stream of service events."""
     store = Store.temporary(spark, "live-expiry")
     orders.start_expiry(Sources(spark, location), store, rules).awaitTermination()
     return store[orders.LIVE_EXPIRY].read()
 
 
-def stream_order_sorting(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def stream_order_sorting(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The intake board, built from a stream of batches."""
     store = Store.temporary(spark, "live-sorting")
     orders.start_order_sorting(Sources(spark, location), store, rules).awaitTermination()
     return store[orders.LIVE_SORTING].read()
 
 
-def stream_capture_status(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def stream_capture_status(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The backlog ledger, built from a stream of batches and a stream of orders."""
     store = Store.temporary(spark, "live-capture")
     orders.start_capture_status(Sources(spark, location), store, rules).awaitTermination()
@@ -43,7 +49,9 @@ def stream_host_metrics_hourly(spark: SparkSession, location: str) -> DataFrame:
     store = Store.temporary(spark, "hourly-metrics")
     hosts.start_hourly_metrics(Sources(spark, location), store).awaitTermination()
     hourly = store[hosts.HOURLY_METRICS].read()
-    return hourly.select("host", "metric", "hour_start", "samples", "min_value", "mean_value", "max_value")
+    return hourly.select(
+        "host", "metric", "hour_start", "samples", "min_value", "mean_value", "max_value"
+    )
 
 
 def stream_alert_cooldown(spark: SparkSession, location: str) -> DataFrame:

@@ -18,7 +18,7 @@ class Rules:
     recomputed and gives the same rows again.
     """
 
-    as_of: date = date(2025, 4, 16)
+    as_of: date
     # The time written into audit columns; 06:00 on `as_of` unless given.
     run_at: datetime | None = None
 
@@ -72,4 +72,5 @@ class Rules:
         return self.as_of - relativedelta(months=months)
 
 
-DEFAULT_RULES = Rules()
+# What the ready-made queries use when they are given no rules. Jobs always need theirs.
+DEFAULT_RULES = Rules(as_of=date(2025, 4, 16))

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording a Python call site for every column expression doubles the planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loading ICU for `lower` and `upper` stalls every task of a new executor for seconds.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # The dashboard alone compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

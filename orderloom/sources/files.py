@@ -17,6 +17,11 @@ class Folder:
         self._files = self._path(self.location).getFileSystem(configuration)
         self._reserved: set[str] = set()
 
+    @property
+    def qualified(self) -> str:
+        """The location with its scheme, as Spark's file sources spell it."""
+        return self._files.makeQualified(self._path(self.location)).toString()
+
     def names(self, pattern: str, last: int | None = None) -> list[str]:
         """Names that match a glob pattern, in ascending order; optionally only the last few."""
         found = self._files.globStatus(self._child(pattern))
@@ -41,6 +46,7 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.location}/{name} was written by someone else")
+        self._reserved.add(name)
 
     def reserve(self) -> str:
         """A fresh subfolder name that belongs to this object."""
@@ -50,10 +56,11 @@ class Folder:
 
     @property
     def reserved(self) -> frozenset[str]:
+        """The files and subfolders that this object has made, and alone may remove."""
         return frozenset(self._reserved)
 
     def release(self, name: str) -> None:
-        """Remove a subfolder that `reserve` handed out; any other name raises `KeyError`."""
+        """Remove one of the `reserved` entries; any other name raises `KeyError`."""
         self._reserved.remove(name)
         self._files.delete(self._child(name), True)
 

@@ -18,13 +18,14 @@ _TEXT_OPTIONS = {
     "csv": {"mode": "FAILFAST", "header": "true", "escape": '"', "multiLine": "true"},
     "json": {"mode": "FAILFAST"},
 }
+FORMATS = (*SELF_DESCRIBING_FORMATS, *_TEXT_OPTIONS)
 
 
 class Sources:
     """The tables `<location>/<name>.<format>`, each a single file or a folder of files.
 
     Individual tables can be swapped for any DataFrame with `replacing`, for example one read
-    over JDBC or the merged orders of a sync.
+    over JDBC and passed through `adapters.conform`, or the merged orders of a sync.
     """
 
     def __init__(
@@ -34,7 +35,7 @@ class Sources:
         file_format: str = "parquet",
         tables: Mapping[str, DataFrame] | None = None,
     ):
-        if file_format not in (*SELF_DESCRIBING_FORMATS, *_TEXT_OPTIONS):
+        if file_format not in FORMATS:
             raise ValueError(f"Unsupported source format: {file_format}")
         self.spark = spark
         self.location = str(location).rstrip("/")
@@ -50,6 +51,7 @@ class Sources:
         return self._opened[name]
 
     def replacing(self, **tables: DataFrame) -> Sources:
+        """The same sources with some tables given as DataFrames."""
         return Sources(self.spark, self.location, self.file_format, {**self._given, **tables})
 
     def path(self, name: str) -> str:

@@ -118,4 +118,5 @@ PRIMARY_KEYS = {
 
 
 def ddl(columns: Columns) -> str:
+    """Declared columns as a schema string for Spark."""
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())

@@ -69,19 +69,25 @@ class Saved:
 
 
 class Scratch:
-    """The working tables of one job."""
+    """The working tables of one job.
+
+    Used in a `with` block, it removes them at the end. Otherwise they stay for the lazy result
+    that reads them, until the checkpoint folder's own retention clears them.
+    """
 
     def __init__(self, spark: SparkSession, label: str):
         self._spark = spark
         self._folder = Folder(spark, new_location(spark, label))
 
     def save(self, rows: DataFrame, **measures: Column) -> Saved:
+        """Write `rows` and return them as a scan of the written files."""
         name = self._folder.reserve()
         location = f"{self._folder.location}/{name}"
         observed = write_counted(rows, location, **measures)
         return Saved(self._spark.read.schema(rows.schema).parquet(location), observed, name)
 
     def discard(self, saved: Saved) -> None:
+        """Remove a working table that nothing reads any more."""
         self._folder.release(saved.name)
 
     def __enter__(self) -> Scratch:

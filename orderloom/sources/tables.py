@@ -28,8 +28,18 @@ from orderloom.sources.scratch import Layout, write_counted
 Check = Callable[[DataFrame], object]
 
 
+def match_keys(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "left_semi"
+) -> DataFrame:
+    """A semi or anti join in which null is a key value like any other."""
+    wanted = other.select(*(F.col(name).alias(f"_other_{name}") for name in key))
+    return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], how)
+
+
 @dataclass(frozen=True)
 class Version:
+    """One published state of a table. Its `paths` are folders or single files under `data`."""
+
     number: int
     schema: dict[str, Any]
     paths: list[str]
@@ -48,6 +58,11 @@ class VersionedTable:
     def exists(self) -> bool:
         return self._current() is not None
 
+    @property
+    def folder_count(self) -> int:
+        """The number of separate writes that the current rows are spread over."""
+        return len(self._folders_in_use(keep_versions=1))
+
     @property
     def properties(self) -> dict[str, Any]:
         """Values that writers committed together with the rows, such as the reporting day."""
@@ -117,12 +132,19 @@ class VersionedTable:
         self._commit(current, schema, paths, properties, check)
         return count
 
-    def compact(self) -> int:
-        """Rewrite the many small files that appends and upserts leave behind."""
-        return self.replace(self.read().hint("rebalance"))
+    def compact(self, cluster_by: Sequence[str]) -> int:
+        """Rewrite the small files that appends and upserts leave behind, in ranges of some columns.
+
+        Later changes to neighbouring values of those columns then touch few files.
+        """
+        rows = self.read().repartitionByRange(*cluster_by)
+        return self.replace(rows, layout=Layout(sort_by=tuple(cluster_by)))
 
     def vacuum(self, keep_versions: int = 2) -> None:
-        """Remove the data that this object wrote and the newest versions no longer use."""
+        """Remove the files that this object wrote and the newest versions no longer use."""
+        kept = set(self._versions.names("*.json", last=max(keep_versions, 1)))
+        for name in self._versions.reserved - kept:
+            self._versions.release(name)
         for name in self._data.reserved - self._folders_in_use(keep_versions):
             self._data.release(name)
 
@@ -135,16 +157,14 @@ class VersionedTable:
         """Paths that hold the rows of `paths` minus those whose key is in `incoming`."""
         if not paths:
             return paths
-        keys = incoming.select(*(F.col(name).alias(f"_new_{name}") for name in key))
-        same_key = [F.col(name).eqNullSafe(F.col(f"_new_{name}")) for name in key]
         stored = self._scan(incoming.schema, paths)
         file = F.substring_index("_metadata.file_path", "/", -2).alias("file")
-        hits = stored.select(*key, file).join(keys, same_key, "left_semi")
+        hits = match_keys(stored.select(*key, file), incoming, key)
         touched = {row.file for row in hits.select("file").distinct().collect()}
         if not touched:
             return paths
-        survivors = self._scan(incoming.schema, sorted(touched)).join(keys, same_key, "left_anti")
-        folder, count = self._write(survivors)
+        rewritten = self._scan(incoming.schema, sorted(touched))
+        folder, count = self._write(match_keys(rewritten, incoming, key, "left_anti"))
         files = {"/".join(path.split("/")[-2:]) for path in stored.inputFiles()}
         return sorted(files - touched) + ([folder] if count else [])
 
@@ -156,7 +176,7 @@ class VersionedTable:
     def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         if not paths:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(0).select(*nulls)
+            return self.spark.range(0).select(*nulls).limit(0)
         locations = [f"{self._data.location}/{path}" for path in paths]
         return self.spark.read.schema(schema).parquet(*locations)
 

@@ -15,7 +15,7 @@ from orderloom.operators.cooldown import ALERT, Cooldowns
 from orderloom.plans.store import Store
 from orderloom.sources.readers import Sources
 from orderloom.sources.scratch import Scratch
-from orderloom.streaming.runner import BatchWriter, Pace, accumulated, add, start, start_batches
+from orderloom.streaming.runner import BatchWriter, Pace, start, start_batches
 
 HOURLY_METRICS = "hourly_metrics"
 SEEN_METRIC_LINES = "seen_metric_lines"
@@ -24,17 +24,19 @@ MONITOR_ALERTS = "monitor_alerts"
 MONITOR_WARNINGS = "monitor_warnings"
 SCRUBBED_LOGS = "scrubbed_logs"
 
-_HOUR = ["host", "metric", "hour_start"]
+_ARRIVAL = ["line_id"]
 
 
 def start_scrubbing(sources: Sources, store: Store, pace: Pace = Pace()) -> StreamingQuery:
     """Forward every log record without credentials and with masked addresses."""
     records = sources.stream("host_log", pace.source_options)
-    writer = logs.scrubbed_records(records, mask_addresses=True).writeStream.format("parquet")
-    return start(writer.option("path", f"{store.location}/{SCRUBBED_LOGS}"), store, "scrubbing", pace)
+    scrubbed = logs.scrubbed_records(records, mask_addresses=True)
+    writer = scrubbed.writeStream.option("path", f"{store.location}/{SCRUBBED_LOGS}")
+    return start(writer.format("parquet"), store, "scrubbing", pace)
 
 
 def scrubbed_logs(store: Store) -> DataFrame:
+    """The records that `start_scrubbing` has committed so far."""
     schema = "line_id bigint, host string, log_name string, redacted string"
     return store.spark.read.schema(schema).parquet(f"{store.location}/{SCRUBBED_LOGS}")
 
@@ -54,12 +56,12 @@ def start_hourly_metrics(sources: Sources, store: Store, pace: Pace = Pace()) ->
     def update(batch: DataFrame, writer: BatchWriter) -> None:
         first, last = batch.agg(F.min("line_id"), F.max("line_id")).first()
         known = seen.read().where(F.col("line_id").between(first, last))
-        new = batch.distinct().join(known, "line_id", "left_anti")
-        combiners = {"samples": add, "sum_value": add, "min_value": F.least, "max_value": F.greatest}
-        totals = accumulated(logs.hourly_totals(new), hourly.read(), _HOUR, combiners)
+        new_lines = batch.distinct().join(known, "line_id", "left_anti")
+        new_ids = batch.select("line_id").distinct().join(known, "line_id", "left_anti")
+        aggregates = {"samples": F.sum, "sum_value": F.sum, "min_value": F.min, "max_value": F.max}
+        writer.accumulate(hourly, logs.hourly_totals(new_lines), aggregates, with_mean)
         # The ids come last: a replay has to find the same lines new as the first attempt did.
-        writer.upsert(hourly, with_mean(totals), _HOUR)
-        writer.append(seen, batch.select("line_id").distinct().join(known, "line_id", "left_anti"))
+        writer.append(seen, new_ids, _ARRIVAL)
 
     seen.create("line_id bigint")
     hourly.create(with_mean(logs.hourly_totals(lines)).schema)
@@ -75,7 +77,7 @@ def start_alert_cooldown(
     store[SENT_ALERTS].create(requests.schema)
 
     def record(sent: DataFrame, writer: BatchWriter) -> None:
-        writer.append(store[SENT_ALERTS], sent)
+        writer.append(store[SENT_ALERTS], sent, _ARRIVAL)
 
     return _start_with_cooldown(requests, record, store, "alert_cooldown", pace)
 
@@ -108,8 +110,8 @@ def start_monitor(
         store[name].create(breaches.drop("cooldown_seconds").schema)
 
     def record(sent: DataFrame, writer: BatchWriter) -> None:
-        writer.append(store[MONITOR_ALERTS], sent.where(alerting))
-        writer.append(store[MONITOR_WARNINGS], sent.where(~alerting))
+        writer.append(store[MONITOR_ALERTS], sent.where(alerting), _ARRIVAL)
+        writer.append(store[MONITOR_WARNINGS], sent.where(~alerting), _ARRIVAL)
 
     return _start_with_cooldown(breaches, record, store, "monitor", pace)
 

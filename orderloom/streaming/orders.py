@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from orderloom.plans.warehouse import Warehouse
 from orderloom.rules import Rules
 from orderloom.sources.readers import Sources
 from orderloom.sources.scratch import Scratch
-from orderloom.streaming.runner import BatchWriter, Pace, accumulated, add, start_batches
+from orderloom.sources.tables import match_keys
+from orderloom.streaming.runner import BatchWriter, Pace, start_batches
 
 LIVE_EXPIRY = "live_expiry"
 LIVE_SORTING = "live_order_sorting"
@@ -41,17 +43,23 @@ def start_order_sync(sources: Sources, store: Store, pace: Pace = Pace()) -> Str
     quarantine.create(converted.schema)
 
     def merge(batch: DataFrame, writer: BatchWriter) -> None:
-        winners = changes.winning_changes(orders.read(), changes.accepted_changes(batch))
-        concurrently(
-            store.spark,
-            lambda: writer.upsert(quarantine, changes.rejected_changes(batch), ["change_id"]),
-            lambda: writer.upsert(orders, winners, ["order_id"]),
-        )
+        with Scratch(store.spark, "export") as scratch:
+            batch = scratch.save(batch).rows
+            accepted, rejected = changes.accepted_changes(batch), changes.rejected_changes(batch)
+            affected = orders.read().join(accepted, "order_id", "left_semi")
+            winners = changes.winning_changes(affected, accepted)
+            concurrently(
+                store.spark,
+                lambda: writer.upsert(quarantine, rejected, ["change_id"]),
+                lambda: writer.upsert(orders, winners, ["order_id"]),
+            )
 
     return start_batches(converted, merge, store, "order_sync", pace)
 
 
-def start_expiry(sources: Sources, store: Store, rules: Rules, pace: Pace = Pace()) -> StreamingQuery:
+def start_expiry(
+    sources: Sources, store: Store, rules: Rules, pace: Pace = Pace()
+) -> StreamingQuery:
     """Keep each open order's last service and expiry date current as service events arrive."""
     table = store[LIVE_EXPIRY]
     orders = Warehouse(sources, rules).open_orders.select("order_id", "provider_id")
@@ -59,16 +67,16 @@ def start_expiry(sources: Sources, store: Store, rules: Rules, pace: Pace = Pace
     lines = lookup(sources["order_line"], orders, "order_id", "inner")
     open_lines = Scratch(store.spark, "open-lines").save(lines).rows
     events = expiry.services_rendered(sources.stream("appointment", pace.source_options), rules)
+    with_expiry = partial(expiry.with_expiry, rules=rules)
 
     def services(batch: DataFrame) -> DataFrame:
         return expiry.last_service(open_lines, batch, rules, carry=("provider_id",))
 
     def update(batch: DataFrame, writer: BatchWriter) -> None:
-        combiners = {"last_service_date": F.greatest, "event_count": add}
-        totals = accumulated(services(batch), table.read(), ["order_id"], combiners)
-        writer.upsert(table, expiry.with_expiry(totals, rules), ["order_id"])
+        aggregates = {"provider_id": F.max, "last_service_date": F.max, "event_count": F.sum}
+        writer.accumulate(table, services(batch), aggregates, with_expiry)
 
-    table.create(expiry.with_expiry(services(events), rules).schema)
+    table.create(with_expiry(services(events)).schema)
     return start_batches(events.drop("erstellt_am"), update, store, "expiry", pace)
 
 
@@ -84,9 +92,8 @@ def start_order_sorting(
 
     def update(batch: DataFrame, writer: BatchWriter) -> None:
         per_day = intake.kpi_order_sorting(batch, providers, electronic)
-        combiners = dict.fromkeys(("eingang", "of_which_sentinel", "sorting"), add)
-        totals = accumulated(per_day, table.read(), ["intake_date"], combiners)
-        writer.upsert(table, totals, ["intake_date"])
+        sums = dict.fromkeys(("eingang", "of_which_sentinel", "sorting"), F.sum)
+        writer.accumulate(table, per_day, sums)
 
     table.create(intake.kpi_order_sorting(batches, providers, electronic).schema)
     announced = batches.select(*intake.SLOT, "intake_date", "count_orders")
@@ -115,10 +122,10 @@ def start_capture_status(
             # Spark requires a stateful micro-batch to be read in full, even when it is a replay.
             changed = scratch.save(changed).rows
             writer.upsert(slots, changed, intake.SLOT)
-            days = changed.select(F.col("invoice_print_date").alias("day")).distinct()
-            on_day = F.col("invoice_print_date").eqNullSafe(F.col("day"))
-            affected = slots.read().join(days, on_day, "left_semi")
-            writer.upsert(status, ledger(affected), ["invoice_print_date"])
+            due = ["invoice_print_date"]
+            # One row per calendar day at most, however many slots have changed.
+            days = F.broadcast(changed.select(*due).distinct())
+            writer.upsert(status, ledger(match_keys(slots.read(), days, due)), due)
 
     slots.create(totals.schema)
     status.create(ledger(slots.read()).schema)

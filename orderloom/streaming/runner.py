@@ -6,16 +6,16 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderloom.plans.store import Store
-from orderloom.sources.tables import VersionedTable
-
-Combiner = Callable[[Column, Column], Column]
+from orderloom.sources.scratch import Scratch
+from orderloom.sources.tables import VersionedTable, match_keys
 
 # A reader's snapshot stays on storage for this many micro-batches.
 READER_GRACE_VERSIONS = 20
+# A table is compacted once its rows are spread over more writes than this.
+MAX_FOLDERS = 100
 
 
 @dataclass(frozen=True)
@@ -52,19 +52,50 @@ class BatchWriter:
         self._key = f"last_batch_of_{stream}"
         self._batch_id = batch_id
 
-    def append(self, table: VersionedTable, rows: DataFrame) -> None:
+    def append(self, table: VersionedTable, rows: DataFrame, cluster_by: Sequence[str]) -> None:
+        """Add rows to a log, which compaction keeps in order of `cluster_by`."""
         if self._is_due(table):
             table.append(rows, {self._key: self._batch_id})
+            _tidy(table, cluster_by)
 
     def upsert(self, table: VersionedTable, rows: DataFrame, key: Sequence[str]) -> None:
+        """Insert rows, replacing the stored ones with the same key."""
         if self._is_due(table):
             table.upsert(rows, key, {self._key: self._batch_id})
-            table.vacuum(keep_versions=READER_GRACE_VERSIONS)
+            _tidy(table, key)
+
+    def accumulate(
+        self,
+        table: VersionedTable,
+        increments: DataFrame,
+        aggregates: Mapping[str, Callable[[str], Column]],
+        derive: Callable[[DataFrame], DataFrame] = lambda totals: totals,
+    ) -> None:
+        """Fold a batch's totals into the stored ones; the key is every column not aggregated.
+
+        Running totals kept in the result table itself need no second copy in a state store.
+        `derive` adds the table's columns that follow from the totals.
+        """
+        key = [name for name in increments.columns if name not in aggregates]
+        with Scratch(table.spark, "increments") as scratch:
+            if table.folder_count:
+                # Once saved, the batch has a known size, and a small one filters the scan.
+                increments = scratch.save(increments).rows
+                earlier = match_keys(table.read(), increments, key).select(*increments.columns)
+                combined = (combine(name).alias(name) for name, combine in aggregates.items())
+                increments = earlier.unionByName(increments).groupBy(*key).agg(*combined)
+            self.upsert(table, derive(increments), key)
 
     def _is_due(self, table: VersionedTable) -> bool:
         return table.properties.get(self._key, -1) < self._batch_id
 
 
+def _tidy(table: VersionedTable, cluster_by: Sequence[str]) -> None:
+    if table.folder_count > MAX_FOLDERS:
+        table.compact(cluster_by)
+    table.vacuum(keep_versions=READER_GRACE_VERSIONS)
+
+
 def start_batches(
     rows: DataFrame,
     apply: Callable[[DataFrame, BatchWriter], None],
@@ -78,27 +109,3 @@ def start_batches(
         lambda batch, batch_id: apply(batch, BatchWriter(name, batch_id))
     )
     return start(writer, store, name, pace)
-
-
-def add(left: Column, right: Column) -> Column:
-    return left + right
-
-
-def accumulated(
-    increments: DataFrame, stored: DataFrame, key: Sequence[str], combiners: Mapping[str, Combiner]
-) -> DataFrame:
-    """A batch's per-key aggregates, combined with the stored ones where the key has any.
-
-    Running totals kept in the result table itself need no second copy in a state store, and a
-    key that has been quiet for years costs nothing until it returns.
-    """
-    earlier = stored.select(
-        *(F.col(name).alias(f"_old_{name}") for name in (*key, *combiners)),
-        F.lit(True).alias("_stored"),
-    )
-    same_key = [F.col(name).eqNullSafe(F.col(f"_old_{name}")) for name in key]
-    combined = {
-        name: F.when(F.col("_stored"), combine(F.col(f"_old_{name}"), F.col(name))).otherwise(F.col(name))
-        for name, combine in combiners.items()
-    }
-    return increments.join(earlier, same_key, "left").withColumns(combined).select(*increments.columns)
