@@ -26,7 +26,9 @@ EXEMPTION_REASONS = {
 ALREADY_ELECTRONIC = "Bereits elektronisch"
 NEEDS_SORTING = "Manuell sorting"
 
+# Working days that E2 adds up, and that the intake KPIs are reported for.
 E2_DAYS = 3
+REPORTED_DAYS = 30
 
 
 def orders_in_slots(order_doc: DataFrame) -> DataFrame:
@@ -94,7 +96,9 @@ def kpi_order_sorting_basis(
     )
 
 
-def kpi_order_intake(sorting: DataFrame, rules: Rules, working_days: int = 30) -> DataFrame:
+def kpi_order_intake(
+    sorting: DataFrame, rules: Rules, working_days: int = REPORTED_DAYS
+) -> DataFrame:
     """E1 and E2 for each of the last working days. Intake on other days is not carried over."""
     days = rules.calendar.days_before(rules.as_of, working_days)
     every_day = literal_rows(

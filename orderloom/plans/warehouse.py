@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.calendar import register_calendar_functions
+from orderloom.functions.dates import moment
 from orderloom.operators import backlog, controlling, dashboard, dimensions, expiry, facts, intake
 from orderloom.rules import DEFAULT_RULES, Rules
 from orderloom.sources.readers import Sources
@@ -144,8 +146,13 @@ class Warehouse:
 
     @cached_property
     def kpi_order_sorting(self) -> DataFrame:
-        electronic = intake.electronic_slots(self.sources["order_doc"], self.rules)
-        return intake.kpi_order_sorting(self.fact_order_intake, self.dim_provider, electronic)
+        return self._sorting_of(self.fact_order_intake)
+
+    @cached_property
+    def recent_sorting(self) -> DataFrame:
+        """The days of `kpi_order_sorting` that the intake KPIs look back on."""
+        first_day = self.rules.calendar.days_before(self.rules.as_of, intake.REPORTED_DAYS)[0]
+        return self._sorting_of(self._batches_since("intake_date", first_day))
 
     @cached_property
     def kpi_order_sorting_basis(self) -> DataFrame:
@@ -155,7 +162,7 @@ class Warehouse:
 
     @cached_property
     def kpi_order_intake(self) -> DataFrame:
-        return intake.kpi_order_intake(self.kpi_order_sorting, self.rules)
+        return intake.kpi_order_intake(self.recent_sorting, self.rules)
 
     @cached_property
     def batch_capture_ledger(self) -> DataFrame:
@@ -165,22 +172,27 @@ class Warehouse:
         )
 
     @cached_property
-    def slot_ledger(self) -> DataFrame:
-        orders, payers = self.sources["order_doc"], self.sources["counterparty"]
-        slots = backlog.slot_totals(self.fact_order_intake, orders, payers, self.rules)
-        return backlog.slot_ledger(slots, self.dim_provider)
+    def kpi_capture_status(self) -> DataFrame:
+        return backlog.kpi_capture_status(self._ledger_of(self.fact_order_intake), self.rules)
 
     @cached_property
-    def kpi_capture_status(self) -> DataFrame:
-        return backlog.kpi_capture_status(self.slot_ledger, self.rules)
+    def coming_ledger(self) -> DataFrame:
+        """The backlog per provider and due date, from the reporting day on."""
+        batches = self._batches_since("invoice_print_date", self.rules.as_of)
+        return self._ledger_of(batches).where(F.col("invoice_print_date") >= self.rules.as_of)
+
+    @cached_property
+    def coming_status(self) -> DataFrame:
+        """The rows of `kpi_capture_status` from the reporting day on."""
+        return backlog.kpi_capture_status(self.coming_ledger, self.rules)
 
     @cached_property
     def kpi_scanning(self) -> DataFrame:
-        return backlog.kpi_scanning(self.kpi_capture_status, self.rules)
+        return backlog.kpi_scanning(self.coming_status, self.rules)
 
     @cached_property
     def kpi_capture(self) -> DataFrame:
-        return backlog.kpi_capture(self.kpi_capture_status, self.rules)
+        return backlog.kpi_capture(self.coming_status, self.rules)
 
     @cached_property
     def kpi_expiry(self) -> DataFrame:
@@ -203,9 +215,23 @@ class Warehouse:
     @cached_property
     def kpi_dashboard(self) -> DataFrame:
         return dashboard.kpi_dashboard(
-            self.kpi_order_sorting,
-            self.kpi_capture_status,
+            self.recent_sorting,
+            self.coming_status,
             expiry.kpi_expiry(self.unexpired_orders, self.rules),
             self.kpi_controlling,
             self.rules,
         )
+
+    def _batches_since(self, column: str, day: date) -> DataFrame:
+        """Part of `fact_order_intake`. Parquet can skip on the raw date, not on the cleaned one."""
+        recent = self.sources["order_intake"].where(F.col(column) >= moment(day))
+        return facts.fact_order_intake(recent, self.rules)
+
+    def _sorting_of(self, batches: DataFrame) -> DataFrame:
+        electronic = intake.electronic_slots(self.sources["order_doc"], self.rules)
+        return intake.kpi_order_sorting(batches, self.dim_provider, electronic)
+
+    def _ledger_of(self, batches: DataFrame) -> DataFrame:
+        orders, payers = self.sources["order_doc"], self.sources["counterparty"]
+        slots = backlog.slot_totals(batches, orders, payers, self.rules)
+        return backlog.slot_ledger(slots, self.dim_provider)

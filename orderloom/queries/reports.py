@@ -56,7 +56,7 @@ def provider_scorecard(
     return reports.provider_scorecard(
         warehouse.dim_provider,
         warehouse.fact_order_intake,
-        warehouse.slot_ledger,
+        warehouse.coming_ledger,
         warehouse.valid_orders,
         warehouse.unexpired_orders,
         facts.provider_invoices(warehouse.sources["invoice"]),
@@ -129,7 +129,7 @@ def backlog_gross_estimate(
     """The value of the capture backlog on each coming due date."""
     warehouse = Warehouse.over(spark, location, rules)
     return backlog.backlog_gross_estimate(
-        warehouse.kpi_capture_status, warehouse.fact_invoice_provider, rules
+        warehouse.coming_status, warehouse.fact_invoice_provider, rules
     )
 
 
@@ -189,7 +189,7 @@ def capacity_outlook(spark: SparkSession, location: str, rules: Rules = DEFAULT_
     """Whether scanning and capture will meet each coming due date at their recent pace."""
     warehouse = Warehouse.over(spark, location, rules)
     orders = warehouse.sources["order_doc"]
-    return process.capacity_outlook(warehouse.kpi_capture_status, orders, rules)
+    return process.capacity_outlook(warehouse.coming_status, orders, rules)
 
 
 def unmatched_orders(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

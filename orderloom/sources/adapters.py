@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,8 @@ from orderloom.sources.schemas import MONEY, SCHEMAS
 DOCS_ROOT = "docs"
 DOC_AREAS = ("entry-points", "explanation", "how-to", "reference", "tutorial")
 
+_SCHEME = re.compile(r"\A[^:]+:/+")
+
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Cast rows from another database, such as a JDBC read, to a table's declared schema.
@@ -67,15 +70,20 @@ def read_document_tree(
 
     Like every Spark file source, this passes over names that start with a dot or an underscore.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    path = F.substr("path", F.lit(len(Folder(spark, root).qualified) + 2)).alias("path")
-    files = reader.load(root)
-    is_page = F.col("path").endswith(".md")
-    pages = files.where(is_page).select(path, F.col("content").cast("string").alias("text"))
-    others = files.where(~is_page).select(path)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    pages = files.where(F.col("path").endswith(".md")).select("path", "content")
+    # A scan leaves out empty files, which links may still point to. Spark's listing has them.
+    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
+    listed = listed.select(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("path"))
+    folder = re.escape(_SCHEME.sub("", Folder(spark, root).qualified))
+    relative = F.regexp_replace("path", f"{_SCHEME.pattern}{folder}/", "")
+    listed, pages = (rows.withColumn("path", relative) for rows in (listed, pages))
     area = F.regexp_extract("path", rf"\A{DOCS_ROOT}/([^/]+)/", 1)
-    return pages.unionByName(others, allowMissingColumns=True).select(
-        "path", F.when(area.isin(*areas), area).alias("area"), "text"
+    text = F.coalesce(F.col("content").cast("string"), F.lit(""))
+    return listed.join(pages, "path", "left").select(
+        "path",
+        F.when(area.isin(*areas), area).alias("area"),
+        F.when(F.col("path").endswith(".md"), text).alias("text"),
     )
 
 
