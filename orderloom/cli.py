@@ -58,8 +58,8 @@ MODELS = {
 }
 
 OPTIONS: dict[str, dict[str, Any]] = {
-    "source": {"help": "folder of the source tables, <name>.<format>"},
-    "format": {"choices": FORMATS, "default": "parquet", "help": "file format of the sources"},
+    "source": {"help": "folder of the source tables <name>.<format>, or their catalog database"},
+    "format": {"choices": FORMATS, "default": "parquet", "help": "format of the sources"},
     "warehouse": {"help": "folder of the stored tables, checkpoints and run log"},
     "export": {"help": "folder that holds order_export, if it is not among the sources"},
     "as-of": {"type": date.fromisoformat, "help": "the reporting day, YYYY-MM-DD"},
@@ -145,7 +145,10 @@ def command(required: str, optional: str = "") -> Callable[[Handler], Handler]:
 @command("source warehouse", "format")
 def load(call: Call) -> None:
     """Check the source files and store them as warehouse tables."""
-    call.deliver(loading.load_sources(call.sources, call.store))
+    report = loading.load_sources(call.sources, call.store)
+    call.deliver(report)
+    if not report.where("status <> 'OK'").isEmpty():
+        raise DataQualityError("The stored tables do not hold all source rows")
 
 
 @command("warehouse", "source format")

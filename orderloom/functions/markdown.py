@@ -21,7 +21,8 @@ def _fence(mark: str, group: int) -> str:
 # A code block, from its opening fence to a bare fence at least as long, or else to the end.
 _FENCED_BLOCK = rf"(?md)^{_BLANK}{{0,3}}(?:{_fence('`', 1)}|{_fence('~', 2)})"
 _INLINE_CODE = r"`[^`]*`"
-_LINK = r"\[[^\]]*\]\(([^)]*)\)"
+# Starting at the last opening bracket finds the same targets, without rereading nested text.
+_LINK = r"\[[^\[\]]*+\]\(([^)]*+)\)"
 
 _HEADING = rf"(?md)^#+{_BLANK}(.*)"
 _EXPLICIT_ID = rf"\{{#([^}}]+)\}}{_BLANK}*\z"

@@ -148,6 +148,7 @@ def sync_run_report(converted: DataFrame) -> DataFrame:
             "orders_touched"
         ),
     )
+    # One row per night is left, so the window needs no partitions.
     gap = F.datediff("export_date", F.lag("export_date").over(Window.orderBy("export_date")))
     return per_night.withColumns(
         {"days_since_previous": gap, "outage": flag(gap > MAX_DAYS_BETWEEN_EXPORTS)}

@@ -7,10 +7,11 @@ only these few are walked through in order.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from orderloom.functions.basics import flag
 from orderloom.functions.dates import moment, seconds_between
 from orderloom.operators.shaping import stack
 from orderloom.operators.skew import lookup
+from orderloom.sources.scratch import Scratch
 
 ALERT = ["host", "alert_key"]
 STAMP_SCHEMA = "host string, alert_key string, stamp timestamp_ntz, last_line_id bigint"
@@ -52,39 +54,41 @@ def _sendable(
     """The requests that are sent for at least one starting stamp within `stamp_range`.
 
     Each `scope` is walked in `order` while tracking the earliest and latest second its stamp can
-    hold. From one exact stamp this gives exactly the sent requests. From any stamp whatever, it
-    drops only requests that are suppressed in every case. Rows stream through in batches, so
-    memory does not depend on the size of a scope.
+    hold. A request is `certain` if it is sent for every such stamp, so from one exact stamp this
+    gives exactly the sent requests. Rows stream through in batches, so memory does not depend on
+    the size of a scope.
     """
     walked = ("_second", "cooldown_seconds", "_earliest", "_latest")
 
-    def walk(batches):
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = earliest = latest = None
         for batch in batches:
             values = {
                 name: batch[name].to_numpy(zero_copy_only=False).tolist()
                 for name in (*scope, *walked)
             }
-            groups = zip(*(values[name] for name in scope))
-            keep = []
-            for group, second, wait, *start in zip(groups, *(values[name] for name in walked)):
+            rows = zip(zip(*(values[name] for name in scope)), *(values[name] for name in walked))
+            kept, certain = [], []
+            for index, (group, second, wait, *start) in enumerate(rows):
                 if group != current:
                     current, (earliest, latest) = group, start
                 # A stamp suppresses this request if it lies from `blocking` to `second`.
                 blocking = second - wait + 1
-                keep.append(earliest < blocking or latest > second)
-                if keep[-1]:
-                    surviving = max(earliest, blocking)
-                    earliest = surviving if surviving <= min(latest, second) else second
-                    latest = second
-            if keep:
-                yield batch.filter(keep)
+                if blocking <= earliest and latest <= second:
+                    continue
+                oldest_blocker = max(earliest, blocking)
+                kept.append(index)
+                certain.append(oldest_blocker > min(latest, second))
+                earliest, latest = second if certain[-1] else oldest_blocker, second
+            if kept:
+                yield batch.take(kept).append_column("certain", pa.array(certain))
 
     prepared = requests.withColumns(
         {"_second": _second("ts"), "_earliest": stamp_range[0], "_latest": stamp_range[1]}
     )
+    schema = prepared.withColumn("certain", F.lit(True)).schema.toNullable()
     ordered = prepared.repartition(*scope).sortWithinPartitions(*scope, order)
-    return ordered.mapInArrow(walk, prepared.schema).select(*requests.columns)
+    return ordered.mapInArrow(walk, schema).select(*requests.columns, "certain")
 
 
 def alert_cooldown(requests: DataFrame, cooldowns: Cooldowns = Cooldowns()) -> DataFrame:
@@ -138,17 +142,31 @@ def unseen_requests(requests: DataFrame, stamps: DataFrame) -> DataFrame:
     )
 
 
-def sent_on_arrival(unseen: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def sent_on_arrival(
+    unseen: DataFrame, scratch: Scratch, block_lines: int = BLOCK_LINES
+) -> DataFrame:
     """The `unseen_requests` that are sent when they are decided in order of arrival.
 
     A request dated before its stamp is sent and moves the stamp back, so a wrong clock cannot
     silence an alert.
+
+    Blocks of lines are decided in parallel, without knowing the stamp that each starts from. Only
+    the requests that depend on it, and each block's last certain one, are then walked per alert.
     """
     blocks = unseen.withColumn("_block", F.expr(f"line_id div {block_lines}"))
-    anything = (F.lit(-_FOREVER), F.lit(_FOREVER))
-    candidates = _sendable(blocks, [*ALERT, "_block"], "line_id", anything).drop("_block")
+    any_stamp = (F.lit(-_FOREVER), F.lit(_FOREVER))
+    saved = scratch.save(_sendable(blocks, [*ALERT, "_block"], "line_id", any_stamp))
+    certain, undecided = saved.rows.where("certain"), saved.rows.where("NOT certain")
+    # With no cooldown of its own, such a row sets the stamp whatever came before it.
+    handovers = certain.groupBy(*ALERT, "_block", "stamp").agg(
+        F.max("line_id").alias("line_id"),
+        F.max_by("ts", "line_id").alias("ts"),
+        F.lit(0).alias("cooldown_seconds"),
+    )
     stamp = F.coalesce(_second("stamp"), F.lit(-_FOREVER))
-    return _sendable(candidates, ALERT, "line_id", (stamp, stamp))
+    remaining = stack([undecided, handovers]).drop("certain")
+    decided = _sendable(remaining, ALERT, "line_id", (stamp, stamp))
+    return stack([certain, decided.where(F.col("cooldown_seconds") > 0)]).select(*unseen.columns)
 
 
 def advanced_stamps(unseen: DataFrame, sent: DataFrame) -> DataFrame:

@@ -280,6 +280,7 @@ def expiry_kpi_replay(
         .groupBy("abfragedatum")
         .agg(*(total("step", F.col("measure") == name).alias(name) for name in counted))
     )
+    # One row per replayed day is left, so the window needs no partitions.
     so_far = Window.orderBy("abfragedatum")
     return per_day.select(
         "abfragedatum", *(F.sum(name).over(so_far).alias(name) for name in counted)

@@ -101,21 +101,18 @@ def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
     Any share of the edges may lead to one node, as targets are made distinct before a shuffle.
     """
     scratch = Scratch(edges.sparkSession, "hops")
-    reached = [scratch.save(starts.select("node", F.lit(0).alias("hops"))).rows]
+    reached = scratch.save(starts.select("node", F.lit(0).alias("hops")), frontier=F.count("*"))
     depth = 0
-    while True:
-        frontier = reached[-1].where(F.col("hops") == depth).select("node")
-        found = []
-        for hops in range(depth + 1, depth + HOPS_PER_PASS + 1):
+    while reached.measures["frontier"]:
+        frontier = reached.rows.where(F.col("hops") == depth).select("node")
+        found = [reached.rows]
+        for _ in range(HOPS_PER_PASS):
+            depth += 1
             leaving = edges.join(frontier.toDF("source"), "source", "left_semi")
             frontier = leaving.select(F.col("target").alias("node")).distinct()
-            found.append(frontier.withColumn("hops", F.lit(hops)))
-        depth += HOPS_PER_PASS
+            found.append(frontier.withColumn("hops", F.lit(depth)))
         nearest = stack(found).groupBy("node").agg(F.min("hops").alias("hops"))
-        new = scratch.save(
-            nearest.join(stack(reached), "node", "left_anti"),
-            frontier=F.count_if(F.col("hops") == depth),
-        )
-        reached.append(new.rows)
-        if not new.measures["frontier"]:
-            return stack(reached)
+        extended = scratch.save(nearest, frontier=F.count_if(F.col("hops") == depth))
+        scratch.discard(reached)
+        reached = extended
+    return reached.rows

@@ -117,6 +117,7 @@ def kpi_order_intake(
             total("sorting").alias("sorting"),
         )
     )
+    # One row per reported day is left, so the window needs no partitions.
     by_day = Window.orderBy("datum")
     return per_day.withColumns(
         {

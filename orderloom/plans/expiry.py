@@ -57,7 +57,7 @@ def _provenance(sources: Sources, rules: Rules) -> dict[str, object]:
         "as_of": rules.as_of.isoformat(),
         "retention_days": rules.retention_days,
         "source_location": sources.location,
-        "source_format": sources.file_format,
+        "source_format": sources.format,
     }
 
 

@@ -21,6 +21,7 @@ from orderloom.plans.store import QUARANTINE, SYNCED_ORDERS, Run, Store, concurr
 from orderloom.plans.validation import failed_checks, validate_warehouse
 from orderloom.rules import Rules
 from orderloom.sources.readers import Sources
+from orderloom.sources.scratch import Scratch
 
 ACCEPTED_CHANGES = "order_changes"
 DASHBOARD = "kpi_dashboard"
@@ -36,18 +37,26 @@ class ExportLoad:
 
 
 def load_order_export(export: DataFrame, store: Store) -> ExportLoad:
-    """Store the export's readable changes, and add the others to the quarantine."""
-    converted = changes.convert_export(export)
-    load = ExportLoad(
-        *concurrently(
+    """Store the export's readable changes, and add the others to the quarantine.
+
+    Neither table changes unless the two together hold each change id exactly once.
+    """
+    converted = changes.convert_export(export.distinct())
+    with Scratch(store.spark, "export") as scratch:
+        change_ids, saved = concurrently(
             store.spark,
             export.select("change_id").distinct().count,
-            lambda: store[ACCEPTED_CHANGES].replace(changes.accepted_changes(converted).distinct()),
-            lambda: store[QUARANTINE].upsert(changes.rejected_changes(converted), ["change_id"]),
+            lambda: scratch.save(converted, rejected=F.count("reject_reason")),
+        )
+        rejected = saved.measures["rejected"]
+        load = ExportLoad(change_ids, saved.row_count - rejected, rejected)
+        if load.accepted + load.rejected != load.changes:
+            raise DataQualityError(f"Rows that share a change id are not copies: {load}")
+        concurrently(
+            store.spark,
+            lambda: store[ACCEPTED_CHANGES].replace(changes.accepted_changes(saved.rows)),
+            lambda: store[QUARANTINE].upsert(changes.rejected_changes(saved.rows), ["change_id"]),
         )
-    )
-    if load.accepted + load.rejected != load.changes:
-        raise DataQualityError(f"Rows that share a change id are not copies: {load}")
     return load
 
 

@@ -72,7 +72,8 @@ class Warehouse:
     def register(self) -> None:
         """Make the objects and the calendar functions available to `spark.sql`."""
         register_calendar_functions(self.sources.spark, self.rules.calendar)
-        for name in ("dim_service_type", "fact_expiry_calculation", *PUBLISHED):
+        optional = ["dim_customer"] if "customer" in self.sources.given else []
+        for name in (*optional, "dim_service_type", "fact_expiry_calculation", *PUBLISHED):
             for view in sql_names(name):
                 getattr(self, name).createOrReplaceTempView(view)
 
@@ -88,6 +89,11 @@ class Warehouse:
     def dim_working_days(self) -> DataFrame:
         return dimensions.dim_working_days(self.sources.spark, self.rules)
 
+    @cached_property
+    def dim_customer(self) -> DataFrame:
+        """No KPI needs customers' names, so they must be given: `replacing(customer=...)`."""
+        return dimensions.dim_customer(self.sources.given["customer"])
+
     @cached_property
     def dim_service_type(self) -> DataFrame:
         in_use = dimensions.service_types_in_use(self.sources["provider"])

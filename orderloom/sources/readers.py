@@ -4,26 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.streaming import DataStreamReader
 
 from orderloom.errors import SchemaMismatchError
 from orderloom.sources.schemas import SCHEMAS, ddl
 
-SELF_DESCRIBING_FORMATS = ("parquet", "orc")
+CATALOG = "catalog"
 
 # Text formats carry no types, so a value that does not fit its declared type fails the read.
 _TEXT_OPTIONS = {
     "csv": {"mode": "FAILFAST", "header": "true", "escape": '"', "multiLine": "true"},
     "json": {"mode": "FAILFAST"},
 }
-FORMATS = (*SELF_DESCRIBING_FORMATS, *_TEXT_OPTIONS)
+FORMATS = ("parquet", "orc", *_TEXT_OPTIONS, CATALOG)
+
+# By default, a stream ignores a file that is a week older than the newest one it has seen.
+_ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 class Sources:
     """The tables `<location>/<name>.<format>`, each a single file or a folder of files.
 
+    With the format 'catalog', `location` is a database of the session's catalog instead.
     Individual tables can be swapped for any DataFrame with `replacing`, for example one read
     over JDBC and passed through `adapters.conform`, or the merged orders of a sync.
     """
@@ -32,65 +36,74 @@ class Sources:
         self,
         spark: SparkSession,
         location: str,
-        file_format: str = "parquet",
+        source_format: str = "parquet",
         tables: Mapping[str, DataFrame] | None = None,
     ):
-        if file_format not in FORMATS:
-            raise ValueError(f"Unsupported source format: {file_format}")
+        if source_format not in FORMATS:
+            raise ValueError(f"Unsupported source format: {source_format}")
         self.spark = spark
         self.location = str(location).rstrip("/")
-        self.file_format = file_format
-        self._given = dict(tables or {})
+        self.format = source_format
+        self.given = dict(tables or {})
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._given:
-            return self._given[name]
+        if name in self.given:
+            return self.given[name]
         if name not in self._opened:
             self._opened[name] = self._load(self.spark.read, name, self.path(name))
         return self._opened[name]
 
     def replacing(self, **tables: DataFrame) -> Sources:
         """The same sources with some tables given as DataFrames."""
-        return Sources(self.spark, self.location, self.file_format, {**self._given, **tables})
+        return Sources(self.spark, self.location, self.format, {**self.given, **tables})
 
     def path(self, name: str) -> str:
-        return f"{self.location}/{name}.{self.file_format}"
+        """Where a table is read from."""
+        if self.format == CATALOG:
+            return f"{self.location}.{name}"
+        return f"{self.location}/{name}.{self.format}"
 
     def stream(self, name: str, options: Mapping[str, object] | None = None) -> DataFrame:
         """A table's files as they arrive; `options` such as `maxBytesPerTrigger` pace them."""
+        reader = self.spark.readStream.options(**{**_ANY_FILE_AGE, **(options or {})})
         # Spark streams from folders only, unless the path is a pattern. The braces make it one.
-        pattern = f"{self.location}/{{{name}.{self.file_format}}}"
-        return self._load(self.spark.readStream.options(**(options or {})), name, pattern)
+        pattern = f"{self.location}/{{{name}.{self.format}}}"
+        return self._load(reader, name, self.path(name) if self.format == CATALOG else pattern)
 
     def verify(self, name: str) -> None:
         """Raise unless the table has every declared column, with the declared type."""
-        typed = name in self._given or self.file_format in SELF_DESCRIBING_FORMATS
-        found = self._given[name].dtypes if name in self._given else self._undeclared(name).dtypes
-        types = dict(found)
-        problems = [
-            f"{column} is missing"
-            if column not in types
-            else f"{column} is {types[column]}, not {declared}"
-            for column, declared in SCHEMAS[name].items()
-            if column not in types or (typed and types[column] != declared)
-        ]
+        typed = name in self.given or self.format not in _TEXT_OPTIONS
+        types = dict(self._as_found(name).dtypes)
+        problems = []
+        for column, declared in SCHEMAS[name].items():
+            if column not in types:
+                problems.append(f"{column} is missing")
+            elif typed and types[column] != declared:
+                problems.append(f"{column} is {types[column]}, not {declared}")
         if problems:
             raise SchemaMismatchError(f"{self.path(name)}: {'; '.join(problems)}")
 
-    def _undeclared(self, name: str) -> DataFrame:
-        options = _TEXT_OPTIONS.get(self.file_format, {})
-        return self.spark.read.load(self.path(name), self.file_format, **options)
-
-    def _load(self, reader, name: str, path: str) -> DataFrame:
-        reader = reader.format(self.file_format).options(**_TEXT_OPTIONS.get(self.file_format, {}))
-        if self.file_format != "csv":
-            return reader.schema(ddl(SCHEMAS[name])).load(path)
+    def _as_found(self, name: str) -> DataFrame:
+        if name in self.given:
+            return self.given[name]
+        if self.format == CATALOG:
+            return self.spark.table(self.path(name))
+        options = _TEXT_OPTIONS.get(self.format, {})
+        return self.spark.read.load(self.path(name), self.format, **options)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, name: str, path: str) -> DataFrame:
+        declared = SCHEMAS[name]
+        if self.format == CATALOG:
+            return reader.table(path).select(*declared)
+        reader = reader.format(self.format).options(**_TEXT_OPTIONS.get(self.format, {}))
+        if self.format != "csv":
+            return reader.schema(ddl(declared)).load(path)
         # CSV has no lists; they travel as JSON text such as [1,2].
         lists = {
-            field.name: F.from_json(field.name, field.dataType, {"mode": "FAILFAST"})
-            for field in StructType.fromDDL(ddl(SCHEMAS[name]))
-            if isinstance(field.dataType, ArrayType)
+            column: F.from_json(column, kind, {"mode": "FAILFAST"})
+            for column, kind in declared.items()
+            if kind.startswith("array")
         }
-        flat = ddl({**SCHEMAS[name], **dict.fromkeys(lists, "string")})
+        flat = ddl({**declared, **dict.fromkeys(lists, "string")})
         return reader.schema(flat).option("enforceSchema", False).load(path).withColumns(lists)

@@ -6,6 +6,7 @@ executors that computed it.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 from dataclasses import dataclass
 from typing import Any
@@ -18,14 +19,19 @@ from orderloom.sources.files import Folder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`; only a local session may go without one."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a local session may go without one. It gets a temporary folder until the process ends.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
+    own = tempfile.TemporaryDirectory(prefix="orderloom-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 

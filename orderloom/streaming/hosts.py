@@ -134,7 +134,7 @@ def _start_with_cooldown(
     def decide(batch: DataFrame, writer: BatchWriter) -> None:
         with Scratch(store.spark, name) as scratch:
             unseen = scratch.save(cooldown.unseen_requests(batch, stamps.read())).rows
-            sent = scratch.save(cooldown.sent_on_arrival(unseen)).rows
+            sent = scratch.save(cooldown.sent_on_arrival(unseen, scratch)).rows
             record(sent, writer)
             # The stamps come last: a replay has to reach the same decisions as the first attempt.
             writer.upsert(stamps, cooldown.advanced_stamps(unseen, sent), ALERT)

@@ -24,6 +24,8 @@ LIVE_EXPIRY = "live_expiry"
 LIVE_SORTING = "live_order_sorting"
 LIVE_SLOTS = "live_slot_totals"
 LIVE_CAPTURE_STATUS = "live_capture_status"
+OPEN_LINES = "open_order_lines"
+ELECTRONIC_SLOTS = "electronic_slots"
 
 # State that grows with the data belongs on disk, not on the executors' heap.
 _DISK_STATE = {
@@ -63,9 +65,9 @@ def start_expiry(
     """Keep each open order's last service and expiry date current as service events arrive."""
     table = store[LIVE_EXPIRY]
     orders = Warehouse(sources, rules).open_orders.select("order_id", "provider_id")
-    # Saved once, so that no micro-batch has to go through all orders and lines again.
-    lines = lookup(sources["order_line"], orders, "order_id", "inner")
-    open_lines = Scratch(store.spark, "open-lines").save(lines).rows
+    # Stored at each start, so that no micro-batch has to go through all orders and lines again.
+    store[OPEN_LINES].replace(lookup(sources["order_line"], orders, "order_id", "inner"))
+    open_lines = store[OPEN_LINES].read()
     events = expiry.services_rendered(sources.stream("appointment", pace.source_options), rules)
     with_expiry = partial(expiry.with_expiry, rules=rules)
 
@@ -86,8 +88,8 @@ def start_order_sorting(
     """Keep running totals of received orders and manual sorting work per intake day."""
     table = store[LIVE_SORTING]
     providers = Warehouse(sources, rules).dim_provider
-    electronic = intake.electronic_slots(sources["order_doc"], rules)
-    electronic = Scratch(store.spark, "electronic-slots").save(electronic).rows
+    store[ELECTRONIC_SLOTS].replace(intake.electronic_slots(sources["order_doc"], rules))
+    electronic = store[ELECTRONIC_SLOTS].read()
     batches = facts.fact_order_intake(sources.stream("order_intake", pace.source_options), rules)
 
     def update(batch: DataFrame, writer: BatchWriter) -> None:

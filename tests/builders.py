@@ -37,12 +37,13 @@ def frame(spark: SparkSession, name: str, rows: Sequence[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), ddl(SCHEMAS[name]))
 
 
-def deliver(location: str | Path, name: str, rows: Sequence[dict]) -> None:
-    """Add one more file to a table."""
+def deliver(location: str | Path, name: str, rows: Sequence[dict]) -> Path:
+    """Add one more file to a table, and return it."""
     folder = Path(location) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    number = len(list(folder.iterdir()))
-    pq.write_table(arrow_table(name, rows), folder / f"part-{number}.parquet")
+    file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(name, rows), file)
+    return file
 
 
 def write_tables(location: Path, **tables: Sequence[dict]) -> str:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.operators.cooldown import Cooldowns, alert_cooldown, sent_on_arrival
+from orderloom.sources.scratch import Scratch
 from tests.builders import at, rows_of
 
 SCHEMA = "line_id bigint, host string, alert_key string, ts timestamp_ntz"
@@ -69,4 +70,5 @@ def test_decisions_in_arrival_order_do_not_depend_on_the_blocks(session, block_l
         {"cooldown_seconds": COOLDOWNS.seconds(), "stamp": F.lit(None).cast("timestamp_ntz")}
     )
     expected = [(line_id,) for line_id, sent, _ in _decided_in_turn(requests) if sent]
-    assert rows_of(sent_on_arrival(unseen, block_lines), "line_id") == expected
+    with Scratch(session, "cooldown") as scratch:
+        assert rows_of(sent_on_arrival(unseen, scratch, block_lines), "line_id") == expected

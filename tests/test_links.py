@@ -31,6 +31,12 @@ def test_code_is_skipped_until_a_long_enough_bare_fence(spark):
     assert found == [(1, 1, "1"), (1, 2, "3"), (7, 1, "5")]
 
 
+def test_a_link_at_the_end_of_a_very_long_page(spark):
+    text = "```\n" + "[in](code)\n" * 100_000 + "```\n" + "[" * 200_000 + "] [last](end.md)"
+    tree = _tree(spark, {"how-to/a.md": text})
+    assert rows_of(_links(tree), "line", "target") == [(100_003, "end.md")]
+
+
 def test_an_audit_fails_on_broken_links_but_not_on_warnings(spark, tmp_path):
     tree = _tree(
         spark,

@@ -13,6 +13,7 @@ from orderloom import Sources
 from orderloom.errors import SchemaMismatchError
 from orderloom.sources.adapters import conform, read_document_tree, read_log_files
 from orderloom.sources.scratch import Scratch, shared_folder
+from orderloom.streaming import hosts
 from tests.builders import frame, order, rows_of
 
 # By default, Spark's text writers drop outer spaces, null fields and microseconds.
@@ -45,6 +46,17 @@ def test_every_format_gives_the_same_rows(spark, odd, tmp_path, file_format):
         assert rows_of(copies[name]) == rows_of(original)
 
 
+def test_catalog_tables_serve_batch_jobs_and_streams(spark, odd, store):
+    spark.sql("CREATE DATABASE landing")
+    records = Sources(spark, odd)["host_log"]
+    records.withColumn("undeclared", F.lit(1)).write.saveAsTable("landing.host_log")
+    sources = Sources(spark, "landing", "catalog")
+    sources.verify("host_log")
+    assert rows_of(sources["host_log"]) == rows_of(records)
+    hosts.start_scrubbing(sources, store).awaitTermination()
+    assert rows_of(hosts.scrubbed_logs(store), "line_id") == rows_of(records, "line_id")
+
+
 def test_missing_columns_and_wrong_types_are_named(spark, tmp_path):
     sources = Sources(spark, tmp_path)
     spark.sql("SELECT 'one' AS order_line_id").write.parquet(sources.path("order_line"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -90,6 +91,14 @@ def test_scrubbed_copy_has_every_record_once_after_restarts(spark, tmp_path, sto
     assert_matches_sql(hosts.scrubbed_logs(store), specification("stream_redact_logs"), location)
 
 
+def test_a_file_that_turns_up_years_late_is_still_read(spark, tmp_path, store):
+    location = write_tables(tmp_path, host_log=log_lines("server", "on time"))
+    hosts.start_scrubbing(Sources(spark, location), store).awaitTermination()
+    os.utime(deliver(location, "host_log", log_lines("server", "late")), (1e9, 1e9))
+    hosts.start_scrubbing(Sources(spark, location), store).awaitTermination()
+    assert rows_of(hosts.scrubbed_logs(store), "redacted") == [("late",), ("on time",)]
+
+
 def test_small_batches_are_compacted_and_bad_changes_kept_once(spark, tmp_path, store, monkeypatch):
     monkeypatch.setattr(runner, "MAX_FOLDERS", 1)
     bad, version = change(9, None, None), "2025-04-10 12:00:00"

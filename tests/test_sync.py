@@ -50,6 +50,7 @@ def test_different_rows_under_one_change_id_stop_the_load(spark, store):
     export = frame(spark, "order_export", [change(1, 1, NOON), change(1, 2, NOON)])
     with pytest.raises(DataQualityError, match="not copies"):
         sync.load_order_export(export, store)
+    assert not store[sync.ACCEPTED_CHANGES].exists()
 
 
 def test_the_newest_version_wins_whichever_night_it_arrives_in(spark, store):
