@@ -96,6 +96,8 @@ class Call:
 
     @cached_property
     def rules(self) -> Rules:
+        if self.options.as_of is None:
+            raise SystemExit("This job depends on the reporting day: give --as-of")
         given = {field.name: getattr(self.options, field.name, None) for field in fields(Rules)}
         return Rules(**{name: value for name, value in given.items() if value is not None})
 
@@ -176,12 +178,15 @@ def sync_orders(call: Call) -> None:
     sync.daily_sync(call.sources, call.store, call.rules, call.options.incremental)
 
 
-@command("warehouse as-of", "source format export now retention-days months incremental")
+@command("warehouse as-of", "source format export now retention-days months incremental database")
 def nightly(call: Call) -> None:
     """Sync the orders, store the day's KPI snapshot, trim the history and validate."""
     report = sync.daily_cycle(call.sources, call.store, call.rules, call.options.incremental)
     call.deliver(report)
     validation.require_passed(report)
+    if call.options.database:
+        warehouse = deployment.open_warehouse(call.store, call.rules, call.sources)
+        deployment.publish_in_catalog(warehouse, call.store, call.options.database)
 
 
 @command("source as-of", "format warehouse now retention-days")
@@ -264,7 +269,7 @@ def predict(call: Call) -> None:
     print(json.dumps({"model": evaluation.model_location, **evaluation.quality}))
 
 
-@command("job source warehouse as-of", "format interval max-bytes")
+@command("job source warehouse", "as-of format interval max-bytes")
 def stream(call: Call) -> None:
     """Run a streaming job on the files that are there or, with --interval, until it is stopped."""
     start = STREAMS[call.options.job]
@@ -272,7 +277,7 @@ def stream(call: Call) -> None:
     start(call.sources, call.store, pace=pace, **call.rules_for(start)).awaitTermination()
 
 
-@command("name source as-of", "now output")
+@command("name source", "as-of now output")
 def query(call: Call) -> None:
     """Run one of the ready-made queries on a folder of Parquet tables."""
     run = queries.available()[call.options.name]

@@ -15,7 +15,7 @@ from orderloom.sources.scratch import Scratch
 
 # Joins between two writes. They all read the same table, so its shuffle is shared.
 JUMPS_PER_PASS = 3
-HOPS_PER_PASS = 6
+HOPS_PER_PASS = 4
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -64,7 +64,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     scratch = Scratch(edges.sparkSession, "components")
     remaining = scratch.save(_downhill(edges))
-    merges = [remaining.rows.select(F.col("source").alias("node"), "target").limit(0)]
+    if not remaining.row_count:
+        return remaining.rows.toDF("node", "component")
+    merges = []
     while remaining.row_count:
         parents = remaining.rows.groupBy(F.col("source").alias("node")).agg(
             F.min("target").alias("target")
@@ -80,7 +82,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
         previous, remaining = remaining, scratch.save(_downhill(contracted))
         scratch.discard(previous)
-    members = merges[-1] if len(merges) <= 2 else follow_pointers(stack(merges[1:]))
+    # The root that a node joined in one pass may itself have been merged in a later one.
+    members = follow_pointers(stack(merges)) if len(merges) > 1 else merges[0]
     smallest = members.select("target").distinct().withColumn("node", F.col("target"))
     return stack([members, smallest]).select("node", F.col("target").alias("component"))
 
@@ -101,6 +104,8 @@ def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
     Any share of the edges may lead to one node, as targets are made distinct before a shuffle.
     """
     scratch = Scratch(edges.sparkSession, "hops")
+    # With this filter spelled out, both uses of a frontier have one plan and share its shuffle.
+    edges = edges.where(F.isnotnull("source") & F.isnotnull("target"))
     reached = scratch.save(starts.select("node", F.lit(0).alias("hops")), frontier=F.count("*"))
     depth = 0
     while reached.measures["frontier"]:

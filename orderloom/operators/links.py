@@ -76,20 +76,20 @@ def anchor_index(doc_file: DataFrame) -> DataFrame:
 
 
 def resolve_links(links: DataFrame) -> DataFrame:
-    """Add the `resolved_path` and `anchor` that each local link points to; null for remote ones."""
+    """Add the `resolved_path` that each local link points to; null for remote ones."""
     target, path = F.col("target"), F.col("path")
-    local = F.col("skipped") == 0
-    has_anchor = target.contains("#")
-    file_part = F.when(has_anchor, F.regexp_replace(target, r"#[^#]*+\z", "")).otherwise(target)
+    file_part = F.regexp_replace(target, r"#[^#]*+\z", "")
     folder = F.when(target.startswith("/"), DOCS_ROOT).otherwise(F.concat(path, F.lit("/..")))
     resolved = F.when(target.startswith("#"), path).otherwise(
         markdown.normalized_path(F.concat(folder, F.lit("/"), file_part))
     )
+    return with_parsed(links, {"resolved_path": F.when(F.col("skipped") == 0, resolved)})
+
+
+def _with_anchor(links: DataFrame) -> DataFrame:
+    target = F.col("target")
     anchor = markdown.slug(F.substr(target, F.instr(target, "#") + 1))
-    return with_parsed(
-        links,
-        {"resolved_path": F.when(local, resolved), "anchor": F.when(local & has_anchor, anchor)},
-    )
+    return with_parsed(links, {"anchor": F.when(target.contains("#"), anchor)})
 
 
 def validate_links(links: DataFrame, doc_file: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def validate_links(links: DataFrame, doc_file: DataFrame) -> DataFrame:
     )
     files = doc_file.select(F.col("path").alias("resolved_path"), F.lit(True).alias("has_file"))
     # Most pages link to the same index page, so both join keys are hot.
-    checked = lookup(resolve_links(links), files, "resolved_path")
+    checked = lookup(_with_anchor(resolve_links(links)), files, "resolved_path")
     checked = lookup(checked, anchors, ["resolved_path", "anchor"])
 
     target, resolved = F.col("target"), F.col("resolved_path")

@@ -65,7 +65,7 @@ class HealthLimits:
     cache_below: tuple[float, float] = (99, 95)
 
 
-def _stamped(host_log: DataFrame, log_name: str) -> DataFrame:
+def stamped_lines(host_log: DataFrame, log_name: str) -> DataFrame:
     """The lines of one log with their time `ts`, which is null if a line is unreadable."""
     text = F.col("text")
     readable = F.col("host").isNotNull() & text.rlike(_STAMP)
@@ -76,12 +76,7 @@ def _stamped(host_log: DataFrame, log_name: str) -> DataFrame:
 
 def metric_lines(host_log: DataFrame) -> DataFrame:
     """The lines of the metrics log that have a host and a real time `ts`."""
-    return _stamped(host_log, "metrics").where(F.isnotnull("ts"))
-
-
-def unreadable_metric_lines(host_log: DataFrame) -> DataFrame:
-    """Ids of the metric lines that lack a host or a real time."""
-    return _stamped(host_log, "metrics").where(F.isnull("ts")).select("line_id").distinct()
+    return stamped_lines(host_log, "metrics").where(F.isnotnull("ts"))
 
 
 def _with_reading(pairs: DataFrame) -> DataFrame:
@@ -327,7 +322,7 @@ def statement_latency(calls: DataFrame, accuracy: int = 2000) -> DataFrame:
 def alert_requests(host_log: DataFrame) -> DataFrame:
     """Readable requests to send an alert."""
     key = F.regexp_extract("text", _ALERT_KEY, 1).alias("alert_key")
-    requests = _stamped(host_log, "alerts").select("line_id", "host", key, "ts")
+    requests = stamped_lines(host_log, "alerts").select("line_id", "host", key, "ts")
     return requests.where(F.isnotnull("ts") & (F.col("alert_key") != ""))
 
 

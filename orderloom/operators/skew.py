@@ -16,11 +16,12 @@ SALTED_KEYS = 256
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores before costly text work, if they come from only a few files.
 
-    Compressed text is small on disk, so such a scan has too few tasks. A table of many files is
-    left as it is.
+    Compressed text is small on disk, so such a scan has too few tasks. A table that has more
+    splits than there are cores is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    is_small = rows.rdd.getNumPartitions() <= cores
+    return rows.repartition(cores) if is_small and len(rows.inputFiles()) < cores else rows
 
 
 def lookup(

@@ -6,12 +6,13 @@ import logging
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from orderloom.operators import logs
 from orderloom.operators.dimensions import dim_provider
 from orderloom.operators.reports import daily_order_rollup
-from orderloom.plans.store import Store, concurrently
+from orderloom.plans.store import Store
 from orderloom.rules import Rules
 from orderloom.sources.readers import Sources
 
@@ -41,13 +42,10 @@ def refresh_order_rollup(
 
 def load_metric_logs(host_log: DataFrame, store: Store) -> MetricLoad:
     """Publish the samples of all metric lines. Unreadable lines are counted and skipped."""
-    samples = logs.metric_samples(logs.metric_lines(host_log).distinct())
-    load = MetricLoad(
-        *concurrently(
-            store.spark,
-            lambda: store[METRIC_SAMPLES].replace(samples),
-            logs.unreadable_metric_lines(host_log).count,
-        )
-    )
+    skipped, readable = Observation(), F.isnotnull("ts")
+    lines = logs.stamped_lines(host_log, "metrics").distinct()
+    lines = lines.observe(skipped, F.count_if(~readable).alias("lines"))
+    stored = store[METRIC_SAMPLES].replace(logs.metric_samples(lines.where(readable)))
+    load = MetricLoad(stored, skipped.get["lines"])
     logger.info("Metric logs: %s", load)
     return load

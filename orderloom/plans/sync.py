@@ -21,7 +21,6 @@ from orderloom.plans.store import QUARANTINE, SYNCED_ORDERS, Run, Store, concurr
 from orderloom.plans.validation import failed_checks, validate_warehouse
 from orderloom.rules import Rules
 from orderloom.sources.readers import Sources
-from orderloom.sources.scratch import Scratch
 
 ACCEPTED_CHANGES = "order_changes"
 DASHBOARD = "kpi_dashboard"
@@ -37,27 +36,24 @@ class ExportLoad:
 
 
 def load_order_export(export: DataFrame, store: Store) -> ExportLoad:
-    """Store the export's readable changes, and add the others to the quarantine.
+    """Add the export's unreadable changes to the quarantine, and store the others.
 
-    Neither table changes unless the two together hold each change id exactly once.
+    The accepted changes are published only if they and the rejected ones add up to the export.
     """
-    converted = changes.convert_export(export.distinct())
-    with Scratch(store.spark, "export") as scratch:
-        change_ids, saved = concurrently(
-            store.spark,
-            export.select("change_id").distinct().count,
-            lambda: scratch.save(converted, rejected=F.count("reject_reason")),
-        )
-        rejected = saved.measures["rejected"]
-        load = ExportLoad(change_ids, saved.row_count - rejected, rejected)
-        if load.accepted + load.rejected != load.changes:
-            raise DataQualityError(f"Rows that share a change id are not copies: {load}")
-        concurrently(
-            store.spark,
-            lambda: store[ACCEPTED_CHANGES].replace(changes.accepted_changes(saved.rows)),
-            lambda: store[QUARANTINE].upsert(changes.rejected_changes(saved.rows), ["change_id"]),
-        )
-    return load
+    converted = changes.convert_export(export)
+    change_ids, rejected = concurrently(
+        store.spark,
+        export.select("change_id").distinct().count,
+        lambda: store[QUARANTINE].upsert(changes.rejected_changes(converted), ["change_id"]),
+    )
+
+    def require_each_change_once(accepted: DataFrame) -> None:
+        if accepted.count() + rejected != change_ids:
+            raise DataQualityError("Export rows that share a change id are not copies")
+
+    usable = changes.accepted_changes(converted).distinct()
+    stored = store[ACCEPTED_CHANGES].replace(usable, check=require_each_change_once)
+    return ExportLoad(change_ids, stored, rejected)
 
 
 def merge_orders(original: DataFrame, accepted: DataFrame, store: Store) -> dict[str, int]:

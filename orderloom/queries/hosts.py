@@ -11,6 +11,7 @@ from orderloom.plans import reporting
 from orderloom.plans.store import Store
 from orderloom.queries.inputs import metric_lines
 from orderloom.sources.readers import Sources
+from orderloom.sources.scratch import Scratch
 
 
 def _host_log(spark: SparkSession, location: str) -> DataFrame:
@@ -55,7 +56,9 @@ def alert_cooldown(
     spark: SparkSession, location: str, cooldowns: cooldown.Cooldowns = cooldown.Cooldowns()
 ) -> DataFrame:
     """Which alert requests are sent, and which fall into the cooldown of an earlier one."""
-    return cooldown.alert_cooldown(logs.alert_requests(_host_log(spark, location)), cooldowns)
+    # The requests are read twice, which should not mean scanning and parsing all logs twice.
+    requests = Scratch(spark, "requests").save(logs.alert_requests(_host_log(spark, location)))
+    return cooldown.alert_cooldown(requests.rows, cooldowns)
 
 
 def top_statements(spark: SparkSession, location: str, count: int = 10) -> DataFrame:

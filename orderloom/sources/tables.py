@@ -165,8 +165,11 @@ class VersionedTable:
             return paths
         rewritten = self._scan(incoming.schema, sorted(touched))
         folder, count = self._write(match_keys(rewritten, incoming, key, "left_anti"))
-        files = {"/".join(path.split("/")[-2:]) for path in stored.inputFiles()}
-        return sorted(files - touched) + ([folder] if count else [])
+        # Only the folders that lose a file have to be listed file by file from now on.
+        opened = {name.split("/")[0] for name in touched}.intersection(paths)
+        listed = self._scan(incoming.schema, sorted(opened)).inputFiles()
+        kept = {*paths, *("/".join(uri.split("/")[-2:]) for uri in listed)} - opened - touched
+        return sorted(kept) + ([folder] if count else [])
 
     def _write(self, rows: DataFrame, layout: Layout = Layout()) -> tuple[str, int]:
         name = self._data.reserve()

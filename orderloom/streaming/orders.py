@@ -48,7 +48,8 @@ def start_order_sync(sources: Sources, store: Store, pace: Pace = Pace()) -> Str
         with Scratch(store.spark, "export") as scratch:
             batch = scratch.save(batch).rows
             accepted, rejected = changes.accepted_changes(batch), changes.rejected_changes(batch)
-            affected = orders.read().join(accepted, "order_id", "left_semi")
+            changed_ids = accepted.select("order_id").distinct()
+            affected = orders.read().join(changed_ids, "order_id", "left_semi")
             winners = changes.winning_changes(affected, accepted)
             concurrently(
                 store.spark,

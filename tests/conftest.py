@@ -14,8 +14,9 @@ from tests.odd_rows import odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # As on a cluster, a failed task gets another attempt.
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "6g",

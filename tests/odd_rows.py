@@ -70,6 +70,7 @@ METRIC_PAIRS = [
     "X_CPU_LOAD=99",
     "",
 ]
+# These credentials are made up for the tests.
 SECRET_PIECES = [
     *("password", "PASSWD", "Api-Key", "apikey", "token", "secret", "secret_key", "PGPASSFILE"),
     *("=", "=", ":", " = ", " ", " ", "\t", "\r", "\n", '"', "'", "'", ";", ",", ")", "@"),

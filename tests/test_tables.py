@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from orderloom.errors import DataQualityError
 from orderloom.operators.quality import require_unique_orders
@@ -49,6 +50,17 @@ def test_failed_writes_and_failed_checks_publish_nothing(table, values):
     assert rows_of(table.read()) == [(1, "old")]
 
 
+def test_tasks_lost_after_writing_double_neither_rows_nor_counts(spark, table):
+    def lost_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(1000, numPartitions=4).mapInArrow(lost_on_first_attempt, "id bigint")
+    assert table.replace(rows) == 1000
+    assert rows_of(table.read()) == [(key,) for key in range(1000)]
+
+
 def test_an_upsert_rewrites_only_files_with_a_replaced_key(table, values):
     table.replace(values("(1, 'untouched')"))
     untouched = set(table.read().inputFiles())
@@ -61,6 +73,14 @@ def test_an_upsert_rewrites_only_files_with_a_replaced_key(table, values):
     assert (table.folder_count, rows_of(table.read())) == (1, expected)
 
 
+def test_repeated_upserts_into_a_table_of_many_files(spark, table, values):
+    table.replace(spark.range(9, numPartitions=3).selectExpr("int(id) order_id", "'old' note"))
+    changed = (0, 4, 1, 0)
+    for key in changed:
+        table.upsert(values(f"({key}, 'new')"), KEY)
+    assert rows_of(table.read()) == [(key, "new" if key in changed else "old") for key in range(9)]
+
+
 def test_of_two_simultaneous_writers_the_slower_one_fails(spark, table, values):
     other = VersionedTable(spark, table.location)
     with pytest.raises(FileExistsError):
