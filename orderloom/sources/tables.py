@@ -27,6 +27,8 @@ from orderloom.sources.scratch import Layout, write_counted
 # Sees the table as it would be after the change, and raises to keep the change from readers.
 Check = Callable[[DataFrame], object]
 
+SMALL_FILE_BYTES = 16 * 1024 * 1024
+
 
 def match_keys(
     rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "left_semi"
@@ -36,6 +38,12 @@ def match_keys(
     return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], how)
 
 
+def _files_of(rows: DataFrame) -> set[str]:
+    """The folder and file name of every `_path` that occurs."""
+    names = rows.select(F.substring_index("_path", "/", -2)).distinct()
+    return {name for (name,) in names.collect()}
+
+
 @dataclass(frozen=True)
 class Version:
     """One published state of a table. Its `paths` are folders or single files under `data`."""
@@ -45,6 +53,10 @@ class Version:
     paths: list[str]
     properties: dict[str, Any]
 
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
 
 class VersionedTable:
     """A stored table whose readers see each change completely or not at all."""
@@ -56,12 +68,12 @@ class VersionedTable:
         self._versions = Folder(spark, f"{self.location}/versions")
 
     def exists(self) -> bool:
+        """Whether any version has been published."""
         return self._current() is not None
 
-    @property
-    def folder_count(self) -> int:
-        """The number of separate writes that the current rows are spread over."""
-        return len(self._folders_in_use(keep_versions=1))
+    def has_files(self) -> bool:
+        """False for a table that was created and has not been given a row yet."""
+        return bool(self._folders_in_use(keep_versions=1))
 
     @property
     def properties(self) -> dict[str, Any]:
@@ -75,10 +87,8 @@ class VersionedTable:
 
     def snapshot(self) -> tuple[DataFrame, dict[str, Any]]:
         """The current rows together with the properties of that same version."""
-        current = self._current()
-        if current is None:
-            raise FileNotFoundError(f"No table has been published at {self.location}")
-        return self._scan(StructType.fromJson(current.schema), current.paths), current.properties
+        current = self._published()
+        return self._scan(current.columns, current.paths), current.properties
 
     def create(self, schema: StructType | str) -> None:
         """Publish the table without rows, unless it exists."""
@@ -104,7 +114,7 @@ class VersionedTable:
         current = self._current()
         if current is None:
             return self.replace(rows, properties)
-        schema = StructType.fromJson(current.schema)
+        schema = current.columns
         folder, count = self._write(rows.to(schema))
         self._commit(current, schema, current.paths + ([folder] if count else []), properties)
         return count
@@ -124,7 +134,7 @@ class VersionedTable:
         current = self._current()
         if current is None:
             return self.replace(rows, properties, check)
-        schema = StructType.fromJson(current.schema)
+        schema = current.columns
         folder, count = self._write(rows.to(schema))
         paths = current.paths
         if count:
@@ -132,13 +142,18 @@ class VersionedTable:
         self._commit(current, schema, paths, properties, check)
         return count
 
-    def compact(self, cluster_by: Sequence[str]) -> int:
-        """Rewrite the small files that appends and upserts leave behind, in ranges of some columns.
+    def compact(self, cluster_by: Sequence[str], below_bytes: int = SMALL_FILE_BYTES) -> None:
+        """Merge the small files that appends and upserts leave behind; large ones stay unread.
 
-        Later changes to neighbouring values of those columns then touch few files.
+        Each new file holds a range of `cluster_by`, so changes to nearby values touch few files.
         """
-        rows = self.read().repartitionByRange(*cluster_by)
-        return self.replace(rows, layout=Layout(sort_by=tuple(cluster_by)))
+        current = self._published()
+        files = self.spark.read.load(self._locations(current.paths), "binaryFile")
+        small = _files_of(files.where(F.col("length") < below_bytes).selectExpr("path AS _path"))
+        if len(small) > 1:
+            rows = self._scan(current.columns, sorted(small)).repartitionByRange(*cluster_by)
+            paths = self._swap(current.paths, small, rows.sortWithinPartitions(*cluster_by))
+            self._commit(current, current.columns, paths, None)
 
     def vacuum(self, keep_versions: int = 2) -> None:
         """Remove the files that this object wrote and the newest versions no longer use."""
@@ -157,18 +172,20 @@ class VersionedTable:
         """Paths that hold the rows of `paths` minus those whose key is in `incoming`."""
         if not paths:
             return paths
-        stored = self._scan(incoming.schema, paths)
-        file = F.substring_index("_metadata.file_path", "/", -2).alias("file")
-        hits = match_keys(stored.select(*key, file), incoming, key)
-        touched = {row.file for row in hits.select("file").distinct().collect()}
+        stored = self._scan(incoming.schema, paths).selectExpr(*key, "_metadata.file_path _path")
+        touched = _files_of(match_keys(stored, incoming, key))
         if not touched:
             return paths
         rewritten = self._scan(incoming.schema, sorted(touched))
-        folder, count = self._write(match_keys(rewritten, incoming, key, "left_anti"))
+        return self._swap(paths, touched, match_keys(rewritten, incoming, key, "left_anti"))
+
+    def _swap(self, paths: list[str], files: set[str], rows: DataFrame) -> list[str]:
+        """Write `rows`, and return `paths` with them in place of some `files`."""
+        folder, count = self._write(rows)
         # Only the folders that lose a file have to be listed file by file from now on.
-        opened = {name.split("/")[0] for name in touched}.intersection(paths)
-        listed = self._scan(incoming.schema, sorted(opened)).inputFiles()
-        kept = {*paths, *("/".join(uri.split("/")[-2:]) for uri in listed)} - opened - touched
+        opened = {name.split("/")[0] for name in files}.intersection(paths)
+        listed = self._scan(rows.schema, sorted(opened)).inputFiles()
+        kept = {*paths, *("/".join(uri.split("/")[-2:]) for uri in listed)} - opened - files
         return sorted(kept) + ([folder] if count else [])
 
     def _write(self, rows: DataFrame, layout: Layout = Layout()) -> tuple[str, int]:
@@ -180,8 +197,10 @@ class VersionedTable:
         if not paths:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls).limit(0)
-        locations = [f"{self._data.location}/{path}" for path in paths]
-        return self.spark.read.schema(schema).parquet(*locations)
+        return self.spark.read.schema(schema).parquet(*self._locations(paths))
+
+    def _locations(self, paths: Sequence[str]) -> list[str]:
+        return [f"{self._data.location}/{path}" for path in paths]
 
     def _commit(
         self,
@@ -208,6 +227,12 @@ class VersionedTable:
     def _current(self) -> Version | None:
         return next(iter(self._newest(1)), None)
 
+    def _published(self) -> Version:
+        current = self._current()
+        if current is None:
+            raise FileNotFoundError(f"No table has been published at {self.location}")
+        return current
+
     def _folders_in_use(self, keep_versions: int) -> set[str]:
         versions = self._newest(max(keep_versions, 1))
         return {path.split("/")[0] for version in versions for path in version.paths}

@@ -14,8 +14,8 @@ from orderloom.sources.tables import VersionedTable, match_keys
 
 # A reader's snapshot stays on storage for this many micro-batches.
 READER_GRACE_VERSIONS = 20
-# A table is compacted once its rows are spread over more writes than this.
-MAX_FOLDERS = 100
+# The small files of this many micro-batches are merged at a time.
+BATCHES_PER_COMPACTION = 100
 
 
 @dataclass(frozen=True)
@@ -56,13 +56,13 @@ class BatchWriter:
         """Add rows to a log, which compaction keeps in order of `cluster_by`."""
         if self._is_due(table):
             table.append(rows, {self._key: self._batch_id})
-            _tidy(table, cluster_by)
+            self._tidy(table, cluster_by)
 
     def upsert(self, table: VersionedTable, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert rows, replacing the stored ones with the same key."""
         if self._is_due(table):
             table.upsert(rows, key, {self._key: self._batch_id})
-            _tidy(table, key)
+            self._tidy(table, key)
 
     def accumulate(
         self,
@@ -78,7 +78,7 @@ class BatchWriter:
         """
         key = [name for name in increments.columns if name not in aggregates]
         with Scratch(table.spark, "increments") as scratch:
-            if table.folder_count:
+            if table.has_files():
                 # Once saved, the batch has a known size, and a small one filters the scan.
                 increments = scratch.save(increments).rows
                 earlier = match_keys(table.read(), increments, key).select(*increments.columns)
@@ -87,13 +87,15 @@ class BatchWriter:
             self.upsert(table, derive(increments), key)
 
     def _is_due(self, table: VersionedTable) -> bool:
-        return table.properties.get(self._key, -1) < self._batch_id
-
-
-def _tidy(table: VersionedTable, cluster_by: Sequence[str]) -> None:
-    if table.folder_count > MAX_FOLDERS:
-        table.compact(cluster_by)
-    table.vacuum(keep_versions=READER_GRACE_VERSIONS)
+        applied = table.properties.get(self._key, -1)
+        if applied > self._batch_id:
+            raise RuntimeError(f"{table.location} is ahead of the stream's checkpoint")
+        return applied < self._batch_id
+
+    def _tidy(self, table: VersionedTable, cluster_by: Sequence[str]) -> None:
+        if (self._batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            table.compact(cluster_by)
+        table.vacuum(keep_versions=READER_GRACE_VERSIONS)
 
 
 def start_batches(

@@ -73,7 +73,7 @@ def test_result_survives_restarts_and_a_stop_in_mid_batch(spark, tmp_path, store
 
     deliver_and_run(0)
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(runner, "_tidy", stop)
+        patch.setattr(runner.BatchWriter, "_tidy", stop)
         with pytest.raises(StreamingQueryException, match="stopped after the first table"):
             deliver_and_run(1)
     deliver_and_run(2)
@@ -100,18 +100,26 @@ def test_a_file_that_turns_up_years_late_is_still_read(spark, tmp_path, store):
 
 
 def test_small_batches_are_compacted_and_bad_changes_kept_once(spark, tmp_path, store, monkeypatch):
-    monkeypatch.setattr(runner, "MAX_FOLDERS", 1)
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 2)
     bad, version = change(9, None, None), "2025-04-10 12:00:00"
     location = write_tables(tmp_path, order_export=[change(1, 1, version), bad])
     deliver(location, "order_export", [change(2, 2, version), bad])
     query = orders.start_order_sync(Sources(spark, location), store, runner.Pace(max_files=1))
     query.awaitTermination()
     assert query.lastProgress.batchId == 1
-    assert store[SYNCED_ORDERS].folder_count == 1
+    assert len(store[SYNCED_ORDERS].read().inputFiles()) == 1
     assert rows_of(store[SYNCED_ORDERS].read(), "order_id") == [(1,), (2,)]
     assert rows_of(store[QUARANTINE].read(), "change_id", "reject_reason") == [(9, "missing_key")]
 
 
+def test_a_replayed_batch_is_skipped_but_a_lost_checkpoint_is_an_error(spark, store):
+    for _ in range(2):
+        runner.BatchWriter("alerts", 5).append(store["log"], spark.range(1), ["id"])
+    assert store["log"].read().count() == 1
+    with pytest.raises(RuntimeError, match="ahead of the stream's checkpoint"):
+        runner.BatchWriter("alerts", 0).append(store["log"], spark.range(1), ["id"])
+
+
 def test_monitor_stores_no_credential_and_only_logs_cache_misses(spark, tmp_path, store):
     # The password is made up for the test.
     line = "[2025-04-09 03:00:30] CPU_LOAD=91% PG_CACHE_HIT=90% password=madeup"

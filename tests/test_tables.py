@@ -29,6 +29,7 @@ def test_an_unpublished_table_cannot_be_read(table):
     with pytest.raises(FileNotFoundError):
         table.read()
     table.create("order_id int, note string")
+    table.compact(KEY)
     assert rows_of(table.read()) == []
 
 
@@ -70,7 +71,18 @@ def test_an_upsert_rewrites_only_files_with_a_replaced_key(table, values):
     assert rows_of(table.read()) == expected
     assert untouched <= set(table.read().inputFiles())
     table.compact(KEY)
-    assert (table.folder_count, rows_of(table.read())) == (1, expected)
+    assert (len(table.read().inputFiles()), rows_of(table.read())) == (1, expected)
+
+
+def test_compaction_leaves_large_files_alone(spark, table, values):
+    table.replace(spark.range(9000, numPartitions=1).selectExpr("hash(id) order_id", "'bulk' note"))
+    (large,) = table.read().inputFiles()
+    for key in range(3):
+        table.append(values(f"({key}, 'single')"))
+    before = rows_of(table.read())
+    table.compact(KEY, below_bytes=10_000)
+    assert large in table.read().inputFiles()
+    assert (len(table.read().inputFiles()), rows_of(table.read())) == (2, before)
 
 
 def test_repeated_upserts_into_a_table_of_many_files(spark, table, values):
