@@ -50,7 +50,7 @@ def create_history(store: Store, snapshots: DataFrame | None = None) -> None:
 
 
 def snapshot_kpis(dashboard: DataFrame, store: Store, rules: Rules) -> str:
-    """Upsert the dashboard row under its date; return 'INSERT' or 'UPDATE'.
+    """Upsert the dashboard row under the reporting day; return 'INSERT' or 'UPDATE'.
 
     An update keeps the row's creation time.
     """
@@ -61,6 +61,7 @@ def snapshot_kpis(dashboard: DataFrame, store: Store, rules: Rules) -> str:
     created = earlier[0].erstellt_am if earlier else rules.now
     snapshot = snapshot_of(dashboard).withColumns(
         {
+            "snapshot_date": F.lit(rules.as_of),
             "erstellt_am": moment(created) if created else F.lit(None).cast("timestamp_ntz"),
             "aktualisiert_am": moment(rules.now),
         }

@@ -87,13 +87,13 @@ def reconcile_tables(source: dict[str, DataFrame], loaded: dict[str, DataFrame])
 
 def partition_appointments(appointment: DataFrame, store: Store) -> int:
     """Store the service events in one folder per year, in files of adjacent order lines."""
-    year = F.year("datum")
-    name = F.when(year.between(*PARTITION_YEARS), year.cast("string")).otherwise(OTHER_YEARS)
+    year = F.when(F.year("datum").between(*PARTITION_YEARS), F.year("datum"))
     # The input split breaks ties, so that a line with very many events spreads over many files.
     ranged = (
-        appointment.withColumns({"partition_name": name, "_split": F.spark_partition_id()})
-        .repartitionByRange("partition_name", "order_line_id", "_split")
-        .drop("_split")
+        appointment.withColumns({"_year": year, "_split": F.spark_partition_id()})
+        .repartitionByRange("_year", "order_line_id", "_split")
+        .withColumn("partition_name", F.coalesce(F.col("_year").cast("string"), F.lit(OTHER_YEARS)))
+        .drop("_year", "_split")
     )
 
     def require_all_rows(written: DataFrame) -> None:

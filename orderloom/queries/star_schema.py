@@ -124,6 +124,14 @@ def kpi_controlling(spark: SparkSession, location: str, rules: Rules = DEFAULT_R
     return Warehouse.over(spark, location, rules).kpi_controlling
 
 
-def kpi_dashboard(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The scorecard: intake, scan and capture backlog, expiry and open invoices in one row."""
-    return Warehouse.over(spark, location, rules).kpi_dashboard
+def kpi_dashboard(
+    spark: SparkSession,
+    location: str,
+    rules: Rules = DEFAULT_RULES,
+    stored_expiry: DataFrame | None = None,
+) -> DataFrame:
+    """The scorecard: intake, scan and capture backlog, expiry and open invoices in one row.
+
+    With `stored_expiry`, the service events are not read.
+    """
+    return Warehouse(Sources(spark, location), rules, stored_expiry).kpi_dashboard

@@ -42,8 +42,10 @@ def deliver(location: str | Path, name: str, rows: Sequence[dict]) -> Path:
     folder = Path(location) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
-    pq.write_table(arrow_table(name, rows), file)
-    return file
+    # A running stream must not see the file before it is complete.
+    draft = folder / "_draft"
+    pq.write_table(arrow_table(name, rows), draft)
+    return draft.rename(file)
 
 
 def write_tables(location: Path, **tables: Sequence[dict]) -> str:

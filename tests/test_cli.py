@@ -8,9 +8,10 @@ import shlex
 import pytest
 
 from orderloom.cli import main
-from orderloom.plans.store import KPI_HISTORY
+from orderloom.plans.reporting import ORDER_ROLLUP
+from orderloom.plans.store import FACT_EXPIRY, KPI_HISTORY
 from orderloom.streaming.orders import LIVE_EXPIRY
-from tests.builders import at, change, day, order, rows_of, services, write_tables
+from tests.builders import at, change, day, log_lines, order, rows_of, services, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -24,7 +25,8 @@ def source(tmp_path) -> str:
     """Two orders that expire on 2025-04-30; the export marks one of them as exported."""
     return write_tables(
         tmp_path / "source",
-        order_doc=[order(1), order(2)],
+        order_doc=[order(1, erstellt_am=at("2024-11-04")), order(2)],
+        host_log=log_lines("metrics", "[2025-04-09 03:00:30] CPU_LOAD=14.1%"),
         order_export=[change(1, 2, "2025-04-15 12:00:00", exported="true")],
         kpi_historie=[{"snapshot_date": day("2025-01-02"), "origin": "legacy", "d4": 8}],
         **services({1: "2024-11-01", 2: "2024-11-01"}),
@@ -44,6 +46,35 @@ def test_load_deploy_nightly_run_and_sql(spark, source, store, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == [(1, 14)]
 
 
+def test_the_nightly_steps_one_at_a_time(source, store):
+    common = f"--warehouse {store.location} --as-of 2025-04-16"
+    assert run(f"refresh-expiry --source {source} {common}") == 0
+    assert store[FACT_EXPIRY].read().count() == 2
+    for command in ("sync-orders", "snapshot", "validate", "rollup"):
+        assert run(f"{command} {common}") == 0
+    assert rows_of(store[KPI_HISTORY].read(), "d4") == [(1,)]
+    rollup = rows_of(store[ORDER_ROLLUP].read(), "datum", "count_orders")
+    assert rollup == [(None, 1), (day("2024-11-04"), 1)]
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "rows"),
+    [
+        ("partition-events", "appointment_by_year", 2),
+        ("validate-sources --as-of 2025-04-16", "migration_checks", 13),
+        ("load-metrics", "metric_samples", 1),
+        (
+            "predict --model processing-time --as-of 2025-04-16 --cutoff 2024-01-01",
+            "processing_time",
+            1,
+        ),
+    ],
+)
+def test_commands_that_store_one_table(source, store, command, table, rows):
+    assert run(f"{command} --source {source} --warehouse {store.location}") == 0
+    assert store[table].read().count() == rows
+
+
 def test_dashboard_is_printed_as_json(source, capsys):
     assert run(f"dashboard --source {source} --as-of 2025-04-20") == 0
     printed = json.loads(capsys.readouterr().out)

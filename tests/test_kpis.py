@@ -7,9 +7,8 @@ from decimal import Decimal
 
 import pytest
 
-from orderloom import DEFAULT_RULES, Warehouse
+from orderloom import DEFAULT_RULES, Sources, Warehouse
 from orderloom.operators.dashboard import dashboard_status
-from orderloom.operators.dimensions import dim_customer
 from orderloom.operators.history import snapshot_of
 from orderloom.operators.process import capacity_outlook
 from tests.builders import at, day, order, rows_of, services, write_tables
@@ -151,12 +150,13 @@ def test_an_unconfirmed_invoice_counts_once_and_only_with_content(spark, tmp_pat
     assert (row.summe_0_14_tage, row.summe_ueber_90_tage) == (0, 22)
 
 
-def test_customer_names_and_codes(spark):
+def test_customer_names_and_codes(spark, empty):
     customers = spark.createDataFrame(
         [(7, "über", "Ada"), (8, "ßeta", None), (9, "", ""), (1234567, None, "Bo")],
         "customer_id bigint, last_name string, first_name string",
     )
-    assert rows_of(dim_customer(customers), "customer_code", "full_name", "leading_letter") == [
+    dimension = Warehouse(Sources(spark, empty).replacing(customer=customers)).dim_customer
+    assert rows_of(dimension, "customer_code", "full_name", "leading_letter") == [
         ("CUST-000007", "über, Ada", "Ü"),
         ("CUST-000008", None, "ß"),
         ("CUST-000009", ", ", ""),

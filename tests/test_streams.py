@@ -16,7 +16,17 @@ from orderloom import DEFAULT_RULES, Sources, Store
 from orderloom.plans.store import QUARANTINE, SYNCED_ORDERS
 from orderloom.queries.specifications import specification
 from orderloom.streaming import hosts, orders, runner
-from tests.builders import change, deliver, log_lines, rows_of, write_tables
+from tests.builders import (
+    at,
+    change,
+    day,
+    deliver,
+    log_lines,
+    order,
+    rows_of,
+    services,
+    write_tables,
+)
 from tests.comparison import assert_matches_sql, connect
 from tests.odd_rows import odd_tables
 
@@ -91,6 +101,23 @@ def test_scrubbed_copy_has_every_record_once_after_restarts(spark, tmp_path, sto
     assert_matches_sql(hosts.scrubbed_logs(store), specification("stream_redact_logs"), location)
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, store):
+    location = write_tables(tmp_path, order_doc=[order(1)], **services({1: "2025-01-10"}))
+    pace = runner.Pace(interval="100 milliseconds")
+    query = orders.start_expiry(Sources(spark, location), store, DEFAULT_RULES, pace)
+    try:
+        query.processAllAvailable()
+        older = {"event_id": 2, "order_line_id": 1, "datum": at("2024-01-10")}
+        deliver(location, "appointment", [older])
+        # A trigger that listed the folder just before the delivery can end the first wait.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    live = store[orders.LIVE_EXPIRY].read()
+    assert rows_of(live, "last_service_date", "event_count") == [(day("2025-01-10"), 2)]
+
+
 def test_a_file_that_turns_up_years_late_is_still_read(spark, tmp_path, store):
     location = write_tables(tmp_path, host_log=log_lines("server", "on time"))
     hosts.start_scrubbing(Sources(spark, location), store).awaitTermination()
