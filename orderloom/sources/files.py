@@ -22,6 +22,11 @@ class Folder:
         """The location with its scheme, as Spark's file sources spell it."""
         return self._files.makeQualified(self._path(self.location)).toString()
 
+    @property
+    def size(self) -> int:
+        """The bytes of all files at or below the location."""
+        return self._files.getContentSummary(self._path(self.location)).getLength()
+
     def names(self, pattern: str, last: int | None = None) -> list[str]:
         """Names that match a glob pattern, in ascending order; optionally only the last few."""
         found = self._files.globStatus(self._child(pattern))
