@@ -1,7 +1,7 @@
 """Forecasts of daily series from their trend and their weekly and monthly rhythm.
 
 Spark reduces the facts to one value per series and day. Each series is then fitted in a task of
-its own, on its latest `TRAINING_DAYS` known values.
+its own, on all its known values; older days only weigh less.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.basics import MONEY_SUM, flag, ratio, total
@@ -21,7 +21,8 @@ from orderloom.rules import Rules
 from orderloom.sources.literals import literal_rows
 from orderloom.sources.schemas import KPIS
 
-TRAINING_DAYS = 182
+# The unit in which the trend is measured, and so penalised.
+TREND_DAYS = 182
 # A day this much older counts half as much.
 HALF_LIFE_DAYS = 63
 FITTING_STEPS = 40
@@ -36,7 +37,7 @@ KPI_BASELINE_DAYS = 28
 def _calendar_features(day: Column, cutoff: date) -> Column:
     features = [
         F.lit(1),
-        F.datediff(day, F.lit(cutoff)) / TRAINING_DAYS,
+        F.datediff(day, F.lit(cutoff)) / TREND_DAYS,
         flag(F.dayofmonth(day) <= MONTH_START_DAYS),
         F.dayofmonth(day) / F.dayofmonth(F.last_day(day)) - 0.5,
         *(flag(F.weekday(day) == weekday) for weekday in range(7)),
@@ -55,20 +56,24 @@ def backtest(series: DataFrame, cutoff: date, baseline_from: date) -> DataFrame:
 
     def fit_and_predict(rows: pd.DataFrame) -> pd.DataFrame:
         wanted = rows[rows["age"] <= 0]
-        known = rows[rows["learned"].notna()].nsmallest(TRAINING_DAYS, "age")
+        known = rows[rows["learned"].notna()].sort_values("age")
         result = wanted[["name", "day", "actual"]].assign(baseline=rows["recent"].mean())
-        level = known["learned"].mean()
-        if wanted.empty or not level > 0:
+        if wanted.empty or known.empty:
+            return result.assign(forecast=np.nan)
+        recency = 0.5 ** ((known["age"] - known["age"].min()).to_numpy() / HALF_LIFE_DAYS)
+        level = np.average(known["learned"], weights=recency)
+        if not level > 0:
             return result.assign(forecast=level)
         design, target = np.stack(known["features"]), known["learned"].to_numpy() / level
-        recency = 0.5 ** ((known["age"] - known["age"].min()).to_numpy() / HALF_LIFE_DAYS)
         # The noisier a series, the more its trend and rhythm are pulled towards none.
         penalty = np.diag([1e-9] + [1] * (design.shape[1] - 1))
         coefficients = np.zeros(design.shape[1])
         for _ in range(FITTING_STEPS):
             fitted = np.clip(design @ coefficients, -MAX_LOG_FACTOR, MAX_LOG_FACTOR)
             error = target / np.exp(fitted) - 1
-            usual = max(2 * np.median(np.abs(error)), 0.01)
+            by_size = np.argsort(np.abs(error))
+            median = by_size[np.searchsorted(np.cumsum(recency[by_size]), recency.sum() / 2)]
+            usual = max(2 * abs(error[median]), 0.01)
             weighted = design.T * recency / np.maximum(np.abs(error) / usual, 1)
             normal_matrix = weighted @ design + penalty * usual**2
             coefficients = np.linalg.solve(normal_matrix, weighted @ (fitted + error))
@@ -114,9 +119,13 @@ def _every_day(like: DataFrame, names: tuple[str, ...], days: list[date]) -> Dat
 def intake_backtest(
     batches: DataFrame, providers: DataFrame, rules: Rules, cutoff: date, working_days: int
 ) -> DataFrame:
-    """Orders received per sorting category on the working days from `cutoff` on."""
+    """Orders received per sorting category on the working days from `cutoff` on.
+
+    Every working day since the first intake is learned from, as 0 if nothing came in.
+    """
     calendar = rules.calendar
-    past = calendar.days_before(cutoff, TRAINING_DAYS)
+    past = [day for day in calendar.working_days if day < cutoff]
+    baseline_from = past[-INTAKE_BASELINE_WORKING_DAYS:][0]
     days = [*past, *calendar.days_after(cutoff - timedelta(1), working_days)]
     categories = providers.select("provider_id", F.col("sorting_category").alias("name"))
     received = (
@@ -131,7 +140,10 @@ def intake_backtest(
         .groupBy("name", "day")
         .agg(total("orders").alias("value"))
     )
-    return backtest(series, cutoff, past[-INTAKE_BASELINE_WORKING_DAYS:][0])
+    # One row per category and calendar day is left, so the window needs no partitions.
+    has_begun = F.max("value").over(Window.orderBy("day")) > 0
+    begun = series.withColumn("counts", has_begun | (F.col("day") >= baseline_from)).where("counts")
+    return backtest(begun, cutoff, baseline_from)
 
 
 def kpi_backtest(history: DataFrame, cutoff: date, days: int) -> DataFrame:

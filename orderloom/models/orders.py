@@ -27,10 +27,6 @@ PACE_KEYS = ("service_type_id", "provider_id")
 # A pace is pulled towards normal as if this many normal orders had been seen as well.
 PACE_PRIOR_ORDERS = 8
 
-# For training, the logarithmic inputs are rounded to these steps.
-_TRAINING_GRID = {"size": 0.5, "service_type_id_pace": 0.05, "provider_id_pace": 0.1}
-
-MAX_SLACK_DAYS = 30
 MAX_PREDICTED_DAYS = 3650
 _OTHER_CHANNEL = -1
 
@@ -66,11 +62,11 @@ def created_before(cutoff: date) -> Column:
 
 def _inputs() -> dict[str, Column]:
     """What the regression sees of an order; `size` is null without a positive amount."""
-    amount, slack = F.col("net_amount").cast("double"), F.col("slack")
+    amount = F.col("net_amount").cast("double")
     return {
         "channel": F.col("channel"),
         "weekday": F.weekday("created"),
-        "days_allowed": F.when(slack > MAX_SLACK_DAYS, MAX_SLACK_DAYS).otherwise(slack),
+        "days_allowed": F.col("slack"),
         "size": F.when(amount > 0, F.log1p(amount)),
         **{f"{key}_pace": F.col(f"{key}_pace") for key in PACE_KEYS},
     }
@@ -100,7 +96,8 @@ def _with_pace(
         seen, excess = zero_filled("seen"), zero_filled("excess")
         if own is not None:
             seen, excess = F.greatest(seen - 1, F.lit(0)), zero_filled(F.col("excess") - own)
-        pace = excess / (seen + PACE_PRIOR_ORDERS)
+        # The fit standardises its inputs, which would turn the rounding errors of sums into signal.
+        pace = F.rint(excess * 1e9) / 1e9 / (seen + PACE_PRIOR_ORDERS)
         orders = lookup(orders, table, key).withColumn(f"{key}_pace", pace).drop("seen", "excess")
     return orders
 
@@ -142,8 +139,8 @@ def _saved_paces(spark: SparkSession, location: str) -> dict[str, DataFrame]:
 def _train(examples: DataFrame, label: str, days: str, family: str, location: str) -> None:
     """Fit a model of `label`, with paces learned from `days`, and save it to a new location.
 
-    The orders are read twice, once for the paces and once to count alike orders. The iterations
-    of the fit only see those counts, whose number levels off as the orders grow.
+    Every order is an example, described exactly as it would be for a prediction. The examples
+    are written once, so each iteration of the fit is a scan without joins.
     """
     spark = examples.sparkSession
     logged = examples.withColumn("log_days", F.log1p(F.greatest(days, F.lit(0))))
@@ -162,31 +159,19 @@ def _train(examples: DataFrame, label: str, days: str, family: str, location: st
             paces.agg(F.sum("orders").alias("seen"), excess).write.parquet(f"{location}/{key}")
         own = F.col("log_days") - F.col("usual")
         described = _with_pace(logged.join(usual, "channel"), _saved_paces(spark, location), own)
-        groups = _alike(described.withColumns(_inputs()), label)
-        regression = GeneralizedLinearRegression(
-            family=family, weightCol="weight", regParam=1e-3, tol=1e-3, maxIter=12
-        )
-        regression.fit(scratch.save(_training_rows(groups)).rows).save(f"{location}/regression")
-
-
-def _alike(examples: DataFrame, label: str) -> DataFrame:
-    """The number and mean label of the orders whose `_inputs` agree after rounding."""
-    rounded = {name: F.rint(F.col(name) / step) * step for name, step in _TRAINING_GRID.items()}
-    return (
-        examples.withColumns(rounded)
-        .groupBy(*_inputs())
-        .agg(F.avg(label).alias("label"), F.count("*").cast("double").alias("weight"))
-    )
+        rows = scratch.save(_training_rows(described.withColumns(_inputs()), label)).rows
+        regression = GeneralizedLinearRegression(family=family, regParam=1e-3, tol=1e-3, maxIter=12)
+        regression.fit(rows).save(f"{location}/regression")
 
 
-def _training_rows(groups: DataFrame) -> DataFrame:
+def _training_rows(examples: DataFrame, label: str) -> DataFrame:
     features = _features()
     # Two blank examples keep the fit defined when there are no orders, or all have one outcome.
-    blanks = groups.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("double"), F.lit(1.0), F.array_repeat(F.lit(0.0), len(features))
+    blanks = examples.sparkSession.range(2, numPartitions=1).select(
+        F.col("id").cast("double"), F.array_repeat(F.lit(0.0), len(features))
     )
-    rows = groups.select("label", "weight", F.array(*features).alias("features")).union(blanks)
-    return rows.withColumn("features", array_to_vector("features"))
+    rows = examples.select(F.col(label).cast("double"), F.array(*features)).union(blanks)
+    return rows.toDF("label", "features").withColumn("features", array_to_vector("features"))
 
 
 def train_late_risk(orders: DataFrame, location: str) -> None:

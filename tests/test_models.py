@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom import DEFAULT_RULES, Sources, Warehouse
-from orderloom.models import anomalies, forecasting
+from orderloom.models import anomalies, forecasting, orders
 from orderloom.plans import learning
 from orderloom.queries import predictions
 from orderloom.queries.inputs import snapshots
@@ -79,6 +79,53 @@ def test_kpi_forecast_beats_the_recent_mean_without_seeing_later_snapshots(spark
     assert forecasts[0] == pytest.approx(forecasts[1])
 
 
+def test_values_of_long_ago_still_move_both_forecasts(spark, tmp_path):
+    days = DEFAULT_RULES.calendar.days_before(FORECAST_CUTOFF, 260)
+
+    def forecasts(oldest_value: int) -> list[float]:
+        random = Random(1)
+        values = {when: random.randrange(80, 120) for when in days} | {days[0]: oldest_value}
+        batches = [
+            {"provider_id": 1, "intake_date": at(str(when)), "count_orders": value}
+            for when, value in values.items()
+        ]
+        folder = tmp_path / str(oldest_value)
+        warehouse = Warehouse.over(
+            spark, write_tables(folder, order_intake=batches, provider=[{"provider_id": 1}])
+        )
+        intake = forecasting.intake_backtest(
+            warehouse.fact_order_intake, warehouse.dim_provider, DEFAULT_RULES, FORECAST_CUTOFF, 1
+        )
+        rows = [{"snapshot_date": when, "e1": value} for when, value in values.items()]
+        kpis = forecasting.kpi_backtest(frame(spark, "kpi_historie", rows), FORECAST_CUTOFF, 1)
+        return [tested.agg(F.max("forecast")).first()[0] for tested in (intake, kpis)]
+
+    for low, high in zip(forecasts(80), forecasts(120)):
+        assert 0.001 < abs(low - high) < 1 and 85 < low < 115
+
+
+def test_a_long_deadline_still_differs_from_a_longer_one(spark, sample, store):
+    sources = Sources(spark, sample)
+    known = orders.known_at_creation(sources["order_doc"], sources["provider"], DEFAULT_RULES)
+    model, _ = learning.train_model(orders.train_late_risk, known, store)
+    extended = known.limit(1).withColumn("slack", F.explode(F.lit([30, 40, 80])))
+    risks = [risk for _, risk in rows_of(model.predict(extended), "slack", "prediction")]
+    assert risks[0] > risks[1] > risks[2]
+
+
+def test_kpi_scores_separate_clear_outliers(spark, sample):
+    scored = _pandas(predictions.kpi_anomalies(spark, sample)).astype({"value": float})
+    values = {(row.kpi, row.snapshot_date): row.value for row in scored.itertuples()}
+
+    def usual(kpi: str, when) -> float:
+        same_weekday = ((kpi, when + timedelta(weeks=offset)) for offset in range(-4, 5))
+        return np.median([values[key] for key in same_weekday if key in values])
+
+    medians = np.array([usual(*key) for key in values])
+    clear = (scored.value > 2 * medians) | (scored.value < medians / 2)
+    assert _area_under_curve(clear, scored.score) > 0.95
+
+
 def test_a_spike_and_a_slump_outscore_the_weekly_rhythm(spark):
     random = Random(1)
     days = [day("2025-01-01") + timedelta(offset) for offset in range(100)]
