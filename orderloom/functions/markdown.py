@@ -24,6 +24,11 @@ _INLINE_CODE = r"`[^`]*`"
 # Starting at the last opening bracket finds the same targets, without rereading nested text.
 _LINK = r"\[[^\[\]]*+\]\(([^)]*+)\)"
 
+# Stands for each character of inline code where positions have to be kept: a noncharacter.
+CODE_MASK = "\uffff"
+# In a masked line, the links and images that `link_targets` finds, whole and in the same order.
+MASKED_LINK = rf"!?\[[^\[\]]*+\]{CODE_MASK}*+\({CODE_MASK}*+[^)]++\)"
+
 _HEADING = rf"(?md)^#+{_BLANK}(.*)"
 _EXPLICIT_ID = rf"\{{#([^}}]+)\}}{_BLANK}*\z"
 _ID_ATTRIBUTE = r'id="([^"\n]*)"'
@@ -52,6 +57,17 @@ def link_targets(line: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(prose, F.lit(_LINK), 1), "")
 
 
+def masked_code(line: Column) -> Column:
+    """A line of the same length with its inline code, and nothing else, turned into `CODE_MASK`."""
+
+    def masked(prose: Column, code: Column) -> Column:
+        mask = F.repeat(F.lit(CODE_MASK), F.length(code))
+        return F.concat_ws("", F.translate(prose, CODE_MASK, "?"), mask)
+
+    code_spans = F.regexp_extract_all(line, F.lit(_INLINE_CODE), 0)
+    return F.array_join(F.zip_with(F.split(line, _INLINE_CODE), code_spans, masked), "")
+
+
 def heading_titles(text: Column) -> Column:
     """The text of every heading line, fenced code included."""
     return F.regexp_extract_all(text, F.lit(_HEADING), 1)

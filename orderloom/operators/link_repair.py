@@ -10,8 +10,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.basics import total
+from orderloom.functions.basics import flag, total
+from orderloom.functions.markdown import CODE_MASK, MASKED_LINK, masked_code
 from orderloom.operators.links import LINK_COLUMNS, resolve_links
+from orderloom.operators.shaping import with_parsed
 from orderloom.operators.skew import lookup
 from orderloom.sources.adapters import DOCS_ROOT
 
@@ -24,8 +26,9 @@ def link_repairs(
 ) -> DataFrame:
     """Each link to a missing page, with the first `repair` that applies and its `new_target`.
 
-    'renamed': the target holds an old text of `renames`. 'case': exactly one file has that path in
-    another case. 'moved': exactly one file has that name. Otherwise 'todo', without a new target.
+    'renamed': replacing the old texts of `renames` leads to a file. 'case': exactly one file has
+    that path in another case. 'moved': exactly one file has that name. Otherwise 'todo', without
+    a new target.
     """
     resolved, target = F.col("resolved_path"), F.col("target")
     to_pages = resolve_links(links).where(resolved.rlike(r"(?i)\.md\z") & ~target.contains("://"))
@@ -41,10 +44,14 @@ def link_repairs(
     renamed = target
     for old, new in (renames or {}).items():
         renamed = F.replace(renamed, F.lit(old), F.lit(new))
-    options = {
-        "renamed": F.nullif(renamed, target),
-        **{repair: _target_for(F.col(repair)) for repair in spellings},
-    }
+    options = {repair: _target_for(F.col(repair)) for repair in spellings}
+    if renames:
+        tried = resolve_links(dead.withColumns({"written": target, "target": renamed}))
+        found = lookup(tried, files.withColumn("is_file", F.lit(True)), "resolved_path")
+        dead = found.withColumns(
+            {"renamed": F.when(F.col("is_file"), target), "target": F.col("written")}
+        )
+        options = {"renamed": F.col("renamed"), **options}
     chosen = (F.when(option.isNotNull(), repair) for repair, option in options.items())
     return dead.select(
         *LINK_COLUMNS,
@@ -62,21 +69,33 @@ def _target_for(file: Column) -> Column:
 
 
 def repaired_documents(doc_file: DataFrame, repairs: DataFrame) -> DataFrame:
-    """The new text of every page that has `link_repairs`. Only their lines are touched.
+    """The new text of every page that has `link_repairs`, and how many edits were made.
 
-    A group here is one page or one of its lines, so none is larger than an input row.
+    Each link is edited at its own position, and only if it still has the target that was found
+    dead. A group here is one page or one of its lines, so none is larger than an input row.
     """
+    edit = F.struct("link_no", F.struct("target", "new_target"))
     per_line = repairs.groupBy("path", "line").agg(
-        F.sort_array(F.collect_set(F.struct("target", "new_target"))).alias("edits"),
-        F.count("new_target").alias("relinked"),
-        F.count_if(F.isnull("new_target")).alias("marked_todo"),
+        F.map_from_entries(F.collect_set(edit)).alias("edits")
     )
     lines = (
         doc_file.join(repairs, "path", "left_semi")
         .select("path", F.posexplode(F.split("text", "\n")).alias("index", "text"))
         .withColumn("line", F.col("index") + 1)
         .join(per_line, ["path", "line"], "left")
-        .withColumn("text", F.coalesce(F.aggregate("edits", "text", _edited), "text"))
+    )
+    masked = F.when(F.isnotnull("edits"), masked_code(F.col("text")))
+    pieces = {
+        "gaps": F.split("masked", MASKED_LINK),
+        "links": F.regexp_extract_all("masked", F.lit(MASKED_LINK), 0),
+    }
+    lines = with_parsed(with_parsed(lines, {"masked": masked}), pieces)
+    lines = with_parsed(lines, {"edited": _edited_line()}).select(
+        "path",
+        "line",
+        F.coalesce("edited.text", "text").alias("text"),
+        "edited.relinked",
+        "edited.marked_todo",
     )
     in_order = F.sort_array(F.collect_list(F.struct("line", "text")))["text"]
     return lines.groupBy("path").agg(
@@ -86,8 +105,37 @@ def repaired_documents(doc_file: DataFrame, repairs: DataFrame) -> DataFrame:
     )
 
 
-def _edited(line: Column, edit: Column) -> Column:
-    old, new = (F.concat(F.lit("]("), edit[name], F.lit(")")) for name in ("target", "new_target"))
-    whole_link = F.concat(F.lit(r"\[([^\]]*)"), F.regexp_replace(old, r"\p{Punct}", r"\\$0"))
-    unlinked = F.regexp_replace(line, whole_link, f"$1 {TODO_NOTE}")
-    return F.coalesce(F.replace(line, old, new), unlinked)
+def _edited_line() -> Column:
+    """Copy a line's `text`, which alternates between `gaps` and `links`, applying its `edits`."""
+
+    def original(start: Column, length: Column | None = None) -> Column:
+        return F.substr("text", start + 1, length)
+
+    def copy_link(done: Column, link: Column) -> Column:
+        start = done["position"] + F.length(F.get("gaps", done["links"]))
+        opening, closing = F.instr(link, "["), F.instr(link, "]")
+        edit = F.try_element_at("edits", done["links"] + 1)
+        written = F.replace(F.substr(link, closing + 1), F.lit(CODE_MASK))
+        applies = written.eqNullSafe(F.concat(F.lit("("), edit["target"], F.lit(")")))
+        relinks = applies & edit["new_target"].isNotNull()
+        relinked = F.concat(original(start, closing), F.lit("("), edit["new_target"], F.lit(")"))
+        label = original(start + opening, closing - opening - 1)
+        result = (
+            F.when(relinks, relinked)
+            .when(applies, F.concat(label, F.lit(f" {TODO_NOTE}")))
+            .otherwise(original(start, F.length(link)))
+        )
+        gap = original(done["position"], start - done["position"])
+        return F.struct(
+            F.concat(done["text"], gap, result).alias("text"),
+            (start + F.length(link)).alias("position"),
+            (done["links"] + 1).alias("links"),
+            (done["relinked"] + flag(relinks)).alias("relinked"),
+            (done["marked_todo"] + flag(applies & ~relinks)).alias("marked_todo"),
+        )
+
+    def copy_rest(done: Column) -> Column:
+        return done.withField("text", F.concat(done["text"], original(done["position"])))
+
+    counters = (F.lit(0).alias(name) for name in ("position", "links", "relinked", "marked_todo"))
+    return F.aggregate("links", F.struct(F.lit("").alias("text"), *counters), copy_link, copy_rest)

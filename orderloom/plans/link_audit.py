@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.errors import BrokenLinksError
-from orderloom.operators import links
+from orderloom.operators import link_repair, links
 from orderloom.plans.store import concurrently
 from orderloom.sources.scratch import Scratch, write_counted
 
@@ -69,3 +70,15 @@ def _findings(validated: DataFrame) -> DataFrame:
     return validated.select(
         F.explode(kinds).alias("finding"), "path", "line", "target", "resolved_path"
     ).where(F.isnotnull("finding"))
+
+
+def find_repairs(doc_file: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:
+    """The repair for each dead link of the tree; `renames` maps old parts of targets to new."""
+    found = links.extract_links(links.scanned_files(doc_file))
+    return link_repair.link_repairs(found, doc_file, renames)
+
+
+def repair_links(doc_file: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:
+    """The new text of the pages to which `find_repairs` applies."""
+    repairs = Scratch(doc_file.sparkSession, "link-repairs").save(find_repairs(doc_file, renames))
+    return link_repair.repaired_documents(doc_file, repairs.rows)

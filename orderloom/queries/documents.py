@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators import link_repair, links
+from orderloom.operators import links
 from orderloom.operators.skew import spread
-from orderloom.plans.link_audit import audit_links
+from orderloom.plans.link_audit import audit_links, find_repairs, repair_links
 from orderloom.sources.readers import Sources
 from orderloom.sources.scratch import Scratch, new_location
 
@@ -45,13 +47,15 @@ def doc_reachability(spark: SparkSession, location: str) -> DataFrame:
     return links.doc_reachability(files, edges)
 
 
-def link_repairs(spark: SparkSession, location: str) -> DataFrame:
+def link_repairs(
+    spark: SparkSession, location: str, renames: Mapping[str, str] | None = None
+) -> DataFrame:
     """Each link to a missing page, with the page that was probably meant."""
-    files = _doc_file(spark, location)
-    return link_repair.link_repairs(links.extract_links(links.scanned_files(files)), files)
+    return find_repairs(_doc_file(spark, location), renames)
 
 
-def repaired_documents(spark: SparkSession, location: str) -> DataFrame:
+def repaired_documents(
+    spark: SparkSession, location: str, renames: Mapping[str, str] | None = None
+) -> DataFrame:
     """The pages with dead links, rewritten so that each is relinked or marked as to do."""
-    repairs = Scratch(spark, "link-repairs").save(link_repairs(spark, location)).rows
-    return link_repair.repaired_documents(_doc_file(spark, location), repairs)
+    return repair_links(_doc_file(spark, location), renames)

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.errors import SchemaMismatchError
+from orderloom.operators.shaping import stack
 from orderloom.sources.files import Folder
+from orderloom.sources.readers import ANY_FILE_AGE, Sources
 from orderloom.sources.schemas import MONEY, SCHEMAS
+from orderloom.sources.scratch import Scratch
 
 # The folder that holds the documentation, and its subfolders whose pages are audited.
 DOCS_ROOT = "docs"
 DOC_AREAS = ("entry-points", "explanation", "how-to", "reference", "tutorial")
 
-_SCHEME = re.compile(r"\A[^:]+:/+")
+_LINE_STAMP = r"\A\[?(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)"
+_LINE_HASH_BITS = 24
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
@@ -68,22 +73,44 @@ def read_document_tree(
 ) -> DataFrame:
     """The `doc_file` table of a folder tree. Only the Markdown files in it are opened.
 
-    Like every Spark file source, this passes over names that start with a dot or an underscore.
+    Spark's file sources pass over empty files and names that start with a dot or an underscore,
+    all of which links may point to. So tasks list the tree themselves, one level at a time.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    pages = files.where(F.col("path").endswith(".md")).select("path", "content")
-    # A scan leaves out empty files, which links may still point to. Spark's listing has them.
-    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
-    listed = listed.select(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("path"))
-    folder = re.escape(_SCHEME.sub("", Folder(spark, root).qualified))
-    relative = F.regexp_replace("path", f"{_SCHEME.pattern}{folder}/", "")
-    listed, pages = (rows.withColumn("path", relative) for rows in (listed, pages))
-    area = F.regexp_extract("path", rf"\A{DOCS_ROOT}/([^/]+)/", 1)
-    text = F.coalesce(F.col("content").cast("string"), F.lit(""))
-    return listed.join(pages, "path", "left").select(
-        "path",
+    files, top = Folder(spark, root).for_tasks()
+    tasks = spark.sparkContext.defaultParallelism
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+            entries = files.get_file_info(fs.FileSelector(folder))
+            if entries:
+                kinds = [entry.type.name for entry in entries]
+                yield pa.record_batch({"path": [entry.path for entry in entries], "kind": kinds})
+
+    def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with files.open_input_stream(path, compression=None) as page:
+                yield pa.record_batch({"path": [path], "content": [page.read()]})
+
+    scratch, levels = Scratch(spark, "tree"), []
+    is_folder = F.col("kind") == "Directory"
+    folders = spark.range(1).select(F.lit(top).alias("path"))
+    while True:
+        entries = folders.repartition(tasks).mapInArrow(list_folders, "path string, kind string")
+        level = scratch.save(entries, folders=F.count_if(is_folder))
+        levels.append(level.rows)
+        if not level.measures["folders"]:
+            break
+        folders = level.rows.where(is_folder)
+
+    listed, is_page = stack(levels).where(F.col("kind") == "File"), F.col("path").endswith(".md")
+    pages = listed.where(is_page).repartition(tasks)
+    pages = pages.mapInArrow(read_pages, "path string, content binary")
+    path = F.substr("path", F.lit(len(top.rstrip("/")) + 2))
+    area = F.regexp_extract(path, rf"\A{DOCS_ROOT}/([^/]+)/", 1)
+    return stack([pages, listed.where(~is_page)]).select(
+        path.alias("path"),
         F.when(area.isin(*areas), area).alias("area"),
-        F.when(F.col("path").endswith(".md"), text).alias("text"),
+        F.col("content").cast("string").alias("text"),
     )
 
 
@@ -92,10 +119,32 @@ def read_log_files(spark: SparkSession, root: str) -> DataFrame:
 
     Without a collector there is no order of arrival, so `line_id` only tells lines apart.
     """
-    host = F.element_at(F.split("_metadata.file_path", "/"), -2)
-    return spark.read.text(f"{root}/*/*.log").select(
-        F.monotonically_increasing_id().alias("line_id"),
-        host.alias("host"),
+    lines = _log_lines(spark.read.text(f"{root}/*/*.log"))
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
+
+
+class LogFiles(Sources):
+    """Plain files `<location>/<host>/<log_name>[.anything].log` as the `host_log` of streams.
+
+    Spark reads a file once, so hosts have to ship finished files, such as rotated logs. A line's
+    id is its own time stamp followed by a hash of its text. Lines of a micro-batch are therefore
+    taken in time order, and a line that is shipped twice is known as a copy.
+    """
+
+    def stream(self, name: str, options: Mapping[str, object] | None = None) -> DataFrame:
+        if name != "host_log":
+            raise SchemaMismatchError(f"Plain log files hold no table {name}")
+        reader = self.spark.readStream.options(**{**ANY_FILE_AGE, **(options or {})})
+        stamp = F.concat(F.regexp_extract("text", _LINE_STAMP, 1), F.lit("Z"))
+        second = F.coalesce(F.unix_seconds(stamp.try_cast("timestamp")), F.lit(0))
+        tie = F.pmod(F.xxhash64("log_name", "text"), F.lit(1 << _LINE_HASH_BITS))
+        line_id = (F.shiftleft(second, _LINE_HASH_BITS) + tie).alias("line_id")
+        return _log_lines(reader.text(f"{self.location}/*/*.log")).select(line_id, "*")
+
+
+def _log_lines(files: DataFrame) -> DataFrame:
+    return files.select(
+        F.element_at(F.split("_metadata.file_path", "/"), -2).alias("host"),
         F.substring_index("_metadata.file_name", ".", 1).alias("log_name"),
         F.col("value").alias("text"),
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +28,13 @@ class Folder:
         """The bytes of all files at or below the location."""
         return self._files.getContentSummary(self._path(self.location)).getLength()
 
+    def for_tasks(self) -> tuple[fs.FileSystem, str]:
+        """An Arrow file system, which Python tasks can use, and the folder's path on it."""
+        scheme, _, rest = self.qualified.partition(":")
+        if scheme == "file":
+            return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+        return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+
     def names(self, pattern: str, last: int | None = None) -> list[str]:
         """Names that match a glob pattern, in ascending order; optionally only the last few."""
         found = self._files.globStatus(self._child(pattern))

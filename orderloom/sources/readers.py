@@ -21,7 +21,7 @@ _TEXT_OPTIONS = {
 FORMATS = ("parquet", "orc", *_TEXT_OPTIONS, CATALOG)
 
 # By default, a stream ignores a file that is a week older than the newest one it has seen.
-_ANY_FILE_AGE = {"maxFileAge": "36500d"}
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 class Sources:
@@ -30,6 +30,9 @@ class Sources:
     With the format 'catalog', `location` is a database of the session's catalog instead.
     Individual tables can be swapped for any DataFrame with `replacing`, for example one read
     over JDBC and passed through `adapters.conform`, or the merged orders of a sync.
+
+    `options` go to Spark's reader. CSV values may hold line breaks, which makes each file one
+    task; if yours do not, `{"multiLine": "false"}` lets Spark split large files.
     """
 
     def __init__(
@@ -38,6 +41,7 @@ class Sources:
         location: str,
         source_format: str = "parquet",
         tables: Mapping[str, DataFrame] | None = None,
+        options: Mapping[str, str] | None = None,
     ):
         if source_format not in FORMATS:
             raise ValueError(f"Unsupported source format: {source_format}")
@@ -45,6 +49,7 @@ class Sources:
         self.location = str(location).rstrip("/")
         self.format = source_format
         self.given = dict(tables or {})
+        self._options = {**_TEXT_OPTIONS.get(source_format, {}), **(options or {})}
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -56,7 +61,8 @@ class Sources:
 
     def replacing(self, **tables: DataFrame) -> Sources:
         """The same sources with some tables given as DataFrames."""
-        return Sources(self.spark, self.location, self.format, {**self.given, **tables})
+        given = {**self.given, **tables}
+        return type(self)(self.spark, self.location, self.format, given, self._options)
 
     def path(self, name: str) -> str:
         """Where a table is read from."""
@@ -66,7 +72,7 @@ class Sources:
 
     def stream(self, name: str, options: Mapping[str, object] | None = None) -> DataFrame:
         """A table's files as they arrive; `options` such as `maxBytesPerTrigger` pace them."""
-        reader = self.spark.readStream.options(**{**_ANY_FILE_AGE, **(options or {})})
+        reader = self.spark.readStream.options(**{**ANY_FILE_AGE, **(options or {})})
         # Spark streams from folders only, unless the path is a pattern. The braces make it one.
         pattern = f"{self.location}/{{{name}.{self.format}}}"
         return self._load(reader, name, self.path(name) if self.format == CATALOG else pattern)
@@ -89,14 +95,13 @@ class Sources:
             return self.given[name]
         if self.format == CATALOG:
             return self.spark.table(self.path(name))
-        options = _TEXT_OPTIONS.get(self.format, {})
-        return self.spark.read.load(self.path(name), self.format, **options)
+        return self.spark.read.load(self.path(name), self.format, **self._options)
 
     def _load(self, reader: DataFrameReader | DataStreamReader, name: str, path: str) -> DataFrame:
         declared = SCHEMAS[name]
         if self.format == CATALOG:
             return reader.table(path).select(*declared)
-        reader = reader.format(self.format).options(**_TEXT_OPTIONS.get(self.format, {}))
+        reader = reader.format(self.format).options(**self._options)
         if self.format != "csv":
             return reader.schema(ddl(declared)).load(path)
         # CSV has no lists; they travel as JSON text such as [1,2].

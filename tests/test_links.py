@@ -95,3 +95,22 @@ def test_after_the_repairs_no_link_leads_to_a_missing_page(spark, request, table
     assert rows_of(link_repair.link_repairs(_links(after), after)) == []
     removed = sum(row.marked_todo for row in repaired)
     assert _links(after).count() == _links(before).count() - removed
+
+
+def test_links_are_edited_where_they_stand(spark):
+    todo = link_repair.TODO_NOTE
+    lines = {
+        "[x](gone.md) and write `[x](gone.md)`": f"x {todo} and write `[x](gone.md)`",
+        "- [ todo [y](gone.md)": f"- [ todo y {todo}",
+        "![pic](gone.md)": f"pic {todo}",
+        "[`a[0]`](gone.md)": f"`a[0]` {todo}",
+        "😀 `é` [e]() [ok](a.md) ![`b`](A.md) `": "😀 `é` [e]() [ok](a.md) ![`b`](/how-to/a.md) `",
+    }
+    tree = _tree(spark, {"how-to/a.md": "\n".join(lines)})
+    repairs = link_repair.link_repairs(_links(tree), tree, renames={"gone": "also-gone"})
+    pages = link_repair.repaired_documents(tree, repairs)
+    assert rows_of(pages) == [("docs/how-to/a.md", 1, 4, "\n".join(lines.values()))]
+
+    edited_since = _tree(spark, {"how-to/a.md": "[x](a.md)"})
+    pages = link_repair.repaired_documents(edited_since, repairs)
+    assert rows_of(pages) == [("docs/how-to/a.md", 0, 0, "[x](a.md)")]

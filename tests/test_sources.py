@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom import Sources
 from orderloom.errors import SchemaMismatchError
+from orderloom.operators import links
 from orderloom.sources.adapters import conform, read_document_tree, read_log_files
 from orderloom.sources.scratch import Scratch, shared_folder
 from orderloom.streaming import hosts
@@ -88,6 +89,21 @@ def test_a_folder_of_documents_becomes_a_table(spark, tmp_path):
     ]
 
 
+def test_names_with_a_leading_dot_or_underscore_are_listed_and_audited(spark, tmp_path):
+    files = {
+        "docs/how-to/a.md": "[index](_index.md) [ci](../../.github/ci.yml)",
+        "docs/how-to/_index.md": "[gone](gone.md)",
+        ".github/ci.yml": "on: push",
+    }
+    tree = read_document_tree(spark, write_files(tmp_path, files))
+    checked = links.validate_links(links.extract_links(links.scanned_files(tree)), tree)
+    assert rows_of(checked, "target", "status") == [
+        ("../../.github/ci.yml", "valid"),
+        ("_index.md", "valid"),
+        ("gone.md", "broken"),
+    ]
+
+
 def test_plain_log_files_become_a_table(spark, tmp_path):
     root = write_files(tmp_path, {"db1/metrics.log": "same\nsame\n", "db2/server.log": "other\n"})
     lines = read_log_files(spark, root)
