@@ -1,34 +1,36 @@
 """Alert cooldown: after an alert is sent, requests with its host and key wait for a while.
 
 Whether a request is sent depends on which earlier ones were, so no window function can decide
-it. Instead, requests are first thinned out in parallel to those that could be sent at all, and
-only these few are walked through in order.
+it. Instead, Spark sorts, thins and packs the requests into blocks in parallel, and a walk over the
+blocks jumps from one sent alert to the next. Its steps follow the alerts sent, not the requests.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
+import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.basics import flag
 from orderloom.functions.dates import moment, seconds_between
-from orderloom.operators.shaping import stack
 from orderloom.operators.skew import lookup
-from orderloom.sources.scratch import Scratch
 
 ALERT = ["host", "alert_key"]
-STAMP_SCHEMA = "host string, alert_key string, stamp timestamp_ntz, last_line_id bigint"
+REQUEST = ["line_id", *ALERT]
+STAMP_SCHEMA = "host string, alert_key string, stamp timestamp_ntz"
 
-# Consecutive line ids that one task thins out together.
-BLOCK_LINES = 1 << 20
+# Consecutive requests of an alert that one task packs together.
+BLOCK_LINES = 1 << 16
 
-# Further from today than any time stamp, in seconds.
-_FOREVER = 1 << 50
+_EPOCH = date(1970, 1, 1)
+# Earlier than any time stamp, in seconds.
+_NEVER = -(1 << 50)
 
 
 @dataclass(frozen=True)
@@ -45,71 +47,82 @@ class Cooldowns:
 
 
 def _second(column: str) -> Column:
-    return seconds_between(moment(date(1970, 1, 1)), F.col(column))
+    return seconds_between(moment(_EPOCH), F.col(column))
 
 
-def _sendable(
-    requests: DataFrame, scope: Sequence[str], order: str, stamp_range: tuple[Column, Column]
-) -> DataFrame:
-    """The requests that are sent for at least one starting stamp within `stamp_range`.
+def _walk(blocks: DataFrame, steps: Accumulator | None) -> DataFrame:
+    """The sent requests, given each alert's `requests` in numbered blocks and its first `stamp`.
 
-    Each `scope` is walked in `order` while tracking the earliest and latest second its stamp can
-    hold. A request is `certain` if it is sent for every such stamp, so from one exact stamp this
-    gives exactly the sent requests. Rows stream through in batches, so memory does not depend on
-    the size of a scope.
+    A step is one comparison of a stretch of requests with the stamp. Stretches grow while nothing
+    is due, and blocks stream through, so memory does not depend on the size of a flood.
     """
-    walked = ("_second", "cooldown_seconds", "_earliest", "_latest")
+
+    def jump(seconds: np.ndarray, stamp: int, wait: int) -> Iterator[int]:
+        start, stretch = 0, 256
+        while start < len(seconds):
+            if steps is not None:
+                steps.add(1)
+            ahead = seconds[start : start + stretch]
+            is_due = (ahead < stamp) | (ahead >= stamp + wait)
+            first = is_due.argmax()
+            if is_due[first]:
+                yield start + first
+                start, stretch, stamp = start + first + 1, 256, ahead[first]
+            else:
+                start, stretch = start + stretch, 16 * stretch
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = earliest = latest = None
+        current = stamp = None
         for batch in batches:
-            values = {
-                name: batch[name].to_numpy(zero_copy_only=False).tolist()
-                for name in (*scope, *walked)
-            }
-            rows = zip(zip(*(values[name] for name in scope)), *(values[name] for name in walked))
-            kept, certain = [], []
-            for index, (group, second, wait, *start) in enumerate(rows):
-                if group != current:
-                    current, (earliest, latest) = group, start
-                # A stamp suppresses this request if it lies from `blocking` to `second`.
-                blocking = second - wait + 1
-                if blocking <= earliest and latest <= second:
-                    continue
-                oldest_blocker = max(earliest, blocking)
-                kept.append(index)
-                certain.append(oldest_blocker > min(latest, second))
-                earliest, latest = second if certain[-1] else oldest_blocker, second
-            if kept:
-                yield batch.take(kept).append_column("certain", pa.array(certain))
-
-    prepared = requests.withColumns(
-        {"_second": _second("ts"), "_earliest": stamp_range[0], "_latest": stamp_range[1]}
+            requests = batch["requests"].flatten()
+            seconds = requests.field("second").to_numpy()
+            ends = np.cumsum(batch["requests"].value_lengths())
+            heads = (batch[name].to_pylist() for name in (*ALERT, "stamp", "wait"))
+            sent = []
+            for *alert, first_stamp, wait, low, high in zip(*heads, [0, *ends], ends):
+                if alert != current:
+                    current, stamp = alert, first_stamp
+                for place in jump(seconds[low:high], stamp, wait):
+                    sent.append(low + place)
+                    stamp = seconds[low + place]
+            if sent:
+                block = np.searchsorted(ends, sent, side="right")
+                alerts = {name: batch[name].take(block) for name in ALERT}
+                line_ids = requests.field("line_id").take(sent)
+                yield pa.record_batch({"line_id": line_ids, **alerts, "second": seconds[sent]})
+
+    sent = (
+        blocks.repartition(*ALERT)
+        .sortWithinPartitions(*ALERT, "block")
+        .mapInArrow(walk, "line_id bigint, host string, alert_key string, second bigint")
     )
-    schema = prepared.withColumn("certain", F.lit(True)).schema.toNullable()
-    ordered = prepared.repartition(*scope).sortWithinPartitions(*scope, order)
-    return ordered.mapInArrow(walk, schema).select(*requests.columns, "certain")
+    ts = F.timestamp_add("SECOND", F.col("second"), moment(_EPOCH))
+    return sent.select(*REQUEST, ts.alias("ts"))
 
 
-def alert_cooldown(requests: DataFrame, cooldowns: Cooldowns = Cooldowns()) -> DataFrame:
+def alert_cooldown(
+    requests: DataFrame, cooldowns: Cooldowns = Cooldowns(), steps: Accumulator | None = None
+) -> DataFrame:
     """Decide all requests of a table in time order, with the time of the alert that governs each.
 
-    Only the first request of a second can be sent, so the walk sees at most one row per second
-    even for a key that floods the log.
+    Time is cut into periods of one cooldown, each of which holds one sent alert at most. Only the
+    first request of a second can be sent, so a period's block is bounded even in a flood. `steps`
+    counts the work that is sequential.
     """
     timed = requests.withColumn("cooldown_seconds", cooldowns.seconds())
     wait = F.col("cooldown_seconds")
-    firsts = (
+    period = F.floor(_second("ts") / F.greatest(wait, F.lit(1)))
+    by_time = F.sort_array(F.collect_list(F.struct(_second("ts").alias("second"), "line_id")))
+    blocks = (
         timed.where(wait > 0)
         .groupBy(*ALERT, "ts", "cooldown_seconds")
         .agg(F.min("line_id").alias("line_id"))
+        .groupBy(*ALERT, wait.alias("wait"), period.alias("block"))
+        .agg(by_time.alias("requests"), F.lit(_NEVER).alias("stamp"))
     )
-    never = F.lit(-_FOREVER)
-    sent = _sendable(firsts, ALERT, "ts", (never, never))
+    sent = _walk(blocks, steps).withColumn("cooldown_seconds", cooldowns.seconds())
 
-    # Cut into periods of one cooldown, time holds one sent alert per period at most. A request is
-    # governed by the one of its own period or the one before, which makes this an equi-join.
-    period = F.floor(_second("ts") / F.greatest(wait, F.lit(1)))
+    # A request is governed by the alert of its own period or the one before: an equi-join.
     reach = sent.select(
         *(F.col(name).alias(f"sent_{name}") for name in (*ALERT, "ts", "line_id")),
         F.explode(F.array(period, period + 1)).alias("sent_period"),
@@ -130,54 +143,37 @@ def alert_cooldown(requests: DataFrame, cooldowns: Cooldowns = Cooldowns()) -> D
     )
 
 
-def unseen_requests(requests: DataFrame, stamps: DataFrame) -> DataFrame:
-    """Each request that earlier batches have not decided, once, with its alert's `stamp`.
+def sent_on_arrival(
+    requests: DataFrame,
+    stamps: DataFrame,
+    block_lines: int = BLOCK_LINES,
+    steps: Accumulator | None = None,
+) -> DataFrame:
+    """`REQUEST` and `ts` of those distinct requests that are sent when decided by line id.
 
-    Line ids rise in order of arrival, so an id up to the alert's last one is a copy.
+    Each alert starts from its row in `stamps`, if it has one. A request dated before its stamp is
+    sent and moves the stamp back, so a wrong clock cannot silence an alert.
     """
-    return (
-        lookup(requests.distinct(), stamps, ALERT)
-        .where(F.isnull("last_line_id") | (F.col("line_id") > F.col("last_line_id")))
-        .drop("last_line_id")
+    request = F.struct("line_id", _second("ts").alias("second"))
+    blocks = (
+        requests.select(*REQUEST, "ts", F.col("cooldown_seconds").alias("wait"))
+        .repartitionByRange(*ALERT, "line_id")
+        .sortWithinPartitions(*ALERT, "line_id")
+        .withColumn("place", F.monotonically_increasing_id())
+        .groupBy(*ALERT, "wait", F.expr(f"place div {block_lines}").alias("block"))
+        .agg(F.sort_array(F.collect_list(request)).alias("requests"))
     )
 
+    # Whatever became of a request, one that follows it in the same second is suppressed.
+    def may_be_sent(request: Column, index: Column) -> Column:
+        repeats = request["second"].eqNullSafe(F.get("requests", index - 1)["second"])
+        return ~repeats | (F.col("wait") <= 0)
 
-def sent_on_arrival(
-    unseen: DataFrame, scratch: Scratch, block_lines: int = BLOCK_LINES
-) -> DataFrame:
-    """The `unseen_requests` that are sent when they are decided in order of arrival.
+    thinned = blocks.withColumn("requests", F.filter("requests", may_be_sent))
+    stamp = F.coalesce(_second("stamp"), F.lit(_NEVER))
+    return _walk(lookup(thinned, stamps, ALERT).withColumn("stamp", stamp), steps)
 
-    A request dated before its stamp is sent and moves the stamp back, so a wrong clock cannot
-    silence an alert.
 
-    Blocks of lines are decided in parallel, without knowing the stamp that each starts from. Only
-    the requests that depend on it, and each block's last certain one, are then walked per alert.
-    """
-    blocks = unseen.withColumn("_block", F.expr(f"line_id div {block_lines}"))
-    any_stamp = (F.lit(-_FOREVER), F.lit(_FOREVER))
-    saved = scratch.save(_sendable(blocks, [*ALERT, "_block"], "line_id", any_stamp))
-    certain, undecided = saved.rows.where("certain"), saved.rows.where("NOT certain")
-    # With no cooldown of its own, such a row sets the stamp whatever came before it.
-    handovers = certain.groupBy(*ALERT, "_block", "stamp").agg(
-        F.max("line_id").alias("line_id"),
-        F.max_by("ts", "line_id").alias("ts"),
-        F.lit(0).alias("cooldown_seconds"),
-    )
-    stamp = F.coalesce(_second("stamp"), F.lit(-_FOREVER))
-    remaining = stack([undecided, handovers]).drop("certain")
-    decided = _sendable(remaining, ALERT, "line_id", (stamp, stamp))
-    return stack([certain, decided.where(F.col("cooldown_seconds") > 0)]).select(*unseen.columns)
-
-
-def advanced_stamps(unseen: DataFrame, sent: DataFrame) -> DataFrame:
-    """The new stamp and last line id of every alert that had `unseen_requests`."""
-    both = stack(
-        [
-            unseen.select(*ALERT, "stamp", "line_id"),
-            sent.select(*ALERT, "ts", F.col("line_id").alias("sent_line_id")),
-        ]
-    )
-    return both.groupBy(*ALERT).agg(
-        F.coalesce(F.max_by("ts", "sent_line_id"), F.max("stamp")).alias("stamp"),
-        F.max("line_id").alias("last_line_id"),
-    )
+def advanced_stamps(sent: DataFrame) -> DataFrame:
+    """The new stamp of every alert that had requests `sent_on_arrival`."""
+    return sent.groupBy(*ALERT).agg(F.max_by("ts", "line_id").alias("stamp"))

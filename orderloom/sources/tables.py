@@ -38,6 +38,28 @@ def match_keys(
     return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], how)
 
 
+def in_key_range(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `rows` whose leading key column lies between the extremes that it has in `other`.
+
+    In a table that is `clustered` by that key, Parquet then skips all other files unread.
+    """
+    leading = F.col(key[0])
+    extremes = (F.min(leading).cast("string"), F.max(leading).cast("string"))
+    *bounds, has_null = other.agg(*extremes, F.count_if(leading.isNull()) > 0).first()
+    inside = leading.between(*(F.lit(text).cast(other.schema[key[0]].dataType) for text in bounds))
+    return rows.where(inside | leading.isNull() if has_null else inside)
+
+
+def with_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored `rows` that have a key of `other`, which should be cheap to read twice."""
+    return match_keys(in_key_range(rows, other, key), other, key)
+
+
+def clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows arranged so that each file holds one range of keys; nearby changes touch few files."""
+    return rows.repartitionByRange(*key).sortWithinPartitions(*key)
+
+
 def _files_of(rows: DataFrame) -> set[str]:
     """The folder and file name of every `_path` that occurs."""
     names = rows.select(F.substring_index("_path", "/", -2)).distinct()
@@ -81,6 +103,27 @@ class VersionedTable:
         current = self._current()
         return current.properties if current else {}
 
+    def version_of(self, rows: DataFrame) -> int | None:
+        """The number of the current version, if `rows` is a plain read of it."""
+        current = self._current()
+        is_current = current and rows.sameSemantics(self._scan(current.columns, current.paths))
+        return current.number if is_current else None
+
+    def touched_since(self, number: int) -> DataFrame | None:
+        """The old and new rows of the files that differ from an earlier version.
+
+        Every key that was inserted, updated or removed since is among them. None if that version
+        is no longer on storage.
+        """
+        name = f"{number:010d}.json"
+        if not self._versions.names(name):
+            return None
+        earlier, current = self._load(name), self._published()
+        if not {path.split("/")[0] for path in earlier.paths} <= set(self._data.names("*")):
+            return None
+        before, after = (self._listed(current.columns, v.paths) for v in (earlier, current))
+        return self._scan(current.columns, sorted(before ^ after))
+
     def read(self) -> DataFrame:
         """The current rows. Later changes to the table do not affect the returned frame."""
         return self.snapshot()[0]
@@ -128,10 +171,10 @@ class VersionedTable:
     ) -> int:
         """Insert `rows`, replacing stored rows with the same key; return the number written.
 
-        Only the files that hold a replaced row are rewritten. Of the others, just the key
-        columns are read.
+        All files are written `clustered` by key, and only those that hold a replaced row are
+        rewritten. Of the others in the range of the new keys, just the key columns are read.
         """
-        current = self._current()
+        current, rows = self._current(), clustered(rows, key)
         if current is None:
             return self.replace(rows, properties, check)
         schema = current.columns
@@ -151,9 +194,8 @@ class VersionedTable:
         files = self.spark.read.load(self._locations(current.paths), "binaryFile")
         small = _files_of(files.where(F.col("length") < below_bytes).selectExpr("path AS _path"))
         if len(small) > 1:
-            rows = self._scan(current.columns, sorted(small)).repartitionByRange(*cluster_by)
-            paths = self._swap(current.paths, small, rows.sortWithinPartitions(*cluster_by))
-            self._commit(current, current.columns, paths, None)
+            rows = clustered(self._scan(current.columns, sorted(small)), cluster_by)
+            self._commit(current, current.columns, self._swap(current.paths, small, rows), None)
 
     def vacuum(self, keep_versions: int = 2) -> None:
         """Remove the files that this object wrote and the newest versions no longer use."""
@@ -173,21 +215,23 @@ class VersionedTable:
         if not paths:
             return paths
         stored = self._scan(incoming.schema, paths).selectExpr(*key, "_metadata.file_path _path")
-        touched = _files_of(match_keys(stored, incoming, key))
+        touched = _files_of(with_keys_of(stored, incoming, key))
         if not touched:
             return paths
-        rewritten = self._scan(incoming.schema, sorted(touched))
-        return self._swap(paths, touched, match_keys(rewritten, incoming, key, "left_anti"))
+        kept = match_keys(self._scan(incoming.schema, sorted(touched)), incoming, key, "left_anti")
+        return self._swap(paths, touched, clustered(kept, key))
 
     def _swap(self, paths: list[str], files: set[str], rows: DataFrame) -> list[str]:
         """Write `rows`, and return `paths` with them in place of some `files`."""
         folder, count = self._write(rows)
         # Only the folders that lose a file have to be listed file by file from now on.
         opened = {name.split("/")[0] for name in files}.intersection(paths)
-        listed = self._scan(rows.schema, sorted(opened)).inputFiles()
-        kept = {*paths, *("/".join(uri.split("/")[-2:]) for uri in listed)} - opened - files
+        kept = {*paths, *self._listed(rows.schema, sorted(opened))} - opened - files
         return sorted(kept) + ([folder] if count else [])
 
+    def _listed(self, schema: StructType, paths: Sequence[str]) -> set[str]:
+        return {"/".join(uri.split("/")[-2:]) for uri in self._scan(schema, paths).inputFiles()}
+
     def _write(self, rows: DataFrame, layout: Layout = Layout()) -> tuple[str, int]:
         name = self._data.reserve()
         written = write_counted(rows, f"{self._data.location}/{name}", layout)
@@ -221,8 +265,10 @@ class VersionedTable:
         self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
 
     def _newest(self, count: int) -> list[Version]:
-        names = self._versions.names("*.json", last=count)
-        return [Version(**json.loads(self._versions.read_text(name))) for name in names]
+        return [self._load(name) for name in self._versions.names("*.json", last=count)]
+
+    def _load(self, name: str) -> Version:
+        return Version(**json.loads(self._versions.read_text(name)))
 
     def _current(self) -> Version | None:
         return next(iter(self._newest(1)), None)

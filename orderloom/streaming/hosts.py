@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.basics import ratio
 from orderloom.functions.redaction import redacted
 from orderloom.operators import cooldown, logs
-from orderloom.operators.cooldown import ALERT, Cooldowns
-from orderloom.plans.store import Store
+from orderloom.operators.cooldown import ALERT, REQUEST, Cooldowns
+from orderloom.plans.store import Store, concurrently
 from orderloom.sources.readers import Sources
 from orderloom.sources.scratch import Scratch
+from orderloom.sources.tables import in_key_range
 from orderloom.streaming.runner import BatchWriter, Pace, start, start_batches
 
 HOURLY_METRICS = "hourly_metrics"
@@ -25,6 +26,7 @@ MONITOR_WARNINGS = "monitor_warnings"
 SCRUBBED_LOGS = "scrubbed_logs"
 
 _ARRIVAL = ["line_id"]
+_LINE = ["line_id", "host"]
 
 
 def start_scrubbing(sources: Sources, store: Store, pace: Pace = Pace()) -> StreamingQuery:
@@ -54,16 +56,15 @@ def start_hourly_metrics(sources: Sources, store: Store, pace: Pace = Pace()) ->
         return totals.withColumn("mean_value", ratio("sum_value", "samples"))
 
     def update(batch: DataFrame, writer: BatchWriter) -> None:
-        first, last = batch.agg(F.min("line_id"), F.max("line_id")).first()
-        known = seen.read().where(F.col("line_id").between(first, last))
-        new_lines = batch.distinct().join(known, "line_id", "left_anti")
-        new_ids = batch.select("line_id").distinct().join(known, "line_id", "left_anti")
+        known = in_key_range(seen.read(), batch, _LINE) if seen.has_files() else seen.read()
+        new_lines = batch.distinct().join(known, _LINE, "left_anti")
+        new_ids = batch.select(*_LINE).distinct().join(known, _LINE, "left_anti")
         aggregates = {"samples": F.sum, "sum_value": F.sum, "min_value": F.min, "max_value": F.max}
         writer.accumulate(hourly, logs.hourly_totals(new_lines), aggregates, with_mean)
         # The ids come last: a replay has to find the same lines new as the first attempt did.
         writer.append(seen, new_ids, _ARRIVAL)
 
-    seen.create("line_id bigint")
+    seen.create(lines.select(*_LINE).schema)
     hourly.create(with_mean(logs.hourly_totals(lines)).schema)
     return start_batches(lines, update, store, "hourly_metrics", pace)
 
@@ -110,8 +111,11 @@ def start_monitor(
         store[name].create(breaches.drop("cooldown_seconds").schema)
 
     def record(sent: DataFrame, writer: BatchWriter) -> None:
-        writer.append(store[MONITOR_ALERTS], sent.where(alerting), _ARRIVAL)
-        writer.append(store[MONITOR_WARNINGS], sent.where(~alerting), _ARRIVAL)
+        concurrently(
+            store.spark,
+            lambda: writer.append(store[MONITOR_ALERTS], sent.where(alerting), _ARRIVAL),
+            lambda: writer.append(store[MONITOR_WARNINGS], sent.where(~alerting), _ARRIVAL),
+        )
 
     return _start_with_cooldown(breaches, record, store, "monitor", pace)
 
@@ -126,17 +130,24 @@ def _start_with_cooldown(
     """Pass the requests that survive their cooldown to `record`.
 
     Stamps are kept in a table rather than in per-key stream state, which would hand all of a
-    flooding key's requests to one task.
+    flooding key's requests to one task. Copies are known by the ids that were really seen, so a
+    line whose file arrives out of order is still decided, against the stamp of that moment.
     """
-    stamps = store[f"{name}_stamps"]
+    stamps, seen = store[f"{name}_stamps"], store[f"{name}_seen"]
     stamps.create(cooldown.STAMP_SCHEMA)
+    seen.create(requests.select(*REQUEST).schema)
+    waits = F.col("cooldown_seconds") > 0
 
     def decide(batch: DataFrame, writer: BatchWriter) -> None:
         with Scratch(store.spark, name) as scratch:
-            unseen = scratch.save(cooldown.unseen_requests(batch, stamps.read())).rows
-            sent = scratch.save(cooldown.sent_on_arrival(unseen, scratch)).rows
-            record(sent, writer)
-            # The stamps come last: a replay has to reach the same decisions as the first attempt.
-            writer.upsert(stamps, cooldown.advanced_stamps(unseen, sent), ALERT)
+            unseen = scratch.save(batch.distinct()).rows
+            if seen.has_files():
+                known = in_key_range(seen.read(), unseen, REQUEST)
+                unseen = scratch.save(unseen.join(known, REQUEST, "left_anti")).rows
+            due = scratch.save(cooldown.sent_on_arrival(unseen.where(waits), stamps.read())).rows
+            record(unseen.join(due, REQUEST, "left_semi").unionByName(unseen.where(~waits)), writer)
+            # In this order, a replay finds unchanged whatever its outstanding writes depend on.
+            writer.upsert(stamps, cooldown.advanced_stamps(due), ALERT)
+            writer.append(seen, unseen, _ARRIVAL)
 
     return start_batches(requests, decide, store, name, pace)

@@ -17,7 +17,7 @@ from orderloom.plans.warehouse import Warehouse
 from orderloom.rules import Rules
 from orderloom.sources.readers import Sources
 from orderloom.sources.scratch import Scratch
-from orderloom.sources.tables import match_keys
+from orderloom.sources.tables import clustered, in_key_range, match_keys, with_keys_of
 from orderloom.streaming.runner import BatchWriter, Pace, start_batches
 
 LIVE_EXPIRY = "live_expiry"
@@ -41,7 +41,7 @@ def start_order_sync(sources: Sources, store: Store, pace: Pace = Pace()) -> Str
     orders, quarantine = store[SYNCED_ORDERS], store[QUARANTINE]
     converted = changes.convert_export(sources.stream("order_export", pace.source_options))
     if not orders.exists():
-        orders.replace(changes.unsynced_orders(sources["order_doc"]))
+        orders.replace(clustered(changes.unsynced_orders(sources["order_doc"]), ["order_id"]))
     quarantine.create(converted.schema)
 
     def merge(batch: DataFrame, writer: BatchWriter) -> None:
@@ -49,7 +49,7 @@ def start_order_sync(sources: Sources, store: Store, pace: Pace = Pace()) -> Str
             batch = scratch.save(batch).rows
             accepted, rejected = changes.accepted_changes(batch), changes.rejected_changes(batch)
             changed_ids = accepted.select("order_id").distinct()
-            affected = orders.read().join(changed_ids, "order_id", "left_semi")
+            affected = with_keys_of(orders.read(), changed_ids, ["order_id"])
             winners = changes.winning_changes(affected, accepted)
             concurrently(
                 store.spark,
@@ -124,11 +124,13 @@ def start_capture_status(
         with Scratch(store.spark, "slots") as scratch:
             # Spark requires a stateful micro-batch to be read in full, even when it is a replay.
             changed = scratch.save(changed).rows
-            writer.upsert(slots, changed, intake.SLOT)
+            # Changes gather on a few due dates, so the date leads the key.
             due = ["invoice_print_date"]
+            writer.upsert(slots, changed, [*due, "provider_id"])
             # One row per calendar day at most, however many slots have changed.
             days = F.broadcast(changed.select(*due).distinct())
-            writer.upsert(status, ledger(match_keys(slots.read(), days, due)), due)
+            nearby = in_key_range(slots.read(), changed, due)
+            writer.upsert(status, ledger(match_keys(nearby, days, due)), due)
 
     slots.create(totals.schema)
     status.create(ledger(slots.read()).schema)

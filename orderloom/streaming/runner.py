@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderloom.plans.store import Store
 from orderloom.sources.scratch import Scratch
-from orderloom.sources.tables import VersionedTable, match_keys
+from orderloom.sources.tables import VersionedTable, with_keys_of
 
 # A reader's snapshot stays on storage for this many micro-batches.
 READER_GRACE_VERSIONS = 20
@@ -81,7 +81,7 @@ class BatchWriter:
             if table.has_files():
                 # Once saved, the batch has a known size, and a small one filters the scan.
                 increments = scratch.save(increments).rows
-                earlier = match_keys(table.read(), increments, key).select(*increments.columns)
+                earlier = with_keys_of(table.read(), increments, key).select(*increments.columns)
                 combined = (combine(name).alias(name) for name, combine in aggregates.items())
                 increments = earlier.unionByName(increments).groupBy(*key).agg(*combined)
             self.upsert(table, derive(increments), key)

@@ -11,6 +11,12 @@ from orderloom import Store, build_session
 from tests.builders import write_tables
 from tests.odd_rows import odd_tables
 
+# Tests read only task metrics from the event log, which plans would blow up.
+_PLAN_EVENTS = [
+    f"org.apache.spark.sql.execution.ui.SparkListenerSQL{event}"
+    for event in ("ExecutionStart", "AdaptiveExecutionUpdate")
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,6 +26,11 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "6g",
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.excludedPatterns": ",".join(_PLAN_EVENTS),
+            "spark.eventLog.rolling.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
@@ -30,6 +41,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def many_files(spark):
+    """A session that writes a file per shuffle partition, as it would for a large table."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

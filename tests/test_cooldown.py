@@ -8,8 +8,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.operators.cooldown import Cooldowns, alert_cooldown, sent_on_arrival
-from orderloom.sources.scratch import Scratch
+from orderloom.functions.dates import moment
+from orderloom.operators.cooldown import STAMP_SCHEMA, Cooldowns, alert_cooldown, sent_on_arrival
 from tests.builders import at, rows_of
 
 SCHEMA = "line_id bigint, host string, alert_key string, ts timestamp_ntz"
@@ -66,9 +66,26 @@ def test_decisions_in_time_order(session):
 @pytest.mark.parametrize("block_lines", [1, 97, 1_000_000])
 def test_decisions_in_arrival_order_do_not_depend_on_the_blocks(session, block_lines):
     requests = _flood(seed=block_lines)
-    unseen = session.createDataFrame(requests, SCHEMA).withColumns(
-        {"cooldown_seconds": COOLDOWNS.seconds(), "stamp": F.lit(None).cast("timestamp_ntz")}
+    rows = session.createDataFrame(requests, SCHEMA)
+    timed = rows.withColumn("cooldown_seconds", COOLDOWNS.seconds())
+    sent = sent_on_arrival(timed, session.createDataFrame([], STAMP_SCHEMA), block_lines)
+    expected = [(line_id,) for line_id, is_sent, _ in _decided_in_turn(requests) if is_sent]
+    assert rows_of(sent, "line_id") == expected
+
+
+@pytest.mark.parametrize("order", ["time", "arrival"])
+def test_a_steady_flood_takes_steps_in_proportion_to_the_alerts_sent(spark, order):
+    flood = spark.range(100_000).select(
+        F.col("id").alias("line_id"),
+        F.lit("db1").alias("host"),
+        F.lit("cpu").alias("alert_key"),
+        F.timestamp_add("SECOND", F.col("id") * 10, moment(START)).alias("ts"),
+        F.lit(3600).alias("cooldown_seconds"),
     )
-    expected = [(line_id,) for line_id, sent, _ in _decided_in_turn(requests) if sent]
-    with Scratch(session, "cooldown") as scratch:
-        assert rows_of(sent_on_arrival(unseen, scratch, block_lines), "line_id") == expected
+    steps = spark.sparkContext.accumulator(0)
+    if order == "time":
+        sent = alert_cooldown(flood, steps=steps).where("sent = 1")
+    else:
+        sent = sent_on_arrival(flood, spark.createDataFrame([], STAMP_SCHEMA), steps=steps)
+    assert rows_of(sent, "line_id") == [(line_id,) for line_id in range(0, 100_000, 360)]
+    assert 278 <= steps.value <= 3 * 278

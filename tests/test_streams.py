@@ -15,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 from orderloom import DEFAULT_RULES, Sources, Store
 from orderloom.plans.store import QUARANTINE, SYNCED_ORDERS
 from orderloom.queries.specifications import specification
+from orderloom.sources.adapters import LogFiles
 from orderloom.streaming import hosts, orders, runner
 from tests.builders import (
     at,
@@ -157,3 +158,57 @@ def test_monitor_stores_no_credential_and_only_logs_cache_misses(spark, tmp_path
     assert rows_of(warnings, "line_id", "alert_key") == [(1, "low_cache_hit"), (2, "low_cache_hit")]
     for file in Path(store.location).rglob("*.parquet"):
         assert "madeup" not in str(pq.read_table(file).to_pylist())
+
+
+@pytest.mark.parametrize(
+    ("name", "log_name", "message"),
+    [
+        ("stream_alert_cooldown", "alerts", "disk_full"),
+        ("monitor_and_alert", "metrics", "CPU_LOAD=91%"),
+    ],
+)
+def test_a_line_out_of_order_is_sent_and_a_copy_is_not(spark, tmp_path, name, log_name, message):
+    stream, location = STREAMS[name], str(tmp_path / "source")
+    one, two, three = log_lines(log_name, *(f"[2025-04-09 0{h}:00:00] {message}" for h in "159"))
+    for files in ([[one, three], [two]], [[one, two, three]]):
+        for age, lines in enumerate(files):
+            os.utime(deliver(location, "host_log", lines), (1e9 + age, 1e9 + age))
+        store = Store(spark, tmp_path / "store")
+        pace = runner.Pace(max_files=1)
+        stream.start(Sources(spark, location), store, pace=pace).awaitTermination()
+        assert rows_of(store[stream.table].read(), "line_id") == [(1,), (2,), (3,)]
+
+
+def test_the_monitor_follows_plain_log_files_across_a_restart(spark, tmp_path):
+    (tmp_path / "logs/db1").mkdir(parents=True)
+    for number, times in enumerate([("01:00", "01:30", "03:00"), ("01:00", "03:59", "04:00")]):
+        lines = "".join(f"[2025-04-09 {time}:00] CPU_LOAD=91%\n" for time in times)
+        (tmp_path / f"logs/db1/metrics.{number}.log").write_text(f"no stamp\n{lines}")
+        store = Store(spark, tmp_path / "store")
+        hosts.start_monitor(LogFiles(spark, tmp_path / "logs"), store).awaitTermination()
+    assert rows_of(store[hosts.MONITOR_ALERTS].read(), "host", "ts") == [
+        ("db1", at(f"2025-04-09 {time}")) for time in ("01:00", "03:00", "04:00")
+    ]
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "late_rows"),
+    [
+        ("stream_order_sync", SYNCED_ORDERS, [change(1, 790, "2025-04-10 12:00:00")]),
+        ("stream_expiry_fact", orders.LIVE_EXPIRY, services({790: "2025-02-01"})["appointment"]),
+        ("kpi_capture_status", orders.LIVE_SLOTS, [order(900, payout_date=at("2025-03-28"))]),
+    ],
+)
+def test_a_small_batch_leaves_most_files_alone(many_files, tmp_path, name, table, late_rows):
+    due = [order(key, payout_date=at(f"2025-03-{key % 28 + 1:02}")) for key in range(800)]
+    served = services(dict.fromkeys(range(800), "2025-01-10"))
+    location = write_tables(tmp_path, order_doc=due, **served)
+    store = Store(many_files, tmp_path / "store")
+
+    def files_after_a_run() -> set[str]:
+        STREAMS[name].start(Sources(many_files, location), store).awaitTermination()
+        return set(store[table].read().inputFiles())
+
+    before = files_after_a_run()
+    deliver(location, STREAMS[name].inputs[-1], late_rows)
+    assert (len(before), len(before - files_after_a_run())) == (8, 1)
