@@ -24,13 +24,19 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Cleanup:
-    """What a cleanup deleted: the snapshots from before `cutoff`."""
+    """What a cleanup took out of the history: the snapshots from before `cutoff`."""
 
     cutoff: date
     deleted_rows: int
-    # Older files of the table that earlier runs wrote and that can now be removed.
+    # Superseded files that earlier runs wrote. They may still hold expired snapshots.
     unused_folders: list[str]
 
+    def __str__(self) -> str:
+        rows = f"{self.deleted_rows} snapshots from before {self.cutoff}"
+        if not self.unused_folders:
+            return f"{rows} removed from storage"
+        return f"{rows} unpublished, still on storage in: {' '.join(self.unused_folders)}"
+
 
 @dataclass(frozen=True)
 class Backfill:
@@ -73,7 +79,11 @@ def snapshot_kpis(dashboard: DataFrame, store: Store, rules: Rules) -> str:
 
 
 def cleanup_history(store: Store, rules: Rules) -> Cleanup:
-    """Delete the snapshots from before the retention period of `rules.history_months`."""
+    """Delete the snapshots from before the retention period of `rules.history_months`.
+
+    Readers stop seeing them at once. Their files go only if this run wrote them; the result
+    names those of earlier runs, which are left to the storage's retention job.
+    """
     table = store[KPI_HISTORY]
     cutoff = rules.months_back(rules.history_months)
     history, expired = table.read(), F.col("snapshot_date") < cutoff
@@ -82,7 +92,8 @@ def cleanup_history(store: Store, rules: Rules) -> Cleanup:
         table.replace(history.where(~expired))
         table.vacuum(keep_versions=1)
     cleanup = Cleanup(cutoff, deleted, table.unused_folders(keep_versions=1))
-    logger.info("KPI history: %s", cleanup)
+    level = logging.WARNING if cleanup.unused_folders else logging.INFO
+    logger.log(level, "KPI history: %s", cleanup)
     return cleanup
 
 

@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom import DEFAULT_RULES, Warehouse
+from orderloom import DEFAULT_RULES, Store, Warehouse
 from orderloom.errors import DataQualityError
 from orderloom.operators.history import kpi_drift
 from orderloom.plans import history
@@ -40,6 +40,16 @@ def test_cleanup_keeps_the_cutoff_day_and_frees_the_storage(spark, store):
     assert rows_of(on_storage, "e1") == [(2,)]
 
 
+def test_a_later_run_unpublishes_old_rows_and_says_where_they_still_lie(spark, store):
+    history.create_history(store, _snapshots(spark, {"2023-01-15": 1, "2025-01-16": 2}))
+    cleanup = history.cleanup_history(Store(spark, store.location), DEFAULT_RULES)
+    assert rows_of(store[KPI_HISTORY].read(), "e1") == [(2,)]
+    (folder,) = cleanup.unused_folders
+    assert str(cleanup).endswith(f"unpublished, still on storage in: {folder}")
+    assert rows_of(spark.read.parquet(folder), "e1") == [(1,), (2,)]
+    assert not any(folder[-32:] in file for file in store[KPI_HISTORY].read().inputFiles())
+
+
 def test_backfill_refuses_stored_dates_and_reports_each(spark, store, caplog):
     history.create_history(store, _snapshots(spark, {"2024-01-02": 1}))
     imported = _snapshots(spark, {"2024-01-01": None, "2024-01-02": 99})
