@@ -38,6 +38,8 @@ def _order_marks(order_doc: DataFrame, counterparty: DataFrame, rules: Rules) ->
     billable = F.col("billable")
     return orders.select(
         *SLOT,
+        "scan_date",
+        "capture_date",
         flag(is_finished() & billable).alias("fertig"),
         flag((F.col("deleted") == 1) & is_original()).alias("returned"),
         flag(is_live() & F.col("import_type").isin(*rules.scanned_import_types)).alias("gescans"),
@@ -80,9 +82,9 @@ def batch_capture_ledger(
 
 
 def slot_totals(
-    batches: DataFrame, order_doc: DataFrame, counterparty: DataFrame, rules: Rules
+    batches: DataFrame, order_doc: DataFrame, counterparty: DataFrame, rules: Rules, *more: Column
 ) -> DataFrame:
-    """Batch and order totals per slot, in one shuffle. Either input may be a stream."""
+    """Batch and order totals, and any `more`, per slot in one shuffle. Inputs may be streams."""
     announced = _with_usable_due_date(batches).select(*SLOT, "count_orders", "intake_date")
     return (
         stack([announced, _order_marks(order_doc, counterparty, rules)])
@@ -93,10 +95,17 @@ def slot_totals(
             F.min("intake_date").alias("first_intake"),
             F.max("intake_date").alias("last_intake"),
             *(total(name).alias(name) for name in ORDER_COUNTS),
+            *more,
         )
     )
 
 
+def manual_slots(slots: DataFrame, providers: DataFrame) -> DataFrame:
+    """The `slot_totals` whose batches have to be scanned and captured by hand."""
+    known = slots.where(F.col("batches") > 0).join(_classes(providers), "provider_id")
+    return known.where(_is_manual_work())
+
+
 def slot_ledger(slots: DataFrame, providers: DataFrame) -> DataFrame:
     """The rows of `batch_capture_ledger` added up per slot, with the resulting balances.
 

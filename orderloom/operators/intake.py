@@ -29,6 +29,8 @@ NEEDS_SORTING = "Manuell sorting"
 # Working days that E2 adds up, and that the intake KPIs are reported for.
 E2_DAYS = 3
 REPORTED_DAYS = 30
+# Months for which each batch is listed with its reason.
+BASIS_MONTHS = 3
 
 
 def orders_in_slots(order_doc: DataFrame) -> DataFrame:
@@ -61,7 +63,11 @@ def kpi_order_sorting(batches: DataFrame, providers: DataFrame, electronic: Data
 
 
 def kpi_order_sorting_basis(
-    batches: DataFrame, providers: DataFrame, valid: DataFrame, rules: Rules, months: int = 3
+    batches: DataFrame,
+    providers: DataFrame,
+    valid: DataFrame,
+    rules: Rules,
+    months: int = BASIS_MONTHS,
 ) -> DataFrame:
     """Each recent batch with the number of its orders to sort by hand, and the reason.
 
@@ -127,9 +133,14 @@ def kpi_order_intake(
     )
 
 
+def latest_days(rules: Rules) -> int:
+    """How many working days the newest E1 and E2 depend on."""
+    return max(E2_DAYS, rules.e1_lag + 1)
+
+
 def latest_intake(sorting: DataFrame, rules: Rules) -> DataFrame:
     """The newest row of `kpi_order_intake`, computed from only the days that it depends on."""
-    days = rules.calendar.days_before(rules.as_of, max(E2_DAYS, rules.e1_lag + 1))
+    days = rules.calendar.days_before(rules.as_of, latest_days(rules))
     day = F.col("intake_date")
     return sorting.where(day.isin(*days)).agg(
         total("sorting", day == days[-1 - rules.e1_lag]).alias("e1_last_working_day"),

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.basics import flag, ratio, total, zero_filled
+from orderloom.functions.basics import ratio, total, zero_filled
 from orderloom.functions.dates import clean_date, day_of, is_plausible, moment, seconds_between
-from orderloom.operators.facts import has_provider, is_electronic, is_live
+from orderloom.operators.backlog import manual_slots, slot_totals
+from orderloom.operators.facts import has_provider, is_live
 from orderloom.operators.shaping import stack
 from orderloom.rules import Rules
 from orderloom.sources.literals import days_from
@@ -67,37 +68,53 @@ def working_day_throughput(days: DataFrame, order_doc: DataFrame, rules: Rules)
 
 
 def capacity_outlook(
-    status: DataFrame,
+    batches: DataFrame,
+    providers: DataFrame,
     order_doc: DataFrame,
+    counterparty: DataFrame,
     rules: Rules,
     observed_days: int = 20,
     volume_factor: float = 1.0,
 ) -> DataFrame:
     """Whether each stage, at its recent pace, clears the backlog by each coming due date.
 
-    The pace is the paper orders finished per working day over the last `observed_days`. Work is
-    done earliest due date first, starting today. `shortfall` is what is then left on the due
-    date if the backlog were `volume_factor` times as large.
+    Backlog and pace count the same orders: those of the slots that need manual work, with the
+    ledger's meaning of scanned and finished. A slot's backlog is what was announced and is neither
+    returned nor done, and never below 0. The pace is what got done per working day over the last
+    `observed_days`. Work goes earliest due date first, starting today. `shortfall` is what is then
+    left on the due date if the backlog were `volume_factor` times as large.
     """
     days = rules.calendar.days_before(rules.as_of, observed_days)
-    on_paper = _live_orders(order_doc).where(flag(is_electronic(rules)) == 0)
+    done = {"scan": "gescans", "capture": "fertig"}
 
-    def queue(stage: str, backlog: str) -> Column:
+    def done_lately(stage: str) -> Column:
         end = F.col(QUEUES[stage])
-        finished = on_paper.where((end >= moment(days[0])) & (end < moment(rules.as_of)))
+        is_recent = (end >= moment(days[0])) & (end < moment(rules.as_of))
+        return total(done[stage], is_recent).alias(f"{stage}_lately")
+
+    def queue(stage: str) -> Column:
+        left = F.col("announced") - F.col("returned") - F.col(done[stage])
         return F.struct(
             F.lit(stage).alias("stage"),
-            F.greatest(backlog, F.lit(0)).alias("open_orders"),
-            finished.agg(F.count("*") / len(days)).scalar().alias("orders_per_day"),
+            F.sum(F.greatest(left, F.lit(0))).alias("open_orders"),
+            F.sum(f"{stage}_lately").alias("lately"),
         )
 
-    queues = F.array(queue("scan", "pending_scan"), queue("capture", "rest"))
-    coming = status.where(F.col("invoice_print_date") >= rules.as_of).withColumn("queues", queues)
+    slots = slot_totals(batches, order_doc, counterparty, rules, *map(done_lately, done))
+    # One row per stage and due date is left for the windows.
+    coming = (
+        manual_slots(slots, providers)
+        .groupBy("invoice_print_date")
+        .agg(F.array(*map(queue, done)).alias("queues"))
+        .select("invoice_print_date", F.inline("queues"))
+        .withColumn("orders_per_day", F.sum("lately").over(Window.partitionBy("stage")) / len(days))
+        .where(F.col("invoice_print_date") >= rules.as_of)
+    )
     days_left = rules.calendar.between(f"date_sub(DATE'{rules.as_of}', 1)", "invoice_print_date")
     so_far = Window.partitionBy("stage").orderBy("invoice_print_date")
     capacity = F.col("orders_per_day") * F.col("working_days_left")
     return (
-        coming.select("invoice_print_date", F.inline("queues"))
+        coming.drop("lately")
         .withColumn("working_days_left", days_left)
         .withColumn("orders_due", F.sum("open_orders").over(so_far))
         .withColumn(

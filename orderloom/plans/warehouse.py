@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
-from datetime import date
-from functools import cached_property
+import operator
+from datetime import date, timedelta
+from functools import cached_property, reduce
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.calendar import register_calendar_functions
-from orderloom.functions.dates import moment
-from orderloom.operators import backlog, controlling, dashboard, dimensions, expiry, facts, intake
+from orderloom.functions.dates import day_of, moment
+from orderloom.operators import (
+    backlog,
+    controlling,
+    dashboard,
+    dimensions,
+    expiry,
+    facts,
+    intake,
+    reports,
+)
 from orderloom.rules import DEFAULT_RULES, Rules
 from orderloom.sources.readers import Sources
 
@@ -35,6 +46,9 @@ PUBLISHED = (
     "kpi_dashboard",
 )
 
+# Offered along with them, for reports; no KPI depends on these.
+FOR_REPORTS = ("dim_service_type", "provider_scorecard")
+
 # BI reports bind to an object as `vw_<name>`; for these, the name has a longer form.
 _REPORT_NAMES = {
     "kpi_order_intake": "kpi_order_intake_kpis",
@@ -50,9 +64,26 @@ def sql_names(name: str) -> tuple[str, str]:
     return name, f"vw_{_REPORT_NAMES.get(name, name)}"
 
 
+def _is_due_with(batches: DataFrame) -> Column:
+    """Whether an order is due on a day on which one of the batches is, however long ago.
+
+    Cleaned dates span a few decades, which bounds the list. One range per quarter reaches the
+    scan, so a stray old due date adds a few days to it and not all the years since.
+    """
+    due_dates = batches.select("invoice_print_date").dropna().distinct()
+    days = sorted(day for (day,) in due_dates.collect())
+    quarters = (list(run) for _, run in groupby(days, lambda day: (day.year, (day.month - 1) // 3)))
+    payout = F.col("payout_date")
+    spans = (
+        (payout >= moment(run[0])) & (payout < moment(run[-1] + timedelta(1))) for run in quarters
+    )
+    return reduce(operator.or_, spans, F.lit(False)) & day_of("payout_date").isin(days)
+
+
 class Warehouse:
-    """Dimensions, facts and KPIs for one reporting day. Nothing runs until a frame is used.
+    """Dimensions, facts and KPIs for one reporting day.
 
+    The frames are lazy, except that those on recent intake first look up its due dates.
     With `stored_expiry`, everything that needs the expiry fact reads that copy, and the service
     events, by far the largest table, are not touched.
     """
@@ -73,14 +104,14 @@ class Warehouse:
         """Make the objects and the calendar functions available to `spark.sql`."""
         register_calendar_functions(self.sources.spark, self.rules.calendar)
         optional = ["dim_customer"] if "customer" in self.sources.given else []
-        for name in (*optional, "dim_service_type", "fact_expiry_calculation", *PUBLISHED):
+        for name in (*optional, "fact_expiry_calculation", *PUBLISHED, *FOR_REPORTS):
             for view in sql_names(name):
                 getattr(self, name).createOrReplaceTempView(view)
 
     def write_layers(self, location: str) -> None:
-        """Write each `PUBLISHED` object to `<location>/<name>`, building on those before it."""
+        """Write each object on offer to `<location>/<name>`, building on those before it."""
         staged = Warehouse(self.sources, self.rules, self._stored_expiry)
-        for name in PUBLISHED:
+        for name in (*PUBLISHED, *FOR_REPORTS):
             rows, folder = getattr(staged, name), f"{location}/{name}"
             rows.write.parquet(folder)
             setattr(staged, name, self.sources.spark.read.schema(rows.schema).parquet(folder))
@@ -152,23 +183,17 @@ class Warehouse:
 
     @cached_property
     def kpi_order_sorting(self) -> DataFrame:
-        return self._sorting_of(self.fact_order_intake)
-
-    @cached_property
-    def recent_sorting(self) -> DataFrame:
-        """The days of `kpi_order_sorting` that the intake KPIs look back on."""
-        first_day = self.rules.calendar.days_before(self.rules.as_of, intake.REPORTED_DAYS)[0]
-        return self._sorting_of(self._batches_since("intake_date", first_day))
+        return self._sorting_of(self.fact_order_intake, self.sources["order_doc"])
 
     @cached_property
     def kpi_order_sorting_basis(self) -> DataFrame:
-        return intake.kpi_order_sorting_basis(
-            self.fact_order_intake, self.dim_provider, self.valid_orders, self.rules
-        )
+        batches = self._batches_since("intake_date", self.rules.months_back(intake.BASIS_MONTHS))
+        orders = self.valid_orders.where(_is_due_with(batches))
+        return intake.kpi_order_sorting_basis(batches, self.dim_provider, orders, self.rules)
 
     @cached_property
     def kpi_order_intake(self) -> DataFrame:
-        return intake.kpi_order_intake(self.recent_sorting, self.rules)
+        return intake.kpi_order_intake(self._recent_sorting(intake.REPORTED_DAYS), self.rules)
 
     @cached_property
     def batch_capture_ledger(self) -> DataFrame:
@@ -221,20 +246,38 @@ class Warehouse:
     @cached_property
     def kpi_dashboard(self) -> DataFrame:
         return dashboard.kpi_dashboard(
-            self.recent_sorting,
+            self._recent_sorting(intake.latest_days(self.rules)),
             self.coming_status,
             expiry.kpi_expiry(self.unexpired_orders, self.rules),
             self.kpi_controlling,
             self.rules,
         )
 
+    @cached_property
+    def provider_scorecard(self) -> DataFrame:
+        return reports.provider_scorecard(
+            self.dim_provider,
+            self.fact_order_intake,
+            self.coming_ledger,
+            self.valid_orders,
+            self.unexpired_orders,
+            facts.provider_invoices(self.sources["invoice"]),
+            self.rules,
+        )
+
     def _batches_since(self, column: str, day: date) -> DataFrame:
         """Part of `fact_order_intake`. Parquet can skip on the raw date, not on the cleaned one."""
         recent = self.sources["order_intake"].where(F.col(column) >= moment(day))
         return facts.fact_order_intake(recent, self.rules)
 
-    def _sorting_of(self, batches: DataFrame) -> DataFrame:
-        electronic = intake.electronic_slots(self.sources["order_doc"], self.rules)
+    def _recent_sorting(self, working_days: int) -> DataFrame:
+        """The rows of `kpi_order_sorting` from so many working days back."""
+        first_day = self.rules.calendar.days_before(self.rules.as_of, working_days)[0]
+        batches = self._batches_since("intake_date", first_day)
+        return self._sorting_of(batches, self.sources["order_doc"].where(_is_due_with(batches)))
+
+    def _sorting_of(self, batches: DataFrame, orders: DataFrame) -> DataFrame:
+        electronic = intake.electronic_slots(orders, self.rules)
         return intake.kpi_order_sorting(batches, self.dim_provider, electronic)
 
     def _ledger_of(self, batches: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from orderloom.operators import (
     blind_spots,
     controlling,
     expiry,
-    facts,
     lineage,
     process,
     reports,
@@ -52,16 +51,7 @@ def provider_scorecard(
     spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """One row per provider with intake, backlog, valid orders, expiry risk and invoiced gross."""
-    warehouse = Warehouse.over(spark, location, rules)
-    return reports.provider_scorecard(
-        warehouse.dim_provider,
-        warehouse.fact_order_intake,
-        warehouse.coming_ledger,
-        warehouse.valid_orders,
-        warehouse.unexpired_orders,
-        facts.provider_invoices(warehouse.sources["invoice"]),
-        rules,
-    )
+    return Warehouse.over(spark, location, rules).provider_scorecard
 
 
 def status_distribution(
@@ -188,8 +178,9 @@ def working_day_throughput(
 def capacity_outlook(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Whether scanning and capture will meet each coming due date at their recent pace."""
     warehouse = Warehouse.over(spark, location, rules)
-    orders = warehouse.sources["order_doc"]
-    return process.capacity_outlook(warehouse.coming_status, orders, rules)
+    batches, providers = warehouse.fact_order_intake, warehouse.dim_provider
+    orders, payers = warehouse.sources["order_doc"], warehouse.sources["counterparty"]
+    return process.capacity_outlook(batches, providers, orders, payers, rules)
 
 
 def unmatched_orders(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -85,10 +85,42 @@ def test_live_status_with_other_thresholds_and_e1_of_the_last_working_day(spark,
     assert rows_of(status, "e1", "s3_status", "s3_color") == [(9, "Warnung", "#ffc107")]
 
 
+def _outlook(spark, location: str, **options):
+    warehouse = Warehouse.over(spark, location)
+    tables = (warehouse.sources[name] for name in ("order_doc", "counterparty"))
+    return capacity_outlook(
+        warehouse.fact_order_intake, warehouse.dim_provider, *tables, DEFAULT_RULES, **options
+    )
+
+
+def test_pace_and_backlog_count_the_same_orders(spark, tmp_path):
+    worked = dict.fromkeys(("scan_date", "capture_date"), at("2025-04-15 10:00"))
+    coming, past = at("2025-04-17"), at("2025-04-15")
+    location = write_tables(
+        tmp_path,
+        provider=[*MANUAL_PROVIDER, {"provider_id": 2, "service_type_id": 10}],
+        order_intake=[
+            _batch(1, "04-14", "04-17", 12),
+            _batch(2, "04-14", "04-15", 1),
+            _batch(3, "04-14", "04-17", 50) | {"provider_id": 2},
+        ],
+        order_doc=[
+            order(1, payout_date=coming, **worked),
+            order(2, payout_date=coming, in_progress=1, **worked),
+            order(3, payout_date=past, **worked),
+            order(4, payout_date=coming, provider_id=2, **worked),
+            order(5, payout_date=at("2025-04-30"), **worked),
+        ],
+    )
+    outlook = _outlook(spark, location, observed_days=1)
+    assert rows_of(outlook, "stage", "open_orders", "orders_per_day", "shortfall") == [
+        ("capture", 11, 2, 7),
+        ("scan", 10, 3, 4),
+    ]
+
+
 def test_shortfall_under_a_doubled_backlog(spark, backlog):
-    warehouse = Warehouse.over(spark, backlog)
-    status, orders = warehouse.kpi_capture_status, warehouse.sources["order_doc"]
-    outlook = capacity_outlook(status, orders, DEFAULT_RULES, observed_days=1, volume_factor=2)
+    outlook = _outlook(spark, backlog, observed_days=1, volume_factor=2)
     capture = rows_of(outlook.where("stage = 'capture'"), "invoice_print_date", "shortfall")
     assert [shortfall for _, shortfall in capture] == [3, 0, 8, 17, 9]
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderloom import Warehouse
 from orderloom.operators.skew import lookup, salted_lookup, with_rank
 from orderloom.plans.warehouse import PUBLISHED
-from tests.builders import rows_of
+from tests.builders import at, order, rows_of, write_tables
 
 ROWS = 60_000
 
@@ -85,6 +85,39 @@ def test_intake_kpis_skip_old_batches_at_the_scan(warehouse):
     assert "GreaterThanOrEqual(intake_date,2025-03-05T00:00)" in batches
 
 
+@pytest.mark.parametrize(
+    ("name", "first_intake"),
+    [
+        ("kpi_order_sorting_basis", "2025-01-16"),
+        ("kpi_order_intake", "2025-03-05"),
+        ("kpi_dashboard", "2025-04-11"),
+    ],
+)
+def test_recent_intake_reads_only_the_orders_of_its_due_dates(spark, tmp_path, name, first_intake):
+    def batch(key: int, received: str, due: str) -> dict:
+        dates = {"intake_date": at(received), "invoice_print_date": at(due)}
+        return {"order_intakeid": key, "provider_id": 1, "count_orders": 10**key, **dates}
+
+    location = write_tables(
+        tmp_path,
+        provider=[{"provider_id": 1}],
+        order_intake=[
+            batch(0, "2025-04-15", "2025-04-22"),
+            batch(1, "2025-04-15", "2019-05-06"),
+            batch(2, "2023-01-02", "2023-01-09"),
+        ],
+        order_doc=[order(1, import_type=2, payout_date=at("2019-05-06"))],
+    )
+    result = getattr(Warehouse.over(spark, location), name)
+    plan = _plan(result)
+    assert f"GreaterThanOrEqual(intake_date,{first_intake}T00:00)" in plan
+    assert "(payout_date,2019-05-06T00:00),LessThan(payout_date,2019-05-07T00:00)" in plan
+    assert "2023-01" not in plan
+    # The batch that was due years ago still finds its electronic order, so one order is left.
+    (measure,) = {"count_zu_sorting", "sorting", "e2_letzte_3_working_days"} & {*result.columns}
+    assert result.agg(F.sum(measure)).first()[0] == 1
+
+
 def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(skewed):
     counts = skewed.groupBy("key").count().where("count > 0")
     assert _largest_task_share(skewed.join(counts, "key")) > 1 / 3
