@@ -35,7 +35,7 @@ from orderloom.plans.store import Store
 from orderloom.plans.warehouse import Warehouse
 from orderloom.rules import Rules
 from orderloom.session import build_session
-from orderloom.sources.adapters import read_document_tree, read_log_files
+from orderloom.sources.adapters import LogFiles, read_document_tree, read_log_files
 from orderloom.sources.readers import FORMATS, Sources
 from orderloom.streaming import hosts, orders
 from orderloom.streaming.runner import Pace
@@ -68,6 +68,8 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "months": {"type": int, "dest": "history_months", "help": "months of KPI history to keep"},
     "database": {"help": "also publish to this catalog database, for other applications"},
     "incremental": {"action": "store_true", "help": "recompute expiry for affected orders only"},
+    "queue": {"help": "Parquet table of order_id to recompute too, as after a deleted event"},
+    "rename": {"nargs": 2, "action": "append", "metavar": ("OLD", "NEW"), "help": "in targets"},
     "origin": {"default": LEGACY, "help": "the system whose snapshots are imported"},
     "trailing-days": {"type": int, "help": "only orders created in this many last days"},
     "plain-files": {"action": "store_true", "help": "--source is a tree of files, not of tables"},
@@ -118,6 +120,18 @@ class Call:
     def synced_sources(self) -> Sources:
         return deployment.current_sources(self.sources, self.store)
 
+    @property
+    def refresh_mode(self) -> tuple[bool, DataFrame | None]:
+        """Whether expiry is refreshed incrementally, and the orders to queue in any case."""
+        queue = self.options.queue
+        return self.options.incremental, self.spark.read.parquet(queue) if queue else None
+
+    @property
+    def doc_file(self) -> DataFrame:
+        if self.options.plain_files:
+            return read_document_tree(self.spark, self.options.source)
+        return self.sources["doc_file"]
+
     def rules_for(self, function: Callable[..., object]) -> dict[str, Rules]:
         """The `rules` keyword argument, for a function that depends on the reporting day."""
         return {"rules": self.rules} if "rules" in signature(function).parameters else {}
@@ -156,7 +170,9 @@ def load(call: Call) -> None:
 @command("warehouse", "source format")
 def partition_events(call: Call) -> None:
     """Lay out the service events by year and order line."""
-    loading.partition_appointments(call.sources["appointment"], call.store)
+    sources, loaded = call.sources, call.store["appointment"]
+    events = loaded.read() if sources.location == call.store.location else sources["appointment"]
+    loading.partition_appointments(events, call.store)
     call.deliver(loading.partition_summary(call.store))
 
 
@@ -166,22 +182,24 @@ def deploy(call: Call) -> None:
     deployment.deploy(call.sources, call.store, call.rules, call.options.database)
 
 
-@command("warehouse as-of", "source format retention-days incremental")
+@command("warehouse as-of", "source format retention-days incremental queue")
 def refresh_expiry(call: Call) -> None:
     """Bring the stored expiry fact to the reporting day."""
-    expiry.update_expiry(call.synced_sources, call.store, call.rules, call.options.incremental)
+    expiry.update_expiry(call.synced_sources, call.store, call.rules, *call.refresh_mode)
 
 
-@command("warehouse as-of", "source format export retention-days incremental")
+@command("warehouse as-of", "source format export retention-days incremental queue")
 def sync_orders(call: Call) -> None:
     """Merge the nightly export into the stored orders and refresh the expiry fact."""
-    sync.daily_sync(call.sources, call.store, call.rules, call.options.incremental)
+    sync.daily_sync(call.sources, call.store, call.rules, *call.refresh_mode)
 
 
-@command("warehouse as-of", "source format export now retention-days months incremental database")
+@command(
+    "warehouse as-of", "source format export now retention-days months incremental queue database"
+)
 def nightly(call: Call) -> None:
     """Sync the orders, store the day's KPI snapshot, trim the history and validate."""
-    report = sync.daily_cycle(call.sources, call.store, call.rules, call.options.incremental)
+    report = sync.daily_cycle(call.sources, call.store, call.rules, *call.refresh_mode)
     call.deliver(report)
     validation.require_passed(report)
     if call.options.database:
@@ -254,13 +272,17 @@ def load_metrics(call: Call) -> None:
 @command("source output", "format plain-files area")
 def audit_links(call: Call) -> None:
     """Check every link of a documentation tree; fails if one is broken."""
-    plain, root = call.options.plain_files, call.options.source
-    doc_file = read_document_tree(call.spark, root) if plain else call.sources["doc_file"]
-    audit = link_audit.audit_links(doc_file, call.options.output, call.options.area)
+    audit = link_audit.audit_links(call.doc_file, call.options.output, call.options.area)
     print(audit.location)
     audit.raise_if_broken()
 
 
+@command("source", "format plain-files rename output")
+def repair_links(call: Call) -> None:
+    """Work out the new text of the pages with dead links; no page is changed where it lies."""
+    call.deliver(link_audit.repair_links(call.doc_file, dict(call.options.rename or [])))
+
+
 @command("model warehouse as-of cutoff", "source format")
 def predict(call: Call) -> None:
     """Train and save an order model, and store its predictions for the newer orders."""
@@ -269,12 +291,14 @@ def predict(call: Call) -> None:
     print(json.dumps({"model": evaluation.model_location, **evaluation.quality}))
 
 
-@command("job source warehouse", "as-of format interval max-bytes")
+@command("job source warehouse", "as-of format plain-files interval max-bytes")
 def stream(call: Call) -> None:
     """Run a streaming job on the files that are there or, with --interval, until it is stopped."""
     start = STREAMS[call.options.job]
     pace = Pace(call.options.interval, max_bytes=call.options.max_bytes)
-    start(call.sources, call.store, pace=pace, **call.rules_for(start)).awaitTermination()
+    plain, root = call.options.plain_files, call.options.source
+    sources = LogFiles(call.spark, root) if plain else call.sources
+    start(sources, call.store, pace=pace, **call.rules_for(start)).awaitTermination()
 
 
 @command("name source", "as-of now output")

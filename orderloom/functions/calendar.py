@@ -166,13 +166,19 @@ def weekday_name(day: Column) -> Column:
     return F.get(F.lit(list(WEEKDAY_NAMES)), F.weekday(day))
 
 
-def register_calendar_functions(spark: SparkSession, calendar: BusinessCalendar) -> None:
-    """Make `fn_easter_sunday(year)` and `fn_working_days_between(from, to)` callable from SQL."""
+def register_calendar_functions(
+    spark: SparkSession, calendar: BusinessCalendar, database: str | None = None
+) -> None:
+    """Make `fn_easter_sunday(year)` and `fn_working_days_between(from, to)` callable from SQL.
+
+    They belong to this session or, for all clients of the catalog, to a quoted `database`.
+    """
+    function = f"FUNCTION {database}." if database else "TEMPORARY FUNCTION "
     spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION fn_easter_sunday(jahr INT) RETURNS DATE "
+        f"CREATE OR REPLACE {function}fn_easter_sunday(jahr INT) RETURNS DATE "
         f"RETURN {_easter_sunday_sql('jahr')}"
     )
     spark.sql(
-        "CREATE OR REPLACE TEMPORARY FUNCTION fn_working_days_between(since DATE, through DATE) "
+        f"CREATE OR REPLACE {function}fn_working_days_between(since DATE, through DATE) "
         f"RETURNS INT RETURN {calendar.between_sql('since', 'through')}"
     )

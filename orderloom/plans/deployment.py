@@ -8,14 +8,19 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.quality import row_counts
+from orderloom.functions.calendar import register_calendar_functions
+from orderloom.operators.changes import merge_changes, unsynced_orders
+from orderloom.operators.dashboard import dashboard_status
+from orderloom.operators.history import history_trends
+from orderloom.operators.quality import require_unique_orders, row_counts
 from orderloom.plans.expiry import refresh_expiry
 from orderloom.plans.history import create_history
 from orderloom.plans.loading import loaded_sources
 from orderloom.plans.store import FACT_EXPIRY, KPI_HISTORY, SYNCED_ORDERS, Store
-from orderloom.plans.warehouse import PUBLISHED, Warehouse, sql_names
+from orderloom.plans.warehouse import FOR_REPORTS, PUBLISHED, Warehouse, sql_names
 from orderloom.rules import Rules
 from orderloom.sources.readers import Sources
+from orderloom.sources.tables import clustered
 
 
 def current_sources(sources: Sources, store: Store) -> Sources:
@@ -29,9 +34,17 @@ def deploy(sources: Sources, store: Store, rules: Rules, database: str | None =
 
     The layers become views of this session. With a `database`, they are also published in the
     catalog, where other applications find them. Deploying again replaces the objects and keeps
-    the history. The first error stops the deployment.
+    the history. Orders are then those of the new `sources`, with the changes synced so far applied
+    where these are newer. The first error stops the deployment.
     """
     run = store.start_run("deploy", rules.as_of)
+    synced = store[SYNCED_ORDERS]
+    if synced.exists():
+        with run.stage("rebuild_orders") as counts:
+            applied = synced.read().where(F.isnotnull("change_id"))
+            merged = merge_changes(unsynced_orders(sources["order_doc"]), applied)
+            orders = clustered(merged, ["order_id"])
+            counts["rows"] = synced.replace(orders, check=require_unique_orders)
     with run.stage("store_expiry") as counts:
         counts["rows"] = refresh_expiry(current_sources(sources, store), store, rules).rows
     with run.stage("create_history"):
@@ -64,11 +77,23 @@ def sources_of(store: Store) -> Sources:
     return Sources(store.spark, recorded["source_location"], recorded["source_format"])
 
 
+def _history_views(store: Store) -> dict[str, DataFrame]:
+    if not store[KPI_HISTORY].exists():
+        return {}
+    history = store[KPI_HISTORY].read()
+    return {
+        KPI_HISTORY: history,
+        "dashboard_status": dashboard_status(history),
+        "history_trends": history_trends(history),
+    }
+
+
 def publish_in_session(warehouse: Warehouse, store: Store) -> None:
-    """Register the warehouse's objects and the KPI history by name for `spark.sql`."""
+    """Register the warehouse's objects and the views of its history by name for `spark.sql`."""
     warehouse.register()
-    if store[KPI_HISTORY].exists():
-        store[KPI_HISTORY].read().createOrReplaceTempView(KPI_HISTORY)
+    for name, rows in _history_views(store).items():
+        for view in sql_names(name):
+            rows.createOrReplaceTempView(view)
 
 
 def publish_in_catalog(warehouse: Warehouse, store: Store, database: str) -> None:
@@ -79,10 +104,14 @@ def publish_in_catalog(warehouse: Warehouse, store: Store, database: str) -> Non
     """
     spark, release = store.spark, f"{store.location}/releases/{uuid4().hex}"
     warehouse.write_layers(release)
-    store[KPI_HISTORY].read().write.parquet(f"{release}/{KPI_HISTORY}")
-    views = {view: name for name in PUBLISHED for view in sql_names(name)}
+    history_views = _history_views(store)
+    for name, rows in history_views.items():
+        rows.write.parquet(f"{release}/{name}")
+    names = (*PUBLISHED, *FOR_REPORTS, *history_views)
+    views = {view: name for name in names for view in sql_names(name)}
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for view, name in {**views, KPI_HISTORY: KPI_HISTORY}.items():
+    register_calendar_functions(spark, warehouse.rules.calendar, _quoted(database))
+    for view, name in views.items():
         rows = _quoted(f"{release}/{name}")
         spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{view} AS TABLE parquet.{rows}")
 

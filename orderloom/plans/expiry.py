@@ -6,23 +6,27 @@ import logging
 import time
 from dataclasses import asdict, dataclass
 from datetime import date
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import moment
 from orderloom.operators import expiry
 from orderloom.operators.quality import require_unique_orders
 from orderloom.operators.shaping import stack
-from orderloom.plans.store import FACT_EXPIRY, Store, concurrently
+from orderloom.plans.store import FACT_EXPIRY, SYNCED_ORDERS, Store, concurrently
 from orderloom.plans.warehouse import Warehouse
 from orderloom.rules import Rules
 from orderloom.sources.readers import Sources
 from orderloom.sources.scratch import Scratch
+from orderloom.sources.tables import Check
 
 logger = logging.getLogger(__name__)
 
 EXPIRY_QUEUE = "expiry_queue"
+# The import errors and retail payers that the stored fact has taken into account.
+EXCLUSIONS = "expiry_exclusions"
 
 # Line ids up to this many are broadcast to filter the events: 40 MB of ids.
 MAX_BROADCAST_LINES = 5_000_000
@@ -52,31 +56,53 @@ class IncrementalRefresh:
     removed: int
 
 
-def _provenance(sources: Sources, rules: Rules) -> dict[str, object]:
+def _provenance(sources: Sources, store: Store, rules: Rules) -> dict[str, object]:
     return {
+        "refresh_id": uuid4().hex,
         "as_of": rules.as_of.isoformat(),
+        "latest_date": rules.latest_date.isoformat(),
         "retention_days": rules.retention_days,
         "source_location": sources.location,
         "source_format": sources.format,
+        "synced_version": store[SYNCED_ORDERS].version_of(sources["order_doc"]),
     }
 
 
+def _exclusions(sources: Sources, rules: Rules) -> DataFrame:
+    retail = sources["counterparty"].where(F.col("account_class") == rules.retail_account_class)
+    return stack([sources["importfehler"], retail.select("counterparty_id")])
+
+
+def _publish(fact: DataFrame, sources: Sources, store: Store, rules: Rules, check: Check) -> int:
+    provenance = _provenance(sources, store, rules)
+    rows, _ = concurrently(
+        store.spark,
+        lambda: store[FACT_EXPIRY].replace(fact, provenance, check),
+        lambda: store[EXCLUSIONS].replace(_exclusions(sources, rules), provenance),
+    )
+    return rows
+
+
 def refresh_expiry(sources: Sources, store: Store, rules: Rules) -> Refresh:
     """Recompute the whole fact and publish it once its order ids have proved unique."""
     started = time.monotonic()
     fact = Warehouse(sources, rules).fact_expiry
-    rows = store[FACT_EXPIRY].replace(fact, _provenance(sources, rules), require_unique_orders)
+    rows = _publish(fact, sources, store, rules, require_unique_orders)
     refresh = Refresh(rows, time.monotonic() - started)
     logger.info("Expiry fact as of %s: %s", rules.as_of, refresh)
     return refresh
 
 
 def update_expiry(
-    sources: Sources, store: Store, rules: Rules, incremental: bool
+    sources: Sources,
+    store: Store,
+    rules: Rules,
+    incremental: bool,
+    also_queue: DataFrame | None = None,
 ) -> dict[str, int]:
     """Refresh the fact, in full or, if one is stored, incrementally; return the row counts."""
     if incremental and store[FACT_EXPIRY].exists():
-        return asdict(refresh_expiry_incrementally(sources, store, rules))
+        return asdict(refresh_expiry_incrementally(sources, store, rules, also_queue))
     return {"rows": refresh_expiry(sources, store, rules).rows}
 
 
@@ -94,23 +120,48 @@ def serve_expiry(sources: Sources, rules: Rules, store: Store | None = None) ->
 
 
 def refresh_expiry_incrementally(
-    sources: Sources, store: Store, rules: Rules, also_queue: DataFrame | None = None
+    sources: Sources,
+    store: Store,
+    rules: Rules,
+    also_queue: DataFrame | None = None,
+    changed_orders: DataFrame | None = None,
 ) -> IncrementalRefresh:
     """Bring the stored fact to `rules.as_of`, recomputing services for affected orders only.
 
-    An order is queued if its own columns or its eligibility differ from the stored row, or if
-    one of its events was recorded or came due since the stored day. Changes that leave no such
-    trace, like a moved line or a deleted event, need the `order_id` in `also_queue`.
+    An order is queued if its own columns or its eligibility differ from the stored row, or if one
+    of its events was recorded or came due since the stored day, or does not say when it was
+    recorded. Changes that leave no such trace, like a moved line or a deleted event, need the
+    `order_id` in `also_queue`.
+
+    `changed_orders` has the `order_id` of every order row that may have changed; the store's
+    synced orders tell that themselves. If it is not known, all orders are compared.
     """
-    table = store[FACT_EXPIRY]
-    stored, recorded = table.snapshot()
+    stored, recorded = store[FACT_EXPIRY].snapshot()
     since = date.fromisoformat(recorded["as_of"])
     with Scratch(store.spark, "expiry") as scratch:
-        orders = scratch.save(Warehouse(sources, rules).open_orders.select(*_ORDER_COLUMNS)).rows
+        urged = [] if also_queue is None else [also_queue]
+        reasons = {
+            True: [_with_new_events(sources, since, rules), *urged],
+            False: _possibly_changed(sources, store, rules, changed_orders),
+        }
+        suspects = scratch.save(
+            stack(
+                rows.select("order_id", F.lit(is_certain).alias("is_certain"))
+                for is_certain, tables in reasons.items()
+                for rows in tables
+            )
+            .groupBy("order_id")
+            .agg(F.bool_or("is_certain").alias("is_certain"))
+        ).rows
+
+        def among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+            return rows.join(ids, "order_id", "left_semi")
+
+        suspected = sources.replacing(order_doc=among(sources["order_doc"], suspects))
+        orders = scratch.save(Warehouse(suspected, rules).open_orders.select(*_ORDER_COLUMNS)).rows
         affected = [
-            _differences(stored, orders, _ORDER_COLUMNS),
-            _with_new_events(sources, since, rules).join(orders, "order_id", "left_semi"),
-            *([] if also_queue is None else [also_queue]),
+            _differences(among(stored, suspects), orders, _ORDER_COLUMNS),
+            among(suspects.where("is_certain"), orders),
         ]
         queued = store[EXPIRY_QUEUE].replace(
             stack(rows.select("order_id") for rows in affected).distinct(),
@@ -120,24 +171,54 @@ def refresh_expiry_incrementally(
         services = _queued_services(sources, queue, rules, scratch)
         recomputed = scratch.save(expiry.fact_expiry(orders, services, rules)).rows
 
-        kept = expiry.with_expiry(stored.join(queue, "order_id", "left_anti"), rules)
-        before = stored.join(queue, "order_id", "left_semi")
-        changes = _differences(before, recomputed, (*_ORDER_COLUMNS, *_SERVICE_COLUMNS)).agg(
+        compared = (*_ORDER_COLUMNS, *_SERVICE_COLUMNS)
+        changes = _differences(among(stored, queue), recomputed, compared).agg(
             F.count_if(F.isnull("old")),
             F.count_if(F.isnotnull("old") & F.isnotnull("new")),
             F.count_if(F.isnull("new")),
         )
-        merged = kept.unionByName(recomputed)
+        # Every row is a day older, so all are written again. Those kept are unique already.
+        kept = expiry.with_expiry(stored.join(queue, "order_id", "left_anti"), rules)
+        merged, check = kept.unionByName(recomputed), lambda _: require_unique_orders(recomputed)
         counts, _ = concurrently(
-            store.spark,
-            changes.first,
-            lambda: table.replace(merged, _provenance(sources, rules), require_unique_orders),
+            store.spark, changes.first, lambda: _publish(merged, sources, store, rules, check)
         )
     refresh = IncrementalRefresh(queued, *counts)
     logger.info("Expiry fact from %s to %s: %s", since, rules.as_of, refresh)
     return refresh
 
 
+def _possibly_changed(
+    sources: Sources, store: Store, rules: Rules, changed_orders: DataFrame | None
+) -> list[DataFrame]:
+    """Tables that hold every order whose columns or eligibility differ from the stored fact."""
+    orders, synced = sources["order_doc"], store[SYNCED_ORDERS]
+    stored, recorded = store[FACT_EXPIRY].snapshot()
+    if changed_orders is None and recorded.get("synced_version") and synced.version_of(orders):
+        changed_orders = synced.touched_since(recorded["synced_version"])
+    # A refresh that stopped half way may have published only one of the two tables.
+    if changed_orders is None or store[EXCLUSIONS].properties != recorded:
+        return [orders, stored]
+    sides = {False: store[EXCLUSIONS].read(), True: _exclusions(sources, rules)}
+    shifted = (
+        stack(rows.withColumn("is_new", F.lit(is_new)) for is_new, rows in sides.items())
+        .groupBy("order_id", "counterparty_id")
+        .agg((F.min("is_new") == F.max("is_new")).alias("differs"))
+        .where("differs")
+    )
+    horizons = date.fromisoformat(recorded["latest_date"]), rules.latest_date
+    became_plausible = _passed("capture_date", *horizons) | _passed("payout_date", *horizons)
+    payers = shifted.where(F.isnull("order_id"))
+    of_other_payers = orders.join(payers, "counterparty_id", "left_semi")
+    return [changed_orders, shifted, of_other_payers, orders.where(became_plausible)]
+
+
+def _passed(column: str, old_limit: date, new_limit: date) -> Column:
+    """Whether a time is on the other side of a limit now that the limit has moved."""
+    earlier, later = sorted((old_limit, new_limit))
+    return (F.col(column) > moment(earlier)) & (F.col(column) <= moment(later))
+
+
 def _differences(old: DataFrame, new: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Orders that only one side has, or whose `columns` differ, as structs `old` and `new`."""
     left, right = (
@@ -148,10 +229,9 @@ def _differences(old: DataFrame, new: DataFrame, columns: tuple[str, ...]) -> Da
 
 
 def _with_new_events(sources: Sources, since: date, rules: Rules) -> DataFrame:
-    """Lines with an event recorded or come due since a day. Older files are skipped unread."""
-    earlier, later = sorted((since, rules.as_of))
-    came_due = (F.col("datum") > moment(earlier)) & (F.col("datum") <= moment(later))
-    events = sources["appointment"].where((F.col("erstellt_am") >= moment(since)) | came_due)
+    """Lines with an event that may have been recorded, or has come due, since a day."""
+    may_be_new = F.isnull("erstellt_am") | (F.col("erstellt_am") >= moment(since))
+    events = sources["appointment"].where(may_be_new | _passed("datum", since, rules.as_of))
     lines = events.select("order_line_id").distinct()
     return sources["order_line"].join(lines, "order_line_id", "left_semi")
 
@@ -159,14 +239,22 @@ def _with_new_events(sources: Sources, since: date, rules: Rules) -> DataFrame:
 def _queued_services(
     sources: Sources, queue: DataFrame, rules: Rules, scratch: Scratch
 ) -> DataFrame:
-    """`last_service` for the queued orders.
+    """`last_service` for the queued orders; other events are dropped before the shuffle.
 
-    If their lines are few, other events are dropped at the scan. Otherwise all events are reduced
-    per line as in a full refresh, which is cheaper than shuffling them for a filter.
+    The lines' range lets the scan skip files that are sorted by line. Within it, events are
+    filtered by line ids, coarsened to runs of ids as far as it takes to bound the broadcast.
     """
-    lines = scratch.save(sources["order_line"].join(queue, "order_id", "left_semi"))
-    events = sources["appointment"]
-    if lines.row_count <= MAX_BROADCAST_LINES:
-        wanted = F.broadcast(lines.rows.select("order_line_id"))
-        events = events.join(wanted, "order_line_id", "left_semi")
+    line = F.col("order_line_id")
+    queued = sources["order_line"].join(queue, "order_id", "left_semi")
+    lines = scratch.save(queued, lowest=F.min(line), highest=F.max(line))
+    lowest, highest = lines.measures["lowest"] or 0, lines.measures["highest"] or 0
+    excess = (highest - lowest) // max(MAX_BROADCAST_LINES, 1)
+    bits = min(excess.bit_length(), 63) if lines.row_count > MAX_BROADCAST_LINES else 0
+    wanted = lines.rows.select(F.shiftright(line, bits).alias("run"))
+    events = (
+        sources["appointment"]
+        .where(line.between(lowest, highest))
+        .withColumn("run", F.shiftright(line, bits))
+        .join(F.broadcast(wanted.distinct() if bits else wanted), "run", "left_semi")
+    )
     return expiry.last_service(lines.rows, events, rules)

@@ -68,8 +68,15 @@ def load_sources(sources: Sources, store: Store) -> DataFrame:
 
 
 def loaded_sources(store: Store) -> Sources:
-    """The tables that `load_sources` has stored, as the sources of all other jobs."""
+    """The tables that `load_sources` has stored, as the sources of all other jobs.
+
+    Events come from their layout by year and line if that was made from the current load. Filters
+    on the service date or the line then skip most of its files.
+    """
     flat = {name: store[name].read() for name in (*COPIED, *DERIVED)}
+    events, by_year = flat["appointment"], store[APPOINTMENTS_BY_YEAR]
+    if by_year.properties.get("loaded_version") == store["appointment"].version_of(events):
+        flat["appointment"] = by_year.read().select(*events.columns)
     return Sources(store.spark, store.location, tables={**flat, **nested_tables(flat)})
 
 
@@ -102,7 +109,8 @@ def partition_appointments(appointment: DataFrame, store: Store) -> int:
             raise DataQualityError(f"{found} of {expected} appointments were written")
 
     layout = Layout(partition_by=("partition_name",), sort_by=("order_line_id",))
-    return store[APPOINTMENTS_BY_YEAR].replace(ranged, check=require_all_rows, layout=layout)
+    origin = {"loaded_version": store["appointment"].version_of(appointment)}
+    return store[APPOINTMENTS_BY_YEAR].replace(ranged, origin, require_all_rows, layout)
 
 
 def appointments_of_year(store: Store, year: int) -> DataFrame:

@@ -21,6 +21,7 @@ from orderloom.plans.store import QUARANTINE, SYNCED_ORDERS, Run, Store, concurr
 from orderloom.plans.validation import failed_checks, validate_warehouse
 from orderloom.rules import Rules
 from orderloom.sources.readers import Sources
+from orderloom.sources.tables import clustered, with_keys_of
 
 ACCEPTED_CHANGES = "order_changes"
 DASHBOARD = "kpi_dashboard"
@@ -59,22 +60,35 @@ def load_order_export(export: DataFrame, store: Store) -> ExportLoad:
 def merge_orders(original: DataFrame, accepted: DataFrame, store: Store) -> dict[str, int]:
     """Upsert changes into the synced order table, which starts out as `original`.
 
-    The merge is published only if ids are unique and no order was lost or invented.
+    The merge is published only if ids are unique and no order was lost or invented. All ids are
+    checked the first time. After that only the changed ones are, and totals come from file footers.
     """
-    table = store[SYNCED_ORDERS]
-    before = table.read() if table.exists() else changes.unsynced_orders(original)
+    table, key = store[SYNCED_ORDERS], ["order_id"]
+    is_first = not table.exists()
+    before = changes.unsynced_orders(original) if is_first else table.read()
+    changed_ids = accepted.select(*key).distinct()
+
+    def affected(orders: DataFrame) -> DataFrame:
+        return orders if is_first else with_keys_of(orders, changed_ids, key)
+
+    stored = affected(before)
     counts: dict[str, int] = {}
 
     def require_balance(after: DataFrame) -> None:
-        counts.update(_merge_balance(before, accepted, after).first().asDict())
+        balance = _merge_balance(stored, changed_ids, affected(after))
+        counts["rows_before"], counts["rows_after"], found = concurrently(
+            store.spark, before.count, after.count, balance.first
+        )
+        counts.update(found.asDict())
         expected = counts["rows_before"] + counts["inserts"]
         if counts["repeated_ids"] or counts["rows_after"] != expected:
             raise DataQualityError(f"The merged order table does not add up: {counts}")
 
-    if table.exists():
-        table.upsert(changes.winning_changes(before, accepted), ["order_id"], check=require_balance)
+    if is_first:
+        merged = changes.merge_changes(stored, accepted)
+        table.replace(clustered(merged, key), check=require_balance)
     else:
-        table.replace(changes.merge_changes(before, accepted), check=require_balance)
+        table.upsert(changes.winning_changes(stored, accepted), key, check=require_balance)
     return counts
 
 
@@ -86,36 +100,53 @@ def _merge_balance(before: DataFrame, accepted: DataFrame, after: DataFrame) ->
         .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
     )
     return per_order.agg(
-        F.count_if(F.col("before") > 0).alias("rows_before"),
         F.count_if((F.col("before") == 0) & (F.col("changed") > 0)).alias("inserts"),
-        F.count_if(F.col("after") > 0).alias("rows_after"),
         F.count_if(F.col("after") > 1).alias("repeated_ids"),
     )
 
 
-def daily_sync(sources: Sources, store: Store, rules: Rules, incremental: bool = False) -> None:
+def daily_sync(
+    sources: Sources,
+    store: Store,
+    rules: Rules,
+    incremental: bool = False,
+    also_queue: DataFrame | None = None,
+) -> None:
     """Convert the export, merge it into the stored orders and refresh the expiry fact."""
-    _sync(sources, store, rules, incremental, store.start_run("daily_sync", rules.as_of))
-
-
-def _sync(sources: Sources, store: Store, rules: Rules, incremental: bool, run: Run) -> None:
+    run = store.start_run("daily_sync", rules.as_of)
+    _sync(sources, store, rules, incremental, also_queue, run)
+
+
+def _sync(
+    sources: Sources,
+    store: Store,
+    rules: Rules,
+    incremental: bool,
+    also_queue: DataFrame | None,
+    run: Run,
+) -> None:
     with run.stage("convert_export") as counts:
         counts.update(asdict(load_order_export(sources["order_export"], store)))
     with run.stage("merge_orders") as counts:
         counts.update(merge_orders(sources["order_doc"], store[ACCEPTED_CHANGES].read(), store))
     with run.stage("refresh_expiry") as counts:
-        counts.update(update_expiry(current_sources(sources, store), store, rules, incremental))
+        synced = current_sources(sources, store)
+        counts.update(update_expiry(synced, store, rules, incremental, also_queue))
 
 
 def daily_cycle(
-    sources: Sources, store: Store, rules: Rules, incremental: bool = False
+    sources: Sources,
+    store: Store,
+    rules: Rules,
+    incremental: bool = False,
+    also_queue: DataFrame | None = None,
 ) -> DataFrame:
     """`daily_sync`, then the dashboard, its snapshot, history retention and acceptance checks.
 
     Returns the stored report of the checks.
     """
     run = store.start_run("daily_cycle", rules.as_of)
-    _sync(sources, store, rules, incremental, run)
+    _sync(sources, store, rules, incremental, also_queue, run)
     with run.stage("compute_dashboard") as counts:
         warehouse = open_warehouse(store, rules, sources)
         counts["rows"] = store[DASHBOARD].replace(warehouse.kpi_dashboard)
@@ -123,7 +154,8 @@ def daily_cycle(
     with run.stage("snapshot_kpis") as counts:
         counts[snapshot_kpis(dashboard, store, rules).lower()] = 1
     with run.stage("cleanup_history") as counts:
-        counts["deleted"] = cleanup_history(store, rules).deleted_rows
+        cleanup = cleanup_history(store, rules)
+        counts.update(deleted=cleanup.deleted_rows, folders_left=len(cleanup.unused_folders))
     with run.stage("validate") as counts:
         report = validate_warehouse(store, rules, dashboard)
         counts["failed"] = len(failed_checks(report))

@@ -10,6 +10,7 @@ import pytest
 from orderloom.cli import main
 from orderloom.plans.reporting import ORDER_ROLLUP
 from orderloom.plans.store import FACT_EXPIRY, KPI_HISTORY
+from orderloom.streaming.hosts import SENT_ALERTS
 from orderloom.streaming.orders import LIVE_EXPIRY
 from tests.builders import at, change, day, log_lines, order, rows_of, services, write_tables
 
@@ -105,3 +106,29 @@ def test_failed_checks_give_exit_code_one(store, tmp_path):
     page.write_text("[next](b.md)")
     assert run(f"audit-links --source {tmp_path}/tree --plain-files --output {tmp_path}/out") == 1
     assert list(tmp_path.glob("out/*/findings/finding=broken/*.json"))
+
+
+def test_renamed_links_plain_log_streams_and_a_queue_of_orders(spark, source, store, tmp_path):
+    files = {
+        "tree/docs/how-to/a.md": "[b](old.md)",
+        "tree/docs/how-to/new.md": "",
+        "logs/db1/alerts.log": "[2025-04-09 03:14:35] disk_full\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    repair = f"repair-links --source {tmp_path}/tree --plain-files --rename old new"
+    assert run(f"{repair} --output {tmp_path}/pages") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/pages"), "text") == [("[b](new.md)",)]
+
+    warehouse = f"--warehouse {store.location}"
+    logs = f"--source {tmp_path}/logs --plain-files"
+    assert run(f"stream --job alert-cooldown {logs} {warehouse}") == 0
+    assert rows_of(store[SENT_ALERTS].read(), "alert_key") == [("disk_full",)]
+
+    refresh = f"refresh-expiry {warehouse} --as-of 2025-04-16 --incremental"
+    assert run(f"{refresh} --source {source}") == 0
+    without_events = write_tables(tmp_path / "emptied", order_doc=[order(1), order(2)])
+    spark.range(2, 3).toDF("order_id").write.parquet(f"{tmp_path}/queue")
+    assert run(f"{refresh} --source {without_events} --queue {tmp_path}/queue") == 0
+    assert rows_of(store[FACT_EXPIRY].read(), "order_id") == [(1,)]

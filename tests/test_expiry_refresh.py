@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+from pathlib import Path
+
 import pytest
 
-from orderloom import DEFAULT_RULES, Rules, Sources
+from orderloom import DEFAULT_RULES, Rules, Sources, Warehouse
 from orderloom.errors import DataQualityError
 from orderloom.operators.changes import orders_after_export
 from orderloom.plans import expiry
@@ -16,19 +20,27 @@ from tests.comparison import assert_matches_sql
 LAST_WEEK = Rules(as_of=day("2025-04-09"))
 
 
+@pytest.mark.parametrize("knows_changes", [False, True])
 @pytest.mark.parametrize("broadcast_limit", [expiry.MAX_BROADCAST_LINES, 0])
-def test_incremental_equals_full(spark, odd, store, monkeypatch, broadcast_limit):
+def test_incremental_equals_full(spark, odd, store, monkeypatch, broadcast_limit, knows_changes):
     monkeypatch.setattr(expiry, "MAX_BROADCAST_LINES", broadcast_limit)
     sources = Sources(spark, odd)
     known = sources["appointment"].where("erstellt_am IS NULL OR erstellt_am < '2025-04-09'")
     expiry.refresh_expiry(sources.replacing(appointment=known), store, LAST_WEEK)
     merged = orders_after_export(sources["order_doc"], sources["order_export"])
-    expiry.refresh_expiry_incrementally(sources.replacing(order_doc=merged), store, DEFAULT_RULES)
+    expiry.refresh_expiry_incrementally(
+        sources.replacing(order_doc=merged),
+        store,
+        DEFAULT_RULES,
+        changed_orders=sources["order_export"] if knows_changes else None,
+    )
     assert_matches_sql(store[FACT_EXPIRY].read(), specification("expiry_after_export"), odd)
 
 
 def test_only_affected_orders_are_queued_and_a_repeat_changes_nothing(spark, tmp_path, store):
     served = services({1: "2025-01-10", 2: "2025-01-10", 3: "2025-01-10", 4: "2025-04-12"})
+    for event in served["appointment"]:
+        event["erstellt_am"] = at("2025-01-10")
     location = write_tables(tmp_path, order_doc=[order(key) for key in (1, 2, 3, 4)], **served)
     assert expiry.refresh_expiry(Sources(spark, location), store, LAST_WEEK).rows == 3
 
@@ -55,3 +67,57 @@ def test_a_refresh_with_repeated_orders_leaves_the_stored_fact_alone(spark, tmp_
     served = expiry.serve_expiry(Sources(spark, location), DEFAULT_RULES, store)
     assert rows_of(served, "days_until_expiry", "fact_as_of") == [(91, LAST_WEEK.as_of)]
     assert not any("appointment" in file for file in served.inputFiles())
+
+
+def test_changes_outside_the_order_rows_are_found_too(spark, tmp_path, store):
+    served = services(dict.fromkeys(range(1, 8), "2024-01-10"))
+    events = [event | {"erstellt_am": at("2024-01-10")} for event in served["appointment"]]
+    special = {4: {"counterparty_id": 9}, 5: {"payout_date": at("2026-04-12")}}
+    same = {
+        "order_doc": [order(key, **special.get(key, {})) for key in range(1, 8)],
+        "order_line": served["order_line"],
+    }
+    errors = [{"order_id": 2}]
+    earlier = write_tables(tmp_path / "a", appointment=events, importfehler=errors, **same)
+    expiry.refresh_expiry(Sources(spark, earlier), store, LAST_WEEK)
+
+    # 1 gets an event without a time of entry, 2 loses its import error and 3 gets one, the payer of
+    # 4 turns retail, the due date of 5 becomes plausible, and the event of 7 is deleted.
+    later = write_tables(
+        tmp_path / "b",
+        appointment=[*events[:6], {"order_line_id": 1, "datum": at("2025-03-01")}],
+        importfehler=[{"order_id": 3}],
+        counterparty=[{"counterparty_id": 9, "account_class": "retail"}],
+        **same,
+    )
+    sources, deleted = Sources(spark, later), frame(spark, "importfehler", [{"order_id": 7}])
+    expiry.refresh_expiry_incrementally(sources, store, DEFAULT_RULES, deleted, deleted.limit(0))
+    assert rows_of(store[expiry.EXPIRY_QUEUE].read()) == [(key,) for key in (1, 2, 3, 4, 5, 7)]
+    assert rows_of(store[FACT_EXPIRY].read()) == rows_of(Warehouse(sources).fact_expiry)
+
+
+def _shuffled_bytes(spark, job: Callable[[], object]) -> int:
+    """The bytes that a job's tasks write to shuffles, from the session's event log."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+
+    def logged() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return log.stat().st_size
+
+    start = logged()
+    job()
+    with log.open("rb") as events:
+        events.seek(start)
+        written = re.findall(rb'"Shuffle Bytes Written":(\d+)', events.read(logged() - start))
+    return sum(map(int, written))
+
+
+def test_a_step_of_one_day_shuffles_far_less_than_a_full_refresh(spark, data_dir, store):
+    sources, yesterday = Sources(spark, data_dir / "sf0.1"), Rules(as_of=day("2025-04-15"))
+    tonight = sources["order_export"].where("export_date = '2025-04-16'")
+    full = _shuffled_bytes(spark, lambda: expiry.refresh_expiry(sources, store, yesterday))
+    step = _shuffled_bytes(
+        spark,
+        lambda: expiry.refresh_expiry_incrementally(sources, store, DEFAULT_RULES, None, tonight),
+    )
+    assert step < full / 3

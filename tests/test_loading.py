@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from orderloom import DEFAULT_RULES, Sources, Store, Warehouse
 from orderloom.errors import DataQualityError
-from orderloom.plans import deployment, history, loading, reporting, validation
+from orderloom.plans import deployment, history, loading, reporting, sync, validation
 from orderloom.plans.store import KPI_HISTORY
+from orderloom.queries.inputs import snapshots
 from orderloom.queries.specifications import specification
-from tests.builders import at, day, frame, log_lines, order, rows_of, write_tables
+from tests.builders import at, change, day, frame, log_lines, order, rows_of, services, write_tables
 from tests.comparison import assert_matches_sql
 
 
@@ -66,6 +67,37 @@ def test_a_second_deployment_keeps_the_history_and_serves_other_sessions(spark,
     assert_matches_sql(reopened.kpi_expiry_detail, specification("kpi_expiry_detail"), odd)
 
 
+def test_catalog_clients_get_the_report_views_and_calendar_functions(spark, odd, store):
+    history.create_history(store, snapshots(spark, odd))
+    deployment.deploy(Sources(spark, odd), store, DEFAULT_RULES, database="reports")
+    client = spark.newSession()
+    for name in ("dashboard_status", "history_trends", "provider_scorecard", "dim_service_type"):
+        assert_matches_sql(client.table(f"reports.vw_{name}"), specification(name), odd)
+    call = "reports.fn_working_days_between(DATE'2025-04-14', reports.fn_easter_sunday(2025))"
+    assert rows_of(client.sql(f"SELECT {call} AS days")) == [(3,)]
+
+
+def test_redeploying_takes_the_new_source_and_keeps_synced_changes(spark, tmp_path, store):
+    export = [change(1, 1, "2025-04-10 12:00:00", exported="1")]
+    old = write_tables(tmp_path / "old", order_doc=[order(1), order(9)], order_export=export)
+    sync.daily_sync(Sources(spark, old), store, DEFAULT_RULES)
+    new = write_tables(tmp_path / "new", order_doc=[order(key) for key in (1, 2, 3)])
+    warehouse = deployment.deploy(Sources(spark, new), store, DEFAULT_RULES)
+    assert rows_of(warehouse.fact_order, "order_id", "exported") == [(1, 1), (2, 0), (3, 0)]
+
+
+def test_jobs_read_the_event_layout_until_the_next_load(spark, tmp_path, store):
+    sources = Sources(spark, write_tables(tmp_path, **services({1: "2021-01-10", 2: "2025-01-10"})))
+    loading.load_sources(sources, store)
+    loading.partition_appointments(store["appointment"].read(), store)
+    events = loading.loaded_sources(store)["appointment"]
+    assert rows_of(events) == rows_of(sources["appointment"])
+    assert all(loading.APPOINTMENTS_BY_YEAR in file for file in events.inputFiles())
+    loading.load_sources(sources, store)
+    events = loading.loaded_sources(store)["appointment"]
+    assert not any(loading.APPOINTMENTS_BY_YEAR in file for file in events.inputFiles())
+
+
 def test_checks_go_on_when_parts_of_the_warehouse_are_missing(store):
     history.create_history(store)
     report = validation.validate_warehouse(store, DEFAULT_RULES)

@@ -97,3 +97,33 @@ def test_a_stopped_cycle_is_logged_and_ends_right_when_started_again(spark, odd,
     assert sync.daily_cycle(sources, restarted, DEFAULT_RULES, incremental=True).count() == 10
     assert {name: rows_of(store[name].read()) for name in before} == before
     assert_matches_sql(store[KPI_HISTORY].read(), specification("daily_cycle"), odd)
+
+
+def test_a_second_night_leaves_most_files_alone(many_files, tmp_path):
+    store = Store(many_files, tmp_path)
+    original = frame(many_files, "order_doc", [order(key) for key in range(800)])
+    files = []
+    for export in ([change(1, 5, NOON)], [change(2, 790, NOON), change(3, 900, NOON)]):
+        converted = changes.convert_export(frame(many_files, "order_export", export))
+        counts = sync.merge_orders(original, changes.accepted_changes(converted), store)
+        files.append(set(store[SYNCED_ORDERS].read().inputFiles()))
+    assert (len(files[0]), len(files[0] - files[1])) == (8, 1)
+    assert counts == {"rows_before": 800, "inserts": 1, "rows_after": 801, "repeated_ids": 0}
+    touched = {key for (key,) in rows_of(store[SYNCED_ORDERS].touched_since(1), "order_id")}
+    assert {790, 900} <= touched and len(touched) < 200
+
+
+def test_the_change_history_dates_each_version_and_names_what_it_altered(spark):
+    stored = frame(spark, "order_doc", [order(1, geaendert_am=at(EARLY)), order(2)])
+    export = [
+        change(11, 1, LATE, exported="1", net_amount="5"),
+        change(10, 1, NOON, net_amount="5"),
+        change(12, 3, NOON),
+    ]
+    converted = changes.convert_export(frame(spark, "order_export", export * 2))
+    assert rows_of(changes.order_change_history(stored, changes.accepted_changes(converted))) == [
+        (1, 1, None, at(EARLY), at(NOON), 0, None),
+        (1, 2, 10, at(NOON), at(LATE), 0, "net_amount"),
+        (1, 3, 11, at(LATE), None, 1, "exported"),
+        (3, 1, 12, at(NOON), None, 1, None),
+    ]
