@@ -6,6 +6,8 @@ of executors, and gives the next pass true sizes to choose its joins by.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,18 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Each pass replaces a pointer by its target's, several times over, so the number of passes
     grows with the logarithm of the longest chain.
     """
-    scratch = Scratch(pointers.sparkSession, "pointers")
+    return _result_only(_follow_pointers, pointers, "pointers")
+
+
+def _result_only(
+    algorithm: Callable[[DataFrame, Scratch], DataFrame], rows: DataFrame, label: str
+) -> DataFrame:
+    """Write an algorithm's result once, and remove the passes that led to it."""
+    with Scratch(rows.sparkSession, f"{label}-passes") as passes:
+        return Scratch(rows.sparkSession, label).save(algorithm(rows, passes)).rows
+
+
+def _follow_pointers(pointers: DataFrame, scratch: Scratch) -> DataFrame:
     done = F.col("done")
     start = pointers.select("node", "target", F.lit(1).cast("long").alias("steps"))
     latest = scratch.save(start.withColumn("done", F.lit(False))).rows
@@ -62,7 +75,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every node joins its smallest neighbour, the resulting trees are contracted, and the edges
     left between trees form the next, smaller graph. The graph halves at least every second pass.
     """
-    scratch = Scratch(edges.sparkSession, "components")
+    return _result_only(_connected_components, edges, "components")
+
+
+def _connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     remaining = scratch.save(_downhill(edges))
     if not remaining.row_count:
         return remaining.rows.toDF("node", "component")
@@ -71,7 +87,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         parents = remaining.rows.groupBy(F.col("source").alias("node")).agg(
             F.min("target").alias("target")
         )
-        roots = follow_pointers(parents).select("node", "target")
+        roots = _follow_pointers(parents, scratch).select("node", "target")
         merges.append(roots)
         contracted = remaining.rows
         for end in ("source", "target"):
@@ -83,7 +99,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         previous, remaining = remaining, scratch.save(_downhill(contracted))
         scratch.discard(previous)
     # The root that a node joined in one pass may itself have been merged in a later one.
-    members = follow_pointers(stack(merges)) if len(merges) > 1 else merges[0]
+    members = _follow_pointers(stack(merges), scratch) if len(merges) > 1 else merges[0]
     smallest = members.select("target").distinct().withColumn("node", F.col("target"))
     return stack([members, smallest]).select("node", F.col("target").alias("component"))
 
