@@ -7,7 +7,9 @@ bounded sample.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,7 +20,8 @@ from orderloom.llm.rows import first_examples, labelled_sample, text_or_empty, w
 from orderloom.llm.spans import bind
 from orderloom.operators.shaping import with_parsed
 
-SPACE = r"\x20\x09-\x0D"
+# In Java, exactly the blank and the characters from tab to carriage return.
+SPACE = r"\s"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -81,7 +84,7 @@ def _with_verdict(docs: DataFrame, rules: Sequence[Rule], carried: Column | str)
 
 def _with_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
     parts = {
-        "words": F.regexp_extract_all("text", F.lit(f"[^{SPACE}]+"), 0),
+        "words": F.array_remove(F.split("text", f"[{SPACE}]+"), ""),
         "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{SPACE}]")),
         # Prose leaves little here, so each class of characters is counted on a short string.
         "unusual": F.regexp_replace("text", f"[a-z{SPACE}]+", ""),
@@ -114,17 +117,18 @@ def _with_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that occurs twice; sorting puts equal windows side by side."""
     window_count = F.size(words) - (REPEAT_WINDOW - 1)
-    shifted = [
-        F.slice(words, shift + 1, window_count).alias(f"word_{shift}")
-        for shift in range(REPEAT_WINDOW)
-    ]
-    starts = F.sequence(F.lit(0), window_count - 1)
-    windows = F.arrays_zip(F.arrays_zip(*shifted).alias("words"), starts.alias("start"))
+    # One flat struct per window: nested ones take many times longer to compare.
+    places = [f"word_{shift}" for shift in range(REPEAT_WINDOW)]
+    shifted = (F.slice(words, at, window_count).alias(name) for at, name in enumerate(places, 1))
+    windows = F.arrays_zip(*shifted, F.sequence(F.lit(0), window_count - 1).alias("start"))
+
+    def are_equal(one: Column, other: Column) -> Column:
+        return reduce(operator.and_, (one[name].eqNullSafe(other[name]) for name in places[::-1]))
 
     def repeated(ordered: Column) -> Column:
         def has_twin(window: Column, index: Column) -> Column:
-            before, after = (F.get(ordered, index + step)["words"] for step in (-1, 1))
-            return (window["words"] == before) | (window["words"] == after)
+            before, after = F.get(ordered, index - 1), F.get(ordered, index + 1)
+            return are_equal(window, before) | are_equal(window, after)
 
         return F.filter(ordered, has_twin)["start"]
 
