@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from orderloom.llm.batches import Lists, offsets_of, split_words
@@ -16,15 +18,17 @@ REMEMBERED_WORDS = 1_000_000
 REMEMBERED_WORD_LENGTH = 40
 WORDS_PER_CALL = 256
 
-# Any text that tells apart a tokenizer which gives white space a meaning.
-_PROBE = " One  two,\tit's\n\n3 é\x0b(four)\x0c\r\nfive "
+_CLOSING = "[.,;:!?]"
+# Tells apart the tokenizers for which white space, case or attached punctuation matter.
+_PROBE = " One  two,\tit's\n\n3 é\x0b(four)\x0c\r\nFIVE. a; I: été!? No... "
 
 
 class Encoder:
     """Encodes without adding special tokens; truncation and padding are off.
 
     If the tokenizer drops white space, a text's ids are those of its words in a row. Each distinct
-    word is then encoded just once, which is several times faster and gives the same ids.
+    word is then encoded just once, which is several times faster and gives the same ids. If it also
+    folds case and splits off punctuation, `Word,` and `word` share that work.
     """
 
     def __init__(self, path: str):
@@ -34,6 +38,7 @@ class Encoder:
         self.largest_id = max(self._tokenizer.get_vocab().values())
         self._known: dict[str, bytes] = {}
         self._marker = self._word_marker()
+        self._simplifies = self._encodes_probe_like(_simplified(pa.array(_PROBE.split())))
 
     def encode(self, texts: pa.Array) -> Lists:
         """The ids of each text; a null text has none."""
@@ -42,14 +47,20 @@ class Encoder:
         if self._marker is None:
             return self._encode_each(texts.fill_null("").to_pylist())
         words, vocabulary = split_words(texts)
-        return words.substitute(self._word_ids(vocabulary.to_numpy(zero_copy_only=False).tolist()))
+        parts, distinct = split_words(_simplified(vocabulary) if self._simplifies else vocabulary)
+        ids = self._word_ids(distinct.to_numpy(zero_copy_only=False).tolist())
+        return words.substitute(parts.substitute(ids))
+
+    def _encodes_probe_like(self, words: pa.Array) -> bool:
+        apart = self._encode_each(" ".join(words.to_pylist()).split())
+        return np.array_equal(self._encode_each([_PROBE]).values, apart.values)
 
     def _word_marker(self) -> tuple[int, str] | None:
         """A special token that can separate words, if these may be encoded one by one."""
-        whole, apart = self._encode_each([_PROBE]), self._encode_each(_PROBE.split())
         added = self._tokenizer.get_added_tokens_decoder()
-        spans_words = any(token.content.split() != [token.content] for token in added.values())
-        if not added or spans_words or not np.array_equal(whole.values, apart.values):
+        wordlike = re.compile(rf"\s|^(\w|{_CLOSING})+$")
+        may_hide = any(wordlike.search(token.content) for token in added.values())
+        if not added or may_hide or not self._encodes_probe_like(pa.array([_PROBE])):
             return None
         return min(added), added[min(added)].content
 
@@ -82,3 +93,10 @@ class Encoder:
             encoded = self._encode_each(words)
         data = encoded.values.tobytes()
         return [data[start:end] for start, end in pairwise((4 * encoded.offsets).tolist())]
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Words of letters with A-Z in lower case and closing punctuation apart; others as they are."""
+    is_plain = pc.match_substring_regex(words, rf"^\pL+{_CLOSING}*$")
+    apart = pc.replace_substring_regex(pc.ascii_lower(words), f"{_CLOSING}+$", r" \0")
+    return pc.if_else(is_plain, apart, words)
