@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.rows import ROW_KEY, attach, row_key, text_or_empty, whole_row
+from orderloom.llm.rows import ROW_KEY, row_key, text_or_empty, whole_row
 from orderloom.llm.spans import Pattern, find_spans, of_kinds, replace_spans
 from orderloom.operators.shaping import with_parsed
+from orderloom.operators.skew import lookup
 from orderloom.sources.scratch import Scratch
 
 MAX_GAP = 200
@@ -84,8 +85,7 @@ def find_secrets(docs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     overlap. A null or empty text has none, and rows never link with each other, even if they
     share an id.
     """
-    found = attach(docs, _findings(docs, max_gap), "doc_id")
-    return found.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
+    return _with_spans(docs, max_gap, "doc_id")
 
 
 def mask_secrets(docs: DataFrame, max_gap: int = MAX_GAP, mask: str = MASK) -> DataFrame:
@@ -96,30 +96,38 @@ def mask_secrets(docs: DataFrame, max_gap: int = MAX_GAP, mask: str = MASK) -> D
         return found.withField("start", found["start"] + label.otherwise(0))
 
     values = F.sort_array(F.transform("spans", value_only))
-    found = attach(docs, _findings(docs, max_gap).withColumn("spans", values), whole_row())
+    found = with_parsed(_with_spans(docs, max_gap, whole_row()), {"spans": values})
     text = replace_spans(F.col("row.text"), F.col("spans"), lambda _: F.lit(mask))
     return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _findings(docs: DataFrame, max_gap: int) -> DataFrame:
-    parts = Scratch(docs.sparkSession, "credentials").save(_scoped_parts(docs)).rows
-    is_strong = F.col("span.kind").isin(*STRONG_KINDS)
-    linked = _with_complement(parts.where(~is_strong), parts, max_gap)
-    reported = parts.where(is_strong).unionByName(linked)
-    return reported.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("span")).alias("spans"))
+def _with_spans(docs: DataFrame, max_gap: int, carried: Column | str) -> DataFrame:
+    """Texts are searched once, and only the rows with a weak candidate are ever shuffled."""
+    text, spans = F.col("text"), F.col("spans")
+    strong = of_kinds(spans, STRONG_KINDS)
+    searched = with_parsed(
+        docs.select(carried, *row_key(), text_or_empty().alias("text")),
+        {"spans": find_spans(text, (*STRONG, *WEAK))},
+    ).withColumn("has_weak", F.size(spans) > F.size(strong))
+    breaks = F.when(F.col("has_weak"), find_spans(text, [_SCOPE_BREAK]))
+    scratch = Scratch(docs.sparkSession, "credentials")
+    rows = scratch.save(searched.withColumn("breaks", breaks).drop("text")).rows
+    undecided = rows.where("has_weak")
+
+    parts = scratch.save(_scoped_parts(undecided)).rows
+    linked = (
+        _with_complement(parts.where(~F.col("span.kind").isin(*STRONG_KINDS)), parts, max_gap)
+        .groupBy(*ROW_KEY)
+        .agg(F.collect_set("span").alias("linked"))
+    )
+    reported = F.sort_array(F.concat(strong, F.coalesce("linked", F.array())))
+    decided = lookup(undecided, linked, ROW_KEY).withColumn("spans", reported).drop("linked")
+    return rows.where("NOT has_weak").unionByName(decided).drop(*ROW_KEY, "has_weak", "breaks")
 
 
-def _scoped_parts(docs: DataFrame) -> DataFrame:
+def _scoped_parts(rows: DataFrame) -> DataFrame:
     """One row per candidate `span`, with the position at which its `scope` begins."""
-    text, candidates = F.col("text"), F.col("candidates")
-    scanned = with_parsed(
-        docs.select(*row_key(), text_or_empty().alias("text")),
-        {"candidates": find_spans(text, (*STRONG, *WEAK))},
-    )
-    has_weak = F.size(candidates) > F.size(of_kinds(candidates, STRONG_KINDS))
-    breaks = F.when(has_weak, find_spans(text, [_SCOPE_BREAK])).otherwise(F.array())
-    marks = scanned.select(*ROW_KEY, F.explode(F.concat(candidates, breaks)).alias("span"))
-
+    marks = rows.select(*ROW_KEY, F.explode(F.concat("spans", "breaks")).alias("span"))
     kind, end = F.col("span.kind"), F.col("span.end")
     is_break, is_strong = kind == _SCOPE_BREAK.kind, kind.isin(*STRONG_KINDS)
     so_far = Window.partitionBy(*ROW_KEY).orderBy("span.start", "span.rank")
