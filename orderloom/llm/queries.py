@@ -83,7 +83,10 @@ def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, location: str) -> DataFrame:
-    """Each document's quality score; the labels of a fifth of the ids are held out for testing."""
+    """Each document's quality score; the labels of a fifth of the ids are held out for testing.
+
+    A row without an id is scored like any other, and its `held_out` is null.
+    """
     docs = read_documents(spark, location)
     held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_ONE_IN == 0
     labels = read_table(spark, location, "labels").where(~held_out)
