@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators import (
@@ -12,6 +14,7 @@ from orderloom.operators import (
     lineage,
     process,
     reports,
+    workload,
 )
 from orderloom.plans.warehouse import Warehouse
 from orderloom.rules import DEFAULT_RULES, Rules
@@ -183,6 +186,18 @@ def capacity_outlook(spark: SparkSession, location: str, rules: Rules = DEFAULT_
     return process.capacity_outlook(batches, providers, orders, payers, rules)
 
 
+def volume_spike_simulation(
+    spark: SparkSession,
+    location: str,
+    rules: Rules = DEFAULT_RULES,
+    volumes: Sequence[int] = workload.VOLUME_PERCENTAGES,
+    daily_capacity: int | None = None,
+) -> DataFrame:
+    """Waits and missed due dates if a desk of fixed capacity had met higher volumes."""
+    orders = Sources(spark, location)["order_doc"]
+    return workload.volume_spike_simulation(orders, rules, volumes, daily_capacity)
+
+
 def unmatched_orders(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Live orders that belong to no batch and so escape the backlog KPIs, with the reason."""
     warehouse = Warehouse.over(spark, location, rules)
