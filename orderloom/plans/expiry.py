@@ -197,7 +197,8 @@ def _possibly_changed(
     if changed_orders is None and recorded.get("synced_version") and synced.version_of(orders):
         changed_orders = synced.touched_since(recorded["synced_version"])
     # A refresh that stopped half way may have published only one of the two tables.
-    if changed_orders is None or store[EXCLUSIONS].properties != recorded:
+    is_complete = store[EXCLUSIONS].properties.get("refresh_id", "") == recorded.get("refresh_id")
+    if changed_orders is None or not is_complete:
         return [orders, stored]
     sides = {False: store[EXCLUSIONS].read(), True: _exclusions(sources, rules)}
     shifted = (

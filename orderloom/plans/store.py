@@ -27,6 +27,10 @@ QUARANTINE = "order_quarantine"
 FACT_EXPIRY = "fact_expiry"
 KPI_HISTORY = "kpi_historie"
 
+# Properties of a stored source table: where it came from, and the last logged changes it took in.
+COPIED_FROM = "copied_from"
+APPLIED_BATCH = "applied_batch"
+
 RUN_LOG_SCHEMA = (
     "entry bigint, run_id string, job string, as_of date, stage string, outcome string, "
     "seconds double, counts map<string, bigint>, error string"

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.sources.catalog import point_view, points_into
 from orderloom.sources.files import Folder
 from orderloom.sources.scratch import Layout, write_counted
 
@@ -168,9 +169,12 @@ class VersionedTable:
         key: Sequence[str],
         properties: Mapping[str, Any] | None = None,
         check: Check | None = None,
+        deleted: DataFrame | None = None,
     ) -> int:
         """Insert `rows`, replacing stored rows with the same key; return the number written.
 
+        Stored rows with a key of `deleted` go in the same step.
+
         All files are written `clustered` by key, and only those that hold a replaced row are
         rewritten. Of the others in the range of the new keys, just the key columns are read.
         """
@@ -179,12 +183,25 @@ class VersionedTable:
             return self.replace(rows, properties, check)
         schema = current.columns
         folder, count = self._write(rows.to(schema))
-        paths = current.paths
-        if count:
-            paths = [*self._without(self._scan(schema, [folder]), key, paths), folder]
+        paths, replaced = current.paths, self._scan(schema, [folder])
+        if deleted is not None:
+            replaced = replaced.unionByName(deleted.select(*key), allowMissingColumns=True)
+        if count or deleted is not None:
+            paths = self._without(replaced, key, paths) + ([folder] if count else [])
         self._commit(current, schema, paths, properties, check)
         return count
 
+    def annotate(self, properties: Mapping[str, Any]) -> None:
+        """Publish the same rows with further properties."""
+        current = self._published()
+        self._commit(current, current.columns, current.paths, properties)
+
+    def expose(self, view: str) -> None:
+        """Offer the table as a catalog view. Writers that share the catalog keep it current."""
+        current = self._published()
+        self.annotate({"views": sorted({view, *current.properties.get("views", [])})})
+        point_view(self.spark, view, self._data.qualified, current.paths, current.columns)
+
     def compact(self, cluster_by: Sequence[str], below_bytes: int = SMALL_FILE_BYTES) -> None:
         """Merge the small files that appends and upserts leave behind; large ones stay unread.
 
@@ -263,6 +280,9 @@ class VersionedTable:
             properties={**(previous.properties if previous else {}), **(properties or {})},
         )
         self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        for view in version.properties.get("views", []):
+            if points_into(self.spark, view, self._data.qualified):
+                point_view(self.spark, view, self._data.qualified, paths, schema)
 
     def _newest(self, count: int) -> list[Version]:
         return [self._load(name) for name in self._versions.names("*.json", last=count)]
