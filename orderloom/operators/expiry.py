@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.basics import flag, total, zero_filled
+from orderloom.functions.basics import MONEY_SUM, flag, total, zero_filled
 from orderloom.functions.dates import clean_date, day_of, is_midnight, moment
 from orderloom.operators.facts import valid_orders
 from orderloom.operators.shaping import stack
@@ -314,3 +314,28 @@ def _expiry_stretches(
         .groupBy("start", "end", "expired_at")
         .agg(F.count("*").alias("orders"), F.sum("ohne_insurer_invoice").alias("unbilled"))
     )
+
+
+def expiry_value_schedule(orders: DataFrame, services: DataFrame, rules: Rules) -> DataFrame:
+    """The `open_orders` and their net value, all and unbilled, that expire on each coming day.
+
+    Every day from `as_of` to the end of the retention period has a row, with 0 if nothing expires.
+    Negative amounts count, and an order without an amount counts as an order only.
+    """
+    last_day = rules.as_of + timedelta(rules.retention_days)
+    days = days_from(orders.sparkSession, rules.as_of, last_day, "expired_at")
+    unbilled = F.col("ohne_insurer_invoice") == 1
+    measures = {
+        "count_orders": F.count("order_id"),
+        "net_sum": total("net_amount").cast(MONEY_SUM),
+        "unbilled_orders": F.count_if(unbilled),
+        "unbilled_net": total("net_amount", unbilled).cast(MONEY_SUM),
+    }
+    expiring = with_expiry(orders.join(services, "order_id"), rules)
+    so_far = F.sum("unbilled_net").over(Window.orderBy("expired_at"))
+    return (
+        stack([expiring.where(F.col("expired_at") >= rules.as_of), days])
+        .groupBy("expired_at")
+        .agg(*(value.alias(name) for name, value in measures.items()))
+        .withColumn("cumulative_unbilled_net", so_far.cast(MONEY_SUM))
+    )

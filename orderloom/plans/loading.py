@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.errors import DataQualityError
+from orderloom.functions.dates import day_of
 from orderloom.operators.quality import require_primary_keys, row_counts
 from orderloom.operators.shaping import stack
-from orderloom.plans.store import Store, concurrently
+from orderloom.plans.store import COPIED_FROM, Store, concurrently
 from orderloom.sources.adapters import nested_tables
 from orderloom.sources.readers import Sources
 from orderloom.sources.schemas import PRIMARY_KEYS
@@ -62,8 +64,8 @@ def load_sources(sources: Sources, store: Store) -> DataFrame:
     require_primary_keys(
         {f"{name}.{key}": sources[name].select(key) for name, key in PRIMARY_KEYS.items()}
     )
-    due = flat_tables(sources)
-    concurrently(spark, *(partial(store[name].replace, rows) for name, rows in due.items()))
+    due, origin = flat_tables(sources), {COPIED_FROM: sources.location}
+    concurrently(spark, *(partial(store[name].replace, rows, origin) for name, rows in due.items()))
     return reconcile_tables(due, {name: store[name].read() for name in due})
 
 
@@ -115,10 +117,24 @@ def partition_appointments(appointment: DataFrame, store: Store) -> int:
 
 def appointments_of_year(store: Store, year: int) -> DataFrame:
     """One year's service events, read from that year's folder alone."""
-    first, last = PARTITION_YEARS
-    folder = str(year) if first <= year <= last else OTHER_YEARS
-    events = store[APPOINTMENTS_BY_YEAR].read()
-    return events.where((F.col("partition_name") == folder) & (F.year("datum") == year))
+    return appointments_between(store, date(year, 1, 1), date(year, 12, 31))
+
+
+def appointments_between(store: Store, since: date, through: date) -> DataFrame:
+    """The service events of some days, read from the folders that can hold such a day."""
+    (first, last), years = PARTITION_YEARS, range(since.year, through.year + 1)
+    folders = sorted({str(year) if first <= year <= last else OTHER_YEARS for year in years})
+    events = store[APPOINTMENTS_BY_YEAR].read().where(F.col("partition_name").isin(folders))
+    return events.where(day_of("datum").between(since, through))
+
+
+def ensure_event_layout(sources: Sources, store: Store) -> None:
+    """Lay out the events, unless that was done and the stored events have not changed since."""
+    stored, by_year = store["appointment"], store[APPOINTMENTS_BY_YEAR]
+    is_stored = sources.location in (store.location, stored.properties.get(COPIED_FROM))
+    events = stored.read() if is_stored else sources["appointment"]
+    if not by_year.exists() or by_year.properties["loaded_version"] != stored.version_of(events):
+        partition_appointments(events, store)
 
 
 def partition_summary(store: Store) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Stored reports: the order rollup for BI clients and the typed metric samples."""
+"""Reports on a store: the order rollup, the schedule of expiring value and metric samples."""
 
 from __future__ import annotations
 
@@ -9,10 +9,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from orderloom.operators import logs
+from orderloom.operators import expiry, logs
 from orderloom.operators.dimensions import dim_provider
 from orderloom.operators.reports import daily_order_rollup
+from orderloom.plans.loading import appointments_between, ensure_event_layout
 from orderloom.plans.store import Store
+from orderloom.plans.warehouse import Warehouse
 from orderloom.rules import Rules
 from orderloom.sources.readers import Sources
 
@@ -40,6 +42,18 @@ def refresh_order_rollup(
     return store[ORDER_ROLLUP].replace(rollup, {"as_of": rules.as_of.isoformat()})
 
 
+def expiry_value_schedule(sources: Sources, store: Store, rules: Rules) -> DataFrame:
+    """The order value that expires on each coming day; no stored expiry fact is needed.
+
+    Only services of the last retention period decide it, so only their years are read from the
+    store's event layout, which is written first if need be.
+    """
+    ensure_event_layout(sources, store)
+    events = appointments_between(store, rules.as_of - timedelta(rules.retention_days), rules.as_of)
+    services = expiry.last_service(sources["order_line"], events, rules)
+    return expiry.expiry_value_schedule(Warehouse(sources, rules).open_orders, services, rules)
+
+
 def load_metric_logs(host_log: DataFrame, store: Store) -> MetricLoad:
     """Publish the samples of all metric lines. Unreadable lines are counted and skipped."""
     skipped, readable = Observation(), F.isnotnull("ts")
