@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.basics import labelled, zero_filled
+from orderloom.functions.basics import zero_filled
 from orderloom.functions.calendar import WEEKDAY_NAMES
 from orderloom.functions.dates import moment
 from orderloom.operators.backlog import scan_and_capture_backlog
@@ -15,6 +17,18 @@ from orderloom.rules import Rules
 
 # The colour shown for each backlog status.
 STATUS_COLORS = {"Kritisch": "#dc3545", "Warnung": "#ffc107", "OK": "#28a745"}
+# Scan backlogs above these are a warning, and critical.
+WARNING_BACKLOG, CRITICAL_BACKLOG = 500, 1000
+
+STATUS_COLUMNS = (
+    "snapshot_date",
+    "e1",
+    "e1_formatiert",
+    "s3",
+    "s3_formatiert",
+    "s3_status",
+    "s3_color",
+)
 
 
 def kpi_dashboard(
@@ -40,24 +54,36 @@ def kpi_dashboard(
     )
 
 
+def presentation_sql(
+    intake: str,
+    backlog: str,
+    warning_above: int = WARNING_BACKLOG,
+    critical_above: int = CRITICAL_BACKLOG,
+) -> list[str]:
+    """Formatted E1 and S3, and the status and colour of S3, as SQL that a view can keep."""
+
+    def by_status(text: Callable[[str], str]) -> str:
+        return (
+            f"CASE WHEN {backlog} > {critical_above} THEN '{text('Kritisch')}' "
+            f"WHEN {backlog} > {warning_above} THEN '{text('Warnung')}' ELSE '{text('OK')}' END"
+        )
+
+    return [
+        f"format_number({intake}, 0) AS e1_formatiert",
+        f"format_number({backlog}, 0) AS s3_formatiert",
+        f"{by_status(str)} AS s3_status",
+        f"{by_status(STATUS_COLORS.get)} AS s3_color",
+    ]
+
+
 def dashboard_status(
-    snapshots: DataFrame, warning_above: int = 500, critical_above: int = 1000
+    snapshots: DataFrame,
+    warning_above: int = WARNING_BACKLOG,
+    critical_above: int = CRITICAL_BACKLOG,
 ) -> DataFrame:
     """Formatted intake and scan backlog, with a status and colour for the backlog.
 
     Takes history rows; `history.snapshot_of` brings the live dashboard into that form.
     """
-    backlog = F.col("s3")
-    status = (
-        F.when(backlog > critical_above, "Kritisch")
-        .when(backlog > warning_above, "Warnung")
-        .otherwise("OK")
-    )
-    return snapshots.select(
-        "snapshot_date",
-        "e1",
-        F.format_number("e1", 0).alias("e1_formatiert"),
-        "s3",
-        F.format_number("s3", 0).alias("s3_formatiert"),
-        status.alias("s3_status"),
-    ).withColumn("s3_color", labelled("s3_status", STATUS_COLORS, F.lit(None)))
+    presented = presentation_sql("e1", "s3", warning_above, critical_above)
+    return snapshots.selectExpr("snapshot_date", "e1", "s3", *presented).select(*STATUS_COLUMNS)

@@ -62,17 +62,26 @@ def history_gaps(kpi_historie: DataFrame) -> DataFrame:
     )
 
 
+def history_trends_sql(history: str) -> str:
+    """The `history_trends` of a named table, as SQL that a view can keep."""
+    values = ", ".join(f"{kpi}::{MONEY_SUM} AS {kpi}" for kpi in KPIS)
+    by_day = "PARTITION BY kpi ORDER BY unix_date(snapshot_date)"
+    return f"""
+        SELECT snapshot_date, kpi, value,
+            CASE WHEN datediff(snapshot_date, lag(snapshot_date) OVER by_day) = 1
+                THEN (value - lag(value) OVER by_day)::{MONEY_SUM} END AS delta,
+            try_divide(double(sum(value) OVER last_week), count(value) OVER last_week)
+                AS mean_7_days,
+            dense_rank() OVER ({by_day} DESC) AS recency
+        FROM (SELECT snapshot_date, {values} FROM {history})
+        UNPIVOT INCLUDE NULLS (value FOR kpi IN ({", ".join(KPIS)}))
+        WINDOW by_day AS ({by_day}), last_week AS ({by_day} RANGE 6 PRECEDING)
+    """
+
+
 def history_trends(history: DataFrame) -> DataFrame:
     """Each KPI's change from the day before, its seven-day mean, and 1 for the newest date."""
-    value, day = F.col("value"), F.unix_date("snapshot_date")
-    week = Window.partitionBy("kpi").orderBy(day).rangeBetween(-6, 0)
-    return kpi_values(history).withColumns(
-        {
-            "delta": (value - _on_previous_day(value)).cast(MONEY_SUM),
-            "mean_7_days": ratio(F.sum(value).over(week), F.count(value).over(week)),
-            "recency": F.dense_rank().over(Window.partitionBy("kpi").orderBy(day.desc())),
-        }
-    )
+    return history.sparkSession.sql(history_trends_sql("{history}"), history=history)
 
 
 def kpi_week_over_week(history: DataFrame, rules: Rules) -> DataFrame:

@@ -13,20 +13,33 @@ from orderloom.operators.changes import merge_changes, unsynced_orders
 from orderloom.operators.dashboard import dashboard_status
 from orderloom.operators.history import history_trends
 from orderloom.operators.quality import require_unique_orders, row_counts
+from orderloom.plans.bi_views import dashboard_live, live_views
 from orderloom.plans.expiry import refresh_expiry
 from orderloom.plans.history import create_history
 from orderloom.plans.loading import loaded_sources
-from orderloom.plans.store import FACT_EXPIRY, KPI_HISTORY, SYNCED_ORDERS, Store
+from orderloom.plans.store import (
+    APPLIED_BATCH,
+    COPIED_FROM,
+    FACT_EXPIRY,
+    KPI_HISTORY,
+    SYNCED_ORDERS,
+    Store,
+)
 from orderloom.plans.warehouse import FOR_REPORTS, PUBLISHED, Warehouse, sql_names
 from orderloom.rules import Rules
+from orderloom.sources.catalog import quoted
 from orderloom.sources.readers import Sources
 from orderloom.sources.tables import clustered
 
 
 def current_sources(sources: Sources, store: Store) -> Sources:
-    """The sources, with the synced order table in place of the original once there is one."""
-    synced = store[SYNCED_ORDERS]
-    return sources.replacing(order_doc=synced.read()) if synced.exists() else sources
+    """The sources, with the store's orders, lines and events once changes were synced to them."""
+    synced = {"order_doc": store[SYNCED_ORDERS].read()} if store[SYNCED_ORDERS].exists() else {}
+    for name in ("order_line", "appointment"):
+        recorded = store[name].properties
+        if APPLIED_BATCH in recorded and recorded.get(COPIED_FROM) == sources.location:
+            synced[name] = store[name].read()
+    return sources.replacing(**synced) if synced else sources
 
 
 def deploy(sources: Sources, store: Store, rules: Rules, database: str | None = None) -> Warehouse:
@@ -91,7 +104,8 @@ def _history_views(store: Store) -> dict[str, DataFrame]:
 def publish_in_session(warehouse: Warehouse, store: Store) -> None:
     """Register the warehouse's objects and the views of its history by name for `spark.sql`."""
     warehouse.register()
-    for name, rows in _history_views(store).items():
+    views = {"dashboard_live": dashboard_live(warehouse.kpi_dashboard), **_history_views(store)}
+    for name, rows in views.items():
         for view in sql_names(name):
             rows.createOrReplaceTempView(view)
 
@@ -100,24 +114,25 @@ def publish_in_catalog(warehouse: Warehouse, store: Store, database: str) -> Non
     """Store every object and point the views of a catalog database at the stored rows.
 
     No view is switched before all rows are written, so a failure leaves clients on the previous
-    release. They read finished results, and the dashboard is a scan of one row.
+    release. They read finished results, and the dashboard is a scan of one row. The history, the
+    expiry fact and the `live_views` on them follow the store without another release.
     """
-    spark, release = store.spark, f"{store.location}/releases/{uuid4().hex}"
+    spark, prefix = store.spark, quoted(database)
+    release = f"{store.location}/releases/{uuid4().hex}"
     warehouse.write_layers(release)
-    history_views = _history_views(store)
-    for name, rows in history_views.items():
-        rows.write.parquet(f"{release}/{name}")
-    names = (*PUBLISHED, *FOR_REPORTS, *history_views)
-    views = {view: name for name in names for view in sql_names(name)}
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    register_calendar_functions(spark, warehouse.rules.calendar, _quoted(database))
-    for view, name in views.items():
-        rows = _quoted(f"{release}/{name}")
-        spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{view} AS TABLE parquet.{rows}")
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+    create_history(store)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}")
+    register_calendar_functions(spark, warehouse.rules.calendar, prefix)
+    stored = (FACT_EXPIRY, KPI_HISTORY)
+    for name in stored:
+        store[name].expose(f"{prefix}.{name}")
+    names = (name for name in (*PUBLISHED, *FOR_REPORTS) if name not in stored)
+    released = {name: "parquet." + quoted(f"{release}/{name}") for name in names}
+    views = {name: f"TABLE {table}" for name, table in released.items()}
+    views.update(live_views(warehouse, database, released))
+    views.update({sql_names(name)[1]: f"TABLE {prefix}.{name}" for name in (*stored, *views)})
+    for view, query in views.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {prefix}.{view} AS {query}")
 
 
 def published_objects(store: Store) -> DataFrame:

@@ -109,9 +109,11 @@ class Warehouse:
                 getattr(self, name).createOrReplaceTempView(view)
 
     def write_layers(self, location: str) -> None:
-        """Write each object on offer to `<location>/<name>`, building on those before it."""
+        """Write each object not yet stored to `<location>/<name>`, building on those before it."""
         staged = Warehouse(self.sources, self.rules, self._stored_expiry)
         for name in (*PUBLISHED, *FOR_REPORTS):
+            if name == "fact_expiry" and self._stored_expiry is not None:
+                continue
             rows, folder = getattr(staged, name), f"{location}/{name}"
             rows.write.parquet(folder)
             setattr(staged, name, self.sources.spark.read.schema(rows.schema).parquet(folder))

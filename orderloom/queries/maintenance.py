@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.operators import changes, quality
 from orderloom.operators.expiry import expiry_summary
 from orderloom.operators.shaping import stack
-from orderloom.plans import deployment, expiry, loading, reporting, sync, validation
+from orderloom.plans import bi_views, deployment, expiry, loading, reporting, sync, validation
 from orderloom.plans.store import FACT_EXPIRY, KPI_HISTORY, QUARANTINE, SYNCED_ORDERS, Store
 from orderloom.queries.inputs import store_with_history
 from orderloom.rules import DEFAULT_RULES, Rules
@@ -39,6 +40,13 @@ def build_warehouse(spark: SparkSession, location: str, rules: Rules = DEFAULT_R
     return deployment.published_objects(store)
 
 
+def publish_bi_layer(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Publish the BI views and calendar functions in a new database, and measure them in SQL."""
+    store, database = store_with_history(spark, location, "reports"), f"reports_{uuid4().hex}"
+    warehouse = deployment.deploy(Sources(spark, location), store, rules, database)
+    return bi_views.control_totals(warehouse, database)
+
+
 def refresh_expiry(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Recompute and store the expiry fact."""
     store = Store.temporary(spark, "expiry")
@@ -59,6 +67,14 @@ def serve_expiry_fact(
     return expiry_summary(both, "read_mode", "expiry_status", "fact_as_of")
 
 
+def expiry_value_schedule(
+    spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The order value, billed or not, that expires on each coming day."""
+    store = Store.temporary(spark, "schedule")
+    return reporting.expiry_value_schedule(Sources(spark, location), store, rules)
+
+
 def load_order_export(spark: SparkSession, location: str) -> DataFrame:
     """Convert the nightly text export; list accepted and quarantined changes with their values."""
     store = Store.temporary(spark, "export")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom import DEFAULT_RULES, Sources, Store, Warehouse
 from orderloom.errors import DataQualityError
-from orderloom.plans import deployment, history, loading, reporting, sync, validation
+from orderloom.plans import deployment, expiry, history, loading, reporting, sync, validation
 from orderloom.plans.store import KPI_HISTORY
 from orderloom.queries.inputs import snapshots
 from orderloom.queries.specifications import specification
@@ -73,10 +75,66 @@ def test_catalog_clients_get_the_report_views_and_calendar_functions(spark, odd,
     client = spark.newSession()
     for name in ("dashboard_status", "history_trends", "provider_scorecard", "dim_service_type"):
         assert_matches_sql(client.table(f"reports.vw_{name}"), specification(name), odd)
+    live = client.table("reports.dashboard_live")
+    assert rows_of(live) == rows_of(spark.table("dashboard_live"))
+    assert_matches_sql(live.select(*live.columns[:-4]), specification("kpi_dashboard"), odd)
     call = "reports.fn_working_days_between(DATE'2025-04-14', reports.fn_easter_sunday(2025))"
     assert rows_of(client.sql(f"SELECT {call} AS days")) == [(3,)]
 
 
+def test_catalog_views_follow_later_snapshots_and_refreshes(spark, tmp_path, store):
+    served = services({1: "2024-11-01", 2: "2024-11-01"})
+    tables = {"order_doc": [order(1), order(2)], "provider": [{"provider_id": 1}], **served}
+    sources, client = Sources(spark, write_tables(tmp_path, **tables)), spark.newSession()
+    deployment.deploy(sources, store, DEFAULT_RULES, database="live")
+
+    def shown() -> list[list[tuple]]:
+        return [
+            rows_of(client.table("live.dashboard_live"), "d4_expiringe_vo_ohne_kr"),
+            rows_of(client.table("live.vw_provider_scorecard"), "expiring_30_days"),
+            rows_of(client.table("live.history_trends").where("kpi = 'd4'"), "value"),
+            rows_of(client.table("live.dashboard_status"), "s3_status"),
+        ]
+
+    assert shown() == [[(2,)], [(2,)], [], []]
+    later = Store(spark.newSession(), store.location)
+    fewer = sources.replacing(order_doc=sources["order_doc"].where("order_id = 1"))
+    expiry.refresh_expiry(fewer, later, DEFAULT_RULES)
+    history.snapshot_kpis(deployment.open_warehouse(later).kpi_dashboard, later, DEFAULT_RULES)
+    assert shown() == [[(1,)], [(1,)], [(1,)], [("OK",)]]
+
+
+def test_a_view_follows_only_the_table_that_was_exposed_last(spark, store):
+    for name in ("first", "second"):
+        store[name].replace(spark.range(1))
+        store[name].expose("default.exposed")
+    store["second"].append(spark.range(1, 2))
+    store["first"].append(spark.range(5, 6))
+    assert rows_of(spark.newSession().table("exposed")) == [(0,), (1,)]
+    store["first"].annotate({"views": ["`in another catalog`.exposed"]})
+
+
+def test_value_schedule_opens_only_the_years_of_the_retention_period(spark, tmp_path, store):
+    orders = [
+        order(1, net_amount=Decimal("10.00"), invoice_insurer_id=5),
+        order(2, net_amount=Decimal("-2.50")),
+        order(3),
+        order(4, net_amount=Decimal("99.00")),
+    ]
+    served = services({1: "2025-04-14", 2: "2025-04-14 18:00", 3: "2025-04-16", 4: "2024-04-15"})
+    sources = Sources(spark, write_tables(tmp_path / "source", order_doc=orders, **served))
+    loading.ensure_event_layout(sources, store)
+    # The damage is made up for the test: reading this year would now fail.
+    (older,) = Path(store.location).rglob("partition_name=2024/*.parquet")
+    older.write_text("not Parquet")
+    rules = replace(DEFAULT_RULES, retention_days=2)
+    assert rows_of(reporting.expiry_value_schedule(sources, store, rules)) == [
+        (day("2025-04-16"), 2, 7.5, 1, -2.5, -2.5),
+        (day("2025-04-17"), 0, 0, 0, 0, -2.5),
+        (day("2025-04-18"), 1, 0, 1, 0, -2.5),
+    ]
+
+
 def test_redeploying_takes_the_new_source_and_keeps_synced_changes(spark, tmp_path, store):
     export = [change(1, 1, "2025-04-10 12:00:00", exported="1")]
     old = write_tables(tmp_path / "old", order_doc=[order(1), order(9)], order_export=export)
