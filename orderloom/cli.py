@@ -28,6 +28,7 @@ from orderloom.plans import (
     link_audit,
     loading,
     reporting,
+    service_sync,
     sync,
     validation,
 )
@@ -37,7 +38,7 @@ from orderloom.rules import Rules
 from orderloom.session import build_session
 from orderloom.sources.adapters import LogFiles, read_document_tree, read_log_files
 from orderloom.sources.readers import FORMATS, Sources
-from orderloom.streaming import hosts, orders
+from orderloom.streaming import hosts, log_files, orders
 from orderloom.streaming.runner import Pace
 
 logger = logging.getLogger(__name__)
@@ -69,6 +70,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "database": {"help": "also publish to this catalog database, for other applications"},
     "incremental": {"action": "store_true", "help": "recompute expiry for affected orders only"},
     "queue": {"help": "Parquet table of order_id to recompute too, as after a deleted event"},
+    "changes": {"help": "folder of the change logs order_line.parquet and appointment.parquet"},
     "rename": {"nargs": 2, "action": "append", "metavar": ("OLD", "NEW"), "help": "in targets"},
     "origin": {"default": LEGACY, "help": "the system whose snapshots are imported"},
     "trailing-days": {"type": int, "help": "only orders created in this many last days"},
@@ -120,11 +122,14 @@ class Call:
     def synced_sources(self) -> Sources:
         return deployment.current_sources(self.sources, self.store)
 
+    @property
+    def also_queue(self) -> DataFrame | None:
+        return self.spark.read.parquet(self.options.queue) if self.options.queue else None
+
     @property
     def refresh_mode(self) -> tuple[bool, DataFrame | None]:
         """Whether expiry is refreshed incrementally, and the orders to queue in any case."""
-        queue = self.options.queue
-        return self.options.incremental, self.spark.read.parquet(queue) if queue else None
+        return self.options.incremental, self.also_queue
 
     @property
     def doc_file(self) -> DataFrame:
@@ -194,6 +199,13 @@ def sync_orders(call: Call) -> None:
     sync.daily_sync(call.sources, call.store, call.rules, *call.refresh_mode)
 
 
+@command("changes warehouse as-of", "source format retention-days queue output")
+def sync_services(call: Call) -> None:
+    """Apply a log of changed order lines and service events, and update the expiry fact."""
+    job = call.options.changes, call.sources, call.store, call.rules, call.also_queue
+    call.deliver(service_sync.sync_service_changes(*job).where("action <> 'KEEP'"))
+
+
 @command(
     "warehouse as-of", "source format export now retention-days months incremental queue database"
 )
@@ -247,6 +259,12 @@ def rollup(call: Call) -> None:
     reporting.refresh_order_rollup(call.synced_sources, call.store, call.rules, days)
 
 
+@command("warehouse as-of", "source format retention-days output")
+def expiry_schedule(call: Call) -> None:
+    """List the order value, billed or not, that expires on each coming day."""
+    call.deliver(reporting.expiry_value_schedule(call.synced_sources, call.store, call.rules))
+
+
 @command("warehouse as-of")
 def validate(call: Call) -> None:
     """Run the acceptance checks on a deployed warehouse."""
@@ -301,6 +319,13 @@ def stream(call: Call) -> None:
     start(sources, call.store, pace=pace, **call.rules_for(start)).awaitTermination()
 
 
+@command("source warehouse", "interval max-bytes")
+def monitor_logs(call: Call) -> None:
+    """Collect the text logs <host>/metrics.<number>.log under --source, and raise alerts."""
+    pace = Pace(call.options.interval, max_bytes=call.options.max_bytes)
+    log_files.start_file_monitor(call.options.source, call.store, pace=pace).awaitTermination()
+
+
 @command("name source", "as-of now output")
 def query(call: Call) -> None:
     """Run one of the ready-made queries on a folder of Parquet tables."""
