@@ -133,7 +133,8 @@ def ensure_event_layout(sources: Sources, store: Store) -> None:
     stored, by_year = store["appointment"], store[APPOINTMENTS_BY_YEAR]
     is_stored = sources.location in (store.location, stored.properties.get(COPIED_FROM))
     events = stored.read() if is_stored else sources["appointment"]
-    if not by_year.exists() or by_year.properties["loaded_version"] != stored.version_of(events):
+    is_current = by_year.properties.get("loaded_version") == stored.version_of(events)
+    if not (by_year.exists() and is_current):
         partition_appointments(events, store)
 
 
