@@ -15,6 +15,11 @@ RANGE_BYTES = 32 << 20
 MAX_RANGES = 100_000
 
 
+def range_bytes(table_bytes: int) -> int:
+    """How much of a table one range should hold at most."""
+    return max(RANGE_BYTES, math.ceil(table_bytes / MAX_RANGES))
+
+
 @dataclass(frozen=True)
 class Steps:
     """A step function held in the plan: a few rows, each valid from its `lower` value on."""
@@ -62,7 +67,7 @@ class RunningTotals:
     ):
         self._order, self._weights = order, weights
         cores = keys.sparkSession.sparkContext.defaultParallelism
-        count = min(max(cores, math.ceil(table_bytes / RANGE_BYTES)), MAX_RANGES)
+        count = min(max(cores, math.ceil(table_bytes / range_bytes(table_bytes))), MAX_RANGES)
         sums = (F.sum(weight).alias(name) for name, weight in weights.items())
         ranges = (
             keys.repartitionByRange(count, *order)

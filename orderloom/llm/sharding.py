@@ -3,7 +3,8 @@
 Each dimension is quantised by rank, so skewed and categorical columns use the whole grid. Rows are
 sorted by their cell's place on the curve, and the order is cut into runs of equal weight. A run
 is compact in every dimension at once, so the minimum and maximum that Parquet records for a file
-let a filter on any of them skip files. A hot value simply spans several shards.
+let a filter on any of them skip files. A hot value, or one row repeated very often, simply spans
+several shards and tasks.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from orderloom.llm.hilbert import KEY_BITS, hilbert_keys
-from orderloom.llm.ordering import RunningTotals, Steps
+from orderloom.llm.ordering import RunningTotals, Steps, range_bytes
 from orderloom.llm.rows import ROW_KEY, row_key, text_or_empty, whole_row
 from orderloom.operators.shaping import with_parsed
 from orderloom.sources.scratch import Scratch
@@ -51,13 +52,15 @@ def assign_shards(
     )
     with Scratch(docs.sparkSession, "shards") as scratch:
         narrow = scratch.save(described.drop("row"), size=F.sum("size"), weight=F.sum("weight"))
+        table_bytes = narrow.measures["size"] or 0
         on_curve = _lay_curve(narrow.rows, narrow.row_count, len(dimensions), scratch)
-        keys = scratch.save(on_curve(narrow.rows)).rows
+        numbered = _number_copies(described, narrow.rows, table_bytes)
+        keys = scratch.save(on_curve(numbered(narrow.rows))).rows
         totals = RunningTotals(
             keys,
-            ("curve_key", *ROW_KEY),
+            ("curve_key", *ROW_KEY, "copy"),
             {"rows_before": F.lit(1), "weight_before": F.col("weight")},
-            narrow.measures["size"] or 0,
+            table_bytes,
         )
         # A row belongs to the shard in which its middle lies.
         twice_middle = (2 * F.col("weight_before") + F.col("weight")).cast("decimal(20,0)")
@@ -68,7 +71,7 @@ def assign_shards(
             .groupBy(shard.alias("shard"))
             .agg(F.min("rows_before").alias("lower"))
         )
-    ordered = totals.add_to(on_curve(described))
+    ordered = totals.add_to(on_curve(numbered(described)))
     run, rank = F.col("run"), F.col("rows_before")
     placed = F.col("row").withField("shard", run["shard"]).withField("slot", rank - run["lower"])
     located = ordered.withColumn("run", runs.at(runs.index_of(rank)))
@@ -97,6 +100,36 @@ def _point(docs: DataFrame, name: str, axis: int) -> Column:
     )
 
 
+def _number_copies(
+    wide: DataFrame, narrow: DataFrame, table_bytes: int
+) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds `copy` to either form of the rows, so that equal rows can span ranges.
+
+    Two reads cannot tell equal rows apart. So those that together outweigh a range are written
+    out once, with a number each. There are fewer such groups than ranges, which bounds the
+    broadcast.
+    """
+    scratch = Scratch(wide.sparkSession, "copies")
+    heavy = scratch.save(
+        narrow.groupBy(*ROW_KEY)
+        .agg(F.count("*").alias("count"), F.sum("size").alias("size"))
+        .where((F.col("count") > 1) & (F.col("size") > range_bytes(table_bytes)))
+        .select(*ROW_KEY)
+    )
+    unnumbered = F.lit(0).cast("long")
+    if not heavy.row_count:
+        return lambda rows: rows.withColumn("copy", unnumbered)
+    hot = F.broadcast(heavy.rows)
+    repeated = wide.join(hot, list(ROW_KEY), "left_semi")
+    copies = scratch.save(repeated.withColumn("copy", F.monotonically_increasing_id()))
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        others = rows.join(hot, list(ROW_KEY), "left_anti").withColumn("copy", unnumbered)
+        return others.union(copies.rows.select(*others.columns))
+
+    return numbered
+
+
 def _lay_curve(
     rows: DataFrame, row_count: int, axes: int, scratch: Scratch
 ) -> Callable[[DataFrame], DataFrame]:

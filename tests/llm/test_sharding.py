@@ -67,6 +67,19 @@ def test_a_hot_row_is_cut_into_equal_counts_and_columns_pass_through(spark):
     assert_slots_are_gapless(found)
 
 
+def test_a_row_that_outweighs_a_range_is_shared_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "RANGE_BYTES", 1200)
+    rows = [(n, "text", None, f"s{n % 9}", n) for n in range(800)]
+    rows += [(1, "copy", "en", "hot", 4), (None, "null", None, None, None)] * 800
+    docs = with_clashing_columns(frame(spark, rows))
+    sharded = sharding.assign_shards(docs, ["lang", "source", "n_chars"], 6)
+    found = sharded.withColumn("task", F.spark_partition_id()).collect()
+    assert counted(row[:-3] for row in found) == counted(docs)
+    assert sorted(Counter(row.shard for row in found).values()) == [400] * 6
+    assert_slots_are_gapless(found)
+    assert max(Counter(row.task for row in found).values()) < 200
+
+
 def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
     draw = random.Random(0)
     rows = [
