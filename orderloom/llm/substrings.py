@@ -34,7 +34,7 @@ from orderloom.llm.batches import (
     run_starts,
     split_words,
 )
-from orderloom.llm.rows import ROW_KEY, attach, row_key
+from orderloom.llm.rows import ROW_KEY, attach, row_key, whole_row
 from orderloom.operators.skew import lookup
 from orderloom.sources.scratch import Scratch
 
@@ -64,6 +64,22 @@ def remove_repeated_spans(
     between repeated rows. A null text stays null and has no words. `edge_words`, the k of the
     graph, affects only the cost.
     """
+    judged = attach(docs, _verdicts(docs, window, edge_words), "doc_id", "text")
+    result = _remainder("text", window).alias("result")
+    return judged.select("doc_id", result).select("doc_id", "result.*")
+
+
+def without_repeated_spans(
+    docs: DataFrame, window: int = WINDOW_WORDS, edge_words: int = EDGE_WORDS
+) -> DataFrame:
+    """All rows and columns, with the text that `remove_repeated_spans` leaves, even if empty."""
+    judged = attach(docs, _verdicts(docs, window, edge_words), whole_row())
+    edited = F.col("row").withField("text", _remainder("row.text", window)["text"])
+    return judged.select(edited.alias("row")).select("row.*")
+
+
+def _verdicts(docs: DataFrame, window: int, edge_words: int) -> DataFrame:
+    """Per `ROW_KEY`, the repeated `paths` and those of their spans that the words `refuted`."""
     spark = docs.sparkSession
     paths = Scratch(spark, "paths")
     with Scratch(spark, "graph") as graph:
@@ -83,15 +99,15 @@ def remove_repeated_spans(
         .groupBy(*ROW_KEY)
         .agg(F.collect_list(F.struct("start", "end")).alias("refuted"))
     )
-    verdicts = walked.join(refuted, list(ROW_KEY), "left")
+    return walked.join(refuted, list(ROW_KEY), "left")
+
 
+def _remainder(text: str, window: int) -> Column:
     @F.arrow_udf(_RESULT)
     def cut_spans(texts: pa.Array, paths: pa.Array, refuted: pa.Array) -> pa.Array:
         return _cut(texts, paths, refuted, window)
 
-    result = cut_spans("text", "paths", "refuted").alias("result")
-    judged = attach(docs, verdicts, "doc_id", "text").select("doc_id", result)
-    return judged.select("doc_id", "result.*")
+    return cut_spans(text, "paths", "refuted")
 
 
 def repeated_paths(docs: DataFrame, window: int, edge_words: int, scratch: Scratch) -> DataFrame:

@@ -79,6 +79,18 @@ def test_the_remaining_text_keeps_its_white_space(spark):
     ]
 
 
+def test_edited_documents_keep_all_rows_and_columns(spark):
+    docs = with_clashing_columns(frame(spark, odd_documents()))
+    docs = docs.withColumns({"paths": F.lit(1), "refuted": F.lit(2)})
+    edited = substrings.without_repeated_spans(docs)
+    found = edited.collect()
+    assert edited.dtypes == docs.dtypes
+    assert counted((row[0], *row[2:]) for row in found) == counted(docs.drop("text"))
+    expected = ((doc_id, *kept) for doc_id, _, _, *kept in plain_result(odd_documents(), 35))
+    assert counted((row.doc_id, *words_of(row.text)) for row in found) == counted(expected)
+    assert sum(row.text is None for row in found) == 2
+
+
 def test_a_long_shared_passage_compacts_into_one_path(spark):
     docs = frame(spark, [(1, prose(1, 5000)), (2, prose(1, 5000)), (3, prose(2, 5000))])
     walked = substrings.repeated_paths(docs, 35, 11, Scratch(spark, "test"))
