@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.session import prepare_for_skew
 from orderloom.sources.scratch import Scratch
 
 # So many of the most frequent keys are salted. Any other key holds less than 1/256 of the rows.
@@ -33,7 +34,11 @@ def lookup(
     partitions of `rows` over many tasks. But it only splits a join that has a shuffle of its own
     on both sides, which is not the case next to an aggregate on the same key. Also joining on a
     hash of the key changes no match and guarantees those shuffles.
+
+    The split is decided when the result is computed, so the settings for it go into the session,
+    where they fill only what was left unset.
     """
+    prepare_for_skew(rows.sparkSession)
     keys = [on] if isinstance(on, str) else list(on)
     key_hash = F.hash(*keys)
     left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))

@@ -6,15 +6,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Hot join keys are split at run time; see `operators.skew.lookup`.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of one key compress so well that the default of 256 MB would hide a straggler.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Hot join keys are split at run time; see `operators.skew.lookup`.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The rows of one key compress so well that the default of 256 MB would hide a straggler.
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    **SKEW_SETTINGS,
     # Join by hashing instead of sorting where every partition was measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording a Python call site for every column expression doubles the planning time.
@@ -34,3 +38,10 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def prepare_for_skew(spark: SparkSession) -> None:
+    """Give a session those `SKEW_SETTINGS` for which its owner has chosen no value."""
+    for name, value in SKEW_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderloom import Warehouse
 from orderloom.operators.skew import lookup, salted_lookup, with_rank
 from orderloom.plans.warehouse import PUBLISHED
+from orderloom.session import SKEW_SETTINGS
 from tests.builders import at, order, rows_of, write_tables
 
 ROWS = 60_000
@@ -124,6 +125,16 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(skewed):
     assert _largest_task_share(lookup(skewed, counts, "key", "inner")) < 0.1
 
 
+def test_lookup_fills_in_the_skew_settings_that_a_session_leaves_unset(spark):
+    forced, threshold = SKEW_SETTINGS
+    session = spark.newSession()
+    session.conf.unset(forced)
+    session.conf.set(threshold, "1g")
+    assert session.conf.get(forced) == "false"
+    assert lookup(session.range(3), session.range(2), "id", "inner").count() == 2
+    assert (session.conf.get(forced), session.conf.get(threshold)) == ("true", "1g")
+
+
 def test_salted_lookup_spreads_a_hot_key(skewed):
     counts = skewed.groupBy("key").count()
     assert _largest_task_share(salted_lookup(skewed, counts, "key", counts)) < 0.1
