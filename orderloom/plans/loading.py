@@ -13,7 +13,7 @@ from orderloom.functions.dates import day_of
 from orderloom.operators.quality import require_primary_keys, row_counts
 from orderloom.operators.shaping import stack
 from orderloom.plans.store import COPIED_FROM, Store, concurrently
-from orderloom.sources.adapters import nested_tables
+from orderloom.sources.adapters import POSITION, nested_tables
 from orderloom.sources.readers import Sources
 from orderloom.sources.schemas import PRIMARY_KEYS
 from orderloom.sources.scratch import Layout
@@ -36,7 +36,7 @@ OTHER_YEARS = "other"
 
 
 def flat_tables(sources: Sources) -> dict[str, DataFrame]:
-    """The eleven warehouse tables: invoices split by kind, and lists turned into rows."""
+    """The eleven warehouse tables: invoices split by kind, and lists turned into numbered rows."""
     invoice = sources["invoice"]
     insurer = invoice.where(F.col("kind") == "insurer")
     insurer_id = F.col("invoice_id").alias("invoice_insurer_id")
@@ -47,9 +47,11 @@ def flat_tables(sources: Sources) -> dict[str, DataFrame]:
             F.col("invoice_id").alias("invoice_provider_id"), "provider_id", "gross_amount"
         ),
         "provider_group_assignment": sources["provider"].select(
-            "provider_id", F.explode("provider_group_ids").alias("provider_group_id")
+            "provider_id", F.posexplode("provider_group_ids").alias(POSITION, "provider_group_id")
+        ),
+        "zusatzposition": insurer.select(
+            insurer_id, F.posexplode("zusatzposition").alias(POSITION, "amount")
         ),
-        "zusatzposition": insurer.select(insurer_id, F.explode("zusatzposition").alias("amount")),
     }
 
 

@@ -20,6 +20,9 @@ from orderloom.sources.scratch import Scratch
 DOCS_ROOT = "docs"
 DOC_AREAS = ("entry-points", "explanation", "how-to", "reference", "tutorial")
 
+# In a link table that was made from lists, each element's place in its list.
+POSITION = "list_position"
+
 _LINE_STAMP = r"\A\[?(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)"
 _LINE_HASH_BITS = 24
 
@@ -46,13 +49,22 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
 def nested_tables(flat: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The `provider` and `invoice` sources, from a relational layout with link tables.
 
-    The KPIs only ask whether an invoice has extra lines, so these are folded into their sum. A
-    provider keeps each group code once.
+    A link table with a `POSITION`, as the initial load writes it, gives back its lists with their
+    order, nulls and repeats; only an empty list becomes null. Each once fitted into a row. Any
+    other link table has no such bound, and keeps what the KPIs ask for: each of a provider's
+    group codes once, and the sum of an invoice's extra lines.
     """
-    groups = flat["provider_group_assignment"].groupBy("provider_id")
-    groups = groups.agg(F.collect_set("provider_group_id").alias("provider_group_ids"))
-    extras = flat["zusatzposition"].groupBy("invoice_insurer_id")
-    extras = extras.agg(F.array(F.sum("amount").try_cast(MONEY)).alias("zusatzposition"))
+
+    def lists(table: str, key: str, element: str, summary: Column, name: str) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct(POSITION, element)))[element]
+        gathered = in_order if POSITION in flat[table].columns else summary
+        return flat[table].groupBy(key).agg(gathered.alias(name))
+
+    codes, total = F.collect_set("provider_group_id"), F.array(F.sum("amount").try_cast(MONEY))
+    groups = lists(
+        "provider_group_assignment", "provider_id", "provider_group_id", codes, "provider_group_ids"
+    )
+    extras = lists("zusatzposition", "invoice_insurer_id", "amount", total, "zusatzposition")
     kinds = {
         "insurer": flat["invoice_insurer"].join(extras, "invoice_insurer_id", "left"),
         "provider": flat["invoice_provider"],

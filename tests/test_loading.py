@@ -16,6 +16,7 @@ from orderloom.plans import deployment, expiry, history, loading, reporting, syn
 from orderloom.plans.store import KPI_HISTORY
 from orderloom.queries.inputs import snapshots
 from orderloom.queries.specifications import specification
+from orderloom.sources.adapters import POSITION, nested_tables
 from tests.builders import at, change, day, frame, log_lines, order, rows_of, services, write_tables
 from tests.comparison import assert_matches_sql
 
@@ -29,6 +30,27 @@ def test_loading_twice_replaces_and_the_kpis_survive_the_flat_layout(spark, odd,
         assert_matches_sql(getattr(warehouse, name), specification(name), odd)
 
 
+def test_lists_come_back_from_a_load_with_their_order_nulls_and_repeats(spark, tmp_path, store):
+    codes, amounts = [9, None, 2, 9], [Decimal("5.00"), None, Decimal("-1.50"), Decimal("5.00")]
+    location = write_tables(
+        tmp_path,
+        provider=[{"provider_id": 1, "provider_group_ids": codes}, {"provider_id": 2}],
+        invoice=[
+            {"invoice_id": key, "kind": "insurer", "zusatzposition": lines}
+            for key, lines in enumerate([amounts, [None], [], None])
+        ],
+    )
+    loading.load_sources(Sources(spark, location), store)
+    loaded, extras = loading.loaded_sources(store), ("invoice_id", "zusatzposition")
+    providers = rows_of(loaded["provider"], "provider_id", "provider_group_ids")
+    assert providers == [(1, codes), (2, None)]
+    assert rows_of(loaded["invoice"], *extras) == [(0, amounts), (1, [None]), (2, None), (3, None)]
+
+    flat = loading.flat_tables(Sources(spark, location))
+    unnumbered = nested_tables({name: rows.drop(POSITION) for name, rows in flat.items()})
+    assert rows_of(unnumbered["invoice"], *extras)[:2] == [(0, [Decimal("8.50")]), (1, [None])]
+
+
 def test_null_and_repeated_primary_keys_are_refused_before_any_write(spark, tmp_path, store):
     location = write_tables(tmp_path, order_doc=[order(7), order(7)], provider=[{}])
     with pytest.raises(DataQualityError, match="order_doc.order_id .* 7; provider.provider_id"):
