@@ -61,7 +61,7 @@ def merge_orders(original: DataFrame, accepted: DataFrame, store: Store) -> dict
     """Upsert changes into the synced order table, which starts out as `original`.
 
     The merge is published only if ids are unique and no order was lost or invented. All ids are
-    checked the first time. After that only the changed ones are, and totals come from file footers.
+    checked the first time. After that only the changed ones are, and totals need no shuffle.
     """
     table, key = store[SYNCED_ORDERS], ["order_id"]
     is_first = not table.exists()

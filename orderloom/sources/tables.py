@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,12 @@ Check = Callable[[DataFrame], object]
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 
+# Upserted rows wait beside the table if putting them in would rewrite more than a few files and
+# this many stored rows for each. Readers broadcast the waiting keys, so their number is bounded.
+FEW_FILES = 2
+MAX_REWRITE_RATIO = 20
+MAX_WAITING_ROWS = 2_000_000
+
 
 def match_keys(
     rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "left_semi"
@@ -69,12 +75,21 @@ def _files_of(rows: DataFrame) -> set[str]:
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. Its `paths` are folders or single files under `data`."""
+    """One published state of a table. Its `paths` are folders or single files under `data`.
+
+    The rows of the `waiting` paths stand in for all others that have the same `key`.
+    """
 
     number: int
     schema: dict[str, Any]
     paths: list[str]
     properties: dict[str, Any]
+    waiting: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
+
+    @property
+    def all_paths(self) -> list[str]:
+        return self.paths + self.waiting
 
     @property
     def columns(self) -> StructType:
@@ -107,7 +122,7 @@ class VersionedTable:
     def version_of(self, rows: DataFrame) -> int | None:
         """The number of the current version, if `rows` is a plain read of it."""
         current = self._current()
-        is_current = current and rows.sameSemantics(self._scan(current.columns, current.paths))
+        is_current = current and rows.sameSemantics(self._rows(current))
         return current.number if is_current else None
 
     def touched_since(self, number: int) -> DataFrame | None:
@@ -120,9 +135,9 @@ class VersionedTable:
         if not self._versions.names(name):
             return None
         earlier, current = self._load(name), self._published()
-        if not {path.split("/")[0] for path in earlier.paths} <= set(self._data.names("*")):
+        if not {path.split("/")[0] for path in earlier.all_paths} <= set(self._data.names("*")):
             return None
-        before, after = (self._listed(current.columns, v.paths) for v in (earlier, current))
+        before, after = (self._listed(current.columns, v.all_paths) for v in (earlier, current))
         return self._scan(current.columns, sorted(before ^ after))
 
     def read(self) -> DataFrame:
@@ -132,7 +147,7 @@ class VersionedTable:
     def snapshot(self) -> tuple[DataFrame, dict[str, Any]]:
         """The current rows together with the properties of that same version."""
         current = self._published()
-        return self._scan(current.columns, current.paths), current.properties
+        return self._rows(current), current.properties
 
     def create(self, schema: StructType | str) -> None:
         """Publish the table without rows, unless it exists."""
@@ -160,7 +175,8 @@ class VersionedTable:
             return self.replace(rows, properties)
         schema = current.columns
         folder, count = self._write(rows.to(schema))
-        self._commit(current, schema, current.paths + ([folder] if count else []), properties)
+        paths = self._settled(current) + ([folder] if count else [])
+        self._commit(current, schema, paths, properties)
         return count
 
     def upsert(
@@ -177,30 +193,45 @@ class VersionedTable:
 
         All files are written `clustered` by key, and only those that hold a replaced row are
         rewritten. Of the others in the range of the new keys, just the key columns are read.
+        A few rows scattered over many files rewrite none: they wait until enough have gathered,
+        and readers see them at once. Deletions and tables with a catalog view never wait.
         """
         current, rows = self._current(), clustered(rows, key)
         if current is None:
             return self.replace(rows, properties, check)
         schema = current.columns
         folder, count = self._write(rows.to(schema))
-        paths, replaced = current.paths, self._scan(schema, [folder])
-        if deleted is not None:
-            replaced = replaced.unionByName(deleted.select(*key), allowMissingColumns=True)
+        paths, waiting = current.paths, current.waiting
+        if current.key != list(key):
+            paths, waiting = self._settled(current), []
+
+        def replacing(newer: list[str]) -> DataFrame:
+            written = self._scan(schema, newer)
+            if deleted is None:
+                return written
+            return written.unionByName(deleted.select(*key), allowMissingColumns=True)
+
         if count or deleted is not None:
-            paths = self._without(replaced, key, paths) + ([folder] if count else [])
-        self._commit(current, schema, paths, properties, check)
+            waiting = self._without(replacing([folder]), key, waiting) + ([folder] if count else [])
+            incoming = replacing(waiting)
+            touched = self._touched(incoming, key, paths)
+            may_wait = deleted is None and not current.properties.get("views")
+            if not (may_wait and self._is_worth_waiting(schema, waiting, touched)):
+                paths, waiting = self._without(incoming, key, paths, touched) + waiting, []
+        self._commit(current, schema, paths, properties, check, waiting, key)
         return count
 
     def annotate(self, properties: Mapping[str, Any]) -> None:
         """Publish the same rows with further properties."""
         current = self._published()
-        self._commit(current, current.columns, current.paths, properties)
+        self._commit(current, current.columns, current.paths, properties, waiting=current.waiting)
 
     def expose(self, view: str) -> None:
         """Offer the table as a catalog view. Writers that share the catalog keep it current."""
         current = self._published()
-        self.annotate({"views": sorted({view, *current.properties.get("views", [])})})
-        point_view(self.spark, view, self._data.qualified, current.paths, current.columns)
+        paths, views = self._settled(current), {view, *current.properties.get("views", [])}
+        self._commit(current, current.columns, paths, {"views": sorted(views)})
+        point_view(self.spark, view, self._data.qualified, paths, current.columns)
 
     def compact(self, cluster_by: Sequence[str], below_bytes: int = SMALL_FILE_BYTES) -> None:
         """Merge the small files that appends and upserts leave behind; large ones stay unread.
@@ -208,11 +239,18 @@ class VersionedTable:
         Each new file holds a range of `cluster_by`, so changes to nearby values touch few files.
         """
         current = self._published()
-        files = self.spark.read.load(self._locations(current.paths), "binaryFile")
-        small = _files_of(files.where(F.col("length") < below_bytes).selectExpr("path AS _path"))
-        if len(small) > 1:
+
+        def merged(paths: list[str]) -> list[str]:
+            files = self.spark.read.load(self._locations(paths), "binaryFile")
+            small = _files_of(files.where(F.col("length") < below_bytes).selectExpr("path _path"))
+            if len(small) < 2:
+                return paths
             rows = clustered(self._scan(current.columns, sorted(small)), cluster_by)
-            self._commit(current, current.columns, self._swap(current.paths, small, rows), None)
+            return self._swap(paths, small, rows)
+
+        paths, waiting = merged(current.paths), merged(current.waiting)
+        if paths + waiting != current.all_paths:
+            self._commit(current, current.columns, paths, None, waiting=waiting)
 
     def vacuum(self, keep_versions: int = 2) -> None:
         """Remove the files that this object wrote and the newest versions no longer use."""
@@ -227,12 +265,43 @@ class VersionedTable:
         unused = set(self._data.names("*")) - self._folders_in_use(keep_versions)
         return [f"{self._data.location}/{name}" for name in sorted(unused)]
 
-    def _without(self, incoming: DataFrame, key: Sequence[str], paths: list[str]) -> list[str]:
-        """Paths that hold the rows of `paths` minus those whose key is in `incoming`."""
+    def _rows(self, version: Version) -> DataFrame:
+        stored = self._scan(version.columns, version.paths)
+        if not version.waiting:
+            return stored
+        newer = self._scan(version.columns, version.waiting)
+        return match_keys(stored, F.broadcast(newer), version.key, "left_anti").union(newer)
+
+    def _is_worth_waiting(self, schema: StructType, waiting: list[str], touched: set[str]) -> bool:
+        if len(touched) <= FEW_FILES:
+            return False
+        newer, stored = (self._scan(schema, sorted(paths)).count() for paths in (waiting, touched))
+        return newer <= MAX_WAITING_ROWS and stored > MAX_REWRITE_RATIO * newer
+
+    def _settled(self, version: Version) -> list[str]:
+        """Paths that hold the rows of a version with none of them waiting."""
+        if not version.waiting:
+            return version.paths
+        newer = self._scan(version.columns, version.waiting)
+        return self._without(newer, version.key, version.paths) + version.waiting
+
+    def _touched(self, incoming: DataFrame, key: Sequence[str], paths: list[str]) -> set[str]:
+        """The files of `paths` that hold a key of `incoming`."""
         if not paths:
-            return paths
+            return set()
         stored = self._scan(incoming.schema, paths).selectExpr(*key, "_metadata.file_path _path")
-        touched = _files_of(with_keys_of(stored, incoming, key))
+        return _files_of(with_keys_of(stored, incoming, key))
+
+    def _without(
+        self,
+        incoming: DataFrame,
+        key: Sequence[str],
+        paths: list[str],
+        touched: set[str] | None = None,
+    ) -> list[str]:
+        """Paths that hold the rows of `paths` minus those whose key is in `incoming`."""
+        if touched is None:
+            touched = self._touched(incoming, key, paths)
         if not touched:
             return paths
         kept = match_keys(self._scan(incoming.schema, sorted(touched)), incoming, key, "left_anti")
@@ -270,15 +339,19 @@ class VersionedTable:
         paths: list[str],
         properties: Mapping[str, Any] | None,
         check: Check | None = None,
+        waiting: Sequence[str] = (),
+        key: Sequence[str] = (),
     ) -> None:
-        if check:
-            check(self._scan(schema, paths))
         version = Version(
             number=previous.number + 1 if previous else 1,
             schema=schema.toNullable().jsonValue(),
             paths=paths,
             properties={**(previous.properties if previous else {}), **(properties or {})},
+            waiting=list(waiting),
+            key=list(key or (previous.key if previous else ())),
         )
+        if check:
+            check(self._rows(version))
         self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
         for view in version.properties.get("views", []):
             if points_into(self.spark, view, self._data.qualified):
@@ -301,4 +374,4 @@ class VersionedTable:
 
     def _folders_in_use(self, keep_versions: int) -> set[str]:
         versions = self._newest(max(keep_versions, 1))
-        return {path.split("/")[0] for version in versions for path in version.paths}
+        return {path.split("/")[0] for version in versions for path in version.all_paths}

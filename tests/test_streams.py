@@ -212,3 +212,33 @@ def test_a_small_batch_leaves_most_files_alone(many_files, tmp_path, name, table
     before = files_after_a_run()
     deliver(location, STREAMS[name].inputs[-1], late_rows)
     assert (len(before), len(before - files_after_a_run())) == (8, 1)
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "late_row", "column"),
+    [
+        ("stream_order_sync", SYNCED_ORDERS, lambda key, ts: change(key, key, ts), "geaendert_am"),
+        (
+            "stream_expiry_fact",
+            orders.LIVE_EXPIRY,
+            lambda key, ts: services({key: ts})["appointment"][0],
+            "last_service_date",
+        ),
+    ],
+)
+def test_scattered_batches_rewrite_no_file(many_files, tmp_path, name, table, late_row, column):
+    served = services(dict.fromkeys(range(800), "2025-01-10"))
+    location = write_tables(tmp_path, order_doc=[order(key) for key in range(800)], **served)
+
+    def rows_after_a_run():
+        store = Store(many_files, tmp_path / "store")
+        STREAMS[name].start(Sources(many_files, location), store).awaitTermination()
+        return store[table].read()
+
+    files, scattered = set(rows_after_a_run().inputFiles()), range(0, 800, 90)
+    for time in ("2025-02-01 00:00:00", "2025-03-01 00:00:00"):
+        deliver(location, STREAMS[name].inputs[-1], [late_row(key, time) for key in scattered])
+        rows = rows_after_a_run()
+        assert len(files) == 8 and files < set(rows.inputFiles())
+        changed = rows.where(f"{column} = '{time}'")
+        assert (rows.count(), rows_of(changed, "order_id")) == (800, [(key,) for key in scattered])

@@ -113,6 +113,22 @@ def test_a_second_night_leaves_most_files_alone(many_files, tmp_path):
     assert {790, 900} <= touched and len(touched) < 200
 
 
+def test_nights_of_scattered_changes_rewrite_no_file(many_files, tmp_path):
+    store = Store(many_files, tmp_path)
+    original = frame(many_files, "order_doc", [order(key) for key in range(800)])
+    scattered, files = [*range(0, 800, 90), 900], []
+    for keys, version in (([5], EARLY), (scattered, LATE), ([1, *scattered], NOON)):
+        export = frame(many_files, "order_export", [change(key, key, version) for key in keys])
+        accepted = changes.accepted_changes(changes.convert_export(export))
+        counts = sync.merge_orders(original, accepted, store)
+        files.append(set(store[SYNCED_ORDERS].read().inputFiles()))
+    assert len(files[0]) == 8 and files[0] <= files[1] & files[2]
+    assert counts == {"rows_before": 801, "inserts": 0, "rows_after": 801, "repeated_ids": 0}
+    changed = store[SYNCED_ORDERS].read().where("geaendert_am IS NOT NULL")
+    expected = {5: at(EARLY), 1: at(NOON), **dict.fromkeys(scattered, at(LATE))}
+    assert rows_of(changed, "order_id", "geaendert_am") == sorted(expected.items())
+
+
 def test_the_change_history_dates_each_version_and_names_what_it_altered(spark):
     stored = frame(spark, "order_doc", [order(1, geaendert_am=at(EARLY)), order(2)])
     export = [

@@ -9,10 +9,12 @@ from pyspark import TaskContext
 
 from orderloom.errors import DataQualityError
 from orderloom.operators.quality import require_unique_orders
+from orderloom.sources import tables
 from orderloom.sources.tables import VersionedTable
 from tests.builders import rows_of
 
 KEY = ["order_id"]
+SCATTERED = range(0, 800, 100)
 
 
 @pytest.fixture
@@ -25,6 +27,20 @@ def values(spark):
     return lambda rows: spark.sql(f"SELECT * FROM VALUES {rows} AS given(order_id, note)")
 
 
+@pytest.fixture
+def notes(values):
+    return lambda keys, note: values(", ".join(f"({key}, '{note}')" for key in keys))
+
+
+@pytest.fixture
+def scattered(spark, table, notes) -> tuple[set[str], dict[int, str]]:
+    """Fill the table with eight files and upsert a row of each; return those files and all rows."""
+    table.replace(spark.range(800, numPartitions=8).selectExpr("int(id) order_id", "'old' note"))
+    files = set(table.read().inputFiles())
+    table.upsert(notes(SCATTERED, "first"), KEY)
+    return files, dict.fromkeys(range(800), "old") | dict.fromkeys(SCATTERED, "first")
+
+
 def test_an_unpublished_table_cannot_be_read(table):
     with pytest.raises(FileNotFoundError):
         table.read()
@@ -93,6 +109,60 @@ def test_repeated_upserts_into_a_table_of_many_files(spark, table, values):
     assert rows_of(table.read()) == [(key, "new" if key in changed else "old") for key in range(9)]
 
 
+def test_scattered_rows_rewrite_nothing_until_enough_have_gathered(table, notes, scattered):
+    files, expected = scattered
+    for keys, note, files_left in (
+        ([0, 1, 900], "second", 8),
+        ([900, 750], "third", 8),
+        (range(0, 800, 10), "many", 0),
+    ):
+        table.upsert(notes(keys, note), KEY, check=require_unique_orders)
+        table.vacuum(keep_versions=1)
+        expected |= dict.fromkeys(keys, note)
+        read = VersionedTable(table.spark, table.location).read()
+        assert rows_of(read) == sorted(expected.items())
+        assert len(files.intersection(read.inputFiles())) == files_left
+
+
+def test_waiting_rows_are_read_without_a_shuffle_and_count_as_changes(table, scattered, capsys):
+    table.read().where("order_id > 700").explain("formatted")
+    plan = capsys.readouterr().out
+    assert " Exchange" not in plan and "GreaterThan(order_id,700)" in plan
+    assert table.version_of(table.read()) == 2
+    assert rows_of(table.touched_since(1)) == [(key, "first") for key in SCATTERED]
+
+
+def test_no_more_rows_wait_than_may_be_broadcast(table, notes, scattered, monkeypatch):
+    files, expected = scattered
+    monkeypatch.setattr(tables, "MAX_WAITING_ROWS", len(SCATTERED))
+    table.upsert(notes([1], "one more"), KEY)
+    assert files.isdisjoint(table.read().inputFiles())
+    assert rows_of(table.read()) == sorted((expected | {1: "one more"}).items())
+
+
+@pytest.mark.parametrize("step", ["annotate", "compact", "append", "delete", "other key", "expose"])
+def test_waiting_rows_survive_every_other_change(spark, table, notes, scattered, step):
+    expected = set(scattered[1].items())
+    if step == "annotate":
+        table.annotate({"as_of": "monday"})
+    elif step == "compact":
+        table.compact(KEY)
+    elif step == "append":
+        table.append(notes([0], "added"))
+        expected.add((0, "added"))
+    elif step == "delete":
+        table.upsert(notes([0], "none").limit(0), KEY, deleted=notes([100, 101], "gone"))
+        expected -= {(100, "first"), (101, "old")}
+    elif step == "other key":
+        table.upsert(notes([0], "added"), [*KEY, "note"])
+        expected.add((0, "added"))
+    else:
+        table.expose("scattered_notes")
+        table.upsert(notes(SCATTERED, "first"), KEY)
+        assert rows_of(spark.table("scattered_notes")) == sorted(expected)
+    assert rows_of(table.read()) == sorted(expected)
+
+
 def test_of_two_simultaneous_writers_the_slower_one_fails(spark, table, values):
     other = VersionedTable(spark, table.location)
     with pytest.raises(FileExistsError):
