@@ -110,7 +110,8 @@ def _apply(folder: str, store: Store, name: str) -> int:
     table, journal, columns = store[name], _journal(store, name), _COLUMNS[name]
     batch = _applied_batch(store, name) + 1
     entries, is_applied = journal.read(), F.col("batch") < batch
-    log = store.spark.read.schema(changes.log_schema(name)).parquet(f"{folder}/{name}.parquet")
+    location = f"{folder}/{name}.parquet"
+    log = store.spark.read.schema(changes.log_schema(name)).parquet(location)
     known = in_key_range(entries.where(is_applied), log, ["change_id"])
     with Scratch(store.spark, name) as scratch:
         readable = F.count_if(F.col("operation").isin(*changes.OPERATIONS))
