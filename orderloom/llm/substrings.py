@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderloom.llm.batches import (
     Lists,
@@ -64,17 +65,16 @@ def remove_repeated_spans(
     between repeated rows. A null text stays null and has no words. `edge_words`, the k of the
     graph, affects only the cost.
     """
-    judged = attach(docs, _verdicts(docs, window, edge_words), "doc_id", "text")
-    result = _remainder("text", window).alias("result")
-    return judged.select("doc_id", result).select("doc_id", "result.*")
+    return _with_result(docs, window, edge_words, "doc_id").select("doc_id", "result.*")
 
 
 def without_repeated_spans(
     docs: DataFrame, window: int = WINDOW_WORDS, edge_words: int = EDGE_WORDS
 ) -> DataFrame:
     """All rows and columns, with the text that `remove_repeated_spans` leaves, even if empty."""
-    judged = attach(docs, _verdicts(docs, window, edge_words), whole_row())
-    edited = F.col("row").withField("text", _remainder("row.text", window)["text"])
+    other_columns = whole_row().withField("text", F.lit("")).alias("row")
+    judged = _with_result(docs, window, edge_words, other_columns)
+    edited = F.col("row").withField("text", F.col("result.text"))
     return judged.select(edited.alias("row")).select("row.*")
 
 
@@ -102,12 +102,18 @@ def _verdicts(docs: DataFrame, window: int, edge_words: int) -> DataFrame:
     return walked.join(refuted, list(ROW_KEY), "left")
 
 
-def _remainder(text: str, window: int) -> Column:
-    @F.arrow_udf(_RESULT)
-    def cut_spans(texts: pa.Array, paths: pa.Array, refuted: pa.Array) -> pa.Array:
-        return _cut(texts, paths, refuted, window)
+def _with_result(docs: DataFrame, window: int, edge_words: int, carried: Column | str) -> DataFrame:
+    """The `carried` column beside each row's `result`; texts stream through in bounded chunks."""
+    kept = docs.select(carried).schema[0]
 
-    return cut_spans(text, "paths", "refuted")
+    def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            result = _cut(batch["text"], batch["paths"], batch["refuted"], window)
+            yield pa.record_batch({kept.name: batch[kept.name], "result": result})
+
+    judged = attach(docs, _verdicts(docs, window, edge_words), carried, "text").drop(*ROW_KEY)
+    schema = StructType([kept]).add("result", StructType.fromDDL(_RESULT))
+    return judged.mapInArrow(cut_spans, schema.toNullable())
 
 
 def repeated_paths(docs: DataFrame, window: int, edge_words: int, scratch: Scratch) -> DataFrame:
