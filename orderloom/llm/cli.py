@@ -6,7 +6,7 @@ and a chain that stops goes on from its last finished folder. No command overwri
 
 from __future__ import annotations
 
-from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
+from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -153,7 +153,12 @@ def _parser() -> ArgumentParser:
     option, policy = command(sanitise), personal_data.Policy()
     option("--max-disclosure", type=float, default=policy.max_disclosure, help="from 0 to 1")
     option("--protect", nargs="+", default=(), metavar="TERM", help="further terms to mask")
-    option("--everywhere", action="store_true", help="also edit documents without personal data")
+    option(
+        "--everywhere",
+        action=BooleanOptionalAction,
+        default=policy.everywhere,
+        help="also edit documents without personal data",
+    )
 
     option = command(pack)
     option("--tokenizer", required=True, help="JSON file of the tokenizers library")

@@ -81,8 +81,8 @@ class Policy:
     A term co-occurs with an entity if it is among the `context_terms` on either side. That counts
     once it has happened in `min_contexts` differently worded contexts, so chance and copies prove
     nothing. `generalise` maps a lower-case term to a broader one, or to null if there is none.
-    Revealing terms are sanitised in the documents that hold any protected entity, or with
-    `everywhere` in all.
+    Revealing terms are sanitised in all documents; turning `everywhere` off leaves them in those
+    that hold no protected entity.
     """
 
     max_disclosure: float = 0.8
@@ -90,7 +90,7 @@ class Policy:
     min_contexts: int = 3
     protected_terms: tuple[str, ...] = ()
     generalise: Callable[[Column], Column] = initial_only
-    everywhere: bool = False
+    everywhere: bool = True
 
     @property
     def patterns(self) -> tuple[Pattern, ...]:
@@ -142,7 +142,9 @@ def _findings(docs: DataFrame, policy: Policy) -> DataFrame:
     ).rows
     unsafe = revealing.select(F.col("term").alias("broader"), F.lit(True).alias("is_unsafe"))
     choices = revealing.withColumn("broader", policy.generalise(F.col("term")))
-    choices = lookup(choices, unsafe, "broader")
+    choices = scratch.save(lookup(choices, unsafe, "broader")).rows
+    if policy.everywhere:
+        tokens = tokens.union(_further_tokens(docs, tokens, revealing, scratch))
 
     token = F.col("token")
     single = tokens.select(*ROW_KEY, F.explode("tokens").alias("token"))
@@ -161,14 +163,12 @@ def _findings(docs: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _tokens(docs: DataFrame, policy: Policy) -> DataFrame:
-    """For each document to be sanitised, its entities and the terms outside them, in order."""
+    """For each document with an entity, its entities and the terms outside them, in order."""
     text, entities = F.col("text"), F.col("entities")
     scanned = with_parsed(
         docs.select(*row_key(), text_or_empty().alias("text")),
         {"entities": find_spans(text, policy.patterns)},
-    )
-    if not policy.everywhere:
-        scanned = scanned.where(F.size(entities) > 0)
+    ).where(F.size(entities) > 0)
 
     def outside_entities(tokens: Column) -> Column:
         def is_clear(token: Column, index: Column, covered_to: Column) -> Column:
@@ -186,6 +186,27 @@ def _tokens(docs: DataFrame, policy: Policy) -> DataFrame:
     return scanned.select(*ROW_KEY, bind(in_order, outside_entities).alias("tokens"))
 
 
+def _further_tokens(
+    docs: DataFrame, tokens: DataFrame, revealing: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The terms, in order, of each document that holds a `revealing` one and has no `tokens` yet.
+
+    Locating terms costs far more than listing them, so the lists pick the documents first.
+    """
+    keyed = docs.select(*row_key(), "text")
+    words = keyed.select(*ROW_KEY, F.explode(F.array_distinct(_words())).alias("word"))
+    hits = lookup(words.select(*ROW_KEY, F.lower("word").alias("term")), revealing, "term", "semi")
+    further = scratch.save(hits.select(*ROW_KEY).subtract(tokens.select(*ROW_KEY))).rows
+    texts = lookup(keyed, further, ROW_KEY, "semi")
+    located = texts.select(*ROW_KEY, find_spans(F.col("text"), [_TERM]).alias("tokens"))
+    # Saved, or a later filter on the tokens would move below the join and run on every text.
+    return scratch.save(located).rows
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(text_or_empty(), F.lit(_TERM.regex), 0)
+
+
 def _with_generalisations(words: Column, policy: Policy) -> Column:
     """The distinct terms among some words, in lower case, and their generalisations."""
 
@@ -206,9 +227,8 @@ def _disclosures(docs: DataFrame, tokens: DataFrame, policy: Policy, scratch: Sc
         .agg(documents.alias("with_both"), F.count_distinct("context").alias("contexts"))
         .where(F.col("contexts") >= policy.min_contexts)
     )
-    words = F.regexp_extract_all(text_or_empty(), F.lit(_TERM.regex), 0)
     term_counts = (
-        docs.select(F.explode(_with_generalisations(words, policy)).alias("term"))
+        docs.select(F.explode(_with_generalisations(_words(), policy)).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("with_term"))
     )

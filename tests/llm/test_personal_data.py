@@ -85,13 +85,23 @@ def test_revealing_terms_are_generalised_if_that_is_enough_and_else_removed(spar
     assert sanitised.columns == docs.columns
     expected = [
         *((n, f"{prose(n, 3)} write to [REMOVED] and k* at [EMAIL]") for n in range(4)),
-        *((n, text.replace("10.0.0.1", "[IP]")) for n, text in CORPUS[4:]),
+        (4, "Only k* here"),
+        *((n, text.replace("10.0.0.1", "[IP]")) for n, text in CORPUS[5:]),
         (None, None),
         (None, ""),
     ]
     assert counted(sanitised) == counted(with_clashing_columns(frame(spark, expected)))
 
 
+def test_revealing_terms_are_located_in_documents_without_an_entity(spark, tmp_path):
+    rows = [*CORPUS, *[(None, "😀 QUILL, quill")] * 2]
+    found = queries.personal_data_spans(spark, write_corpus(tmp_path, documents=rows))
+    assert counted(found.where("n_email + n_ip = 0 AND spans != ''")["doc_id", "spans"]) == {
+        (4, "generalised:5:12"): 1,
+        (None, "removed:2:7,removed:9:14"): 2,
+    }
+
+
 def test_listed_terms_are_protected_and_terms_can_be_sanitised_everywhere(spark):
     policy = Policy(protected_terms=("zebra owns", "c++"), everywhere=True)
     texts = dict(personal_data.sanitise(frame(spark, CORPUS), policy)["doc_id", "text"].collect())
