@@ -73,6 +73,14 @@ class Bm25Index:
                 hits.append((query[search], entry, score))
         return tuple(map(np.concatenate, zip(*hits)))
 
+    def scores(self, queries: Lists, entries: np.ndarray) -> np.ndarray:
+        """The score that each query gives the entry at its place, however low."""
+        query = queries.owners
+        keys = queries.values.astype(np.int64) * self._stride + entries[query]
+        posting = np.searchsorted(self._keys, keys)
+        held = self._keys[posting] == keys
+        return np.bincount(query[held], self._impacts[posting[held]], len(queries))
+
     def _block_maxima(self, postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each term's share of a block starts among `postings`, and its largest impact."""
         starts = run_starts(self._keys[postings] // BLOCK_ENTRIES)

@@ -1,9 +1,10 @@
 """Finding the test items of a benchmark in training documents.
 
 The items go into a BM25 index, which is broadcast. Every passage of every document is a query,
-and all items that score above a threshold are retrieved. A hit is then verified by how much of
-the item's question and answer stands near the passage, word for word. Terms are runs of letters
-and digits in lower case, so changed case, spacing and punctuation hide nothing.
+and all items that score above a threshold or share a long run of terms with it are retrieved. A
+hit is then verified by how much of the item's question and answer stands near the passage, word
+for word. Terms are runs of letters and digits in lower case, so changed case, spacing and
+punctuation hide nothing.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ _MEASURES = ("score", "question_overlap", "answer_overlap")
 _LEAK = pa.struct({"item_id": pa.int64(), **dict.fromkeys(_MEASURES, pa.float64())})
 _LEAKS = f"array<struct<item_id: long, {', '.join(f'{name}: double' for name in _MEASURES)}>>"
 _UNKNOWN = -1
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,9 @@ class LeakCriteria:
     by half, so a quoted entry always lies within one. A passage retrieves an entry at `min_score`
     of the entry's own BM25 score. The item has leaked if runs of `gram_terms` cover `min_overlap`
     of its question or of its answer, and `min_terms` in all. Items shorter than that are too
-    unspecific to be found. One index takes about `index_bytes` of item text.
+    unspecific to be found. An item has also leaked, whatever its score and overlap, if a document
+    has `run_terms` of its terms in a row, and no fewer than `min_terms`. One index takes about
+    `index_bytes` of item text.
     """
 
     entry_terms: int = 32
@@ -48,6 +52,7 @@ class LeakCriteria:
     min_overlap: float = 0.5
     min_terms: int = 8
     index_bytes: int = 32 << 20
+    run_terms: int = 13
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -134,17 +139,24 @@ class _Searcher:
         space = pa.scalar(" ", questions.type)
         self._items, self._terms = _terms(pc.binary_join_element_wise(questions, answers, space))
         self._question_lengths = _terms(questions)[0].lengths
-        entries = [(item, terms) for item in range(len(items)) for terms in self._entries(item)]
+        entries = [(item, places) for item in range(len(items)) for places in self._entries(item)]
         self._item_of_entry = np.array([item for item, _ in entries], np.int64)
-        flat = np.concatenate([np.empty(0, np.int32), *(terms for _, terms in entries)])
-        lists = Lists(flat, offsets_of([len(terms) for _, terms in entries]))
+        flat = np.concatenate([np.empty(0, np.int64), *(places for _, places in entries)])
+        lists = Lists(self._items.values[flat], offsets_of([len(places) for _, places in entries]))
         self._index = Bm25Index(lists, len(self._terms), criteria.min_score)
+        entry_at = np.zeros(len(self._items.values), np.int64)
+        np.maximum.at(entry_at, flat, lists.owners)
+        run_terms = max(criteria.run_terms, criteria.min_terms)
+        self._run_index = _RunIndex(self._items, entry_at, run_terms)
 
     def _entries(self, item: int) -> Iterator[np.ndarray]:
-        """Question and answer may each leak alone, so they are indexed apart if long enough."""
-        terms, shortest = self._items[item], self._criteria.min_terms
-        question, answer = np.split(terms, [self._question_lengths[item]])
-        for text in (question if len(question) >= shortest else terms, answer):
+        """An item's entries, as places among the terms of all items.
+
+        Question and answer may each leak alone, so they are indexed apart if long enough.
+        """
+        whole, shortest = np.arange(*self._items.offsets[item : item + 2]), self._criteria.min_terms
+        question, answer = np.split(whole, [self._question_lengths[item]])
+        for text in (question if len(question) >= shortest else whole, answer):
             if len(text) >= shortest:
                 yield from np.array_split(text, math.ceil(len(text) / self._criteria.entry_terms))
 
@@ -166,7 +178,9 @@ class _Searcher:
         stride = self._criteria.entry_terms
         passage_counts = np.maximum(-(-documents.lengths // stride) - 1, 1)
         first_passages = offsets_of(passage_counts)
-        passage, entry, score = self._index.search(self._passages(documents, first_passages))
+        passages = self._passages(documents, first_passages)
+        hits = self._index.search(passages), self._quoting(documents, passages, first_passages)
+        passage, entry, score = map(np.concatenate, zip(*hits))
         item = self._item_of_entry[entry]
         order = np.lexsort((passage, item))
         passage, item, score = passage[order], item[order], score[order]
@@ -179,6 +193,16 @@ class _Searcher:
         largest = (np.maximum.reduceat(column, stretches) for column in (end, score))
         return zip(*(column.tolist() for column in (*firsts, *largest)))
 
+    def _quoting(
+        self, documents: Lists, passages: Lists, first_passages: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Passage, entry and score for every long run, which alone may stay below `min_score`."""
+        document, start, entry = self._run_index.search(documents)
+        passage = first_passages[document] + start // self._criteria.entry_terms
+        pairs = np.unique(np.minimum(passage, first_passages[document + 1] - 1) << 32 | entry)
+        passage, entry = pairs >> 32, pairs & 0xFFFFFFFF
+        return passage, entry, self._index.scores(passages.take(passage), entry)
+
     def _passages(self, documents: Lists, first_passages: np.ndarray) -> Lists:
         """The distinct indexed terms of each passage. A term lies in up to two passages."""
         known = np.flatnonzero(documents.values != _UNKNOWN)
@@ -201,16 +225,57 @@ class _Searcher:
         question, answer = (count / max(len(part), 1) for count, part in zip(covered, parts))
         if sum(covered) >= criteria.min_terms and max(question, answer) >= criteria.min_overlap:
             return question, answer
+        length = self._run_index.length
+        if not set(_runs(terms, length)).isdisjoint(_runs(nearby, length)):
+            return question, answer
         return None
 
 
+class _RunIndex:
+    """The hashes of the items' runs of `length` terms, each with the entry that holds its middle.
+
+    A run may cross from one entry into the next, and from a question into its answer.
+    """
+
+    def __init__(self, items: Lists, entry_at: np.ndarray, length: int):
+        self.length = length
+        starts, hashes = _hashed_runs(items, length)
+        entries = entry_at[starts + length // 2]
+        order = np.lexsort((entries, hashes))
+        distinct = order[run_starts(hashes[order], entries[order])]
+        self._hashes, counts = np.unique(hashes[distinct], return_counts=True)
+        self._entries = Lists(entries[distinct], offsets_of(counts))
+
+    def search(self, texts: Lists) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, start within it and entry of every run that has an indexed hash."""
+        starts, hashes = _hashed_runs(texts, self.length)
+        slots = np.searchsorted(self._hashes, hashes)
+        found = np.flatnonzero(slots < len(self._hashes))
+        found = found[self._hashes[slots[found]] == hashes[found]]
+        entries = self._entries.take(slots[found])
+        start = starts[found][entries.owners]
+        text = np.searchsorted(texts.offsets, start, side="right") - 1
+        return text, start - texts.offsets[text], entries.values
+
+
+def _hashed_runs(texts: Lists, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start among all values, and a hash, of each run of `length` known terms in one text."""
+    unknown_before, owners = offsets_of(texts.values == _UNKNOWN), texts.owners
+    starts = np.flatnonzero(unknown_before[length:] == unknown_before[:-length])
+    starts = starts[owners[starts] == owners[starts + length - 1]]
+    terms, hashes = texts.values.astype(np.uint64), np.zeros(len(starts), np.uint64)
+    for shift in range(length):
+        hashes = hashes * _HASH_FACTOR + terms[shift:][starts]
+    return starts, hashes
+
+
+def _runs(terms: list[int], length: int) -> Iterator[tuple[int, ...]]:
+    return zip(*(terms[shift:] for shift in range(length)))
+
+
 def _covered_terms(part: list[int], text: list[int], gram_terms: int) -> int:
     """How many terms of `part` lie in a run that `text` has too; a short part is one run."""
     length = min(gram_terms, len(part))
-
-    def runs(terms: list[int]) -> Iterator[tuple[int, ...]]:
-        return zip(*(terms[shift:] for shift in range(length)))
-
-    shared = set(runs(part)).intersection(runs(text))
-    starts = [start for start, run in enumerate(runs(part)) if run in shared] if shared else []
+    shared = set(_runs(part, length)).intersection(_runs(text, length))
+    starts = [at for at, run in enumerate(_runs(part, length)) if run in shared] if shared else []
     return len({start + shift for start in starts for shift in range(length)})

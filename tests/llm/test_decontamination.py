@@ -75,12 +75,13 @@ def test_planted_items_are_found_wherever_and_however_they_stand(spark, index_by
         23: f"{prose(4, 99)} {ANSWER}",
         24: f"Q:{prose(204, 14)}? A: 42. {LONG_QUESTION}",
         25: prose(205, 20),
+        26: prose(203, 100),
     }
     clean = [
         *odd_documents(),
         (30, " ".join(sorted(QUESTION.split()))),
         (31, prose(201, 10)),
-        (32, prose(203, 100)),
+        (32, prose(203, 12)),
     ]
     docs = with_clashing_columns(frame(spark, [*planted.items(), *clean]))
     items = frame(spark, ITEMS, "items")
@@ -98,12 +99,30 @@ def test_planted_items_are_found_wherever_and_however_they_stand(spark, index_by
         23: [(1, 0.0, 1.0)],
         24: [(2, 1.0, 0.0), (3, 1.0, 1.0)],
         25: [(None, 0.0, 1.0)],
+        26: [(2, 0.25, 0.0)],
     }
     kept = decontamination.drop_contaminated(docs, items, criteria)
     assert kept.columns == docs.columns
     assert counted(kept) == counted(with_clashing_columns(frame(spark, clean)))
 
 
+def test_thirteen_terms_in_a_row_leak_from_any_place_in_an_item_and_twelve_do_not(spark):
+    question, answer = prose(206, 150), prose(207, 70)
+    terms = f"{question} {answer}".split()
+    rows = [
+        (length, f"{'before ' * (at % 71)}{' '.join(terms[at : at + length])}{' after' * (at % 3)}")
+        for length in (12, 13)
+        for at in range(len(terms) - length + 1)
+    ]
+    items = frame(spark, [(1, question, answer), (2, question, answer)], "items")
+    found = decontamination.find_leaks(frame(spark, rows), items).collect()
+    assert counted((row.doc_id, *(leak.item_id for leak in row.leaks)) for row in found) == {
+        (12,): 209,
+        (13, 1, 2): 208,
+    }
+    assert all(0 < leak.score < 1 for row in found for leak in row.leaks)
+
+
 def test_without_items_everything_stays(spark):
     docs = frame(spark, odd_documents())
     kept = decontamination.drop_contaminated(docs, frame(spark, [], "items"))
