sync_service_changes: search each stored table once per log

Symptom: Applying a change log scanned the stored events twice and the stored lines three times for the same keys.
Evidence: On 0.11 GB the job read 80.9M rows in 129 stages. Finding the files to rewrite read 8.4M rows and the unique key test 1.2M, after the count of copies had already found those rows.
Fix: Look the log's rows up once, together with their file, and use that result for the copies, the files to rewrite and the unique key test.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 905 -> 759 s, shuffle 2.71 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 8.25 -> 6.49 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3959 -> 3006 s, shuffle 17.65 -> 15.70 GB, spill 0.72 -> 0.60 GB, read 49.39 -> 38.86 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 1309 -> 1040 MB; with hot keys, at 1 GB of input CPU 1081 -> 794 s, shuffle 2.65 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 8.21 -> 6.49 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -123,18 +123,24 @@ def _apply(folder: str, store: Store, name: str) -> int:
         require_primary_keys({f"{name}.change_id": new.rows.select("change_id")})
 
         net = scratch.save(changes.net_copies(changes.row_images(new.rows, columns))).rows
-        stored = with_keys_of(table.read(), net, columns).withColumn("copies", F.lit(1))
+        # One search of the table gives the stored copies, their files and rows that share a key.
+        key = PRIMARY_KEYS.get(name)
+        matching = with_keys_of(table.read_with_paths(), net, [key] if key else columns)
+        found = scratch.save(matching).rows
+        stored = found.drop("_path").withColumn("copies", F.lit(1))
         overdrawn = F.count_if(F.col("copies") < 0)
         after = scratch.save(changes.net_copies(stack([net, stored])), missing=overdrawn)
         if missing := after.measures["missing"]:
             raise DataQualityError(f"{location} removes {missing} row(s) that are not stored")
 
-        def require_unique_key(rows: DataFrame) -> None:
-            if key := PRIMARY_KEYS.get(name):
-                require_primary_keys({key: with_keys_of(rows, net, [key]).select(key)})
-
         numbered = new.rows.withColumn("batch", F.lit(batch))
         journal.upsert(numbered, ["change_id"], deleted=entries.where(~is_applied))
         rows = changes.repeated(after.rows)
-        table.upsert(rows, columns, {APPLIED_BATCH: batch}, require_unique_key, deleted=net)
+
+        def require_unique_key(_: DataFrame) -> None:
+            if key:
+                require_primary_keys({key: rows.select(key)})
+
+        applied = {APPLIED_BATCH: batch}
+        table.upsert(rows, columns, applied, require_unique_key, deleted=net, found=found)
     return new.row_count

@@ -144,6 +144,10 @@ class VersionedTable:
         """The current rows. Later changes to the table do not affect the returned frame."""
         return self.snapshot()[0]
 
+    def read_with_paths(self) -> DataFrame:
+        """The current rows, each with the `_path` of the file that holds it."""
+        return self._rows(self._published(), with_paths=True)
+
     def snapshot(self) -> tuple[DataFrame, dict[str, Any]]:
         """The current rows together with the properties of that same version."""
         current = self._published()
@@ -186,10 +190,12 @@ class VersionedTable:
         properties: Mapping[str, Any] | None = None,
         check: Check | None = None,
         deleted: DataFrame | None = None,
+        found: DataFrame | None = None,
     ) -> int:
         """Insert `rows`, replacing stored rows with the same key; return the number written.
 
-        Stored rows with a key of `deleted` go in the same step.
+        Stored rows with a key of `deleted` go in the same step. A caller that has already `found`
+        all replaced and deleted rows in `read_with_paths` saves the search for their files.
 
         All files are written `clustered` by key, and only those that hold a replaced row are
         rewritten. Of the others in the range of the new keys, just the key columns are read.
@@ -214,7 +220,9 @@ class VersionedTable:
         if count or deleted is not None:
             waiting = self._without(replacing([folder]), key, waiting) + ([folder] if count else [])
             incoming = replacing(waiting)
-            touched = self._touched(incoming, key, paths)
+            # Waiting rows hide stored ones, which no reader can have found.
+            must_search = found is None or current.waiting
+            touched = self._touched(incoming, key, paths) if must_search else _files_of(found)
             may_wait = deleted is None and not current.properties.get("views")
             if not (may_wait and self._is_worth_waiting(schema, waiting, touched)):
                 paths, waiting = self._without(incoming, key, paths, touched) + waiting, []
@@ -265,11 +273,12 @@ class VersionedTable:
         unused = set(self._data.names("*")) - self._folders_in_use(keep_versions)
         return [f"{self._data.location}/{name}" for name in sorted(unused)]
 
-    def _rows(self, version: Version) -> DataFrame:
-        stored = self._scan(version.columns, version.paths)
+    def _rows(self, version: Version, with_paths: bool = False) -> DataFrame:
+        scan = self._scan_with_paths if with_paths else self._scan
+        stored = scan(version.columns, version.paths)
         if not version.waiting:
             return stored
-        newer = self._scan(version.columns, version.waiting)
+        newer = scan(version.columns, version.waiting)
         return match_keys(stored, F.broadcast(newer), version.key, "left_anti").union(newer)
 
     def _is_worth_waiting(self, schema: StructType, waiting: list[str], touched: set[str]) -> bool:
@@ -289,7 +298,7 @@ class VersionedTable:
         """The files of `paths` that hold a key of `incoming`."""
         if not paths:
             return set()
-        stored = self._scan(incoming.schema, paths).selectExpr(*key, "_metadata.file_path _path")
+        stored = self._scan_with_paths(incoming.schema, paths).select(*key, "_path")
         return _files_of(with_keys_of(stored, incoming, key))
 
     def _without(
@@ -329,6 +338,10 @@ class VersionedTable:
             return self.spark.range(0).select(*nulls).limit(0)
         return self.spark.read.schema(schema).parquet(*self._locations(paths))
 
+    def _scan_with_paths(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
+        path = F.col("_metadata.file_path") if paths else F.lit(None).cast("string")
+        return self._scan(schema, paths).withColumn("_path", path)
+
     def _locations(self, paths: Sequence[str]) -> list[str]:
         return [f"{self._data.location}/{path}" for path in paths]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,7 @@ from orderloom.operators import service_changes
 from orderloom.plans import reporting, service_sync, sync
 from orderloom.plans.store import FACT_EXPIRY
 from tests.builders import at, day, order, rows_of, write_tables
+from tests.task_metrics import work_of
 
 _NO_LINE, _NO_EVENT = (None,) * 2, (None,) * 4
 
@@ -113,6 +115,54 @@ def test_logs_that_do_not_fit_are_refused(spark, sources, store, tmp_path):
     assert rows_of(store["order_line"].read()) == [(1, 1), (2, 2), (3, 3)]
 
 
+def test_null_keys_and_repeated_rows_change_copy_by_copy(spark, sources, store, tmp_path):
+    log = write_log(
+        spark,
+        tmp_path / "log",
+        order_line=[
+            (1, "UPDATE", (1, 1), (1, None)),
+            (2, "INSERT", _NO_LINE, (3, 8)),
+            (3, "DELETE", (3, 8), _NO_LINE),
+        ],
+        appointment=[
+            (1, "DELETE", event(None, "2025-01-10"), _NO_EVENT),
+            (2, "INSERT", _NO_EVENT, event(1, "2025-03-01", None)),
+            (3, "UPDATE", event(3, "2025-02-01"), _NO_EVENT),
+        ],
+    )
+    actions = rows_of(apply(log, sources, store), "order_id", "action")
+    assert actions == [(1, "DELETE"), (2, "KEEP"), (3, "UPDATE")]
+    assert rows_of(store["order_line"].read()) == [(1, None), (2, 2), (3, 3)]
+    once = [_NO_EVENT, *(event(line, "2025-01-10") for line in (1, 2, 3))]
+    copies = {event(1, "2025-03-01", None): 3, event(3, "2025-02-01"): 2}
+    assert Counter(rows_of(store["appointment"].read())) == dict.fromkeys(once, 1) | copies
+
+
+@pytest.fixture
+def scans_of_events(spark, sources, store, tmp_path):
+    """Delete one of many events with a log, and tell how many times the job read them all."""
+    events = spark.range(20_000, numPartitions=1).selectExpr(
+        "id event_id",
+        "1L order_line_id",
+        "TIMESTAMP_NTZ'2025-01-10' datum",
+        "TIMESTAMP_NTZ'2025-01-01' erstellt_am",
+    )
+
+    def delete(key: int) -> float:
+        entry = (key, "DELETE", event(1, "2025-01-10", key), _NO_EVENT)
+        log = write_log(spark, tmp_path / f"log-{key}", appointment=[entry])
+        work = work_of(spark, lambda: apply(log, sources.replacing(appointment=events), store))
+        return work.rows_read / 20_000
+
+    return delete
+
+
+def test_the_stored_events_are_searched_once_for_a_log(store, scans_of_events):
+    scans_of_events(1)
+    assert scans_of_events(2) < 5.5
+    assert stored_services(store) == [(1, day("2025-01-10"), 19_998)]
+
+
 def test_very_many_copies_of_a_row_are_made_in_blocks(spark):
     counted = spark.createDataFrame([(1, 150_000), (2, 0)], "key int, copies bigint")
     assert rows_of(service_changes.repeated(counted).groupBy("key").count()) == [(1, 150_000)]

@@ -163,6 +163,19 @@ def test_waiting_rows_survive_every_other_change(spark, table, notes, scattered,
     assert rows_of(table.read()) == sorted(expected)
 
 
+def test_deleting_a_found_row_does_not_bring_back_the_one_it_replaced(table, notes, scattered):
+    gone = notes([100], "gone")
+    found = tables.with_keys_of(table.read_with_paths(), gone, KEY)
+    table.upsert(gone.limit(0), KEY, deleted=gone, found=found)
+    assert rows_of(table.read()) == sorted(set(scattered[1].items()) - {(100, "first")})
+
+
+def test_nothing_is_found_in_a_table_without_files(table, notes):
+    table.create("order_id int, note string")
+    table.upsert(notes([1], "new"), KEY, found=table.read_with_paths())
+    assert rows_of(table.read()) == [(1, "new")]
+
+
 def test_of_two_simultaneous_writers_the_slower_one_fails(spark, table, values):
     other = VersionedTable(spark, table.location)
     with pytest.raises(FileExistsError):
