sync_service_changes: do not search for events the fact has seen

Symptom: After applying a log, the merge scanned all events and lines again for newly recorded events, and recomputed orders that nothing had changed.
Evidence: On 0.11 GB that search read 8.1M rows and added 1,941 unchanged orders to the 10,111 that the log touched.
Fix: The fact records which versions of the stored lines and events it was computed from. If the log starts from those, the merge looks only for events that came due, and for none on the same reporting day. Otherwise, as after a stop, it searches as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 905 -> 759 s, shuffle 2.71 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 8.25 -> 6.49 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3959 -> 3006 s, shuffle 17.65 -> 15.70 GB, spill 0.72 -> 0.60 GB, read 49.39 -> 38.86 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 1309 -> 1040 MB; with hot keys, at 1 GB of input CPU 1081 -> 794 s, shuffle 2.65 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 8.21 -> 6.49 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -65,9 +65,20 @@ def _provenance(sources: Sources, store: Store, rules: Rules) -> dict[str, objec
         "source_location": sources.location,
         "source_format": sources.format,
         "synced_version": store[SYNCED_ORDERS].version_of(sources["order_doc"]),
+        "service_versions": _service_versions(sources, store),
     }
 
 
+def _service_versions(sources: Sources, store: Store) -> list[int | None]:
+    return [store[name].version_of(sources[name]) for name in ("order_line", "appointment")]
+
+
+def fact_has_seen_services(sources: Sources, store: Store) -> bool:
+    """Whether the sources' lines and events are the stored versions that the last refresh read."""
+    versions, recorded = _service_versions(sources, store), store[FACT_EXPIRY].properties
+    return None not in versions and versions == recorded.get("service_versions")
+
+
 def _exclusions(sources: Sources, rules: Rules) -> DataFrame:
     retail = sources["counterparty"].where(F.col("account_class") == rules.retail_account_class)
     return stack([sources["importfehler"], retail.select("counterparty_id")])
@@ -125,13 +136,15 @@ def refresh_expiry_incrementally(
     rules: Rules,
     also_queue: DataFrame | None = None,
     changed_orders: DataFrame | None = None,
+    queue_is_complete: bool = False,
 ) -> IncrementalRefresh:
     """Bring the stored fact to `rules.as_of`, recomputing services for affected orders only.
 
     An order is queued if its own columns or its eligibility differ from the stored row, or if one
     of its events was recorded or came due since the stored day, or does not say when it was
     recorded. Changes that leave no such trace, like a moved line or a deleted event, need the
-    `order_id` in `also_queue`.
+    `order_id` in `also_queue`. If that `queue_is_complete`, covering every change to lines and
+    events since the last refresh, only events that came due are looked for.
 
     `changed_orders` has the `order_id` of every order row that may have changed; the store's
     synced orders tell that themselves. If it is not known, all orders are compared.
@@ -141,7 +154,7 @@ def refresh_expiry_incrementally(
     with Scratch(store.spark, "expiry") as scratch:
         urged = [] if also_queue is None else [also_queue]
         reasons = {
-            True: [_with_new_events(sources, since, rules), *urged],
+            True: [_with_new_events(sources, since, rules, only_due=queue_is_complete), *urged],
             False: _possibly_changed(sources, store, rules, changed_orders),
         }
         suspects = scratch.save(
@@ -216,6 +229,8 @@ def _possibly_changed(
 
 def _passed(column: str, old_limit: date, new_limit: date) -> Column:
     """Whether a time is on the other side of a limit now that the limit has moved."""
+    if old_limit == new_limit:
+        return F.lit(False)
     earlier, later = sorted((old_limit, new_limit))
     return (F.col(column) > moment(earlier)) & (F.col(column) <= moment(later))
 
@@ -229,10 +244,11 @@ def _differences(old: DataFrame, new: DataFrame, columns: tuple[str, ...]) -> Da
     return left.join(right, "order_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
 
 
-def _with_new_events(sources: Sources, since: date, rules: Rules) -> DataFrame:
+def _with_new_events(sources: Sources, since: date, rules: Rules, only_due: bool) -> DataFrame:
     """Lines with an event that may have been recorded, or has come due, since a day."""
     may_be_new = F.isnull("erstellt_am") | (F.col("erstellt_am") >= moment(since))
-    events = sources["appointment"].where(may_be_new | _passed("datum", since, rules.as_of))
+    came_due = _passed("datum", since, rules.as_of)
+    events = sources["appointment"].where(came_due if only_due else may_be_new | came_due)
     lines = events.select("order_line_id").distinct()
     return sources["order_line"].join(lines, "order_line_id", "left_semi")
 

@@ -18,7 +18,11 @@ from orderloom.operators import service_changes as changes
 from orderloom.operators.quality import require_primary_keys
 from orderloom.operators.shaping import stack
 from orderloom.plans.deployment import current_sources
-from orderloom.plans.expiry import refresh_expiry, refresh_expiry_incrementally
+from orderloom.plans.expiry import (
+    fact_has_seen_services,
+    refresh_expiry,
+    refresh_expiry_incrementally,
+)
 from orderloom.plans.store import APPLIED_BATCH, COPIED_FROM, FACT_EXPIRY, Store, concurrently
 from orderloom.rules import Rules
 from orderloom.sources.readers import Sources
@@ -65,13 +69,16 @@ def sync_service_changes(
     spark, run = store.spark, store.start_run("sync_service_changes", rules.as_of)
     with run.stage("store_services"):
         store_services(sources, store)
+        stored = _with_stored_services(sources, store)
         if not store[FACT_EXPIRY].exists():
-            refresh_expiry(current_sources(sources, store), store, rules)
+            refresh_expiry(stored, store, rules)
     previous = store[FACT_EXPIRY].read()
+    # A fact that has seen the stored tables lacks only what the log is about to change.
+    queue_is_complete = fact_has_seen_services(stored, store)
     with run.stage("apply_changes") as counts:
         steps = (partial(_apply, log_location, store, name) for name in _COLUMNS)
         counts.update(zip(_COLUMNS, concurrently(spark, *steps)))
-    changed = {name: store[name].read() for name in _COLUMNS}
+    changed = _with_stored_services(sources, store)
     with run.stage("queue_orders") as counts:
         logs = (_unmerged(store, name) for name in _COLUMNS)
         queue = changes.touched_orders(*logs, changed["order_line"])
@@ -79,15 +86,21 @@ def sync_service_changes(
             queue = queue.union(also_queue.select("order_id").dropna()).distinct()
         counts["orders"] = store[SERVICE_QUEUE].replace(queue)
     with run.stage("merge_expiry") as counts:
-        synced = current_sources(sources, store).replacing(**changed)
         queue = store[SERVICE_QUEUE].read()
-        refresh = refresh_expiry_incrementally(synced, store, rules, queue, changed_orders)
+        refresh = refresh_expiry_incrementally(
+            changed, store, rules, queue, changed_orders, queue_is_complete
+        )
         counts.update(asdict(refresh))
         for name in _COLUMNS:
             _journal(store, name).annotate({_MERGED_BATCH: _applied_batch(store, name)})
     return changes.expiry_changes(previous, store[FACT_EXPIRY].read())
 
 
+def _with_stored_services(sources: Sources, store: Store) -> Sources:
+    services = {name: store[name].read() for name in _COLUMNS}
+    return current_sources(sources, store).replacing(**services)
+
+
 def _journal(store: Store, name: str) -> VersionedTable:
     journal = store[f"{name}_journal"]
     journal.create(f"{changes.log_schema(name)}, batch int")

@@ -7,13 +7,13 @@ from pathlib import Path
 
 import pytest
 
-from orderloom import DEFAULT_RULES, Sources, Store
+from orderloom import DEFAULT_RULES, Rules, Sources, Store
 from orderloom.cli import main
 from orderloom.errors import DataQualityError
 from orderloom.operators import service_changes
-from orderloom.plans import reporting, service_sync, sync
+from orderloom.plans import expiry, reporting, service_sync, sync
 from orderloom.plans.store import FACT_EXPIRY
-from tests.builders import at, day, order, rows_of, write_tables
+from tests.builders import at, day, deliver, order, rows_of, write_tables
 from tests.task_metrics import work_of
 
 _NO_LINE, _NO_EVENT = (None,) * 2, (None,) * 4
@@ -163,6 +163,26 @@ def test_the_stored_events_are_searched_once_for_a_log(store, scans_of_events):
     assert stored_services(store) == [(1, day("2025-01-10"), 19_998)]
 
 
+def test_events_that_the_fact_has_seen_are_not_searched_for_new_ones(scans_of_events):
+    scans_of_events(1)
+    assert scans_of_events(2) < 4.5
+
+
+def test_events_come_due_without_being_logged(spark, sources, store, tmp_path):
+    nothing = write_log(spark, tmp_path / "log")
+    service_sync.sync_service_changes(nothing, sources, store, Rules(as_of=day("2025-02-15")))
+    actions = rows_of(apply(nothing, sources, store), "order_id", "action")
+    assert actions == [(1, "UPDATE"), (2, "KEEP"), (3, "KEEP")]
+
+
+def test_events_that_arrived_before_the_copy_was_taken_are_found(spark, sources, store, tmp_path):
+    expiry.refresh_expiry(sources, store, DEFAULT_RULES)
+    unrecorded = {"event_id": 1, "order_line_id": 2, "datum": at("2025-04-01"), "erstellt_am": None}
+    deliver(sources.location, "appointment", [unrecorded])
+    result = apply(write_log(spark, tmp_path / "log"), Sources(spark, sources.location), store)
+    assert rows_of(result, "order_id", "action") == [(1, "KEEP"), (2, "UPDATE"), (3, "KEEP")]
+
+
 def test_very_many_copies_of_a_row_are_made_in_blocks(spark):
     counted = spark.createDataFrame([(1, 150_000), (2, 0)], "key int, copies bigint")
     assert rows_of(service_changes.repeated(counted).groupBy("key").count()) == [(1, 150_000)]
