stream_host_metrics_hourly: sum up each hour before shuffling it

Symptom: The job shuffled several times the size of the logs that it read.
Evidence: Removing copies hashed whole lines, which scattered a host's hour over all tasks. The partial aggregate then combined little: on 0.02 GB it sent 2.64M rows (69 MB, read twice) for 0.81M hourly rows.
Fix: Remove copies within ranges of host, time and line id. The same shuffle now brings a host's hour together, and still splits a flood of different lines over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 488 -> 411 s, shuffle 1.43 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.64 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 508 -> 277 MB; at 6 GB of input CPU 1943 -> 1335 s, shuffle 8.16 -> 4.68 GB, spill 3.77 -> 0.00 GB, read 2.68 -> 3.85 GB, longest task 48 -> 29 s, peak JVM execution memory of a task 1426 -> 839 MB; with hot keys, at 1 GB of input CPU 402 -> 466 s, shuffle 1.31 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.64 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 373 -> 277 MB.

@@ -57,7 +57,10 @@ def start_hourly_metrics(sources: Sources, store: Store, pace: Pace = Pace()) ->
 
     def update(batch: DataFrame, writer: BatchWriter) -> None:
         known = in_key_range(seen.read(), batch, _LINE) if seen.has_files() else seen.read()
-        new_lines = batch.distinct().join(known, _LINE, "left_anti")
+        # With a host's hour in one task, its samples are summed up before they are shuffled.
+        # Ranges, unlike a hash of host and hour, still spread a flood over many tasks.
+        unseen = batch.join(known, _LINE, "left_anti")
+        new_lines = unseen.repartitionByRange("host", "ts", "line_id").distinct()
         new_ids = batch.select(*_LINE).distinct().join(known, _LINE, "left_anti")
         aggregates = {"samples": F.sum, "sum_value": F.sum, "min_value": F.min, "max_value": F.max}
         writer.accumulate(hourly, logs.hourly_totals(new_lines), aggregates, with_mean)

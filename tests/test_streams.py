@@ -30,6 +30,7 @@ from tests.builders import (
 )
 from tests.comparison import assert_matches_sql, connect
 from tests.odd_rows import odd_tables
+from tests.task_metrics import work_of
 
 DELIVERIES = 3
 
@@ -94,6 +95,47 @@ def test_result_survives_restarts_and_a_stop_in_mid_batch(spark, tmp_path, store
     assert_matches_sql(result, sql, location)
 
 
+def test_hourly_samples_are_summed_up_before_they_are_shuffled(many_files, tmp_path):
+    # The log lines are made up for the test.
+    pairs = " ".join(f"METRIC_{number}=1" for number in range(10))
+    times = [f"{hour:02}:{minute:02}:00" for hour in range(24) for minute in (0, 15, 30, 45)]
+    texts = [f"[2025-04-{date} {time}] {pairs}" for date in range(10, 15) for time in times]
+    sources = Sources(many_files, write_tables(tmp_path, host_log=log_lines("metrics", *texts)))
+    store = Store(many_files, tmp_path / "warehouse")
+    work = work_of(many_files, lambda: _run_hourly_metrics(sources, store))
+    totals = rows_of(store[hosts.HOURLY_METRICS].read(), "samples")
+    assert totals == [(4,)] * 1200
+    assert work.rows_shuffled < 2.1 * (len(texts) + len(totals))
+
+
+def test_a_flood_from_one_host_in_one_second_is_spread_over_the_tasks(many_files, tmp_path):
+    # The log lines are made up for the test.
+    flood = log_lines("metrics", *["[2025-04-10 03:00:00] CPU_LOAD=1%"] * 4000)
+    sources = Sources(many_files, write_tables(tmp_path, host_log=flood))
+    store = Store(many_files, tmp_path / "warehouse")
+    work = work_of(many_files, lambda: _run_hourly_metrics(sources, store))
+    assert rows_of(store[hosts.HOURLY_METRICS].read(), "samples") == [(4000,)]
+    assert work.most_shuffled_to_a_task < len(flood) / 4
+
+
+def test_hourly_metrics_skip_copies_and_unreadable_lines(spark, tmp_path, store):
+    # The log lines, damaged ones included, are made up for the test.
+    text = "[2025-04-10 03:10:00] CPU_LOAD={}".format
+    first, *others = log_lines("metrics", text(1), text("N/A"), None, "", "[2025-02-30 03:00")
+    same_id, no_host = {**first, "text": text(3)}, {**first, "line_id": 8, "host": None}
+    no_id, late = {**first, "line_id": None}, {**first, "line_id": 9, "text": text(7)}
+    location = write_tables(tmp_path)
+    for lines in ([first, first, same_id, no_host, no_id, no_id, *others], [first, late], [late]):
+        deliver(location, "host_log", lines)
+        _run_hourly_metrics(Sources(spark, location), store)
+    hourly = store[hosts.HOURLY_METRICS].read()
+    assert rows_of(hourly, "samples", "min_value", "mean_value", "max_value") == [(4, 1, 3, 7)]
+
+
+def _run_hourly_metrics(sources: Sources, store: Store) -> None:
+    hosts.start_hourly_metrics(sources, store).awaitTermination()
+
+
 def test_scrubbed_copy_has_every_record_once_after_restarts(spark, tmp_path, store):
     location, records = write_tables(tmp_path), odd_tables(seed=2)["host_log"]
     for number in range(DELIVERIES):
