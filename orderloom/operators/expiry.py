expiry_kpi_replay: merge nearby services before the shuffle

Symptom: The replay shuffled 1.8 times the size of the tables that it read.
Evidence: Grouping events by line and day combined little. On 0.11 GB, 7.06M events left 4.99M rows, which were shuffled for the aggregate (66 MB) and again for the join (67 MB).
Fix: Until a month before it expires, an order only counts as open. So group services by periods of the retention less 31 days and keep the first start and the last date of each. The counts stay the same and nothing more is broadcast.
Effect: at 1 GB of input CPU 382 -> 341 s, shuffle 2.01 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 537 -> 185 MB; at 6 GB of input CPU 1377 -> 826 s, shuffle 12.22 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 2.40 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 359 -> 240 s, shuffle 1.65 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 411 -> 185 MB.

@@ -36,6 +36,8 @@ EXPIRY_COLUMNS = (
     "ohne_insurer_invoice",
 )
 
+_LONGEST_MONTH_DAYS = 31
+
 
 def services_rendered(appointment: DataFrame, rules: Rules) -> DataFrame:
     """Appointments with a plausible date up to the start of the reporting day."""
@@ -290,23 +292,34 @@ def expiry_kpi_replay(
 def _expiry_stretches(
     orders: DataFrame, order_line: DataFrame, appointment: DataFrame, first_day: date, rules: Rules
 ) -> DataFrame:
-    """Orders per span of days [start, end) in which they share one expiry date."""
+    """Orders per span of days [start, end) in which they count under one expiry date.
+
+    Until a month before it expires, an order only counts as open, whatever its expiry date. So
+    its services within a period of that length are one stretch, with the expiry date of the last.
+    """
     # A service counts from the first midnight that is not before it.
     counts_from = F.date_add(day_of("datum"), flag(~is_midnight("datum")))
+    start = F.greatest(counts_from, F.lit(first_day))
+    # Services that already count on the first day may be of any age, so they get period 0 alone.
+    period_days = max(rules.retention_days - _LONGEST_MONTH_DAYS, 1)
+    period = F.ceil(F.datediff(start, F.lit(first_day)) / period_days)
     per_line = (
         services_rendered(appointment, rules)
-        .groupBy("order_line_id", F.greatest(counts_from, F.lit(first_day)).alias("start"))
-        .agg(F.max("datum").alias("latest"))
+        .groupBy("order_line_id", period.alias("period"))
+        .agg(F.min(start).alias("start"), F.max(day_of("datum")).alias("latest"))
     )
     unreplaced = orders.where(F.col("order_id_deleted") == 0)
     lines = lookup(
         order_line, unreplaced.select("order_id", "ohne_insurer_invoice"), "order_id", "inner"
     )
-    # At most one row per order and replayed day is left for the window.
+    # At most one row per order and period is left for the window.
     per_order = (
         per_line.join(lines, "order_line_id")
-        .groupBy("order_id", "ohne_insurer_invoice", "start")
-        .agg(F.date_add(F.max("latest").cast("date"), rules.retention_days).alias("expired_at"))
+        .groupBy("order_id", "ohne_insurer_invoice", "period")
+        .agg(
+            F.min("start").alias("start"),
+            F.date_add(F.max("latest"), rules.retention_days).alias("expired_at"),
+        )
     )
     next_start = F.lead("start").over(Window.partitionBy("order_id").orderBy("start"))
     return (
